@@ -58,10 +58,8 @@ def nightly_history(snapshot: DataFrame, changes: DataFrame, dimension: Dimensio
     A load sees only a member's last change of the day and stamps it with the day before.
     Reducing the log to those changes also limits a member's window to one row per day.
     """
-    member = dimension.member
-    dated = changes.select(
-        member, *dimension.tracked, "change_type", *EFFECT_ORDER, F.to_date("changed_at").alias("day")
-    )
+    member, day = dimension.member, F.to_date("changed_at").alias("day")
+    dated = changes.select(member, *dimension.tracked, "change_type", *EFFECT_ORDER, day)
     events = union_all([snapshot, last_changes(dated, member, "day")])
     order = Window.partitionBy(member).orderBy(F.asc_nulls_first("day"))
     state = F.when(~is_delete(), dimension.state())

@@ -53,7 +53,8 @@ def add_to_facts(
 def merged_facts(
     stored: DataFrame, additions: DataFrame, grain: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Each addition summed with the stored rows of its grain; `was_stored` tells if there are any."""
+    """Each addition summed with the stored rows of its grain, if it `was_stored`."""
     reached = look_up(stored, additions, grain, "left_semi").withColumn("was_stored", F.lit(True))
     both = reached.unionByName(additions.withColumn("was_stored", F.lit(False)))
-    return both.groupBy(*grain).agg(*map(total, measures), F.bool_or("was_stored").alias("was_stored"))
+    was_stored = F.bool_or("was_stored").alias("was_stored")
+    return both.groupBy(*grain).agg(*map(total, measures), was_stored)

@@ -73,7 +73,8 @@ def with_key_in_force(
         & (F.col(day) > F.col("_after"))
         & (F.col(day) <= F.col("_through"))
     )
-    return rows.join(spans, applies, "left").drop("_member", "_after", "_through")
+    keyed = rows.join(spans, applies, "left").drop("_member", "_after", "_through")
+    return forget_partitioning(keyed, [dimension.member])
 
 
 def applies_after(dimension: Dimension) -> Column:

@@ -119,9 +119,8 @@ def snapshot_diff(versions: DataFrame, snapshot: DataFrame, dimension: Dimension
 
 def changed_versions(versions: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
     """The open versions whose member now has other values, which the struct `new` holds."""
-    offered = snapshot.select(
-        dimension.member, F.struct(*dimension.tracked).alias("new"), dimension.state().alias("state")
-    )
+    new = F.struct(*dimension.tracked).alias("new")
+    offered = snapshot.select(dimension.member, new, dimension.state().alias("state"))
     compared = look_up(versions.where(dimension.is_open()), offered, dimension.member, "inner")
     return compared.where(dimension.state() != F.col("state")).drop("state")
 
@@ -145,6 +144,6 @@ def compare_with_history(
             F.bool_or(dimension.is_open() & equal).alias("up_to_date"),
         )
     )
-    kind = first_label({"unseen": F.isnull("matching_key"), "reverted": F.col("is_open")}, "returned")
-    outdated = members.where(~F.col("up_to_date"))
-    return outdated.select(dimension.member, kind.alias("change_kind"), "matching_key")
+    kinds = {"unseen": F.isnull("matching_key"), "reverted": F.col("is_open")}
+    kind = first_label(kinds, "returned").alias("change_kind")
+    return members.where(~F.col("up_to_date")).select(dimension.member, kind, "matching_key")

@@ -21,7 +21,7 @@ def history_from_series(series: DataFrame, dates: DataFrame, dimension: Dimensio
     """
     member_order = _by_date(dimension)
     whole_member = member_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen_until = F.when(F.col("is_last"), F.lit(dimension.open_end)).otherwise(F.col("snapshot_date"))
+    seen_until = F.coalesce(F.when(F.col("is_last"), F.lit(dimension.open_end)), "snapshot_date")
     moves = _with_moves(series, _numbered(dates), dimension)
     starts = moves.withColumn("final_end", F.max(seen_until).over(whole_member)).where(
         F.col("move") != "stayed"

@@ -78,8 +78,8 @@ def customer_changes_ignoring_case(spark: SparkSession, data_dir: str) -> DataFr
     """The open customer versions whose names changed in more than case and trailing spaces."""
     tables = open_tables(spark, data_dir)
     lenient = replace(CUSTOMERS, ignore_case=CUSTOMERS.tracked)
-    changed = scd2.changed_versions(tables.read(DW_CUSTOMER), snapshots.individuals(tables), lenient)
-    return changed.select(
+    stored, today = tables.read(DW_CUSTOMER), snapshots.individuals(tables)
+    return scd2.changed_versions(stored, today, lenient).select(
         "customer_key",
         "customer_id",
         *(F.col(name).alias(f"old_{name}") for name in CUSTOMERS.tracked),

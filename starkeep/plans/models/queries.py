@@ -65,8 +65,10 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, months: int = 24
         F.sum("product_quantity").alias("total_units"),
         F.sum(doubled_offset * F.col("product_quantity").cast("decimal(20,0)")).alias("moment"),
     )
-    slope = F.col("moment").cast("double") / (months * (months**2 - 1) / 6)
-    forecast = F.col("total_units") / months + slope * (months + 1) / 2
+    # Numerators stay whole numbers, so that each result comes from a single division.
+    moment, units = F.col("moment").cast("double"), F.col("total_units").cast("double")
+    slope = 6 * moment / (months * (months**2 - 1))
+    forecast = ((months - 1) * units + 3 * moment) / (months * (months - 1))
     return fitted.select(
         "product_id",
         "total_units",
@@ -86,7 +88,7 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
 def repeat_purchase_scores(
     spark: SparkSession, data_dir: str, horizon_days: int = 180, penalty: float = 0.005
 ) -> DataFrame:
-    """How likely each customer was to buy again in the last `horizon_days`, and whether they did."""
+    """Each customer's chance of buying again in the last `horizon_days`, and whether they did."""
     star = open_tables(spark, data_dir)
     today = watermark(star)
     habits = _habits(star, today - timedelta(days=horizon_days), today)

@@ -32,8 +32,11 @@ points AS (
           WHERE s.n BETWEEN 1 AND 24)
     LEFT JOIN sales USING (product_id, n) GROUP BY ALL
 )
-SELECT product_id, sum(units)::BIGINT AS total_units,
-       round(regr_slope(units, n), 6) + 0.0 AS monthly_trend,
-       round(greatest(regr_intercept(units, n) + 25 * regr_slope(units, n), 0), 6) AS forecast_units
-FROM points GROUP BY ALL
+SELECT product_id, y::BIGINT AS total_units, round(rise / spread, 6) + 0.0 AS monthly_trend,
+       round(greatest((y * spread + (24 * 25 - x) * rise) / (24 * spread), 0), 6) AS forecast_units
+FROM (
+    SELECT product_id, sum(n) AS x, sum(units) AS y, 24 * sum(n * units) - x * y AS rise,
+           24 * sum(n * n) - x * x AS spread
+    FROM points GROUP BY product_id
+)
 """

@@ -71,14 +71,14 @@ def check_fact_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fact_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's keys that exist in no dimension, and the sales that hang on them."""
     star = open_tables(spark, data_dir)
-    facts = star.read(DW_FACT)
+    facts, sales = star.read(DW_FACT), total("line_total")
     parents = {
         "date_key": calendar_of(star).rows(spark),
         "customer_key": star.read(DW_CUSTOMER),
         "product_key": star.read(DW_PRODUCT),
     }
     missing = union_all(
-        tagged(missing_references(facts, key, parent.select(key), total("line_total")), key_column=key)
+        tagged(missing_references(facts, key, parent.select(key), sales), key_column=key)
         for key, parent in parents.items()
     )
     return missing.withColumnRenamed("missing", "missing_key")

@@ -12,6 +12,7 @@ from starkeep.functions.dates import (
 )
 from starkeep.functions.money import net_unit_price, total
 from starkeep.operators.baskets import repeated_pairs
+from starkeep.operators.facts import sum_to_grain
 from starkeep.operators.history import in_time_order, latest_versions
 from starkeep.operators.joins import look_up
 from starkeep.operators.profiles import SKETCH_BITS
@@ -89,9 +90,9 @@ def top_products_by_month(spark: SparkSession, data_dir: str, top: int = 10) ->
     Spark applies the rank limit in every task before the shuffle, so no month is gathered whole.
     """
     star = open_tables(spark, data_dir)
-    by_product = jobs.monthly_sums(star, PRODUCTS).groupBy("month", "product_id")
+    sums = sum_to_grain(jobs.monthly_sums(star, PRODUCTS), ["month", "product_id"], MEASURES)
     best_first = Window.partitionBy("month").orderBy(F.desc("line_total"), "product_id")
-    ranked = by_product.agg(*map(total, MEASURES)).withColumn("sales_rank", F.row_number().over(best_first))
+    ranked = sums.withColumn("sales_rank", F.row_number().over(best_first))
     names = latest_versions(star.read(DW_PRODUCT), PRODUCTS)
     named = ranked.where(F.col("sales_rank") <= top).join(names, "product_id")
     sales_month = month_label("month").alias("sales_month")
@@ -198,14 +199,17 @@ def monthly_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     quantity, price, discount = map(F.col, ("order_qty", "unit_price", "unit_price_discount"))
     subcategories = source.read(PRODUCT).select("product_id", "product_subcategory_id")
     lines = online_lines(source).where(discount.between(0, 1)).join(subcategories, "product_id")
-    net_price = net_unit_price(price, discount)
-    amounts = {"gross_amount": price, "net_amount": net_price, "discount_amount": price - net_price}
-    report = lines.groupBy(month_start("order_day").alias("order_month"), "product_subcategory_id").agg(
+    month = month_start("order_day").alias("order_month")
+    report = lines.groupBy(month, "product_subcategory_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(discount > 0).alias("discounted_lines"),
-        *(F.sum(quantity * unit).cast("decimal(38,4)").alias(name) for name, unit in amounts.items()),
+        F.sum(quantity * price).alias("gross_amount"),
+        F.sum(quantity * net_unit_price(price, discount)).alias("net_amount"),
     )
-    return report.withColumn("order_month", month_label("order_month"))
+    gross, net = F.col("gross_amount"), F.col("net_amount")
+    amounts = {"gross_amount": gross, "net_amount": net, "discount_amount": gross - net}
+    widened = {name: amount.cast("decimal(38,4)") for name, amount in amounts.items()}
+    return report.withColumns({"order_month": month_label("order_month"), **widened})
 
 
 def watermark_skipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:

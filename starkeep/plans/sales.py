@@ -49,7 +49,7 @@ def online_lines(source: Tables) -> DataFrame:
 
 def order_totals(source: Tables) -> DataFrame:
     """The `line_total` of every order id that has lines."""
-    return source.read(DETAIL).groupBy("sales_order_id").agg(F.sum("line_total").alias("line_total"))
+    return sum_to_grain(source.read(DETAIL), ["sales_order_id"], ["line_total"])
 
 
 @dataclass(frozen=True)

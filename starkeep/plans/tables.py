@@ -132,6 +132,16 @@ STAGED_LINES = Table(
         "line_total_text": "string",
     },
 )
+SOURCE_TABLES = (
+    CUSTOMER,
+    PERSON,
+    PRODUCT,
+    HEADER,
+    DETAIL,
+    PRODUCT_CHANGES,
+    CUSTOMER_EXTRACTS,
+    STAGED_LINES,
+)
 
 # The versioned star.
 
@@ -173,7 +183,9 @@ DW_PRODUCT = Table(
     key=("product_key",),
     max_lengths={"product_name": NAME_LENGTH},
 )
-CUSTOMERS = Dimension("customer", DW_CUSTOMER, "customer_id", ("first_name", "last_name"), FIRST_DAY)
+CUSTOMERS = Dimension(
+    "customer", DW_CUSTOMER, "customer_id", ("first_name", "last_name"), FIRST_DAY
+)
 PRODUCTS = Dimension(
     "product", DW_PRODUCT, "product_id", ("product_name", "current_price"), FIRST_DAY
 )

@@ -16,6 +16,9 @@ class DatabaseTables:
     `names` maps a declared table to its qualified name in the database, where the two differ.
     `properties` go to the JDBC connection. A table with a whole-number key is read in up to
     `connections` key ranges at once; Spark sends filters and column lists to the database.
+
+    Times without a zone travel as text, since JDBC would shift them by the zone of the machine
+    that reads them. Spark cannot send filters on those columns, so state them in `condition`.
     """
 
     spark: SparkSession
@@ -24,19 +27,24 @@ class DatabaseTables:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of `table`, with its declared columns and types."""
-        name = self.names.get(table.name, table.name)
-        properties = {**self.properties, "preferTimestampNTZ": "true", "customSchema": table.ddl}
-        ranges = self._key_ranges(table, name)
-        rows = self.spark.read.jdbc(self.url, name, predicates=ranges, properties=properties)
-        return table.conform(rows)
-
-    def _key_ranges(self, table: Table, name: str) -> list[str] | None:
+    def read(self, table: Table, condition: str | None = None) -> DataFrame:
+        """The rows of `table` that meet `condition`, in the database's SQL, with declared types."""
+        rows = self.names.get(table.name, table.name) + (f" WHERE {condition}" if condition else "")
+        times = {name: "string" for name, kind in table.columns.items() if kind == "timestamp_ntz"}
+        columns = (f"CAST({c} AS CHAR(29)) AS {c}" if c in times else c for c in table.columns)
+        sent = self.spark.read.jdbc(
+            self.url,
+            f"(SELECT {', '.join(columns)} FROM {rows}) source_rows",
+            predicates=self._key_ranges(table, rows),
+            properties={**self.properties, "customSchema": table.plus(**times).ddl},
+        )
+        return table.conform(sent)
+
+    def _key_ranges(self, table: Table, rows: str) -> list[str] | None:
         column = next(iter(table.key or table.columns))
         if table.columns[column] not in ("smallint", "int", "bigint"):
             return None
-        query = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}) bounds"
+        query = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {rows}) bounds"
         low, high = self.spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()
         return None if low is None else key_ranges(column, int(low), int(high), self.connections)
 
