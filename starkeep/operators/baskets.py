@@ -24,6 +24,8 @@ def repeated_pairs(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
     """
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = stage(look_up(entries, sizes.where(F.col("size") > tile_items), "basket", "inner"))
+    if large.isEmpty():
+        return _count_pairs(_whole(entries)).where(F.col("baskets") >= 2)
     largest = F.max_by("basket", F.struct("size", "basket")).alias("basket")
     sat_out = large.groupBy("item").agg(largest)
 
@@ -37,7 +39,7 @@ def repeated_pairs(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
         present = large.select("basket", F.col("item").alias(other), F.lit(1).alias(f"in_{own}"))
         met = look_up(skipped, present, ["basket", other]).drop("basket")
     # If each is in the basket that the other sat out, that is one and the same basket.
-    baskets = F.col("count") + F.coalesce("in_item_a", "in_item_b", F.lit(0))
+    baskets = F.col("baskets") + F.coalesce("in_item_a", "in_item_b", F.lit(0))
     return met.select("item_a", "item_b", baskets.alias("baskets")).where(F.col("baskets") >= 2)
 
 
@@ -64,4 +66,4 @@ def _count_pairs(tiles: DataFrame) -> DataFrame:
     pairs = tiles.withColumn("one", F.explode("items")).withColumn("other", F.explode("partners"))
     once = pairs.where(~F.col("same") | (F.col("one") < F.col("other")))
     ordered = [F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")]
-    return once.groupBy(*ordered).count()
+    return once.groupBy(*ordered).agg(F.count("*").alias("baskets"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starkeep.operators.facts import merged_facts
 from starkeep.operators.lookups import with_current_key, with_key_in_force
-from starkeep.plans.loads.facts import checked_sums, merge_into_fact
+from starkeep.plans.loads.facts import checked_sums, merge_into_fact, sum_orders
 from starkeep.plans.sales import StarKeys, online_orders
-from starkeep.plans.tables import DETAIL, DW_FACT, GRAIN, MEASURES, REJECTED_SALES
+from starkeep.plans.tables import DW_FACT, GRAIN, MEASURES, REJECTED_SALES
 from starkeep.plans.warehouse import not_taken, record_taken, watermark
 from starkeep.schema import Table, Tables
 from starkeep.session import together
@@ -30,7 +30,7 @@ def run_late_sales_upsert(source: Tables, warehouse: Store) -> DataFrame:
     with warehouse.update() as draft:
         late = not_taken(draft, online_orders(source, through=watermark(draft)))
         keys = StarKeys.of(draft, partial(with_key_in_force, day="order_day"))
-        summed = checked_sums(keys.key_sales(late, source.read(DETAIL)), keys)
+        summed = sum_orders(source, late, keys)
         merged = merged_facts(draft.read(DW_FACT), summed.facts, GRAIN, MEASURES)
         outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
         changed, *_ = together(

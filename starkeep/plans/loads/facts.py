@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from starkeep.operators.constraints import require_none, require_sound
 from starkeep.operators.facts import Summed, add_to_facts
-from starkeep.operators.joins import look_up
+from starkeep.operators.joins import look_up, within_range_of
 from starkeep.plans.sales import StarKeys, daily_sums_and_rejects
-from starkeep.plans.tables import DW_FACT, GRAIN, MEASURES, REJECTED_SALES
+from starkeep.plans.tables import DETAIL, DW_FACT, GRAIN, MEASURES, REJECTED_SALES
 from starkeep.plans.warehouse import record_taken
+from starkeep.schema import Tables
 from starkeep.session import together
 from starkeep.sources.store import Draft
 
@@ -24,11 +25,14 @@ def checked_sums(lines: DataFrame, keys: StarKeys, strict: bool = False) -> Summ
     return summed
 
 
-def append_sales(
-    draft: Draft, keys: StarKeys, orders: DataFrame, detail: DataFrame, strict: bool = False
-) -> Summed:
-    """Load `orders` of days that the fact does not have yet, and quarantine what has no keys."""
-    summed = checked_sums(keys.key_sales(orders, detail), keys, strict)
+def sum_orders(source: Tables, orders: DataFrame, keys: StarKeys, strict: bool = False) -> Summed:
+    """The `checked_sums` of the lines of `orders`; an order without lines is rejected."""
+    detail = within_range_of(source.read(DETAIL), orders, "sales_order_id")
+    return checked_sums(keys.key_sales(orders, detail), keys, strict)
+
+
+def append_sales(draft: Draft, orders: DataFrame, summed: Summed) -> Summed:
+    """Write the sums and rejects of `orders`, whose days the fact does not have yet."""
     facts, rejected, _ = together(
         draft.spark,
         lambda: draft.append(DW_FACT, summed.facts),

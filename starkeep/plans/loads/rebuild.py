@@ -16,7 +16,7 @@ from starkeep.operators.lookups import with_key
 from starkeep.operators.rows import union_all
 from starkeep.plans import snapshots
 from starkeep.plans.dimensions.jobs import order_dates, write_first_versions
-from starkeep.plans.loads.facts import append_sales
+from starkeep.plans.loads.facts import append_sales, sum_orders
 from starkeep.plans.sales import StarKeys, online_orders, orders_without_lines, with_reason
 from starkeep.plans.tables import (
     CALENDAR,
@@ -135,7 +135,7 @@ def _build_star(
     keys, orders = StarKeys.of(draft, with_key), online_orders(source, through=cutoff)
     together(
         draft.spark,
-        lambda: append_sales(draft, keys, orders, source.read(DETAIL), strict),
+        lambda: append_sales(draft, orders, sum_orders(source, orders, keys, strict)),
         lambda: _report_overlong_names(draft),
     )
 

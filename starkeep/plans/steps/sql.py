@@ -147,7 +147,7 @@ FROM (
 """
 
 _MERGED = f"""
-SELECT product_id, product_key, product_name, current_price, {VALIDITY_TEXT}
+SELECT * REPLACE ({VALIDITY_TEXT})
 FROM {merged("product", "dw_product", products())} m"""
 _WAS_OPEN = f"FROM dw_product WHERE valid_to = {OPEN}"
 _OPENED = f"{_MERGED} WHERE product_key NOT IN (SELECT product_key FROM dw_product)"

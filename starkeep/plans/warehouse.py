@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starkeep.errors import WatermarkError
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.facts import sum_to_grain
-from starkeep.operators.joins import look_up
+from starkeep.operators.joins import lacking_match, look_up
 from starkeep.plans.tables import (
     CALENDAR,
     CUSTOMERS,
@@ -86,7 +86,7 @@ def not_taken(star: Release, orders: DataFrame) -> DataFrame:
     if adopted is not None:
         orders = orders.where(F.greatest("order_day", F.to_date("modified_date")) > F.lit(adopted))
     if star.has(TAKEN_ORDERS):
-        orders = orders.join(star.read(TAKEN_ORDERS), "sales_order_id", "left_anti")
+        orders = lacking_match(orders, star.read(TAKEN_ORDERS), "sales_order_id")
     return orders
 
 

@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starkeep.errors import StoreError
 from starkeep.sources.files import TemporaryFolder
 
+# A staging table is read a few times and only by its writer: dictionaries and markers do not pay.
+QUICK_WRITE = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _staged: ContextVar[list[TemporaryFolder] | None] = ContextVar("staged", default=None)
 
 
@@ -43,7 +49,7 @@ def stage(rows: DataFrame) -> DataFrame:
     scope = _staged.get()
     if scope is not None:
         scope.append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.options(**QUICK_WRITE).parquet(folder.path)
     if scope is None:
         folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)

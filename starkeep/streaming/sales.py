@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.money import AMOUNT, total
 from starkeep.operators.facts import sum_to_grain
+from starkeep.operators.joins import having_match, within_range_of
 from starkeep.operators.lookups import with_current_key
 from starkeep.operators.rows import union_all
 from starkeep.plans.loads.facts import merge_into_fact
@@ -36,10 +37,10 @@ def run_fact_stream(
     Lines belong to the online orders of `source` after the watermark of `star`, and take the
     keys of its current versions. Those that find no key go to `rejected_sales`.
     """
-    orders = online_orders(source, after=watermark(star))
-    keys = StarKeys.of(star, with_current_key)
+    loaded, keys = watermark(star), StarKeys.of(star, with_current_key)
 
     def load(batch: DataFrame, draft: Draft) -> None:
+        orders = within_range_of(online_orders(source, after=loaded), batch, "sales_order_id")
         summed = daily_sums_and_rejects(keys.key_lines(orders, batch))
         together(
             draft.spark,
@@ -64,7 +65,8 @@ def run_daily_sales_stream(
     def count(batch: DataFrame, draft: Draft) -> None:
         history = draft.read(ORDER_ARRIVALS)
         arrived = draft.append(ORDER_ARRIVALS, _per_order(batch))
-        earlier = history.join(arrived, "sales_order_id", "left_semi")
+        nearby = within_range_of(history, arrived, "sales_order_id")
+        earlier = having_match(nearby, arrived, "sales_order_id")
         changes = [
             draft.read(DAILY_SALES),
             _contribution(earlier.unionByName(arrived), 1),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkeep import ConstraintError, Table
-from starkeep.operators import ordered, rows
+from starkeep.operators import joins, ordered, rows
 from starkeep.operators.baskets import repeated_pairs
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.components import smallest_connected
@@ -71,6 +71,26 @@ def test_neighbours_are_found_across_the_blocks_of_a_hot_group(spark, monkeypatc
     assert bag(result.select("n", "before.*", "after.n", "peak")) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "kind, keys",
+    [
+        ("bigint", [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**63 - 1]),
+        ("smallint", [-32768, -1, 0, 32, 63, 64]),
+        ("string", ["", "A", "a", "b"]),
+    ],
+)
+@pytest.mark.parametrize("start", [0, 1])
+def test_rows_are_divided_by_whether_their_key_occurs_elsewhere(spark, kind, keys, start):
+    everything = [(key,) for key in [*keys, *keys, None]]
+    present = [(key,) for key in keys[start::2]] * 2
+    table = frame(spark, f"key {kind}", everything)
+    others = frame(spark, f"key {kind}", [*present, (None,)])
+    assert bag(joins.having_match(table, others, "key")) == bag(present)
+    assert bag(joins.lacking_match(table, others, "key")) == bag(everything) - bag(present)
+    assert bag(joins.within_range_of(table, others, "key")) >= bag(present)
+    assert joins.within_range_of(table, others.limit(0), "key").count() == 0
+
+
 def test_a_null_condition_neither_updates_nor_deletes(spark):
     pairs, positive = frame(spark, "a int, b int", [(1, 2), (None, 3), (-1, 4)]), F.col("a") > 0
     swapped = rows.update_where(pairs, positive, {"a": F.col("b"), "b": F.col("a")}, "hit")
