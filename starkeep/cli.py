@@ -1,12 +1,13 @@
-"""The command line: one command per job, and `query` for everything that returns a table.
+"""The command line: one command per job, and `query` and `sql` for reading.
 
 A command's options are the parameters of its function, so the two cannot drift apart.
 """
 
 import argparse
 import inspect
+import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from typing import Any, get_args
@@ -18,12 +19,14 @@ from starkeep.operators.calendar import Calendar
 from starkeep.plans import tables
 from starkeep.plans.dimensions import jobs as dimensions
 from starkeep.plans.intake import landing, products, staged
-from starkeep.plans.loads import assurance, corrections, incremental, rebuild, staging
+from starkeep.plans.loads import assurance, corrections, incremental, nightly, rebuild, staging
+from starkeep.plans.maintenance import housekeeping, restatement
 from starkeep.plans.maintenance import jobs as maintenance
 from starkeep.plans.reports import jobs as reports
+from starkeep.plans.warehouse import STAR_TABLES
 from starkeep.schema import Dimension, Table, Tables
 from starkeep.session import build_session
-from starkeep.sources.catalog import CatalogTables
+from starkeep.sources.catalog import CatalogTables, register_views
 from starkeep.sources.jdbc import DatabaseTables
 from starkeep.sources.store import Release, Store, open_tables
 from starkeep.streaming import customers as customer_streams
@@ -37,6 +40,7 @@ JOBS = {
     "full-load": rebuild.run_full_load,
     "line-fact-load": rebuild.run_line_fact_load,
     "history-reload": rebuild.run_history_reload,
+    "nightly": nightly.run_nightly,
     "incremental-load": incremental.run_incremental_load,
     "fact-append": incremental.run_fact_append,
     "catch-up": incremental.run_catch_up,
@@ -55,6 +59,10 @@ JOBS = {
     "rollback": maintenance.run_rollback,
     "backfill-prices": maintenance.run_price_backfill,
     "enforce-constraints": maintenance.run_constraint_enforcement,
+    "restate": restatement.run_restatement,
+    "consolidate": housekeeping.run_consolidation,
+    "restore": housekeeping.run_restore,
+    "list-obsolete": housekeeping.list_obsolete,
     "land-orders": landing.run_order_landing,
     "ingest-files": landing.run_file_ingest,
     "convert-staged": staged.run_staged_conversion,
@@ -126,12 +134,13 @@ OPTIONS = {
     Feed: {"type": Feed, "metavar": "FOLDER"},
     Calendar: {"type": calendar, "metavar": "FIRST:LAST"},
     Dimension: _named(tables.DIMENSIONS),
+    Sequence[Dimension]: {**_named(tables.DIMENSIONS), "nargs": "+"},
     Table: _named(tables.SOURCE_TABLES),
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
     bool: {"action": "store_true"},
     int: {"type": int},
-    list[int]: {"type": int, "nargs": "+"},
+    Collection[int]: {"type": int, "nargs": "+"},
     str: {},
 }
 
@@ -148,8 +157,11 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
     query = commands.add_parser("query", help="Run a query on a data folder, which stays as it is.")
     query.add_argument("name", choices=sorted(find_queries()), metavar="NAME", help="%(choices)s")
-    query.add_argument("--data", required=True, metavar="LOCATION")
-    query.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
+    sql = commands.add_parser("sql", help="Run Spark SQL on the tables of a data folder, by name.")
+    sql.add_argument("statement")
+    for command in (query, sql):
+        command.add_argument("--data", required=True, metavar="LOCATION")
+        command.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
     return parser
 
 
@@ -158,11 +170,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
     spark = SparkSession.getActiveSession() or build_session(master)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starkeep").setLevel(logging.INFO)
     try:
         if command == "query":
-            _run_query(spark, **options)
+            result = find_queries()[options["name"]](spark, options["data"])
+        elif command == "sql":
+            result = _run_sql(open_tables(spark, options["data"]), options["statement"])
         else:
-            _run_job(spark, JOBS[command], options)
+            result = _run_job(spark, JOBS[command], options)
+        _report(result, options.get("output"))
     except JobError as error:
         print(f"starkeep {command}: {error}", file=sys.stderr)
         return 1
@@ -179,18 +196,23 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[kind])
 
 
-def _run_job(spark: SparkSession, job: Callable, options: dict[str, Any]) -> None:
+def _run_job(spark: SparkSession, job: Callable, options: dict[str, Any]) -> Any:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation in LOCATIONS:
             options[name] = LOCATIONS[parameter.annotation](spark, options[name])
-    result = job(**options)
-    if isinstance(result, DataFrame):
-        result.show()
+    return job(**options)
+
+
+def _run_sql(release: Release, statement: str) -> DataFrame:
+    register_views(release, *filter(release.has, (*tables.SOURCE_TABLES, *STAR_TABLES)))
+    return release.spark.sql(statement)
 
 
-def _run_query(spark: SparkSession, name: str, data: str, output: str | None) -> None:
-    result = find_queries()[name](spark, data)
+def _report(result: Any, output: str | None) -> None:
     if output:
         result.write.parquet(output)
-    else:
+    elif isinstance(result, DataFrame):
         result.show()
+    elif isinstance(result, list):
+        for line in result:
+            print(line)

@@ -16,6 +16,11 @@ def month_label(moment: Column | str) -> Column:
     return F.date_format(month_start(moment), "yyyy-MM")
 
 
+def year_label(moment: Column | str) -> Column:
+    """The year as `yyyy`."""
+    return F.date_format(month_start(moment), "yyyy")
+
+
 def month_name(moment: Column | str) -> Column:
     """The month's full English name."""
     return F.date_format(month_start(moment), "MMMM")
@@ -31,14 +36,6 @@ def month_columns(moment: Column | str) -> dict[str, Column]:
     return {"month_number": F.month(moment), "month_name": month_name(moment)}
 
 
-def period_labels(moment: Column | str) -> Column:
-    """A map from the levels `month`, `year` and `all` to the label of the moment's period."""
-    year = F.date_format(month_start(moment), "yyyy")
-    return F.create_map(
-        F.lit("month"), month_label(moment), F.lit("year"), year, F.lit("all"), F.lit("all")
-    )
-
-
 def wall_clock(moment: datetime) -> Column:
     """A literal time without a zone; `lit` alone would read it in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -20,7 +20,7 @@ def line_amount(quantity: Column, price: Column, discount: Column) -> Column:
 
 def total(column: str) -> Column:
     """The sum of `column` under its own name, with nulls counted as zero."""
-    return F.coalesce(F.sum(column), F.lit(0)).alias(column)
+    return F.expr(f"coalesce(sum(`{column}`), 0) AS `{column}`")
 
 
 def _discounted(amount: Column, discount: Column, places: int) -> Column:

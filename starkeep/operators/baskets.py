@@ -23,13 +23,14 @@ def repeated_pairs(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
     A basket of up to `tile_items` is too small to be worth sitting out.
     """
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    large = stage(look_up(entries, sizes.where(F.col("size") > tile_items), "basket", "inner"))
-    if large.isEmpty():
-        return _count_pairs(_whole(entries)).where(F.col("baskets") >= 2)
+    sizes = stage(sizes.where(F.col("size") > tile_items))
+    if sizes.isEmpty():
+        return small_basket_pairs(entries)
+    large = stage(look_up(entries, sizes, "basket", "inner"))
     largest = F.max_by("basket", F.struct("size", "basket")).alias("basket")
     sat_out = large.groupBy("item").agg(largest)
 
-    small = look_up(entries, large.select("basket").distinct(), "basket", "left_anti")
+    small = look_up(entries, sizes, "basket", "left_anti")
     playing = large.join(sat_out, ["basket", "item"], "left_anti")
     tiles = _whole(small).unionByName(_tiled(playing, tile_items))
     met = _count_pairs(tiles)
@@ -43,6 +44,11 @@ def repeated_pairs(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFram
     return met.select("item_a", "item_b", baskets.alias("baskets")).where(F.col("baskets") >= 2)
 
 
+def small_basket_pairs(entries: DataFrame) -> DataFrame:
+    """`repeated_pairs` for baskets that are all known to be small."""
+    return _count_pairs(_whole(entries)).where(F.col("baskets") >= 2)
+
+
 def _whole(entries: DataFrame) -> DataFrame:
     """Each small basket as one tile, to be paired with itself."""
     items = entries.groupBy("basket").agg(F.collect_list("item").alias("items"))

@@ -58,11 +58,15 @@ def missing_references(
 ) -> DataFrame:
     """The non-null values of `column` that are not among `known`, a single column of keys.
 
-    Each comes as `missing`, with its `row_count` and the aggregates `extras`.
+    Each comes as `missing`, with its `row_count` and the aggregates `extras`. Both sides meet in
+    one aggregation instead of a join, so either may repeat a value at will.
     """
-    used = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("missing"))
-    counted = used.agg(F.count("*").alias("row_count"), *extras)
-    return counted.join(known.toDF("missing"), "missing", "left_anti")
+    used = rows.where(F.isnotnull(column)).withColumn("missing", F.col(column))
+    both = union_all([used, known.toDF("missing").withColumn("_known", F.lit(True))])
+    counted = both.groupBy("missing").agg(
+        F.count("*").alias("row_count"), *extras, F.bool_or("_known").alias("_known")
+    )
+    return counted.where(F.isnull("_known")).drop("_known")
 
 
 def overlong_values(rows: DataFrame, table: Table) -> DataFrame:

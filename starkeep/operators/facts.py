@@ -38,23 +38,18 @@ def sum_or_reject(
     return Summed(facts, repeat_rows(outcome.select(f"{reject}.*", "copies"), "copies"))
 
 
-def add_to_facts(
+def reached_by(
     stored: DataFrame, additions: DataFrame, grain: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """`stored` after adding `additions`, which has one row per value of `grain`.
-
-    Stored rows that an addition reaches are summed with it; all others stay exactly as they are.
-    """
-    untouched = look_up(stored, additions, grain, "left_anti")
-    merged = merged_facts(stored, additions, grain, measures).drop("was_stored")
-    return untouched.unionByName(merged)
+    """The `stored` rows that share their `grain` with one of `additions`, summed to that grain."""
+    return sum_to_grain(look_up(stored, additions, grain, "left_semi"), grain, measures)
 
 
-def merged_facts(
-    stored: DataFrame, additions: DataFrame, grain: Sequence[str], measures: Sequence[str]
+def plus_reached(
+    additions: DataFrame, reached: DataFrame, grain: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Each addition summed with the stored rows of its grain, if it `was_stored`."""
-    reached = look_up(stored, additions, grain, "left_semi").withColumn("was_stored", F.lit(True))
-    both = reached.unionByName(additions.withColumn("was_stored", F.lit(False)))
-    was_stored = F.bool_or("was_stored").alias("was_stored")
-    return both.groupBy(*grain).agg(*map(total, measures), was_stored)
+    """Each addition together with the sums that it `reached`, if its grain `was_stored`."""
+    earlier = reached.select(*grain, F.struct(*measures).alias("stored"))
+    sums = (F.coalesce(F.col(name) + F.col("stored")[name], name).alias(name) for name in measures)
+    joined = additions.join(earlier, list(grain), "left")
+    return joined.select(*grain, *sums, F.isnotnull("stored").alias("was_stored"))

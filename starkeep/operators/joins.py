@@ -54,7 +54,7 @@ def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each key passes through an expression that returns it unchanged. Unlike a repartition, this
     costs nothing when the join turns out to be a broadcast.
     """
-    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
 
 
 def _by_presence(rows: DataFrame, others: DataFrame, on: str, wanted: bool) -> DataFrame:

@@ -2,22 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.operators.joins import look_up
+from starkeep.operators.rows import largest
 from starkeep.sources.scratch import stage
 
+# Up to this many rows are one range.
+RANGE_ROWS = 100_000
+
 
 def assign_keys(
-    rows: DataFrame, key: str, order: Sequence[str | Column], after: int = 0
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str | Column],
+    after: int = 0,
+    count: int | None = None,
 ) -> DataFrame:
     """Add the column `key`, counting from `after + 1` without gaps in the given `order`.
 
     Rows are sorted into ranges, and each task counts its own range. The ranges are staged,
     because Spark samples their bounds anew on every run. One count per range then shifts each
     to its place. If `order` is unique, the keys depend on nothing but the values.
+
+    A caller that knows the `count` of rows spares a small table the sampling and the staging.
     """
+    if count is not None and count <= RANGE_ROWS:
+        number = F.row_number().over(Window.orderBy(*order))
+        return rows.withColumn(key, number.cast("bigint") + after)
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     counted = stage(
         ranges.withColumns({"_range": F.spark_partition_id(), key: F.monotonically_increasing_id()})
@@ -33,7 +46,7 @@ def assign_keys(
 
 def largest_key(rows: DataFrame, key: str) -> int:
     """The key after which new ones continue; 0 for a table without rows."""
-    return rows.agg(F.max(key)).first()[0] or 0
+    return largest(rows, key) or 0
 
 
 def translate_keys(

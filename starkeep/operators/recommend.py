@@ -8,9 +8,11 @@ the purchases and never with buyers times items.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkeep.operators.baskets import repeated_pairs
+from starkeep.functions.money import total
+from starkeep.operators.baskets import small_basket_pairs
 from starkeep.operators.joins import look_up
 from starkeep.operators.keys import assign_keys
+from starkeep.operators.rows import repeat_rows, union_all
 from starkeep.sources.scratch import stage
 
 NEIGHBOURS = 20
@@ -30,49 +32,67 @@ def recommend(purchases: DataFrame, buyers: DataFrame, offered: DataFrame, top:
     A buyer without purchases gets the most popular items.
     """
     purchases = stage(purchases)
-    histories = purchases.groupBy("buyer").agg(F.count("*").alias("owned"))
+    sales = stage(purchases.groupBy("item").agg(F.count("*").alias("sold")))
+    chart = _chart(offered, sales)
+    histories = stage(_histories(purchases, buyers, chart, top))
     owned = look_up(purchases, histories, "buyer", "inner")
-    sales = purchases.groupBy("item").agg(F.count("*").alias("sold"))
-    chart = offered.join(sales, "item", "left").fillna({"sold": 0})
-    chart = assign_keys(chart, "place", [F.desc("sold"), "item"])
-
-    related = look_up(owned, _affinities(owned, sales, chart), "item", "inner").select(
-        "buyer",
-        F.col("neighbour").alias("item"),
-        (F.col("affinity") / F.col("owned")).alias("affinity"),
+
+    related = look_up(owned, stage(_affinities(owned, sales, chart)), "item", "inner").select(
+        "buyer", "place", (F.col("affinity") / F.col("owned")).alias("affinity"), "floor"
+    )
+    bought = look_up(purchases, chart, "item", "inner").selectExpr("buyer", "place", "1 AS bought")
+    candidates = (
+        union_all([related, _best_sellers(histories, top), bought])
+        .groupBy("buyer", "place")
+        .agg(total("affinity"), F.max("floor").alias("floor"), F.count("bought").alias("bought"))
+    )
+    scored = look_up(candidates.where("bought = 0"), chart, "place", "inner")
+    contenders = scored.where("share + affinity >= floor").selectExpr(
+        "buyer", "place", "item", "round(share + affinity, 9) AS score"
     )
-    candidates = related.unionByName(_best_sellers(owned, buyers, chart, top))
-    summed = candidates.groupBy("buyer", "item").agg(F.sum("affinity").alias("affinity"))
-    unbought = summed.join(purchases, ["buyer", "item"], "left_anti")
-    score = F.col("affinity") + F.col("sold") / max(purchases.count(), 1)
-    scored = look_up(unbought, chart, "item", "inner").withColumn("score", F.round(score, 9))
-    best_first = Window.partitionBy("buyer").orderBy(F.desc("score"), "place")
-    ranked = scored.select("buyer", F.row_number().over(best_first).alias("rank"), "item", "score")
+    rank = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "place"))
+    ranked = contenders.select("buyer", rank.alias("rank"), "item", "score")
     return ranked.where(F.col("rank") <= top)
 
 
-def _affinities(owned: DataFrame, sales: DataFrame, offered: DataFrame) -> DataFrame:
-    """For each `item`, the offered items that share most baskets with it."""
+def _chart(offered: DataFrame, sales: DataFrame) -> DataFrame:
+    """The offered items with their `share` of all purchases, and their `place` by that share."""
+    (purchases,) = sales.agg(total("sold")).first()
+    share = (F.zeroifnull("sold") / max(purchases, 1)).alias("share")
+    shares = offered.join(sales, "item", "left").select("item", share)
+    return assign_keys(shares, "place", [F.desc("share"), "item"])
+
+
+def _histories(purchases: DataFrame, buyers: DataFrame, chart: DataFrame, top: int) -> DataFrame:
+    """How many items each buyer has `owned`, and a `floor` under the scores of their offers.
+
+    The first `owned + top` places of the chart hold `top` unbought items, so nothing that scores
+    less than the last of those places can be offered. Only `buyers` have a floor, and so offers.
+    """
+    marked = [purchases.select("buyer", "item"), buyers.withColumn("wanted", F.lit(True))]
+    counts = [F.count("item").alias("owned"), F.bool_or("wanted").alias("wanted")]
+    counted = union_all(marked).groupBy("buyer").agg(*counts)
+    reached = look_up(counted.withColumn("place", F.col("owned") + top), chart, "place")
+    return reached.selectExpr("buyer", "owned", "IF(wanted, coalesce(share, 0), NULL) AS floor")
+
+
+def _affinities(owned: DataFrame, sales: DataFrame, chart: DataFrame) -> DataFrame:
+    """For each `item`, the `place` of the offered items that share most baskets with it."""
     part = F.pmod(F.xxhash64("buyer", "item"), F.ceil(F.col("owned") / BASKET_ITEMS))
-    pairs = repeated_pairs(stage(owned.select(F.xxhash64("buyer", part).alias("basket"), "item")))
+    pairs = small_basket_pairs(owned.select(F.xxhash64("buyer", part).alias("basket"), "item"))
     both_ways = pairs.selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (item, neighbour)", "baskets"
     )
-    wanted = look_up(both_ways, offered.selectExpr("item AS neighbour"), "neighbour", "left_semi")
+    places = chart.selectExpr("item AS neighbour", "place")
+    wanted = look_up(both_ways, places, "neighbour", "inner")
     closest = Window.partitionBy("item").orderBy(F.desc("baskets"), "neighbour")
     nearest = wanted.withColumn("rank", F.row_number().over(closest))
     nearest = nearest.where(F.col("rank") <= NEIGHBOURS).join(sales, "item")
     affinity = AFFINITY_WEIGHT * (F.col("baskets") - 1) / (F.col("sold") + DOUBT)
-    return nearest.select("item", "neighbour", affinity.alias("affinity"))
+    return nearest.select("item", "place", affinity.alias("affinity"))
 
 
-def _best_sellers(owned: DataFrame, buyers: DataFrame, chart: DataFrame, top: int) -> DataFrame:
-    """Candidates that are sure to include each buyer's `top` most popular unbought items.
-
-    Each of those lies at most `top` places below the head of the chart or below a bought item.
-    """
-    bought = look_up(owned, chart, "item", "inner").where(F.col("place") < F.col("owned") + top)
-    anchors = bought.select("buyer", "place").unionByName(buyers.withColumn("place", F.lit(0)))
-    below = F.explode(F.sequence(F.col("place") + 1, F.col("place") + top))
-    places = look_up(anchors.withColumn("place", below), chart, "place", "inner")
-    return places.select("buyer", "item", F.lit(0.0).alias("affinity"))
+def _best_sellers(histories: DataFrame, top: int) -> DataFrame:
+    """The first `owned + top` places of the chart for each buyer."""
+    depths = histories.select("buyer", "floor", (F.col("owned") + top).alias("depth"))
+    return repeat_rows(depths, "depth", number="place")

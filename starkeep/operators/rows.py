@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ def tagged(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")
 
 
+def largest(rows: DataFrame, column: str) -> Any:
+    """The largest value of `column`, or None. Each task reports one row; nothing is shuffled."""
+    top = rows.select(column).orderBy(F.desc(column)).first()
+    return top and top[0]
+
+
 def update_where(
     rows: DataFrame, condition: Column, values: Mapping[str, Column], flag: str | None = None
 ) -> DataFrame:
@@ -47,16 +54,16 @@ def with_defaults(
     return rows.withColumns({name: defaults.get(name, F.lit(None)) for name in omitted})
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Repeat each row as often as its column `copies` says, undoing a count of equal rows.
+def repeat_rows(rows: DataFrame, copies: str, number: str | None = None) -> DataFrame:
+    """Repeat each row as often as its column `copies` says; `number` counts the repeats from 1.
 
     A large count is first cut into pieces, which are spread over the cluster.
     """
-    count = F.col(copies)
-    starts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_PIECE))
-    pieces = rows.where(count > 0).withColumn("_start", F.explode(starts))
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    size = F.least(count - F.col("_start"), F.lit(COPIES_PER_PIECE)).cast("int")
-    spread = pieces.repartition(tasks, *pieces.columns)
-    repeated = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
-    return repeated.drop(copies, "_start", "_copy")
+    count, start = F.col(copies), F.col("_start")
+    starts = F.explode(F.sequence(F.lit(1), count, F.lit(COPIES_PER_PIECE)))
+    pieces = rows.where(count > COPIES_PER_PIECE).withColumn("_start", starts)
+    spread = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism, *pieces.columns)
+    whole = rows.where(count.between(1, COPIES_PER_PIECE)).withColumn("_start", F.lit(1))
+    numbers = F.explode(F.sequence(start, F.least(start + (COPIES_PER_PIECE - 1), count)))
+    repeated = whole.unionByName(spread).withColumn(number or "_number", numbers)
+    return repeated.drop(copies, "_start", "_number")

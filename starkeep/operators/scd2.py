@@ -4,25 +4,38 @@ A snapshot has one row per member, with the dimension's member and tracked colum
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.functions.money import total
 from starkeep.functions.text import first_label
 from starkeep.operators.constraints import key_violations, require_none
 from starkeep.operators.history import latest_versions
 from starkeep.operators.joins import look_up
 from starkeep.operators.keys import assign_keys, largest_key
-from starkeep.operators.rows import update_where
+from starkeep.operators.rows import union_all, update_where
 from starkeep.schema import Dimension
 from starkeep.session import together
 from starkeep.sources.scratch import stage
 
 
-def require_snapshot(snapshot: DataFrame, dimension: Dimension) -> None:
-    """Fail if a business key is null or repeated, since its history would be ambiguous."""
-    broken = key_violations(snapshot, [dimension.member])
-    require_none(f"{dimension.name} snapshot", {"business key broken": broken})
+class Merged(NamedTuple):
+    """The whole dimension after a merge, and how many versions that opened and closed."""
+
+    versions: DataFrame
+    opened: int
+    closed: int
+
+
+def count_members(snapshot: DataFrame, dimension: Dimension) -> int:
+    """The size of `snapshot`. A null or repeated business key, whose history is unclear, fails."""
+    rows, members = snapshot.agg(F.count("*"), F.count_distinct(dimension.member)).first()
+    if rows != members:
+        broken = key_violations(snapshot, [dimension.member])
+        require_none(f"{dimension.name} snapshot", {"business key broken": broken})
+    return members
 
 
 def opened(members: DataFrame, dimension: Dimension, start: date) -> DataFrame:
@@ -32,70 +45,76 @@ def opened(members: DataFrame, dimension: Dimension, start: date) -> DataFrame:
 
 def first_versions(snapshot: DataFrame, dimension: Dimension, seed: int = 1) -> DataFrame:
     """An open version of every member from the dimension's first day, keyed from `seed`."""
-    keyed = assign_keys(snapshot, dimension.key, [dimension.member], after=seed - 1)
-    require_snapshot(keyed, dimension)
+    count = count_members(snapshot, dimension)
+    keyed = assign_keys(snapshot, dimension.key, [dimension.member], seed - 1, count)
     return opened(keyed, dimension, dimension.first_day)
 
 
 def merge_snapshot(
     versions: DataFrame, snapshot: DataFrame, dimension: Dimension, stamp: date
-) -> DataFrame:
-    """The whole dimension after `snapshot` has been merged into it on the day `stamp`.
+) -> Merged:
+    """Merge `snapshot` into the dimension on the day `stamp`.
 
     Open versions of members that left or changed are closed, and every member then without an
     open version gets one. Closed versions never change, so returning members and returning
     values make new versions. Merging the same snapshot again changes nothing.
     """
-    _, last_key = together(
+    _, last_key, delta = together(
         versions.sparkSession,
-        lambda: require_snapshot(snapshot, dimension),
+        lambda: count_members(snapshot, dimension),
         lambda: largest_key(versions, dimension.key),
+        lambda: stage(differences(versions, snapshot, dimension)),
     )
-    delta = stage(differences(versions, snapshot, dimension))
-    added = new_versions(delta, snapshot, dimension, stamp, last_key)
-    return close_outdated(versions, delta, dimension, stamp).unionByName(added)
+    opening, closing = delta.agg(F.count_if(F.col("held") == 0), total("held")).first()
+    added = new_versions(delta, snapshot, dimension, stamp, last_key, opening)
+    kept = close_outdated(versions, delta, dimension, stamp)
+    return Merged(kept.unionByName(added), opening, closing)
 
 
 def differences(versions: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each member's `state` that only the snapshot (`incoming`) or only open versions have.
+    """Each member's `state` that only the snapshot or only open versions have.
 
-    This one aggregation is the only step of a merge that must shuffle the whole dimension;
-    the result grows with the amount of change.
+    `held` counts those versions, and so is 0 for a state of the snapshot. This one aggregation
+    is the only step of a merge that must shuffle the whole dimension; the result grows with the
+    amount of change.
     """
-    columns = [dimension.member, dimension.state().alias("state")]
-    held = versions.where(dimension.is_open()).select(*columns, F.lit(False).alias("incoming"))
-    offered = snapshot.select(*columns, F.lit(True).alias("incoming"))
-    sides = (
-        held.unionByName(offered)
-        .groupBy(dimension.member, "state")
-        .agg(F.bool_and("incoming").alias("incoming"), F.bool_or("incoming").alias("offered"))
+    columns = [dimension.member, *dimension.compared()]
+    held = versions.where(dimension.is_open()).select(*columns, F.lit(1).alias("held"))
+    states = union_all([held, snapshot.select(*columns)])
+    sides = states.groupBy(dimension.member, *dimension.tracked).agg(
+        F.count("held").alias("held"), F.count("*").alias("seen")
     )
-    return sides.where(F.col("incoming") == F.col("offered")).drop("offered")
+    one_sided = sides.where("held IN (0, seen)")
+    return one_sided.select(dimension.member, F.struct(*dimension.tracked).alias("state"), "held")
 
 
 def close_outdated(
     versions: DataFrame, delta: DataFrame, dimension: Dimension, stamp: date
 ) -> DataFrame:
     """All `versions`, with `stamp` as the end of the open ones that `differences` found."""
-    outdated = delta.where(~F.col("incoming"))
     current = versions.where(dimension.is_open()).withColumn("state", dimension.state())
-    marked = look_up(current, outdated, [dimension.member, "state"])
-    closed = update_where(marked, F.isnotnull("incoming"), {"valid_to": F.lit(stamp)})
-    return versions.where(~dimension.is_open()).unionByName(closed.drop("state", "incoming"))
+    marked = look_up(current, delta.where("held > 0"), [dimension.member, "state"])
+    closed = update_where(marked, F.isnotnull("held"), {"valid_to": F.lit(stamp)})
+    return versions.where(~dimension.is_open()).unionByName(closed.drop("state", "held"))
 
 
 def new_versions(
-    delta: DataFrame, snapshot: DataFrame, dimension: Dimension, stamp: date, last_key: int
+    delta: DataFrame,
+    snapshot: DataFrame,
+    dimension: Dimension,
+    stamp: date,
+    last_key: int,
+    count: int | None = None,
 ) -> DataFrame:
-    """The versions that `differences` calls for: new members are keyed before changed ones."""
+    """The `count` versions that `differences` calls for, new members keyed before changed ones."""
     member = dimension.member
-    incoming = delta.where("incoming").select(member, "state.*")
+    incoming = delta.where("held = 0").select(member, "state.*")
     if dimension.ignore_case:
         # The compared state is folded; the version takes the snapshot's own spelling.
         incoming = snapshot.join(incoming, member, "left_semi")
-    replaced = delta.where(~F.col("incoming")).select(member, F.lit(True).alias("changed"))
+    replaced = delta.where("held > 0").select(member, F.lit(True).alias("changed"))
     classified = incoming.join(replaced.distinct(), member, "left").fillna({"changed": False})
-    keyed = assign_keys(classified, dimension.key, ["changed", member], after=last_key)
+    keyed = assign_keys(classified, dimension.key, ["changed", member], last_key, count)
     return opened(keyed.select(dimension.key, member, *dimension.tracked), dimension, stamp)
 
 

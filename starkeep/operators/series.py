@@ -1,90 +1,169 @@
 """A series of dated full snapshots, handled in one pass instead of one merge per snapshot.
 
-A series has a dimension's member and tracked columns and `snapshot_date`, with one row per
-member and date. So a member's window holds at most one row per snapshot. `dates` has a
-`snapshot_date` for every snapshot, even for one without members.
+Most members look the same in most snapshots. So one aggregation first reduces the series to runs
+of snapshots in which a member kept its values, and every later step works on those runs.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starkeep.functions.text import first_label
-from starkeep.operators.keys import assign_keys
+from starkeep.operators.joins import look_up
+from starkeep.operators.keys import assign_keys, largest_key
 from starkeep.schema import Dimension
+from starkeep.sources.scratch import stage
+
+# A member's presence in this many snapshots is noted in the bits of one number.
+SNAPSHOTS_PER_WORD = 60
+
+
+class Series(NamedTuple):
+    """Snapshots taken on `days`, oldest first; one of them may have no members.
+
+    `rows` have a dimension's member and tracked columns, and one of the days as `snapshot_date`.
+    Rows with the same member and date are copies.
+    """
+
+    rows: DataFrame
+    days: Sequence[date]
+
 
+def history_from_series(series: Series, dimension: Dimension) -> DataFrame:
+    """The dimension that merging the snapshots one by one into an empty one would leave."""
+    return _keyed(_versions(series, dimension, dimension.first_day), dimension, last_key=0)
 
-def history_from_series(series: DataFrame, dates: DataFrame, dimension: Dimension) -> DataFrame:
+
+def merge_series(
+    versions: DataFrame, series: Series, dimension: Dimension, stamp: date
+) -> DataFrame:
     """The dimension that merging the snapshots one by one would leave, keys included.
 
-    Each snapshot is stamped with the date of the one before it, as a load stamps its changes
-    with the watermark; the first takes the dimension's first day.
+    The first is stamped `stamp` and each other with the date of the one before it, as a load
+    stamps its changes with the watermark.
     """
-    member_order = _by_date(dimension)
-    whole_member = member_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen_until = F.coalesce(F.when(F.col("is_last"), F.lit(dimension.open_end)), "snapshot_date")
-    moves = _with_moves(series, _numbered(dates), dimension)
-    starts = moves.withColumn("final_end", F.max(seen_until).over(whole_member)).where(
-        F.col("move") != "stayed"
+    if not series.days:
+        return versions
+    member, starts_series = dimension.member, F.col("first") == 0
+    derived = stage(_versions(series, dimension, stamp))
+    initial = derived.where(starts_series).select(
+        member, dimension.state().alias("state"), F.col("valid_to").alias("until")
     )
-    versions = starts.select(
-        dimension.member,
-        *dimension.tracked,
-        F.coalesce("date_before", F.lit(dimension.first_day)).alias("valid_from"),
-        F.coalesce(F.lead("last_seen").over(member_order), "final_end").alias("valid_to"),
-        "snapshot_date",
-        (F.col("move") == "changed").alias("changed"),
+    current = look_up(versions.where(dimension.is_open()), initial, member)
+    goes_on = dimension.state().eqNullSafe(F.col("state"))
+    ended = current.withColumn("valid_to", F.when(goes_on, F.col("until")).otherwise(stamp))
+
+    held = current.groupBy(member).agg(F.bool_or(goes_on).alias("goes_on"))
+    added = (
+        derived.join(held, member, "left")
+        .where(~(starts_series & F.col("goes_on").eqNullSafe(True)))
+        .withColumn("changed", F.col("changed") | (starts_series & F.isnotnull("goes_on")))
     )
-    keyed = assign_keys(versions, dimension.key, ["snapshot_date", "changed", dimension.member])
-    return keyed.drop("snapshot_date", "changed")
+    added = _keyed(added, dimension, largest_key(versions, dimension.key))
+    closed = versions.where(~dimension.is_open())
+    return closed.union(ended.select(*versions.columns)).union(added.select(*versions.columns))
 
 
-def turnover(series: DataFrame, dates: DataFrame, dimension: Dimension) -> DataFrame:
+def turnover(series: Series, dimension: Dimension) -> DataFrame:
     """Per snapshot: its `members`, and how many were `added`, `returned`, `removed`, `changed`."""
-    numbered, move = _numbered(dates), F.col("move")
+
+    def starting(*moves: str) -> Column:
+        starts = (F.col("number") == F.col("first")) & F.col("move").isin(*moves)
+        return F.sum(F.when(starts, F.col("count")))
+
+    runs = _with_moves(_runs(series, dimension), dimension)
+    kinds = runs.groupBy("first", "last", "move").count()
     counts = (
-        _with_moves(series, numbered, dimension)
-        .groupBy("snapshot_date")
+        kinds.withColumn("number", F.explode(F.sequence("first", "last")))
+        .groupBy("number")
         .agg(
-            F.count("*").alias("members"),
-            F.count_if(move.isin("entered", "returned")).alias("added"),
-            F.count_if(move == "returned").alias("returned"),
-            F.count_if(move == "changed").alias("changed"),
+            F.sum("count").alias("members"),
+            starting("entered", "returned").alias("added"),
+            starting("returned").alias("returned"),
+            starting("changed").alias("changed"),
         )
     )
-    complete = numbered.join(counts, "snapshot_date", "left").fillna(0)
-    members_before = F.lag("members", default=0).over(Window.orderBy("snapshot_date"))
-    removed = members_before + F.col("added") - F.col("members")
+    numbers = series.rows.sparkSession.range(len(series.days), numPartitions=1).toDF("number")
+    # The window runs over one row per snapshot.
+    members_before = F.lag("members", default=0).over(Window.orderBy("number"))
+    complete = numbers.join(counts, "number", "left").fillna(0)
     return complete.select(
-        "snapshot_date", "members", "added", "returned", removed.alias("removed"), "changed"
+        _dates(series.days)[F.col("number")].alias("snapshot_date"),
+        "members",
+        "added",
+        "returned",
+        (members_before + F.col("added") - F.col("members")).alias("removed"),
+        "changed",
     )
 
 
-def _numbered(dates: DataFrame) -> DataFrame:
-    """Each date with the one before it. There is at most one row per calendar day."""
-    order = Window.orderBy("snapshot_date")
-    return (
-        dates.select("snapshot_date")
-        .distinct()
-        .withColumn("date_before", F.lag("snapshot_date").over(order))
-        .withColumn("is_last", F.lead("snapshot_date").over(order).isNull())
+def _runs(series: Series, dimension: Dimension) -> DataFrame:
+    """A member's values with the numbers of the `first` and `last` snapshot of an unbroken run.
+
+    A run ends at the end of a word, even if the next word carries it on.
+    """
+    number = F.array_position(_dates(series.days), F.col("snapshot_date")).cast("int") - 1
+    placed = series.rows.withColumn("bit", number % SNAPSHOTS_PER_WORD)
+    words = placed.groupBy(
+        dimension.member, *dimension.tracked, (number - F.col("bit")).alias("offset")
+    ).agg(F.expr("bit_or(shiftleft(1L, bit)) AS seen"), F.expr("sequence(min(bit), max(bit)) bits"))
+    # A run starts at a set bit whose lower neighbour is clear, and lasts while bits are set.
+    starts = words.withColumn("bit", F.explode("bits")).where("(seen << 1 >> bit) & 3 = 2")
+    length = F.expr("bit_count((seen >> bit) ^ ((seen >> bit) + 1)) - 1")
+    first = F.col("offset") + F.col("bit")
+    return starts.select(
+        dimension.member,
+        *dimension.tracked,
+        first.alias("first"),
+        (first + length - 1).alias("last"),
     )
 
 
-def _with_moves(series: DataFrame, numbered: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add when the member was `last_seen`, and its `move` since the snapshot before."""
-    member_order = _by_date(dimension)
+def _with_moves(runs: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add when the member was `last_seen` before each run, and its `move` at the run's start."""
+    in_order = _in_order(dimension)
     moves = {
         "entered": F.isnull("last_seen"),
-        "returned": F.col("last_seen") != F.col("date_before"),
+        "returned": F.col("last_seen") < F.col("first") - 1,
         "changed": F.col("last_state") != dimension.state(),
     }
     before = {
-        "last_seen": F.lag("snapshot_date").over(member_order),
-        "last_state": F.lag(dimension.state()).over(member_order),
+        "last_seen": F.lag("last").over(in_order),
+        "last_state": F.lag(dimension.state()).over(in_order),
     }
-    dated = series.join(F.broadcast(numbered), "snapshot_date")
-    return dated.withColumns(before).withColumn("move", first_label(moves, "stayed"))
+    return runs.withColumns(before).withColumn("move", first_label(moves, "stayed"))
+
+
+def _versions(series: Series, dimension: Dimension, stamp: date) -> DataFrame:
+    """The versions without keys, with the snapshot that came `first` and if it `changed` one."""
+    in_order = _in_order(dimension)
+    whole_member = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    moves = _with_moves(_runs(series, dimension), dimension)
+    starts = moves.withColumn("final", F.max("last").over(whole_member)).where("move <> 'stayed'")
+    last = F.coalesce(F.lead("last_seen").over(in_order), "final")
+    stamps = _dates([stamp, *series.days[:-1], dimension.open_end])
+    return starts.select(
+        dimension.member,
+        *dimension.tracked,
+        stamps[F.col("first")].alias("valid_from"),
+        stamps[last + 1].alias("valid_to"),
+        "first",
+        (F.col("move") == "changed").alias("changed"),
+    )
+
+
+def _keyed(versions: DataFrame, dimension: Dimension, last_key: int) -> DataFrame:
+    order = ["first", "changed", dimension.member]
+    return assign_keys(versions, dimension.key, order, last_key).drop("first", "changed")
+
+
+def _in_order(dimension: Dimension) -> WindowSpec:
+    """A member has at most one run per snapshot, which bounds this window."""
+    return Window.partitionBy(dimension.member).orderBy("first")
 
 
-def _by_date(dimension: Dimension) -> WindowSpec:
-    return Window.partitionBy(dimension.member).orderBy("snapshot_date")
+def _dates(days: Sequence[date]) -> Column:
+    return F.lit(list(days)).cast("array<date>")

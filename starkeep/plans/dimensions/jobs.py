@@ -1,5 +1,6 @@
 """Jobs that write a dimension."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -11,7 +12,7 @@ from starkeep.functions.dates import month_columns
 from starkeep.functions.money import MONEY
 from starkeep.operators.changes import nightly_history
 from starkeep.operators.keys import assign_keys
-from starkeep.operators.scd2 import first_versions, merge_snapshot
+from starkeep.operators.scd2 import Merged, first_versions, merge_snapshot
 from starkeep.operators.series import history_from_series
 from starkeep.plans import snapshots
 from starkeep.plans.tables import (
@@ -41,16 +42,24 @@ PRODUCT_HISTORY = Table(
     key=("product_id", "version_number"),
 )
 
+log = logging.getLogger(__name__)
+
 
 def write_first_versions(draft: Draft, dimension: Dimension, snapshot: DataFrame) -> DataFrame:
     """Replace the dimension by one version of each member of `snapshot`, keyed from 1."""
     return draft.replace(dimension.table, first_versions(snapshot, dimension))
 
 
-def write_merged(draft: Draft, dimension: Dimension, snapshot: DataFrame, stamp: date) -> DataFrame:
-    """Merge `snapshot` into the stored dimension, dating its changes `stamp`."""
+def write_merged(draft: Draft, dimension: Dimension, snapshot: DataFrame, stamp: date) -> Merged:
+    """Merge `snapshot` into the stored dimension, dating its changes `stamp`.
+
+    A snapshot that changes nothing leaves the stored files in place.
+    """
     merged = merge_snapshot(draft.read(dimension.table), snapshot, dimension, stamp)
-    return draft.replace(dimension.table, merged)
+    log.info("%s: %d versions opened, %d closed", dimension.name, merged.opened, merged.closed)
+    if merged.opened or merged.closed:
+        draft.replace(dimension.table, merged.versions)
+    return merged._replace(versions=draft.read(dimension.table))
 
 
 def run_dimension_merge(
@@ -69,10 +78,9 @@ def run_dimension_merge(
 def run_customer_history(source: Tables, target: Store) -> DataFrame:
     """Rebuild the customer dimension from all the extracts, as successive loads would have."""
     extracts = source.read(CUSTOMER_EXTRACTS)
-    series = snapshots.extracted_individuals(extracts)
-    dates = extracts.select(F.col("extract_date").alias("snapshot_date"))
+    series = snapshots.extract_series(extracts, snapshots.extract_dates(extracts))
     with target.update() as draft:
-        return draft.replace(CUSTOMER_HISTORY, history_from_series(series, dates, CUSTOMERS))
+        return draft.replace(CUSTOMER_HISTORY, history_from_series(series, CUSTOMERS))
 
 
 def run_product_history(source: Tables, target: Store) -> DataFrame:

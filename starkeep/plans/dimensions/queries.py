@@ -118,8 +118,8 @@ def product_history_from_changes(spark: SparkSession, data_dir: str) -> DataFram
 def extract_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who entered, returned, left or was renamed between extracts; a faulty one stands out."""
     extracts = open_tables(spark, data_dir).read(CUSTOMER_EXTRACTS)
-    dates = extracts.select(F.col("extract_date").alias("snapshot_date"))
-    counts = turnover(snapshots.extracted_individuals(extracts), dates, CUSTOMERS)
+    series = snapshots.extract_series(extracts, snapshots.extract_dates(extracts))
+    counts = turnover(series, CUSTOMERS)
     return counts.withColumnsRenamed({"snapshot_date": "extract_date", "changed": "renamed"})
 
 

@@ -1,16 +1,16 @@
 """Loading sales into days that the watermark has already passed. It stays where it is."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.operators.facts import merged_facts
 from starkeep.operators.lookups import with_current_key, with_key_in_force
-from starkeep.plans.loads.facts import checked_sums, merge_into_fact, sum_orders
-from starkeep.plans.sales import StarKeys, online_orders
-from starkeep.plans.tables import DW_FACT, GRAIN, MEASURES, REJECTED_SALES
-from starkeep.plans.warehouse import not_taken, record_taken, watermark
+from starkeep.plans.loads.facts import merge_into_fact, sum_orders, take_orders
+from starkeep.plans.sales import StarKeys, daily_sums_and_rejects, online_orders
+from starkeep.plans.tables import DW_FACT, GRAIN, REJECTED_SALES
+from starkeep.plans.warehouse import not_taken, watermark
 from starkeep.schema import Table, Tables
 from starkeep.session import together
 from starkeep.sources.store import Store
@@ -20,27 +20,29 @@ LATE_FACTS = Table("late_facts", {**DW_FACT.columns, "outcome": "string"}, key=G
 RECOVERED_FACTS = Table("recovered_facts", DW_FACT.columns, key=GRAIN)
 
 
-def run_late_sales_upsert(source: Tables, warehouse: Store) -> DataFrame:
+def run_late_sales_upsert(
+    source: Tables, warehouse: Store, entered_since: date | None = None
+) -> DataFrame:
     """Merge the back-dated orders that the watermark skipped into the fact.
 
     Their lines take the versions that applied on their order day. The orders are recorded as
-    taken in the same release, so a rerun adds none twice. Returns the facts that were `updated`
-    or `inserted`, with their new sums.
+    taken in the same release, so a rerun adds none twice. A nightly run need only look at the
+    orders `entered_since` the run before. Returns the facts that were `updated` or `inserted`,
+    with their new sums.
     """
     with warehouse.update() as draft:
-        late = not_taken(draft, online_orders(source, through=watermark(draft)))
+        passed = online_orders(source, through=watermark(draft))
+        if entered_since is not None:
+            passed = passed.where(F.to_date("modified_date") >= F.lit(entered_since))
         keys = StarKeys.of(draft, partial(with_key_in_force, day="order_day"))
-        summed = sum_orders(source, late, keys)
-        merged = merged_facts(draft.read(DW_FACT), summed.facts, GRAIN, MEASURES)
-        outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
-        changed, *_ = together(
+        summed = sum_orders(take_orders(draft, source, not_taken(draft, passed)), keys)
+        merged, _ = together(
             draft.spark,
-            lambda: draft.replace(LATE_FACTS, merged.withColumn("outcome", outcome)),
-            lambda: merge_into_fact(draft, summed.facts),
+            lambda: merge_into_fact(draft, summed.facts, keys),
             lambda: draft.append(REJECTED_SALES, summed.rejected),
-            lambda: record_taken(draft, late),
         )
-    return changed
+        outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+        return draft.replace(LATE_FACTS, merged.withColumn("outcome", outcome))
 
 
 def run_reject_replay(warehouse: Store) -> DataFrame:
@@ -51,12 +53,12 @@ def run_reject_replay(warehouse: Store) -> DataFrame:
     with warehouse.update() as draft:
         quarantine, is_line = draft.read(REJECTED_SALES), F.col("reason") != "no_lines"
         keys = StarKeys.of(draft, with_current_key)
-        summed = checked_sums(keys.key_again(quarantine.where(is_line)), keys)
+        summed = daily_sums_and_rejects(keys.key_again(quarantine.where(is_line)))
         remaining = summed.rejected.unionByName(quarantine.where(~is_line))
         recovered, *_ = together(
             draft.spark,
             lambda: draft.replace(RECOVERED_FACTS, summed.facts),
-            lambda: merge_into_fact(draft, summed.facts),
+            lambda: merge_into_fact(draft, summed.facts, keys),
             lambda: draft.replace(REJECTED_SALES, remaining),
         )
     return recovered

@@ -1,54 +1,82 @@
-"""The last step of every load: checking summed sales and adding them to the fact."""
+"""The steps that all loads share: taking orders, summing them, and adding them to the fact."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from starkeep.operators.constraints import require_none, require_sound
-from starkeep.operators.facts import Summed, add_to_facts
+from starkeep.operators.facts import Summed, plus_reached, reached_by
 from starkeep.operators.joins import look_up, within_range_of
 from starkeep.plans.sales import StarKeys, daily_sums_and_rejects
-from starkeep.plans.tables import DETAIL, DW_FACT, GRAIN, MEASURES, REJECTED_SALES
+from starkeep.plans.tables import BY_DAY, DETAIL, DW_FACT, GRAIN, MEASURES, REJECTED_SALES
 from starkeep.plans.warehouse import record_taken
 from starkeep.schema import Tables
 from starkeep.session import together
+from starkeep.sources.scratch import stage
 from starkeep.sources.store import Draft
 
 
-def checked_sums(lines: DataFrame, keys: StarKeys, strict: bool = False) -> Summed:
-    """Sum keyed `lines`, and check the sums' keys, references and required columns.
+class Taken(NamedTuple):
+    """The orders of one load, and the part of the source's lines that holds all of theirs."""
+
+    orders: DataFrame
+    detail: DataFrame
+
+
+def take_orders(draft: Draft, source: Tables, orders: DataFrame) -> Taken:
+    """Record `orders` as taken, and go on from that record.
+
+    The source may still be receiving orders. This way a load covers exactly those that it has
+    recorded, and the planner knows how few they are.
+    """
+    taken = record_taken(draft, orders)
+    return Taken(taken, within_range_of(source.read(DETAIL), taken, "sales_order_id"))
+
+
+def sum_orders(taken: Taken, keys: StarKeys, strict: bool = False) -> Summed:
+    """Sum the lines that find their keys; reject the others, and orders without lines.
 
     With `strict`, a sale that would be rejected fails the job instead.
     """
-    summed = daily_sums_and_rejects(lines)
+    summed = daily_sums_and_rejects(keys.key_sales(taken.orders, taken.detail))
     if strict:
         require_none(DW_FACT.name, {"sale without a key": summed.rejected})
-    require_sound(summed.facts, DW_FACT, keys.references())
     return summed
 
 
-def sum_orders(source: Tables, orders: DataFrame, keys: StarKeys, strict: bool = False) -> Summed:
-    """The `checked_sums` of the lines of `orders`; an order without lines is rejected."""
-    detail = within_range_of(source.read(DETAIL), orders, "sales_order_id")
-    return checked_sums(keys.key_sales(orders, detail), keys, strict)
-
-
-def append_sales(draft: Draft, orders: DataFrame, summed: Summed) -> Summed:
-    """Write the sums and rejects of `orders`, whose days the fact does not have yet."""
-    facts, rejected, _ = together(
+def append_sales(draft: Draft, summed: Summed, keys: StarKeys) -> Summed:
+    """Check and write the sums of days that the fact does not have yet, and their rejects."""
+    facts, rejected = together(
         draft.spark,
-        lambda: draft.append(DW_FACT, summed.facts),
+        lambda: draft.append(DW_FACT, summed.facts, _check_and_count(summed.facts, keys)),
         lambda: draft.append(REJECTED_SALES, summed.rejected),
-        lambda: record_taken(draft, orders),
     )
     return Summed(facts, rejected)
 
 
-def merge_into_fact(draft: Draft, sums: DataFrame) -> None:
-    """Add `sums` to days that may be loaded already, without repeating a key.
+def merge_into_fact(draft: Draft, sums: DataFrame, keys: StarKeys | None = None) -> DataFrame:
+    """Add `sums` to days that may be loaded already; with `keys`, check them first.
 
-    They are appended if all their keys are new. Otherwise the periods they reach are rewritten.
+    Stored rows with the same three keys move into the new row, and only the folders that held
+    such rows are rewritten. Returns the new rows, with `was_stored` marking those merged.
     """
-    periods = DW_FACT.partitioning.values_in(sums)
-    if look_up(draft.read(DW_FACT, periods), sums, GRAIN, "left_semi").isEmpty():
-        draft.append(DW_FACT, sums)
-    else:
-        draft.rewrite(DW_FACT, periods, lambda stored: add_to_facts(stored, sums, GRAIN, MEASURES))
+    days = _check_and_count(sums, keys) if keys else BY_DAY.census(sums)
+    reached = DW_FACT.empty(draft.spark)
+    if draft.paths(DW_FACT, days):
+        reached = stage(reached_by(draft.read(DW_FACT, days), sums, GRAIN, MEASURES))
+        draft.rewrite(
+            DW_FACT, BY_DAY.census(reached), lambda old: look_up(old, reached, GRAIN, "left_anti")
+        )
+    merged = plus_reached(sums, reached, GRAIN, MEASURES)
+    draft.append(DW_FACT, merged, days)
+    return merged
+
+
+def _check_and_count(sums: DataFrame, keys: StarKeys) -> dict[int, int]:
+    """Check the keys, references and required columns of `sums`, and count them by day."""
+    _, days = together(
+        sums.sparkSession,
+        lambda: require_sound(sums, DW_FACT, keys.references()),
+        lambda: BY_DAY.census(sums),
+    )
+    return days

@@ -20,6 +20,7 @@ from starkeep.plans import snapshots
 from starkeep.plans.dimensions.jobs import run_dimension_merge
 from starkeep.plans.intake.products import run_product_changes
 from starkeep.plans.loads import assurance, corrections, incremental, rebuild
+from starkeep.plans.loads.nightly import run_nightly
 from starkeep.plans.loads.staging import run_reject_preview, run_sales_extract
 from starkeep.plans.sales import StarKeys, daily_sums, online_orders
 from starkeep.plans.tables import (
@@ -160,6 +161,14 @@ def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.run_reject_replay(warehouse)
 
 
+def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that are new or changed after a whole night: new days, late orders, retries."""
+    warehouse = working_copy(spark, data_dir)
+    before = warehouse.read(DW_FACT)
+    run_nightly(open_tables(spark, data_dir), warehouse, THROUGH)
+    return warehouse.read(DW_FACT).exceptAll(before)
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every source line went in the initial load, checked against the written fact."""
     source, warehouse = open_tables(spark, data_dir), Store.scratch(spark)

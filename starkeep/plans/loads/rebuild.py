@@ -16,7 +16,7 @@ from starkeep.operators.lookups import with_key
 from starkeep.operators.rows import union_all
 from starkeep.plans import snapshots
 from starkeep.plans.dimensions.jobs import order_dates, write_first_versions
-from starkeep.plans.loads.facts import append_sales, sum_orders
+from starkeep.plans.loads.facts import append_sales, sum_orders, take_orders
 from starkeep.plans.sales import StarKeys, online_orders, orders_without_lines, with_reason
 from starkeep.plans.tables import (
     CALENDAR,
@@ -106,14 +106,14 @@ def run_line_fact_load(source: Tables, warehouse: Store) -> None:
         net_price = net_unit_price(F.col("unit_price"), F.col("discount"))
         facts = sales.where(F.isnull("reason")).withColumn("actual_unit_price", net_price)
         references = {"date_key": dated, "customer_key": customers, "product_key": products}
-        require_sound(facts, DW_LINE_FACT, references)
         together(
             draft.spark,
+            lambda: require_sound(facts, DW_LINE_FACT, references),
             lambda: draft.replace(DW_ORDER_DATE, dated),
-            lambda: draft.replace(DW_LINE_FACT, facts),
             lambda: draft.replace(SHARED_LINE_KEYS, key_violations(facts, GRAIN)),
             lambda: draft.replace(REJECTED_SALES, sales.where(F.isnotnull("reason"))),
         )
+        draft.replace(DW_LINE_FACT, facts)
 
 
 def _build_star(
@@ -126,16 +126,17 @@ def _build_star(
     strict: bool,
 ) -> None:
     create_star(draft)
-    together(
+    taken, *_ = together(
         draft.spark,
+        lambda: take_orders(draft, source, online_orders(source, through=cutoff)),
         lambda: write_first_versions(draft, customers, snapshots.individuals(source)),
         lambda: write_first_versions(draft, products, snapshots.products(source)),
         lambda: write_calendar(draft, calendar),
     )
-    keys, orders = StarKeys.of(draft, with_key), online_orders(source, through=cutoff)
+    keys = StarKeys.of(draft, with_key)
     together(
         draft.spark,
-        lambda: append_sales(draft, orders, sum_orders(source, orders, keys, strict)),
+        lambda: append_sales(draft, sum_orders(taken, keys, strict), keys),
         lambda: _report_overlong_names(draft),
     )
 

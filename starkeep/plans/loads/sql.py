@@ -141,6 +141,28 @@ FROM (
 ) GROUP BY ALL HAVING bool_or(late)
 """
 
+NIGHTLY_LOAD = f"""
+WITH sales AS (
+    SELECT *, order_day <= {WATERMARK} AND customer_key NOT NULL AND product_key NOT NULL AS as_then
+    FROM {_LINES_IN_TIME}
+    WHERE order_day BETWEEN '2011-01-01' AND '2014-12-31'
+      AND greatest(order_day, modified_date::DATE) > {WATERMARK}
+), keyed AS (
+    SELECT order_day - DATE '2010-12-31' AS date_key,
+           if(as_then, s.customer_key, c.customer_key) AS customer_key,
+           if(as_then, s.product_key, p.product_key) AS product_key, order_qty, line_total
+    FROM sales s
+    LEFT JOIN {_MERGED_KEYS[0]} c USING (customer_id)
+    LEFT JOIN {_MERGED_KEYS[1]} p USING (product_id)
+)
+SELECT date_key, customer_key, product_key, {SUMS}
+FROM (
+    SELECT *, false AS added FROM dw_fact
+    UNION ALL SELECT *, true FROM keyed WHERE customer_key NOT NULL AND product_key NOT NULL
+) GROUP BY ALL HAVING bool_or(added)
+EXCEPT ALL FROM dw_fact
+"""
+
 LOAD_RECONCILIATION = f"""
 SELECT order_month, outcome, count(*) AS line_count, sum(order_qty)::BIGINT AS product_quantity,
        sum(amount) AS line_total, sum(amount) FILTER (outcome = 'loaded') AS fact_total

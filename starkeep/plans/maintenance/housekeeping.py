@@ -1,0 +1,34 @@
+"""Looking after a store's files: fewer small folders, a way back, and what may be deleted."""
+
+from functools import partial
+
+from starkeep.plans.tables import DW_FACT, LOAD_LOG, REJECTED_SALES, TAKEN_ORDERS
+from starkeep.session import together
+from starkeep.sources.store import Store
+
+# The tables that gain a folder with every load.
+GROWING_TABLES = (DW_FACT, REJECTED_SALES, TAKEN_ORDERS, LOAD_LOG)
+
+
+def run_consolidation(warehouse: Store) -> None:
+    """Gather the small folders that loads have appended into large ones; no row changes."""
+    with warehouse.update() as draft:
+        together(draft.spark, *(partial(draft.consolidate, table) for table in GROWING_TABLES))
+
+
+def run_restore(warehouse: Store, release: int) -> None:
+    """Publish the tables of an earlier `release` again, which undoes every job since.
+
+    No data is copied, so its folders must still exist. Streams do not deliver their files again.
+    """
+    earlier = warehouse.release(release)
+    with warehouse.update() as draft:
+        draft.revert_to(earlier)
+
+
+def list_obsolete(warehouse: Store, keep: int = 7) -> list[str]:
+    """List the folders that none of the last `keep` releases uses, for retention to delete.
+
+    Working copies and long-running readers of older releases may still point to them.
+    """
+    return warehouse.obsolete_folders(keep)

@@ -13,6 +13,7 @@ from starkeep.operators.joins import look_up
 from starkeep.operators.keys import assign_keys, translate_keys
 from starkeep.operators.rows import delete_where, repeat_rows, update_where
 from starkeep.plans.tables import (
+    BY_DAY,
     DIMENSIONS,
     DW_FACT,
     DW_PRODUCT,
@@ -56,14 +57,18 @@ def run_history_compaction(warehouse: Store, dimension: Dimension) -> DataFrame:
     Returns the dimension, with the number of `versions` that each row stands for.
     """
     with warehouse.update() as draft:
-        runs = stage(history.with_run_keys(draft.read(dimension.table), dimension))
+        runs, days = together(
+            draft.spark,
+            lambda: stage(history.with_run_keys(draft.read(dimension.table), dimension)),
+            lambda: BY_DAY.census(draft.read(DW_FACT)),
+        )
         folded = runs.where(F.col("new_key") != F.col(dimension.key))
         facts = translate_keys(draft.read(DW_FACT), dimension.key, folded, keep_unmapped=True)
         table = dimension.table.plus(versions="bigint")
         compacted, _ = together(
             draft.spark,
             lambda: draft.replace(table, history.fold_runs(runs, dimension)),
-            lambda: draft.replace(DW_FACT, facts),
+            lambda: draft.replace(DW_FACT, facts, days),
         )
     return compacted
 
@@ -73,9 +78,10 @@ def run_rekey(warehouse: Store, seed: int = 1) -> None:
     with warehouse.update() as draft:
         renumber = (partial(_renumber, draft, dimension, seed) for dimension in DIMENSIONS)
         facts = draft.read(DW_FACT)
-        for dimension, mapping in zip(DIMENSIONS, together(draft.spark, *renumber)):
+        days, *mappings = together(draft.spark, partial(BY_DAY.census, facts), *renumber)
+        for dimension, mapping in zip(DIMENSIONS, mappings):
             facts = translate_keys(facts, dimension.key, mapping)
-        draft.replace(DW_FACT, facts)
+        draft.replace(DW_FACT, facts, days)
 
 
 def run_rollback(warehouse: Store, day: date) -> None:
@@ -114,16 +120,20 @@ def run_constraint_enforcement(warehouse: Store) -> DataFrame:
     Returns each distinct row with its number of `copies` and its `verdict`.
     """
     with warehouse.update() as draft:
-        verdicts = draft.replace(FACT_VERDICTS, _judge_facts(draft))
+        verdicts, days = together(
+            draft.spark, lambda: _judge_facts(draft), lambda: BY_DAY.census(draft.read(DW_FACT))
+        )
         kept = F.col("verdict") == "kept"
         surplus = {"copies": F.col("copies") - 1, "verdict": F.lit("surplus_copy")}
-        others = update_where(verdicts, kept, surplus).withColumnRenamed("verdict", "reason")
-        together(
+        faulty = verdicts.where(~kept | (F.col("copies") > 1))
+        others = update_where(faulty, kept, surplus).withColumnRenamed("verdict", "reason")
+        written, *_ = together(
             draft.spark,
-            lambda: draft.replace(DW_FACT, verdicts.where(kept)),
+            lambda: draft.replace(FACT_VERDICTS, verdicts),
+            lambda: draft.replace(DW_FACT, verdicts.where(kept), days),
             lambda: draft.append(REJECTED_FACTS, repeat_rows(others, "copies")),
         )
-    return verdicts
+    return written
 
 
 def _judge_facts(star: Release) -> DataFrame:
@@ -140,7 +150,7 @@ def _judge_facts(star: Release) -> DataFrame:
     }
     judged = stage(FACT_VERDICTS.conform(rows.withColumn("verdict", first_label(faults, "kept"))))
     kept = F.col("verdict") == "kept"
-    contested = look_up(judged, key_violations(judged.where(kept), GRAIN), GRAIN)
+    contested = look_up(judged, stage(key_violations(judged.where(kept), GRAIN)), GRAIN)
     conflict = {"verdict": F.lit("key_conflict")}
     return update_where(contested, kept & F.isnotnull("violation"), conflict)
 
@@ -158,8 +168,8 @@ def _rewind_dimension(draft: Draft, dimension: Dimension, day: date) -> None:
 
 def _rewind_fact(draft: Draft, day: date) -> None:
     later = F.col("date_key") > calendar_of(draft).position(day)
-    periods = DW_FACT.partitioning.values_in(draft.read(DW_FACT).where(later))
-    draft.rewrite(DW_FACT, periods, lambda stored: delete_where(stored, later))
+    days = BY_DAY.census(draft.read(DW_FACT).where(later))
+    draft.rewrite(DW_FACT, days, lambda stored: delete_where(stored, later))
 
 
 def _drop_after(draft: Draft, table: Table, column: str, day: date) -> DataFrame:

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkeep.functions.money import total
 from starkeep.operators.history import audit, validity_as_text
 from starkeep.operators.rows import tagged, union_all
-from starkeep.plans.maintenance import jobs
+from starkeep.plans.maintenance import jobs, restatement
 from starkeep.plans.tables import CUSTOMERS, DIMENSIONS, DW_FACT, PRODUCTS
 from starkeep.schema import Dimension
 from starkeep.sources.store import Release, open_tables, working_copy
@@ -67,6 +68,28 @@ def enforce_fact_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_constraint_enforcement(working_copy(spark, data_dir))
 
 
+def check_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales that point to one version of a member while another was in force."""
+    star = open_tables(spark, data_dir)
+    misdated = union_all(
+        tagged(restatement.misdated_facts(star, dimension), dimension_name=dimension.name)
+        for dimension in DIMENSIONS
+    )
+    return misdated.groupBy("dimension_name", "stored_key", "key_in_force").agg(
+        F.min("date_sql").alias("first_day"),
+        F.max("date_sql").alias("last_day"),
+        total("fact_rows"),
+        total("line_total"),
+    )
+
+
+def restate_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fact once each sale points to the versions that applied on its day."""
+    warehouse = working_copy(spark, data_dir)
+    restatement.run_restatement(warehouse)
+    return warehouse.read(DW_FACT)
+
+
 def _labelled(versions: DataFrame, dimension: Dimension) -> DataFrame:
     neutral = {dimension.key: "version_key", dimension.member: "member_id"}
     return tagged(versions.withColumnsRenamed(neutral), dimension_name=dimension.name)

@@ -1,6 +1,6 @@
 """What the maintenance queries return, stated in DuckDB's SQL."""
 
-from starkeep.plans.sql import OPEN, VALIDITY_TEXT
+from starkeep.plans.sql import DATED_FACTS, OPEN, SUMS, VALIDITY_TEXT, in_force
 
 
 def _audit(name: str) -> str:
@@ -117,3 +117,48 @@ FROM (
     FROM (SELECT *, count(*) AS copies FROM dw_fact GROUP BY ALL)
 )
 """
+
+
+def _misdated(name: str) -> str:
+    return f"""(
+        SELECT date_key, f.{name}_key, max(v.{name}_key) AS key_in_force
+        FROM (
+            SELECT DISTINCT date_key, date_sql, {name}_key, {name}_id
+            FROM {DATED_FACTS} JOIN dw_{name} USING ({name}_key)
+        ) f JOIN dw_{name} v USING ({name}_id)
+        WHERE {in_force("date_sql")}
+        GROUP BY ALL HAVING key_in_force <> f.{name}_key
+    )"""
+
+
+CHECK_FACT_VERSIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS dimension_name, {name}_key AS stored_key, key_in_force,
+           min(date_sql) AS first_day, max(date_sql) AS last_day, count(*) AS fact_rows,
+           coalesce(sum(line_total), 0) AS line_total
+    FROM {DATED_FACTS} JOIN {_misdated(name)} USING (date_key, {name}_key) GROUP BY ALL
+    """
+    for name in ("product", "customer")
+)
+
+RESTATE_FACT_KEYS = f"""
+WITH marked AS (
+    SELECT f.*, c.key_in_force AS customer_then, p.key_in_force AS product_then,
+           customer_key NOT NULL AND product_key NOT NULL
+               AND coalesce(customer_then, product_then) NOT NULL AS moved
+    FROM dw_fact f
+    LEFT JOIN {_misdated("customer")} c USING (date_key, customer_key)
+    LEFT JOIN {_misdated("product")} p USING (date_key, product_key)
+), restated AS (
+    SELECT *, bool_or(moved) OVER (PARTITION BY date_key, customer_key, product_key) AS reached
+    FROM (
+        SELECT date_key, coalesce(if(moved, customer_then, NULL), customer_key) AS customer_key,
+               coalesce(if(moved, product_then, NULL), product_key) AS product_key,
+               product_quantity, line_total, moved
+        FROM marked
+    )
+)
+SELECT * EXCLUDE (moved, reached) FROM restated WHERE NOT reached
+UNION ALL
+SELECT date_key, customer_key, product_key, {SUMS} FROM restated WHERE reached GROUP BY ALL
+"""

@@ -90,8 +90,6 @@ def check_source_references(spark: SparkSession, data_dir: str) -> DataFrame:
     findings = []
     for rule, (child, column, parent, parent_column) in SOURCE_REFERENCES.items():
         known = source.read(parent).select(parent_column)
-        if parent.key != (parent_column,):
-            known = known.distinct()
         missing = missing_references(source.read(child), column, known)
         findings.append(tagged(missing, rule_name=rule))
     return union_all(findings).withColumnRenamed("missing", "missing_id")

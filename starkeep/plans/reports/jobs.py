@@ -5,8 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.dates import month_start, period_labels
+from starkeep.functions.dates import month_label, month_start, year_label
 from starkeep.functions.money import AMOUNT, MONEY, total
+from starkeep.functions.text import first_label
 from starkeep.operators.joins import look_up
 from starkeep.plans.tables import DIMENSIONS, MEASURES, PRODUCTS
 from starkeep.plans.warehouse import dated_facts, with_member
@@ -57,9 +58,12 @@ def monthly_sums(star: Release, dimension: Dimension) -> DataFrame:
 
 def run_sales_rollup(star: Release, target: Store) -> DataFrame:
     """Write each product's sales by month, with subtotals by year and for all time."""
-    periods = F.explode(period_labels("month")).alias("period_level", "period_label")
-    levels = monthly_sums(star, PRODUCTS).select("product_id", periods, *SUMS)
-    rollup = levels.groupBy("product_id", "period_level", "period_label").agg(*map(total, SUMS))
+    months = monthly_sums(star, PRODUCTS).withColumn("year", F.trunc("month", "year"))
+    levels = [("product_id", "year", "month"), ("product_id", "year"), ("product_id",)]
+    sums = months.groupingSets(levels, *levels[0]).agg(*map(total, SUMS))
+    level = first_label({"month": F.isnotnull("month"), "year": F.isnotnull("year")}, "all")
+    label = F.coalesce(month_label("month"), year_label("year"), F.lit("all"))
+    rollup = sums.withColumns({"period_level": level, "period_label": label})
     with target.update() as draft:
         return draft.replace(SALES_ROLLUP, rollup)
 
@@ -75,12 +79,12 @@ def run_flat_export(
     parts = {"year": F.year("date_sql"), "month_number": F.month("date_sql")}
     flat = dated_facts(star).withColumns(parts)
     if months is not None:
-        flat = flat.where(F.expr(FLAT_SALES.partitioning.expression).isin(*months))
+        flat = flat.where(FLAT_SALES.partitioning.value().isin(*months))
     for dimension in DIMENSIONS:
         versions = star.read(dimension.table).drop("valid_from", "valid_to")
         flat = look_up(flat, versions, dimension.key)
     with target.update() as draft:
         if months is None:
             return draft.replace(FLAT_SALES, flat)
-        draft.rewrite(FLAT_SALES, [str(month) for month in months], lambda earlier: flat)
+        draft.rewrite(FLAT_SALES, months, lambda earlier: flat)
         return draft.read(FLAT_SALES)

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starkeep.functions.dates import (
-    month_index,
-    month_label,
-    month_name,
-    month_start,
-    period_labels,
-)
+from starkeep.functions.dates import month_index, month_label, month_name, month_start, year_label
 from starkeep.functions.money import net_unit_price, total
 from starkeep.operators.baskets import repeated_pairs
 from starkeep.operators.facts import sum_to_grain
@@ -28,6 +22,7 @@ from starkeep.plans.tables import (
     PRODUCTS,
 )
 from starkeep.plans.warehouse import calendar_of, customer_days, dated_facts, watermark, with_member
+from starkeep.session import together
 from starkeep.sources.scratch import stage
 from starkeep.sources.store import Store, open_tables
 
@@ -234,8 +229,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share two or more online orders, and their lift over chance."""
     lines = online_lines(open_tables(spark, data_dir)).where(F.isnotnull("product_id"))
     entries = stage(lines.select("sales_order_id", "product_id").toDF("basket", "item").distinct())
-    pairs = repeated_pairs(entries).toDF("product_a", "product_b", "orders_both")
-    orders = entries.groupBy("item").count()
+    pairs, orders = together(
+        spark,
+        lambda: repeated_pairs(entries).toDF("product_a", "product_b", "orders_both"),
+        lambda: stage(entries.groupBy("item").count()),
+    )
     for side in ("a", "b"):
         pairs = look_up(pairs, orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     baskets = entries.agg(F.count_distinct("basket")).scalar()
@@ -255,7 +253,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     months = lines.groupBy(group, month_start("order_day").alias("month")).agg(
         F.count("*").alias("line_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("seen")
     )
-    periods = months.withColumn("period_label", F.explode(F.map_values(period_labels("month"))))
+    labels = F.array(month_label("month"), year_label("month"), F.lit("all"))
+    periods = months.withColumn("period_label", F.explode(labels))
     return periods.groupBy(group, "period_label").agg(
         total("line_count"), F.hll_sketch_estimate(F.hll_union_agg("seen")).alias("buyers")
     )

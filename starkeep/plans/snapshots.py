@@ -1,11 +1,13 @@
 """Who and what belongs in the dimensions, according to the source and its feeds."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.operators.changes import apply_changes
+from starkeep.operators.series import Series
 from starkeep.plans.tables import CUSTOMER, PERSON, PRODUCT, PRODUCT_CHANGES, UNKNOWN
 from starkeep.schema import Dimension, Tables
 
@@ -27,18 +29,17 @@ def account_holders(source: Tables) -> DataFrame:
     return _named(source.read(CUSTOMER), source)
 
 
-def extracted_individuals(extracts: DataFrame) -> DataFrame:
-    """The individuals of every customer extract, once each, with its `snapshot_date`."""
-    members = extracts.where(F.isnotnull("person_id") & F.isnull("store_id")).select(
+def extract_series(extracts: DataFrame, days: Sequence[date]) -> Series:
+    """The individuals of the customer extracts taken on `days`."""
+    rows = extracts.where(F.isnotnull("person_id") & F.isnull("store_id")).select(
         F.col("extract_date").alias("snapshot_date"), "customer_id", "first_name", "last_name"
     )
-    return members.distinct().fillna(UNKNOWN)
+    return Series(rows.where(F.col("snapshot_date").isin(*days)).fillna(UNKNOWN), days)
 
 
 def individuals_on(extracts: DataFrame, day: date) -> DataFrame:
-    """The individuals of the extract taken on `day`."""
-    extract = extracts.where(F.col("extract_date") == F.lit(day))
-    return extracted_individuals(extract).drop("snapshot_date")
+    """The individuals of the extract taken on `day`, once each."""
+    return extract_series(extracts, [day]).rows.drop("snapshot_date").distinct()
 
 
 def extract_dates(extracts: DataFrame) -> list[date]:

@@ -191,9 +191,9 @@ PRODUCTS = Dimension(
 )
 DIMENSIONS = (PRODUCTS, CUSTOMERS)
 
-# The fact lies in periods of about a quarter, so that a correction rewrites only those it reaches.
-# Null and absurd date keys share period -1.
-DAYS_PER_PERIOD = 92
+# Large writes to the fact are split into periods of about a quarter, so that a correction
+# rewrites only those that it reaches. Null and absurd date keys count as day 0.
+BY_DAY = Partitioning("period", "IF(date_key BETWEEN 1 AND 36600, date_key, 0)", width=92)
 DW_FACT = Table(
     "dw_fact",
     {
@@ -205,9 +205,7 @@ DW_FACT = Table(
     },
     key=GRAIN,
     required=GRAIN + MEASURES,
-    partitioning=Partitioning(
-        "period", f"IF(date_key BETWEEN 1 AND 36600, (date_key - 1) DIV {DAYS_PER_PERIOD}, -1)"
-    ),
+    partitioning=BY_DAY,
 )
 DW_WATERMARK = Table(
     "dw_watermark", {"load_id": "bigint", "last_updated": "date"}, key=("load_id",)
@@ -258,7 +256,9 @@ REJECTED_SALES = Table(
         "reason": "string",
     },
 )
-TAKEN_ORDERS = Table("taken_orders", {"sales_order_id": "bigint", "order_day": "date"})
+TAKEN_ORDERS = Table(
+    "taken_orders", {"sales_order_id": "bigint", "order_day": "date", "customer_id": "bigint"}
+)
 LOAD_LOG = Table(
     "load_log",
     {

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starkeep.errors import WatermarkError
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.facts import sum_to_grain
-from starkeep.operators.joins import lacking_match, look_up
+from starkeep.operators.joins import lacking_match, look_up, within_range_of
+from starkeep.operators.rows import largest
 from starkeep.plans.tables import (
     CALENDAR,
     CUSTOMERS,
@@ -32,11 +33,12 @@ from starkeep.sources.store import Draft, Release
 FACTS = (DW_FACT, DW_LINE_FACT)
 DIMENSION_TABLES = (DW_PRODUCT, DW_CUSTOMER, DW_DATE, DW_ORDER_DATE)
 RECORDS = (DW_WATERMARK, REJECTED_SALES, TAKEN_ORDERS, LOAD_LOG, OVERLONG_NAMES, SHARED_LINE_KEYS)
+STAR_TABLES = (*FACTS, *DIMENSION_TABLES, *RECORDS)
 
 
 def create_star(draft: Draft) -> None:
     """Start over with every table in place and empty; facts go before their dimensions."""
-    draft.clear(*FACTS, *DIMENSION_TABLES, *RECORDS)
+    draft.clear(*STAR_TABLES)
     draft.notes.pop("calendar", None)
     draft.notes["adopted_through"] = None
 
@@ -55,25 +57,24 @@ def write_calendar(draft: Draft, calendar: Calendar) -> None:
 
 def watermark(star: Release) -> date:
     """The last day that has been loaded."""
-    loads = star.read(DW_WATERMARK) if star.has(DW_WATERMARK) else DW_WATERMARK.empty(star.spark)
-    (day,) = loads.agg(F.max("last_updated")).first()
+    day = largest(star.read(DW_WATERMARK), "last_updated") if star.has(DW_WATERMARK) else None
     if day is None:
         raise WatermarkError(f"{star.store.location} has no watermark; run an initial load first")
     return day
 
 
 def set_watermark(draft: Draft, day: date) -> None:
-    """Record one more finished load, through `day`."""
-    load_id = F.zeroifnull(F.max("load_id")) + 1
-    finished = draft.read(DW_WATERMARK).agg(load_id.alias("load_id"))
-    draft.append(DW_WATERMARK, finished.withColumn("last_updated", F.lit(day)))
+    """Record one more finished load, through `day`. The table has a row per load, in one file."""
+    loads = draft.read(DW_WATERMARK).coalesce(1)
+    finished = loads.agg(F.zeroifnull(F.max("load_id")) + 1, F.lit(day))
+    draft.replace(DW_WATERMARK, loads.union(finished).coalesce(1))
 
 
-def record_taken(draft: Draft, orders: DataFrame) -> None:
-    """Remember that `orders` were loaded or rejected, so that none is ever mistaken for late."""
+def record_taken(draft: Draft, orders: DataFrame) -> DataFrame:
+    """Remember `orders`, so that none is ever mistaken for late, and return them as written."""
     adopted = _adopted_through(draft)
     draft.notes["adopted_through"] = adopted and adopted.isoformat()
-    draft.append(TAKEN_ORDERS, orders)
+    return draft.append(TAKEN_ORDERS, orders)
 
 
 def not_taken(star: Release, orders: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def not_taken(star: Release, orders: DataFrame) -> DataFrame:
     if adopted is not None:
         orders = orders.where(F.greatest("order_day", F.to_date("modified_date")) > F.lit(adopted))
     if star.has(TAKEN_ORDERS):
-        orders = lacking_match(orders, star.read(TAKEN_ORDERS), "sales_order_id")
+        taken = within_range_of(star.read(TAKEN_ORDERS), orders, "sales_order_id")
+        orders = lacking_match(orders, taken, "sales_order_id")
     return orders
 
 

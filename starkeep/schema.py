@@ -14,18 +14,37 @@ from starkeep.functions.text import fold_case
 
 OPEN_END = date(9999, 12, 31)
 
+# The number of rows at each position of a partitioning that has any.
+Census = Mapping[int, int]
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is split into `name=value` folders; `expression` is SQL that is never null."""
+    """How a table is split into `name=value` folders.
+
+    `position` is SQL that gives each row one of a limited set of whole numbers from 0 up, such as
+    its day. A partition holds `width` consecutive positions.
+    """
 
     name: str
-    expression: str
+    position: str
+    width: int = 1
+
+    def value(self) -> Column:
+        """The partition that a row belongs in."""
+        return F.expr(f"({self.position}) DIV {self.width}")
 
-    def values_in(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` fall into: one value per folder."""
-        values = rows.select(F.expr(self.expression)).distinct().collect()
-        return [str(value) for (value,) in values]
+    def positions(self, value: int) -> range:
+        """The positions that the partition `value` holds."""
+        return range(value * self.width, (value + 1) * self.width)
+
+    def keeps_together(self, positions: range) -> bool:
+        """Whether all of `positions` lie in the same partition."""
+        return positions[0] // self.width == positions[-1] // self.width
+
+    def census(self, rows: DataFrame) -> Census:
+        """Count `rows` by position."""
+        return dict(rows.groupBy(F.expr(self.position)).count().collect())
 
 
 @dataclass(frozen=True)
@@ -97,11 +116,13 @@ class Dimension:
         """True for current versions and false for all others, undated ones included."""
         return F.col("valid_to").eqNullSafe(F.lit(self.open_end))
 
+    def compared(self) -> list[Column | str]:
+        """The tracked columns in the form in which they are compared."""
+        return [fold_case(c).alias(c) if c in self.ignore_case else c for c in self.tracked]
+
     def state(self) -> Column:
-        """The tracked values as one struct for comparing; in a struct, null equals null."""
-        return F.struct(
-            *(fold_case(c).alias(c) if c in self.ignore_case else c for c in self.tracked)
-        )
+        """The compared values as one struct; in a struct, null equals null."""
+        return F.struct(*self.compared())
 
 
 class Tables(Protocol):

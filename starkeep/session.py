@@ -8,10 +8,22 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that a running session can still take on.
+JOB_DEFAULTS = {
     # Adaptive execution sizes shuffles, broadcasts what it measures as small, splits hot keys.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of one key compress well, so their bytes understate the work that they cause.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join by hashing instead of sorting wherever each partition of one side measures this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes few partitions, so it keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Sketches take a few kilobytes, so a task can hold many before it has to sort its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+}
+# Settings that are fixed once a session has started.
+STARTUP_SETTINGS = {
     # Successive loads and stream batches repeat far more than the default 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression doubles the time to build a plan.
@@ -24,9 +36,18 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with `SETTINGS`; sizing is left to `settings` or to spark-submit."""
-    builder = SparkSession.builder.appName("starkeep").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session for the jobs; sizing is left to `settings` or to spark-submit."""
+    builder = SparkSession.builder.appName("starkeep")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return with_job_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_job_defaults(spark: SparkSession) -> SparkSession:
+    """Give `spark` those of `JOB_DEFAULTS` for which nobody has chosen a value."""
+    for key, value in JOB_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

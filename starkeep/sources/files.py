@@ -1,35 +1,48 @@
-"""Small file operations on whatever file system Spark itself can reach."""
+"""Small file operations on whatever file systems Spark itself can reach."""
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds `location`."""
+    """Hadoop's file systems; the scheme of each path decides which."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
 
     def absolute(self, path: str) -> str:
         """`path` with its scheme, so that it means the same from any working directory."""
-        return self._system.makeQualified(self._path(path)).toString()
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at `path`."""
-        return self._system.exists(self._path(path))
+        system, located = self._locate(path)
+        return system.exists(located)
+
+    def size(self, path: str) -> int:
+        """The bytes in the file at `path`, or in all files below it."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
 
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names directly inside `folder`; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        """The sorted names directly inside `folder`."""
+        system, located = self._locate(folder)
+        return sorted(entry.getPath().getName() for entry in system.listStatus(located))
+
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last among those that the glob `pattern` matches, if any."""
+        system, located = self._locate(pattern)
+        matches = system.globStatus(located)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._path(path))
+        system, located = self._locate(path)
+        stream = system.open(located)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -37,26 +50,32 @@ class Files:
 
     def create_text(self, path: str, text: str) -> bool:
         """Make a file appear whole, by renaming it into place; false if `path` is taken."""
-        unfinished = self._path(f"{path}.{uuid4().hex}.tmp")
-        stream = self._system.create(unfinished, False)
+        system, unfinished = self._locate(f"{path}.{uuid4().hex}.tmp")
+        stream = system.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(path) and self._system.rename(unfinished, self._path(path))
+        return not self.exists(path) and system.rename(unfinished, self._path(path))
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        located = self._path(path)
+        return located.getFileSystem(self._settings), located
 
 
 class TemporaryFolder(Files):
     """A new folder with a random name inside `parent`: the only thing the library deletes."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, parent)
+        super().__init__(spark)
         self.path = f"{parent}/staging-{uuid4().hex}"
 
     def remove(self) -> None:
         """Delete the folder now."""
-        self._system.delete(self._path(self.path), True)
+        system, located = self._locate(self.path)
+        system.delete(located, True)
 
     def remove_at_exit(self) -> None:
         """Delete the folder, which must exist by now, when the application ends."""
-        self._system.deleteOnExit(self._path(self.path))
+        system, located = self._locate(self.path)
+        system.deleteOnExit(located)

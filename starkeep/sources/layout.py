@@ -1,0 +1,75 @@
+"""Which rows of a partitioned table lie in which folder.
+
+A folder's name tells the positions that it may hold, so that a job can pass it by unread:
+`<partitioning>=7` is one partition, and `span=640..642` is just those positions. Rows go into a
+span, as they come and without a shuffle, when splitting them would gain nothing. So a nightly
+load writes a folder for its one day, and a correction of that day rewrites no other.
+"""
+
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import DataFrame
+
+from starkeep.schema import Census, Partitioning, Table
+
+SPAN = "span"
+# Fewer rows than this would not fill the files of several partitions.
+SPLIT_FROM_ROWS = 10_000_000
+SMALL_FOLDER_BYTES = 128 * 2**20
+
+
+def write(table: Table, rows: DataFrame, path: str, span: range | None = None) -> None:
+    """Write `rows` below the new folder `path`: as the one `span` given, or by partition."""
+    rows, partitioning = table.conform(rows), table.partitioning
+    if partitioning is None:
+        rows.write.parquet(path)
+    elif span is not None:
+        rows.write.parquet(f"{path}/{_name(partitioning, span)}")
+    else:
+        # Rebalancing gives few files to a small partition and many tasks to a large one.
+        rows = rows.withColumn(partitioning.name, partitioning.value())
+        rows.hint("rebalance", partitioning.name).write.partitionBy(partitioning.name).parquet(path)
+
+
+def holding(table: Table, folders: Iterable[str], positions: Collection[int]) -> list[str]:
+    """Those of `folders` that may hold one of `positions`."""
+    wanted = set(positions)
+    reaches = ((folder, _reach(table, folder)) for folder in folders)
+    return [folder for folder, reach in reaches if reach is None or not wanted.isdisjoint(reach)]
+
+
+def span_of(table: Table, census: Census | None) -> range | None:
+    """The span for rows counted in `census`; none if they are uncounted or worth splitting."""
+    if not census:
+        return None
+    span = range(min(census), max(census) + 1)
+    few = sum(census.values()) < SPLIT_FROM_ROWS
+    return span if few or table.partitioning.keeps_together(span) else None
+
+
+def hull(table: Table, folders: Iterable[str], positions: Collection[int]) -> range | None:
+    """The span that covers `folders` and `positions`; none unless one partition holds it all."""
+    reaches = [_reach(table, folder) for folder in folders]
+    if None in reaches:
+        return None
+    ends = [*positions, *(end for reach in reaches for end in (reach[0], reach[-1]))]
+    span = range(min(ends), max(ends) + 1)
+    return span if table.partitioning.keeps_together(span) else None
+
+
+def _name(partitioning: Partitioning, span: range) -> str:
+    value = span[0] // partitioning.width
+    if span == partitioning.positions(value):
+        return f"{partitioning.name}={value}"
+    return f"{SPAN}={span[0]}..{span[-1]}"
+
+
+def _reach(table: Table, folder: str) -> range | None:
+    """The positions that `folder` may hold; none for a plain folder, which may hold any."""
+    kind, _, value = folder.rpartition("/")[2].partition("=")
+    if kind == table.partitioning.name:
+        return table.partitioning.positions(int(value))
+    if kind == SPAN:
+        first, last = map(int, value.split(".."))
+        return range(first, last + 1)
+    return None

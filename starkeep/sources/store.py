@@ -11,28 +11,35 @@ is therefore a store too, and can be used without being converted or copied.
 from __future__ import annotations
 
 import json
+import logging
+import re
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starkeep.errors import StoreError
-from starkeep.schema import Table
+from starkeep.schema import Census, Table
+from starkeep.session import with_job_defaults
+from starkeep.sources import layout
 from starkeep.sources.files import Files
 from starkeep.sources.scratch import new_location, staging_scope
 
 RELEASES = "_releases"
+# Every write goes to <table>/<number of its release>-<random part>.
+WRITTEN_FOLDER = re.compile(r".+/(\d{8})-[0-9a-f]{12}")
+
+log = logging.getLogger(__name__)
 
 
 class Store:
     """The tables at `location`. One job at a time may write; any number may read."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.files = Files(spark, location)
+        self.spark = with_job_defaults(spark)
+        self.files = Files(spark)
         self.location = self.files.absolute(location)
 
     @classmethod
@@ -42,12 +49,16 @@ class Store:
 
     def latest(self) -> Release:
         """The tables as they are now. Read from one release whatever must fit together."""
-        names = self.files.names_in(f"{self.location}/{RELEASES}")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        newest = self.files.last_match(f"{self.location}/{RELEASES}/*.json")
+        return self.release(int(newest.removesuffix(".json")) if newest else 0)
+
+    def release(self, number: int) -> Release:
+        """The tables as release `number` had them; 0 is the state before the first job."""
+        if number == 0:
             return Release(self, 0, base=None, tables={}, notes={})
-        content = json.loads(self.files.read_text(self.release_file(max(numbers))))
-        return Release(self, max(numbers), **content)
+        if not self.files.exists(self.release_file(number)):
+            raise StoreError(f"there is no release {number} in {self.location}")
+        return Release(self, number, **json.loads(self.files.read_text(self.release_file(number))))
 
     def read(self, table: Table) -> DataFrame:
         """One table of the latest release."""
@@ -70,6 +81,21 @@ class Store:
         Draft(copy, 1, latest.base or self.location, tables, latest.notes).publish()
         return copy
 
+    def obsolete_folders(self, keep: int) -> list[str]:
+        """What superseded releases and failed jobs wrote and the last `keep` releases lack."""
+        latest = self.latest()
+        earlier = map(self.release, range(max(latest.number - keep, 0) + 1, latest.number))
+        used = {folder for release in (*earlier, latest) for folder in release.all_folders()}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        written = []
+        for folder in (folder for name in latest.tables for folder in self._inside(name)):
+            number = WRITTEN_FOLDER.fullmatch(folder)
+            # A later number belongs to a job that may still be running.
+            if number and int(number[1]) <= latest.number:
+                parts = [part for part in self._inside(folder) if "=" in part]
+                written += parts if folder in partly_used else [folder]
+        return self.resolve(sorted(set(written) - used))
+
     def release_file(self, number: int) -> str:
         """The path of the file that describes release `number`."""
         return f"{self.location}/{RELEASES}/{number:08d}.json"
@@ -78,6 +104,11 @@ class Store:
         """Full paths for a release's folders; a store's own are relative, so that it can move."""
         return [path if urlparse(path).scheme else f"{self.location}/{path}" for path in folders]
 
+    def _inside(self, folder: str) -> list[str]:
+        path = f"{self.location}/{folder}"
+        names = self.files.names_in(path) if self.files.exists(path) else []
+        return [f"{folder}/{name}" for name in names]
+
 
 class Release:
     """One consistent state of a store. `notes` are small values published with the tables."""
@@ -96,25 +127,32 @@ class Release:
         """Whether `table` exists, with or without rows."""
         return table.name in self.tables or bool(self._folders(table))
 
-    def paths(self, table: Table) -> list[str]:
-        """The folders that hold `table`, for tools that read Parquet directly."""
-        return self.store.resolve(self._folders(table))
+    def all_folders(self) -> list[str]:
+        """The folders of all the tables that this release lists."""
+        return [folder for folders in self.tables.values() for folder in folders]
+
+    def paths(self, table: Table, positions: Collection[int] | None = None) -> list[str]:
+        """The folders that `read` would scan, for tools that read Parquet directly."""
+        return self.store.resolve(self._folders(table, positions))
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of `table`; with `partitions`, only the folders that may hold those."""
-        folders = self._folders(table, partitions)
+    def size(self, table: Table) -> int:
+        """The bytes that `table` takes in its files."""
+        return sum(map(self.store.files.size, self.paths(table)))
+
+    def read(self, table: Table, positions: Collection[int] | None = None) -> DataFrame:
+        """The rows of `table`; with `positions`, only the folders that may hold one of those."""
+        folders = self._folders(table, positions)
         if not folders and not self.has(table):
             raise StoreError(f"there is no table {table.name} in {self.store.location}")
         return self._scan(table, folders)
 
-    def _folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+    def _folders(self, table: Table, positions: Collection[int] | None = None) -> list[str]:
         if table.name not in self.tables:
             plain = f"{self.base}/{table.name}.parquet" if self.base else f"{table.name}.parquet"
             return [plain] if self.store.files.exists(*self.store.resolve([plain])) else []
-        if partitions is None:
+        if positions is None:
             return self.tables[table.name]
-        wanted = {None, *partitions}
-        return [folder for folder in self.tables[table.name] if _partition_of(folder) in wanted]
+        return layout.holding(table, self.tables[table.name], positions)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -133,30 +171,50 @@ class Draft(Release):
         """Leave each of `tables` in place but without rows."""
         self.tables.update({table.name: [] for table in tables})
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        self.tables[table.name] = self._write(table, rows)
+    def replace(self, table: Table, rows: DataFrame, census: Census | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as written; `census` is as for `append`."""
+        self.tables[table.name] = self._write(table, rows, layout.span_of(table, census))
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` without touching stored files, and return them as written."""
-        added = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, census: Census | None = None) -> DataFrame:
+        """Add `rows` without touching stored files, and return them as written.
+
+        Given a `census` that covers them, rows that need no splitting are spared a shuffle.
+        """
+        added = self._write(table, rows, layout.span_of(table, census))
         self.tables[table.name] = self._folders(table) + added
         return self._scan(table, added)
 
     def rewrite(
-        self, table: Table, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
+        self, table: Table, positions: Collection[int], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the folders that may hold `partitions` by `change` of their rows.
+        """Replace the folders that may hold one of `positions` by `change` of their rows.
 
-        An unpartitioned folder may hold any row, so `change` has to keep the rows that are none
-        of its business. They are partitioned on the way, and later rewrites pass them by.
+        Those folders may hold other positions too, whose rows `change` has to keep. A plain
+        table is partitioned on the way, so later rewrites pass most of it by.
         """
         self.create(table)
-        if partitions:
-            old = self._folders(table, partitions)
-            kept = sorted(set(self._folders(table)) - set(old))
-            self.tables[table.name] = kept + self._write(table, change(self._scan(table, old)))
+        if positions:
+            old = self._folders(table, positions)
+            rows = change(self._scan(table, old))
+            self._swap(table, old, self._write(table, rows, layout.hull(table, old, positions)))
+
+    def consolidate(self, table: Table, tolerated: int = 1) -> None:
+        """Rewrite the small folders of `table` as large ones, if there are over `tolerated`."""
+        folders = self._folders(table)
+        if len(folders) <= tolerated:
+            return
+        sizes = map(self.store.files.size, self.paths(table))
+        small = [folder for folder, size in zip(folders, sizes) if size < layout.SMALL_FOLDER_BYTES]
+        if len(small) > tolerated:
+            self._swap(table, small, self._write(table, self._scan(table, small).hint("rebalance")))
+
+    def revert_to(self, earlier: Release) -> None:
+        """Take the tables and notes of an `earlier` release of the same store."""
+        for path in self.store.resolve(earlier.all_folders()):
+            if not self.store.files.exists(path):
+                raise StoreError(f"release {earlier.number} needs {path}, which is gone")
+        self.tables, self.notes = dict(earlier.tables), dict(earlier.notes)
 
     def publish(self) -> None:
         """Show every write of this draft to readers at once."""
@@ -164,17 +222,18 @@ class Draft(Release):
         path = self.store.release_file(self.number)
         if not self.store.files.create_text(path, json.dumps(content, indent=1)):
             raise StoreError(f"another job published {path} first; run this one again")
+        log.info("published release %d of %s", self.number, self.store.location)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _swap(self, table: Table, old: Collection[str], new: list[str]) -> None:
+        self.tables[table.name] = sorted(set(self._folders(table)) - set(old)) + new
+
+    def _write(self, table: Table, rows: DataFrame, span: range | None = None) -> list[str]:
         folder = f"{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
         path = f"{self.store.location}/{folder}"
-        rows, layout = table.conform(rows), table.partitioning
-        if layout is None:
-            rows.write.parquet(path)
+        layout.write(table, rows, path, span)
+        log.info("wrote %s", path)
+        if table.partitioning is None:
             return [folder]
-        # Rebalancing gives few files to a small partition and many tasks to a large one.
-        rows = rows.withColumn(layout.name, F.expr(layout.expression))
-        rows.hint("rebalance", layout.name).write.partitionBy(layout.name).parquet(path)
         return [f"{folder}/{name}" for name in self.store.files.names_in(path) if "=" in name]
 
 
@@ -186,7 +245,3 @@ def open_tables(spark: SparkSession, location: str) -> Release:
 def working_copy(spark: SparkSession, location: str) -> Store:
     """A store for trying jobs on the tables at `location`, which stay as they are."""
     return Store(spark, location).working_copy()
-
-
-def _partition_of(folder: str) -> str | None:
-    return folder.rpartition("/")[2].partition("=")[2] or None

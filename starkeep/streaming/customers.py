@@ -1,50 +1,71 @@
-"""A stream of full customer extracts, merged into the customer dimension one by one."""
+"""A stream of full customer extracts, merged into the customer dimension in their order."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.operators.series import merge_series
 from starkeep.plans import snapshots
-from starkeep.plans.dimensions.jobs import write_merged
-from starkeep.plans.tables import CUSTOMER_EXTRACTS, CUSTOMERS
+from starkeep.plans.tables import CUSTOMER_EXTRACTS, CUSTOMERS, DW_CUSTOMER
 from starkeep.plans.warehouse import set_watermark, watermark
 from starkeep.sources.store import Draft, Store
 from starkeep.streaming.feed import Feed, consume
 
-RECEIVED_EXTRACTS = replace(CUSTOMER_EXTRACTS, name="received_extracts")
+WAITING_EXTRACT = replace(CUSTOMER_EXTRACTS, name="waiting_extract")
 
 
 def run_customer_extract_stream(
-    extracts: Feed, target: Store, whole_through: date = date.min, every: str | None = None
+    extracts: Feed,
+    target: Store,
+    arrive_whole: bool = False,
+    whole_through: date = date.min,
+    every: str | None = None,
 ) -> None:
     """Merge each extract dated after the watermark of `target`, then move that watermark to it.
 
-    An extract may come in many files, and merging a part would close everyone in the rest. So
-    arriving rows wait in `RECEIVED_EXTRACTS` until their extract is known to be whole: either a
-    later one has begun, since they are sent oldest first, or the sender had confirmed everything
-    up to `whole_through` before this run began.
+    Merging a part of an extract would close everyone in the rest. Extracts that `arrive_whole`,
+    each as one file or as a folder moved into place, are merged at once. Otherwise the newest one
+    waits in `WAITING_EXTRACT` until a later one has begun, since they are sent oldest first, or
+    until the end of a run before which the sender had confirmed all up to `whole_through`.
 
     The watermark moves without any sales being loaded, so `target` should be a store of its own,
     such as a working copy of the warehouse.
     """
+    if arrive_whole and extracts.files_per_batch is not None:
+        raise ValueError("a limit on the files of a batch could cut an extract in two")
 
     def receive(batch: DataFrame, draft: Draft) -> None:
-        draft.append(RECEIVED_EXTRACTS, batch)
-        _merge_whole_extracts(draft, confirmed=date.min)
+        draft.create(WAITING_EXTRACT)
+        received = draft.read(WAITING_EXTRACT).unionByName(batch)
+        days = _unmerged_days(draft, received)
+        whole = days if arrive_whole else days[:-1]
+        if whole:
+            _merge(draft, received, whole)
+            draft.clear(WAITING_EXTRACT)
+        if whole != days:
+            newest = (received if whole else batch).where(F.col("extract_date") == F.lit(days[-1]))
+            draft.append(WAITING_EXTRACT, newest)
 
     consume(extracts.read(target.spark, CUSTOMER_EXTRACTS), target, "extracts", receive, every)
     with target.update() as draft:
-        draft.create(RECEIVED_EXTRACTS)
-        _merge_whole_extracts(draft, confirmed=whole_through)
-
-
-def _merge_whole_extracts(draft: Draft, confirmed: date) -> None:
-    merged, received = watermark(draft), draft.read(RECEIVED_EXTRACTS)
-    waiting = snapshots.extract_dates(received.where(F.col("extract_date") > F.lit(merged)))
-    for day in waiting:
-        if day < waiting[-1] or day <= confirmed:
-            write_merged(draft, CUSTOMERS, snapshots.individuals_on(received, day), merged)
-            set_watermark(draft, day)
-            merged = day
+        if draft.paths(WAITING_EXTRACT):
+            waiting = draft.read(WAITING_EXTRACT)
+            confirmed = [day for day in _unmerged_days(draft, waiting) if day <= whole_through]
+            if confirmed:
+                _merge(draft, waiting, confirmed)
+                draft.clear(WAITING_EXTRACT)
+
+
+def _unmerged_days(draft: Draft, extracts: DataFrame) -> list[date]:
+    return snapshots.extract_dates(extracts.where(F.col("extract_date") > F.lit(watermark(draft))))
+
+
+def _merge(draft: Draft, extracts: DataFrame, days: Sequence[date]) -> None:
+    """Let the extracts of `days` take effect one by one, writing the dimension only once."""
+    series = snapshots.extract_series(extracts, days)
+    merged = merge_series(draft.read(DW_CUSTOMER), series, CUSTOMERS, watermark(draft))
+    draft.replace(DW_CUSTOMER, merged)
+    set_watermark(draft, days[-1])

@@ -1,7 +1,4 @@
-"""Streams of product changes, which may come late, out of order and more than once.
-
-The tables lie in buckets of the product id, and a batch rewrites only the buckets it touches.
-"""
+"""Streams of product changes, which may come late, out of order and more than once."""
 
 from dataclasses import replace
 
@@ -10,33 +7,30 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.money import MONEY
 from starkeep.operators.changes import exact_history, is_delete, last_changes
-from starkeep.operators.joins import having_match, lacking_match
-from starkeep.operators.rows import union_all, with_defaults
+from starkeep.operators.joins import having_match
+from starkeep.operators.rows import with_defaults
 from starkeep.plans.snapshots import LOGGED_VALUES
 from starkeep.plans.tables import PRODUCT, PRODUCT_CHANGES, TIME, UNKNOWN
-from starkeep.schema import Partitioning, Table, Tables
+from starkeep.schema import Table, Tables
+from starkeep.sources.scratch import stage
 from starkeep.sources.store import Draft, Store
-from starkeep.streaming.feed import Feed, consume
+from starkeep.streaming.feed import BATCH_FOLDERS, Feed, consume
+from starkeep.streaming.upserts import UpsertedTable
 
-BUCKETS = Partitioning("bucket", "pmod(xxhash64(product_id), 16)")
 CHANGES = PRODUCT_CHANGES.without("rowguid")
+RECEIVED_CHANGES = replace(CHANGES, name="received_changes")
+VERSION_COLUMNS = {
+    "change_id": "bigint",
+    "product_id": "bigint",
+    "product_name": "string",
+    "list_price": MONEY,
+    "started_at": TIME,
+    "ended_at": TIME,
+}
 
 # Each product's deciding change. Deletes stay, so that a late older change revives nothing.
-PRODUCT_STATE = replace(CHANGES, name="product_state", key=("product_id",), partitioning=BUCKETS)
-RECEIVED_CHANGES = replace(CHANGES, name="received_changes")
-PRODUCT_VERSIONS = Table(
-    "product_versions",
-    {
-        "change_id": "bigint",
-        "product_id": "bigint",
-        "product_name": "string",
-        "list_price": MONEY,
-        "started_at": TIME,
-        "ended_at": TIME,
-    },
-    key=("change_id",),
-    partitioning=BUCKETS,
-)
+PRODUCT_STATE = UpsertedTable(replace(CHANGES, name="product_state"), "product_id")
+PRODUCT_VERSIONS = UpsertedTable(Table("product_versions", VERSION_COLUMNS), "product_id")
 
 
 def run_product_upsert_stream(
@@ -45,42 +39,40 @@ def run_product_upsert_stream(
     """Keep a copy of the products of `source` current; `current_products` reads it."""
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        def updated(stored: DataFrame) -> DataFrame:
-            contested = union_all([having_match(stored, batch, "product_id"), batch])
-            untouched = lacking_match(stored, batch, "product_id")
-            return untouched.unionByName(last_changes(contested, "product_id"))
-
-        draft.rewrite(PRODUCT_STATE, BUCKETS.values_in(batch), updated)
+        contested = having_match(PRODUCT_STATE.read(draft), batch, "product_id").unionByName(batch)
+        PRODUCT_STATE.upsert(draft, stage(last_changes(contested, "product_id")))
 
     with target.update() as draft:
-        if not draft.has(PRODUCT_STATE):
-            draft.replace(PRODUCT_STATE, with_defaults(source.read(PRODUCT), CHANGES.columns, {}))
+        PRODUCT_STATE.create(draft, with_defaults(source.read(PRODUCT), CHANGES.columns, {}))
     consume(changes.read(target.spark, CHANGES), target, "product_upserts", upsert, every)
 
 
-def current_products(target: Tables) -> DataFrame:
+def current_products(target: Store) -> DataFrame:
     """The products that exist now, each with the `last_change_id` that decided it."""
-    existing = target.read(PRODUCT_STATE).where(~is_delete())
+    existing = PRODUCT_STATE.read(target.latest()).where(~is_delete())
     return existing.select("product_id", *LOGGED_VALUES, F.col("change_id").alias("last_change_id"))
 
 
 def run_product_history_stream(changes: Feed, target: Store, every: str | None = None) -> None:
-    """Record every product change as a version with exact times, in `PRODUCT_VERSIONS`.
+    """Record every product change as a version with exact times; `product_versions` reads them.
 
     A late change can split a version or give meaning to one that had none. So all changes are
     kept, and a batch derives the history of the products that it touches afresh.
     """
 
     def record(batch: DataFrame, draft: Draft) -> None:
+        earlier = draft.read(RECEIVED_CHANGES)
         arrived = draft.append(RECEIVED_CHANGES, batch.fillna({"product_name": UNKNOWN}))
-        affected = having_match(draft.read(RECEIVED_CHANGES), arrived, "product_id")
-        versions = exact_history(affected, "product_id", LOGGED_VALUES)
-        draft.rewrite(
-            PRODUCT_VERSIONS,
-            BUCKETS.values_in(arrived),
-            lambda stored: lacking_match(stored, arrived, "product_id").unionByName(versions),
-        )
+        affected = having_match(earlier, arrived, "product_id").unionByName(arrived)
+        PRODUCT_VERSIONS.upsert(draft, stage(exact_history(affected, "product_id", LOGGED_VALUES)))
+        draft.consolidate(RECEIVED_CHANGES, BATCH_FOLDERS)
 
     with target.update() as draft:
-        draft.create(PRODUCT_VERSIONS)
+        draft.create(RECEIVED_CHANGES)
+        PRODUCT_VERSIONS.create(draft)
     consume(changes.read(target.spark, CHANGES), target, "product_history", record, every)
+
+
+def product_versions(target: Store) -> DataFrame:
+    """The recorded versions, each from `started_at` to `ended_at`, which is null while it runs."""
+    return PRODUCT_VERSIONS.read(target.latest())

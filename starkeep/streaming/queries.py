@@ -1,7 +1,5 @@
 """Each stream run to its end, with the files of a data folder's tables as its feeds."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.operators.history import validity_as_text
@@ -44,13 +42,13 @@ def stream_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product versions, with exact times, that a stream of changes has recorded."""
     target = Store.scratch(spark)
     products.run_product_history_stream(_feed(data_dir, PRODUCT_CHANGES), target)
-    return target.read(products.PRODUCT_VERSIONS)
+    return products.product_versions(target)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer dimension after a stream of full extracts, all of them delivered."""
+    """The stored customer dimension after a stream of full extracts, each delivered whole."""
     target, extracts = working_copy(spark, data_dir), _feed(data_dir, CUSTOMER_EXTRACTS)
-    customers.run_customer_extract_stream(extracts, target, whole_through=date.max)
+    customers.run_customer_extract_stream(extracts, target, arrive_whole=True)
     return validity_as_text(target.read(DW_CUSTOMER))
 
 

@@ -15,7 +15,7 @@ from starkeep.plans.warehouse import watermark
 from starkeep.schema import Table, Tables
 from starkeep.session import together
 from starkeep.sources.store import Draft, Release, Store
-from starkeep.streaming.feed import Feed, consume
+from starkeep.streaming.feed import BATCH_FOLDERS, Feed, consume
 
 LINE_SUMS = {"line_count": "bigint", "product_quantity": "bigint", "line_total": AMOUNT}
 DAILY_SALES = Table(
@@ -47,6 +47,8 @@ def run_fact_stream(
             lambda: merge_into_fact(draft, summed.facts),
             lambda: draft.append(REJECTED_SALES, summed.rejected),
         )
+        for table in (DW_FACT, REJECTED_SALES):
+            draft.consolidate(table, BATCH_FOLDERS)
 
     with target.update() as draft:
         draft.create(DW_FACT, REJECTED_SALES)
@@ -74,6 +76,7 @@ def run_daily_sales_stream(
         ]
         totals = sum_to_grain(union_all(changes), ["order_day"], ["order_count", *LINE_SUMS])
         draft.replace(DAILY_SALES, totals)
+        draft.consolidate(ORDER_ARRIVALS, BATCH_FOLDERS)
 
     headers = orders.read(target.spark, HEADER).where("online_order_flag")
     headers = headers.select("sales_order_id", F.to_date("order_date").alias("order_day"))

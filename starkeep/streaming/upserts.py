@@ -1,0 +1,50 @@
+"""Large tables in which every batch of a stream replaces the rows of a few keys."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+
+from starkeep.operators.joins import lacking_match
+from starkeep.schema import Table
+from starkeep.sources.store import Draft, Release
+
+# The recent rows are folded into the table once they take this share of its bytes.
+FOLD_AT_SHARE = 0.1
+
+
+@dataclass(frozen=True)
+class UpsertedTable:
+    """`table`, and beside it the rows of the keys that have changed since it was last written.
+
+    The keys of a batch are scattered over all files, so changing those would rewrite the table
+    every time. Instead a batch rewrites only the `recent` rows, which hide the older rows of
+    their keys from readers.
+    """
+
+    table: Table
+    key: str
+
+    @property
+    def recent(self) -> Table:
+        """Where the rows of recently changed keys lie."""
+        return replace(self.table, name=f"{self.table.name}_recent")
+
+    def create(self, draft: Draft, rows: DataFrame | None = None) -> None:
+        """Start the table with `rows`, or empty, unless it exists."""
+        if rows is not None and not draft.has(self.table):
+            draft.replace(self.table, rows)
+        draft.create(self.table, self.recent)
+
+    def read(self, release: Release) -> DataFrame:
+        """The current rows."""
+        return self._overlay(release.read(self.table), release.read(self.recent))
+
+    def upsert(self, draft: Draft, rows: DataFrame) -> None:
+        """Make `rows`, which are read twice, the only rows of their keys."""
+        draft.replace(self.recent, self._overlay(draft.read(self.recent), rows))
+        if draft.size(self.recent) > FOLD_AT_SHARE * draft.size(self.table):
+            draft.replace(self.table, self.read(draft))
+            draft.clear(self.recent)
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return lacking_match(older, newer, self.key).unionByName(newer)

@@ -25,15 +25,21 @@ def test_a_warehouse_is_loaded_updated_and_queried(spark, sample_dir, store, tmp
     assert months == {"September", "October"}
 
 
+def test_sql_reads_the_tables_of_a_folder_by_name(spark, sample_dir, capsys):
+    statement = "SELECT max(last_updated) FROM dw_watermark"
+    assert cli.main(["sql", statement, "--data", sample_dir]) == 0
+    assert "2013-06-30" in capsys.readouterr().out
+
+
 def test_a_refused_job_says_why_and_exits_with_one(sample_dir, store, capsys):
     assert cli.main(["fact-append", "--source", sample_dir, "--warehouse", store.location]) == 1
     assert "no watermark" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize("command", cli.JOBS)
-def test_every_required_parameter_has_an_option(command, capsys):
+def test_every_parameter_that_text_can_express_has_an_option(command, capsys):
     with pytest.raises(SystemExit):
         cli.main([command, "--help"])
     usage = capsys.readouterr().out
-    for name, parameter in inspect.signature(cli.JOBS[command]).parameters.items():
-        assert parameter.default is not parameter.empty or f"--{name.replace('_', '-')}" in usage
+    for name in inspect.signature(cli.JOBS[command]).parameters.keys() - {"approve", "properties"}:
+        assert f"--{name.replace('_', '-')}" in usage

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 from pyspark.sql import functions as F
 
-from starkeep.functions.dates import microsecond_text, month_name, period_labels, wall_clock
+from starkeep.functions import dates
 from starkeep.functions.money import line_amount, net_unit_price
 from starkeep.functions.parsing import parse_decimal, parse_time, parse_whole
 from starkeep.functions.text import first_label, fold_case
@@ -99,13 +99,10 @@ def test_parsing_gives_a_value_or_says_why_not(spark, parse, cases):
 
 @pytest.mark.parametrize("microsecond", [0, 120000, 999999])
 def test_a_time_in_a_daylight_saving_gap_is_not_moved(spark, microsecond):
-    moment = wall_clock(datetime(2014, 3, 9, 2, 30, 0, microsecond))
-    row = spark.range(1).select(microsecond_text(moment), month_name(moment), period_labels(moment))
-    assert tuple(row.first()) == (
-        f"2014-03-09 02:30:00.{microsecond:06d}",
-        "March",
-        {"month": "2014-03", "year": "2014", "all": "all"},
-    )
+    moment = dates.wall_clock(datetime(2014, 3, 9, 2, 30, 0, microsecond))
+    texts = dates.microsecond_text, dates.month_name, dates.month_label, dates.year_label
+    row = spark.range(1).select(*(text(moment) for text in texts)).first()
+    assert tuple(row) == (f"2014-03-09 02:30:00.{microsecond:06d}", "March", "2014-03", "2014")
 
 
 def test_folding_ignores_only_case_and_trailing_spaces(spark):

@@ -11,6 +11,8 @@ from starkeep import ConstraintError, Store, WatermarkError
 from starkeep.plans import tables as t
 from starkeep.plans.dimensions.jobs import run_dimension_merge
 from starkeep.plans.loads import assurance, corrections, incremental, rebuild, staging
+from starkeep.plans.loads.nightly import run_nightly
+from starkeep.plans.maintenance.housekeeping import run_consolidation
 from starkeep.plans.maintenance.jobs import run_rollback
 from starkeep.plans.reports.queries import monthly_sales_report
 from starkeep.plans.warehouse import watermark
@@ -103,6 +105,7 @@ def test_an_increment_versions_products_appends_sales_and_explains_its_rejects(i
     ]
     assert bag(updated.read(t.DW_FACT)) == bag([(1096, 1, 3, 3, 105), (1097, 2, 5, 1, 10)])
     assert set(initial.latest().paths(t.DW_FACT)) < set(updated.latest().paths(t.DW_FACT))
+    assert initial.latest().paths(t.DW_CUSTOMER) == updated.latest().paths(t.DW_CUSTOMER)
     assert reasons(updated) == {
         (5, "unknown_product"): 2,
         (6, "no_lines"): 1,
@@ -192,6 +195,23 @@ def test_rejects_are_recovered_once_when_product_and_calendar_catch_up(store_of,
     assert reasons(updated) == {(6, "no_lines"): 1}
 
 
+def test_a_night_loads_what_the_calendar_held_back_and_a_rerun_changes_nothing(store_of, updated):
+    late = order(8, datetime(2013, 12, 31), 10, entered=datetime(2015, 1, 1))
+    new = order(9, datetime(2015, 1, 1), 11)
+    added = {"src_header": [late, new], "src_detail": [line(8, 70, 1, 35), line(9, 99, 1, 7)]}
+    source = store_of(**{**AFTER, **{name: AFTER[name] + rows for name, rows in added.items()}})
+    night = {"through": date(2015, 1, 1), "entered_since": date(2015, 1, 1)}
+    run_nightly(source, updated, **night)
+    first = contents(updated)
+    facts = [(1096, 1, 3, 4, 140), (1097, 2, 5, 1, 10), (1461, 1, 3, 1, 35), (1462, 2, 4, 1, 7)]
+    assert first["dw_fact"] == bag(facts)
+    assert reasons(updated) == {(5, "unknown_product"): 2, (6, "no_lines"): 1}
+    run_consolidation(updated)
+    assert len(updated.latest().paths(t.TAKEN_ORDERS)) == 1
+    run_nightly(source, updated, **night)
+    assert contents(updated) == first
+
+
 def test_a_history_reload_leaves_no_old_row_and_reports_follow_its_calendar(store_of, updated):
     rebuild.run_history_reload(store_of(**AFTER), updated)
     reloaded = contents(updated)

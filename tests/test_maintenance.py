@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starkeep.operators import history, ordered
 from starkeep.plans import tables as t
 from starkeep.plans.maintenance import jobs, queries, sql
+from starkeep.plans.maintenance.restatement import run_restatement
 from starkeep.plans.reports import queries as reports
 from starkeep.plans.reports import sql as report_sql
 from starkeep.plans.reports.jobs import FLAT_SALES, run_flat_export
@@ -18,6 +19,8 @@ from starkeep.streaming import queries as streams
 from starkeep.streaming import sql as stream_sql
 from tests.support import assert_matches_sql, bag
 
+MEMBERS = [dimension.member for dimension in t.DIMENSIONS]
+
 
 @pytest.fixture
 def warehouse(spark, odd_dir):
@@ -68,6 +71,21 @@ def test_compacting_and_rekeying_keep_what_every_fact_points_to(warehouse):
     assert described_facts(warehouse, *columns) == before
 
 
+def test_a_restatement_keeps_each_members_sales_and_leaves_nothing_to_restate(warehouse):
+    def totals():
+        sums = Counter()
+        for day, _, amount, *members in described_facts(warehouse, *MEMBERS).elements():
+            sums[(day, *members)] += amount or 0
+        return sums
+
+    facts, before = bag(warehouse.read(t.DW_FACT)), totals()
+    run_restatement(warehouse)
+    assert bag(warehouse.read(t.DW_FACT)) != facts and totals() == before
+    number = warehouse.latest().number
+    run_restatement(warehouse)
+    assert warehouse.latest().number == number
+
+
 def test_enforcement_splits_the_fact_without_losing_a_row(warehouse):
     stored = bag(warehouse.read(t.DW_FACT))
     jobs.run_constraint_enforcement(warehouse)

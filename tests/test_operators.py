@@ -32,6 +32,14 @@ def test_keys_are_dense_and_do_not_depend_on_the_layout(spark, partitions):
     assert bag(keyed) == bag((*pair, key) for key, pair in enumerate(sorted(pairs), 2**40 + 1))
 
 
+@pytest.mark.parametrize("range_rows", [10, 1000], ids=["in_ranges", "one_range"])
+def test_a_known_count_changes_the_plan_but_not_the_keys(spark, monkeypatch, range_rows):
+    monkeypatch.setattr("starkeep.operators.keys.RANGE_ROWS", range_rows)
+    keyed = assign_keys(spark.range(100), "key", [F.desc("id")], after=2**40, count=100)
+    assert bool(keyed.inputFiles()) == (range_rows < 100)
+    assert bag(keyed) == bag((n, 2**40 + 100 - n) for n in range(100))
+
+
 def test_no_rows_get_no_keys(spark):
     assert assign_keys(spark.range(0), "key", ["id"]).collect() == []
 
@@ -106,8 +114,11 @@ def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
 
 def test_counted_rows_are_repeated_exactly(spark):
     counts = {"none": 0, "one": 1, "piece": rows.COPIES_PER_PIECE, "many": 123_457}
-    repeated = rows.repeat_rows(frame(spark, "name string, n bigint", counts.items()), "n")
+    counted = frame(spark, "name string, n bigint", counts.items())
+    repeated = rows.repeat_rows(counted, "n")
     assert dict(repeated.groupBy("name").count().collect()) == +Counter(counts)
+    numbered = [(name, n + 1) for name, count in counts.items() for n in range(count)]
+    assert bag(rows.repeat_rows(counted, "n", number="copy")) == bag(numbered)
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkeep.operators import joins, lookups, scd2
-from starkeep.operators.facts import add_to_facts
+from starkeep.operators.facts import reached_by
 from starkeep.plans import tables as t
 from starkeep.plans.reports.queries import top_products_by_month
 from starkeep.plans.sales import StarKeys, daily_sums, online_orders
@@ -88,7 +88,9 @@ def test_a_parent_with_very_many_children_is_split(spark, lines):
 def test_merging_into_a_fact_splits_a_much_repeated_key(spark, lines):
     stored = lines.select("product_id", "line_total")
     additions = stored.groupBy("product_id").agg(F.max("line_total").alias("line_total"))
-    assert split_joins(spark, add_to_facts(stored, additions, ["product_id"], ["line_total"])) == 2
+    reached = reached_by(stored, additions, ["product_id"], ["line_total"])
+    untouched = joins.look_up(stored, additions, "product_id", "left_anti")
+    assert split_joins(spark, untouched.unionByName(reached)) == 2
 
 
 def test_the_days_of_a_load_and_its_columns_reach_the_scan(spark, sample_dir):

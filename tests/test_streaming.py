@@ -7,13 +7,15 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from starkeep import StoreError
+from starkeep import StoreError, Table
 from starkeep.plans import tables as t
 from starkeep.plans.warehouse import watermark
 from starkeep.sources.store import Draft, open_tables, working_copy
 from starkeep.streaming import customers, products, queries, sales, sql
 from starkeep.streaming.feed import Feed
+from starkeep.streaming.upserts import UpsertedTable
 from tests import brute_force
 from tests.shop import EXTRACT_DAYS, read_rows, write_file
 from tests.support import assert_matches_sql, bag, fetch
@@ -102,7 +104,21 @@ def test_late_changes_correct_the_history(odd_dir, store, tmp_path, crash):
         lambda: products.run_product_history_stream(sender.feed, store),
         crash,
     )
-    assert_matches_sql(store.read(products.PRODUCT_VERSIONS), odd_dir, sql.STREAM_PRODUCT_HISTORY)
+    assert_matches_sql(products.product_versions(store), odd_dir, sql.STREAM_PRODUCT_HISTORY)
+
+
+def test_a_small_batch_leaves_the_large_table_alone_until_enough_has_changed(spark, store):
+    upserted = UpsertedTable(Table("prices", {"id": "bigint", "price": "bigint"}), "id")
+    expected, paths = {}, []
+    for batch, ids in enumerate([range(50_000), range(3), range(2, 5), range(40_000, 60_000)]):
+        rows = spark.range(ids.start, ids.stop, numPartitions=1).withColumn("price", F.lit(batch))
+        with store.update() as draft:
+            upserted.create(draft)
+            upserted.upsert(draft, rows)
+        expected.update(dict.fromkeys(ids, batch))
+        paths.append(store.latest().paths(upserted.table))
+        assert bag(upserted.read(store.latest())) == bag(expected.items())
+    assert paths[0] == paths[1] == paths[2] != paths[3]
 
 
 def test_lines_wait_for_their_orders_and_orders_for_their_lines(odd_dir, store, tmp_path, crash):
@@ -151,6 +167,12 @@ def test_a_part_of_an_extract_waits_for_the_rest(spark, odd_dir, tmp_path, crash
     assert bag(target.read(t.DW_CUSTOMER)) == bag(merged_by_hand(odd_dir))
 
 
+def test_extracts_cannot_be_taken_as_whole_if_a_batch_may_cut_them(store, tmp_path):
+    feed = Sender(tmp_path, t.CUSTOMER_EXTRACTS).feed
+    with pytest.raises(ValueError, match="cut an extract"):
+        customers.run_customer_extract_stream(feed, store, arrive_whole=True)
+
+
 def test_a_store_that_lost_its_checkpoint_is_refused(odd_dir, store):
     feed = Feed(f"{odd_dir}/product_changes.parquet")
     products.run_product_history_stream(feed, store)

@@ -7,8 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from starkeep import ConstraintError, Dimension, Table
-from starkeep.operators import history, lookups, scd2
-from starkeep.operators.series import history_from_series
+from starkeep.operators import history, lookups, scd2, series
 from starkeep.schema import OPEN_END
 from tests import brute_force
 from tests.support import bag, frame
@@ -20,11 +19,16 @@ TABLE = Table(
     "shop", {"key": "bigint", **COLUMNS, "valid_from": "date", "valid_to": "date"}, key=("key",)
 )
 SHOPS = Dimension("shop", TABLE, "code", ("town", "staff"), first_day=JAN)
+CODES = "abcdefghijkl"
 
 
 def merge(spark, versions, snapshot, stamp, dimension=SHOPS):
     stored, offered = frame(spark, TABLE.ddl, versions), frame(spark, SNAPSHOT, snapshot)
-    return sorted(bag(TABLE.conform(scd2.merge_snapshot(stored, offered, dimension, stamp))))
+    merged = scd2.merge_snapshot(stored, offered, dimension, stamp)
+    after = bag(TABLE.conform(merged.versions))
+    assert merged.opened == after.total() - len(versions)
+    assert merged.closed == (bag(versions) - after).total()
+    return sorted(after)
 
 
 def test_values_and_members_that_come_back_get_new_versions(spark):
@@ -67,18 +71,47 @@ def test_a_repeated_or_null_business_key_is_refused(spark, snapshot):
         scd2.first_versions(frame(spark, SNAPSHOT, snapshot), SHOPS)
 
 
-def test_one_pass_over_a_series_equals_merging_it_one_by_one(spark):
+def random_series(spark, stored, count):
+    """`count` snapshots with repeated rows, one of them empty, and `stored` after each in turn."""
     rng = random.Random(2)
-    days = [FEB + timedelta(days=n) for n in range(7)]
-    series, expected = [], []
+    days = [FEB + timedelta(days=n) for n in range(count)]
+    rows, states = [], [stored]
     for stamp, day in zip([JAN, *days], days):
-        present = [] if day == days[3] else rng.sample("abcdefghijkl", 9)
-        snapshot = {code: ("Oslo", rng.choice([1, 1, 1, None])) for code in present}
-        series += [(day, code, *values) for code, values in snapshot.items()]
-        expected = brute_force.merge(expected, snapshot, stamp)
-    dates = frame(spark, "snapshot_date date", [(day,) for day in days])
-    snapshots = frame(spark, f"snapshot_date date, {SNAPSHOT}", series)
-    assert bag(TABLE.conform(history_from_series(snapshots, dates, SHOPS))) == bag(expected)
+        snapshot = {code: ("Oslo", rng.choice([1, 1, 1, None])) for code in rng.sample(CODES, 9)}
+        snapshot = {} if day == days[3] else {**snapshot, "steady": ("Bern", 2)}
+        rows += [(day, code, *values) for code, values in snapshot.items()]
+        states.append(brute_force.merge(states[-1], snapshot, stamp))
+    snapshots = frame(spark, f"snapshot_date date, {SNAPSHOT}", rows + rows[::3])
+    return series.Series(snapshots, days), states
+
+
+@pytest.mark.parametrize("count", [7, 2 * series.SNAPSHOTS_PER_WORD + 5])
+def test_one_pass_over_a_series_equals_merging_it_one_by_one(spark, count):
+    snapshots, states = random_series(spark, [], count)
+    assert bag(TABLE.conform(series.history_from_series(snapshots, SHOPS))) == bag(states[-1])
+
+
+@pytest.mark.parametrize("count", [4, series.SNAPSHOTS_PER_WORD + 1])
+def test_a_series_continues_stored_versions_whether_equal_outdated_or_doubled(spark, count):
+    rng = random.Random(count)
+    stored = [
+        (3 * key, rng.choice([*CODES, "gone"]), "Oslo", rng.choice([1, 7, None]), JAN, end)
+        for key, end in enumerate([OPEN_END] * 20 + [JAN, None] * 3)
+    ]
+    snapshots, states = random_series(spark, stored, count)
+    merged = series.merge_series(frame(spark, TABLE.ddl, stored), snapshots, SHOPS, JAN)
+    assert bag(merged) == bag(states[-1])
+
+
+def test_turnover_counts_what_each_merge_of_a_long_series_does(spark):
+    snapshots, states = random_series(spark, [], series.SNAPSHOTS_PER_WORD + 5)
+    expected = []
+    for day, before, after in zip(snapshots.days, states, states[1:]):
+        old, new = ({row[1] for row in rows if row[-1] == OPEN_END} for rows in (before, after))
+        returned = (new - old) & {row[1] for row in before}
+        changed = len(after) - len(before) - len(new - old)
+        expected.append((day, len(new), len(new - old), len(returned), len(old - new), changed))
+    assert bag(series.turnover(snapshots, SHOPS)) == bag(expected)
 
 
 def test_a_shared_day_belongs_to_the_older_version_and_an_overlap_to_the_larger_key(spark):
