@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starkeep.errors import ConstraintError
 from starkeep.functions.text import first_label
+from starkeep.operators.presence import absent_keys
 from starkeep.operators.rows import union_all
 from starkeep.schema import Table
 
@@ -110,5 +111,5 @@ def require_sound(rows: DataFrame, table: Table, references: Mapping[str, DataFr
     if table.key:
         violations["primary key broken"] = key_violations(rows, table.key)
     for column, parent in references.items():
-        violations[f"unknown {column}"] = missing_references(rows, column, parent.select(column))
+        violations[f"unknown {column}"] = absent_keys(rows, parent, column).toDF("missing")
     require_none(table.name, violations)

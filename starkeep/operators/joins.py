@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 
 def look_up(
@@ -22,16 +21,6 @@ def look_up(
     return forget_partitioning(rows.join(forget_partitioning(table, keys), keys, how), keys)
 
 
-def having_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The `rows` whose key occurs in `others`. Either side may repeat a key at will."""
-    return _by_presence(rows, others, on, wanted=True)
-
-
-def lacking_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The `rows` whose key is null or absent from `others`."""
-    return _by_presence(rows, others, on, wanted=False)
-
-
 def within_range_of(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """The `rows` whose key lies between the smallest and the largest key of `others`.
 
@@ -42,12 +31,6 @@ def within_range_of(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     return rows.where(F.col(on).between(low, high))
 
 
-def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
-    """`parents` left-joined to their `children`, of which one parent may have very many."""
-    childless = lacking_match(parents, children, on)
-    return children.join(parents, on).unionByName(childless, allowMissingColumns=True)
-
-
 def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, but the planner no longer takes them to be partitioned by `keys`.
 
@@ -55,14 +38,3 @@ def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     costs nothing when the join turns out to be a broadcast.
     """
     return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
-
-
-def _by_presence(rows: DataFrame, others: DataFrame, on: str, wanted: bool) -> DataFrame:
-    """Whole-number keys are packed 64 to a row, which shrinks a dense set up to 64 times."""
-    word, bit = F.col(on), F.lit(1)
-    if isinstance(others.schema[on].dataType, IntegralType):
-        word, bit = F.shiftright(on, 6), F.expr(f"shiftleft(1L, int(`{on}` & 63))")
-    present = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    found = F.zeroifnull(F.col("_bits").bitwiseAND(bit)) != 0
-    marked = look_up(rows.withColumn("_word", word), present, "_word")
-    return marked.where(found == wanted).select(*rows.columns)

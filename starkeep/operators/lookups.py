@@ -11,20 +11,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.operators.constraints import repeated_values, require_none
-from starkeep.operators.joins import forget_partitioning, having_match, look_up
+from starkeep.operators.joins import forget_partitioning, look_up
+from starkeep.operators.presence import having_match
 from starkeep.schema import Dimension
 
 Lookup = Callable[[DataFrame, DataFrame, Dimension], DataFrame]
 
 
 def matches_column(dimension: Dimension) -> str:
-    """The column in which `with_sole_key` counts a member's rows."""
+    """The column in which `sole_keys` counts a member's rows."""
     return f"{dimension.name}_matches"
 
 
+def sole_keys(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """Per member, its number of versions in `matches_column`, and its key if there is just one."""
+    return versions.groupBy(dimension.member).agg(
+        F.when(F.count("*") == 1, F.min(dimension.key)).alias(dimension.key),
+        F.count("*").alias(matches_column(dimension)),
+    )
+
+
 def with_key(rows: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Take the key from a dimension that is known to have one row per member."""
-    return look_up(rows, members.select(dimension.member, dimension.key), dimension.member)
+    """Take the key from a table with one row per member: a plain dimension, or `sole_keys`."""
+    answer = (dimension.member, dimension.key, matches_column(dimension))
+    answers = members.select(*(name for name in answer if name in members.columns))
+    return look_up(rows, answers, dimension.member)
 
 
 def with_first_key(rows: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -43,12 +54,8 @@ def with_sole_key(
     if strict:
         used = having_match(repeated_values(versions, dimension.member), rows, dimension.member)
         require_none(f"{dimension.name} lookup", {"ambiguous match": used})
-    matches = matches_column(dimension)
-    answers = versions.groupBy(dimension.member).agg(
-        F.when(F.count("*") == 1, F.min(dimension.key)).alias(dimension.key),
-        F.count("*").alias(matches),
-    )
-    return look_up(rows, answers, dimension.member).withColumn(matches, F.zeroifnull(matches))
+    keyed = with_key(rows, sole_keys(versions, dimension), dimension)
+    return keyed.fillna({matches_column(dimension): 0})
 
 
 def with_current_key(rows: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:

@@ -138,10 +138,11 @@ def snapshot_diff(versions: DataFrame, snapshot: DataFrame, dimension: Dimension
 
 def changed_versions(versions: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
     """The open versions whose member now has other values, which the struct `new` holds."""
-    new = F.struct(*dimension.tracked).alias("new")
-    offered = snapshot.select(dimension.member, new, dimension.state().alias("state"))
+    values = F.struct(*dimension.tracked)
+    offered = snapshot.select(dimension.member, values.alias("new"))
     compared = look_up(versions.where(dimension.is_open()), offered, dimension.member, "inner")
-    return compared.where(dimension.state() != F.col("state")).drop("state")
+    # The exact comparison is far cheaper than folding case, and settles nearly every row.
+    return compared.where((values != F.col("new")) & (dimension.state() != dimension.state("new")))
 
 
 def compare_with_history(

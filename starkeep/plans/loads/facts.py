@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from starkeep.operators.constraints import require_none, require_sound
 from starkeep.operators.facts import Summed, plus_reached, reached_by
-from starkeep.operators.joins import look_up, within_range_of
+from starkeep.operators.joins import look_up
+from starkeep.operators.presence import narrowed_to
 from starkeep.plans.sales import StarKeys, daily_sums_and_rejects
 from starkeep.plans.tables import BY_DAY, DETAIL, DW_FACT, GRAIN, MEASURES, REJECTED_SALES
 from starkeep.plans.warehouse import record_taken
-from starkeep.schema import Tables
+from starkeep.schema import Census, Tables
 from starkeep.session import together
 from starkeep.sources.scratch import stage
 from starkeep.sources.store import Draft
@@ -27,10 +28,10 @@ def take_orders(draft: Draft, source: Tables, orders: DataFrame) -> Taken:
     """Record `orders` as taken, and go on from that record.
 
     The source may still be receiving orders. This way a load covers exactly those that it has
-    recorded, and the planner knows how few they are.
+    recorded. The lines of other orders are left out before any shuffle.
     """
     taken = record_taken(draft, orders)
-    return Taken(taken, within_range_of(source.read(DETAIL), taken, "sales_order_id"))
+    return Taken(taken, narrowed_to(source.read(DETAIL), taken, "sales_order_id"))
 
 
 def sum_orders(taken: Taken, keys: StarKeys, strict: bool = False) -> Summed:
@@ -72,7 +73,7 @@ def merge_into_fact(draft: Draft, sums: DataFrame, keys: StarKeys | None = None)
     return merged
 
 
-def _check_and_count(sums: DataFrame, keys: StarKeys) -> dict[int, int]:
+def _check_and_count(sums: DataFrame, keys: StarKeys) -> Census:
     """Check the keys, references and required columns of `sums`, and count them by day."""
     _, days = together(
         sums.sparkSession,

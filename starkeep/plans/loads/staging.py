@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.money import AMOUNT
 from starkeep.operators.calendar import Calendar
-from starkeep.operators.joins import look_up, with_children
+from starkeep.operators.joins import look_up
 from starkeep.operators.lookups import with_key
+from starkeep.operators.presence import with_children
 from starkeep.plans import snapshots
 from starkeep.plans.sales import StarKeys, online_orders
 from starkeep.plans.tables import CALENDAR, DETAIL, PRODUCT, REJECTED_SALES

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from starkeep.functions.text import first_label
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.facts import Summed, sum_or_reject, sum_to_grain
-from starkeep.operators.joins import forget_partitioning, lacking_match
+from starkeep.operators.joins import forget_partitioning
 from starkeep.operators.lookups import Lookup, matches_column
+from starkeep.operators.presence import lacking_match
 from starkeep.operators.rows import union_all
 from starkeep.plans.tables import (
     CUSTOMERS,

@@ -8,7 +8,7 @@ from starkeep.functions.money import MONEY, net_unit_price
 from starkeep.operators import facts, keys, lookups, rows, scd2
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.history import validity_as_text
-from starkeep.operators.joins import having_match, lacking_match
+from starkeep.operators.presence import having_match, lacking_match
 from starkeep.plans import snapshots, warehouse
 from starkeep.plans.sales import online_lines, online_orders
 from starkeep.plans.tables import (

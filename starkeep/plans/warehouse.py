@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starkeep.errors import WatermarkError
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.facts import sum_to_grain
-from starkeep.operators.joins import lacking_match, look_up, within_range_of
+from starkeep.operators.joins import look_up, within_range_of
+from starkeep.operators.presence import lacking_match
 from starkeep.operators.rows import largest
 from starkeep.plans.tables import (
     CALENDAR,

@@ -116,13 +116,15 @@ class Dimension:
         """True for current versions and false for all others, undated ones included."""
         return F.col("valid_to").eqNullSafe(F.lit(self.open_end))
 
-    def compared(self) -> list[Column | str]:
-        """The tracked columns in the form in which they are compared."""
-        return [fold_case(c).alias(c) if c in self.ignore_case else c for c in self.tracked]
-
-    def state(self) -> Column:
-        """The compared values as one struct; in a struct, null equals null."""
-        return F.struct(*self.compared())
+    def compared(self, struct: str | None = None) -> list[Column | str]:
+        """The tracked columns, or those fields of `struct`, in the form in which they compare."""
+        paths = {name: f"{struct}.{name}" if struct else name for name in self.tracked}
+        folded = {name: fold_case(paths[name]).alias(name) for name in self.ignore_case}
+        return list({**paths, **folded}.values())
+
+    def state(self, struct: str | None = None) -> Column:
+        """The `compared` values as one struct; in a struct, null equals null."""
+        return F.struct(*self.compared(struct))
 
 
 class Tables(Protocol):

@@ -66,9 +66,9 @@ class Files:
 class TemporaryFolder(Files):
     """A new folder with a random name inside `parent`: the only thing the library deletes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark)
-        self.path = f"{parent}/staging-{uuid4().hex}"
+        self.path = f"{parent}/{label}-{uuid4().hex}"
 
     def remove(self) -> None:
         """Delete the folder now."""
@@ -76,6 +76,8 @@ class TemporaryFolder(Files):
         system.delete(located, True)
 
     def remove_at_exit(self) -> None:
-        """Delete the folder, which must exist by now, when the application ends."""
+        """Delete the folder when the application ends."""
         system, located = self._locate(self.path)
+        # Hadoop ignores the request for a path that does not exist yet.
+        system.mkdirs(located)
         system.deleteOnExit(located)

@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +32,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_location(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder; what is written there ends with the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), "scratch")
+    folder.remove_at_exit()
+    return f"{folder.path}/{label}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def stage(rows: DataFrame) -> DataFrame:
     outside of one, until the application does.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder = TemporaryFolder(spark, shared_folder(spark), "staging")
     scope = _staged.get()
     if scope is not None:
         scope.append(folder)

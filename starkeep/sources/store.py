@@ -44,7 +44,7 @@ class Store:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
-        """A new, empty store in the shared scratch folder."""
+        """A new, empty store in the shared scratch folder, which ends with the application."""
         return cls(spark, new_location(spark, "store"))
 
     def latest(self) -> Release:
@@ -74,9 +74,13 @@ class Store:
             if (draft.tables, draft.notes) != (latest.tables, latest.notes):
                 draft.publish()
 
-    def working_copy(self) -> Store:
-        """A scratch store that starts with these tables. It points to their files, copying none."""
-        latest, copy = self.latest(), Store.scratch(self.spark)
+    def working_copy(self, location: str | None = None) -> Store:
+        """A new store at `location`, or else a scratch one, that starts with these tables.
+
+        It points to their files and copies none.
+        """
+        latest = self.latest()
+        copy = Store(self.spark, location) if location else Store.scratch(self.spark)
         tables = {name: self.resolve(folders) for name, folders in latest.tables.items()}
         Draft(copy, 1, latest.base or self.location, tables, latest.notes).publish()
         return copy

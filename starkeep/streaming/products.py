@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.money import MONEY
 from starkeep.operators.changes import exact_history, is_delete, last_changes
-from starkeep.operators.joins import having_match
+from starkeep.operators.presence import having_match
 from starkeep.operators.rows import with_defaults
 from starkeep.plans.snapshots import LOGGED_VALUES
 from starkeep.plans.tables import PRODUCT, PRODUCT_CHANGES, TIME, UNKNOWN

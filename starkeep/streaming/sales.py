@@ -1,19 +1,23 @@
 """Streams of orders and order lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import AMOUNT, total
 from starkeep.operators.facts import sum_to_grain
-from starkeep.operators.joins import having_match, within_range_of
-from starkeep.operators.lookups import with_current_key
+from starkeep.operators.joins import within_range_of
+from starkeep.operators.lookups import sole_keys, with_key
+from starkeep.operators.presence import having_match
 from starkeep.operators.rows import union_all
 from starkeep.plans.loads.facts import merge_into_fact
 from starkeep.plans.sales import StarKeys, daily_sums_and_rejects, online_orders
-from starkeep.plans.tables import DETAIL, DW_FACT, HEADER, REJECTED_SALES
-from starkeep.plans.warehouse import watermark
-from starkeep.schema import Table, Tables
+from starkeep.plans.tables import CUSTOMERS, DETAIL, DW_FACT, HEADER, PRODUCTS, REJECTED_SALES
+from starkeep.plans.warehouse import calendar_of, watermark
+from starkeep.schema import Dimension, Table, Tables
 from starkeep.session import together
+from starkeep.sources.scratch import stage, staging_scope
 from starkeep.sources.store import Draft, Release, Store
 from starkeep.streaming.feed import BATCH_FOLDERS, Feed, consume
 
@@ -37,13 +41,13 @@ def run_fact_stream(
     Lines belong to the online orders of `source` after the watermark of `star`, and take the
     keys of its current versions. Those that find no key go to `rejected_sales`.
     """
-    loaded, keys = watermark(star), StarKeys.of(star, with_current_key)
+    spark, orders = target.spark, online_orders(source, after=watermark(star))
 
-    def load(batch: DataFrame, draft: Draft) -> None:
-        orders = within_range_of(online_orders(source, after=loaded), batch, "sales_order_id")
-        summed = daily_sums_and_rejects(keys.key_lines(orders, batch))
+    def load(keys: StarKeys, batch: DataFrame, draft: Draft) -> None:
+        nearby = within_range_of(orders, batch, "sales_order_id")
+        summed = daily_sums_and_rejects(keys.key_lines(nearby, batch))
         together(
-            draft.spark,
+            spark,
             lambda: merge_into_fact(draft, summed.facts),
             lambda: draft.append(REJECTED_SALES, summed.rejected),
         )
@@ -52,7 +56,10 @@ def run_fact_stream(
 
     with target.update() as draft:
         draft.create(DW_FACT, REJECTED_SALES)
-    consume(lines.read(target.spark, DETAIL), target, "order_lines", load, every)
+    # Spark prunes no columns through a batch function, so the unused ones are left out here.
+    arrivals = lines.read(spark, DETAIL.without("unit_price", "unit_price_discount"))
+    with staging_scope():
+        consume(arrivals, target, "order_lines", partial(load, _current_keys(star)), every)
 
 
 def run_daily_sales_stream(
@@ -91,6 +98,16 @@ def run_daily_sales_stream(
     consume(union_all([headers, details]), target, "daily_sales", count, every)
 
 
+def _current_keys(star: Release) -> StarKeys:
+    """The dimensions reduced to one answer per member once, instead of in every batch."""
+
+    def reduced(dimension: Dimension) -> DataFrame:
+        return stage(sole_keys(star.read(dimension.table).where(dimension.is_open()), dimension))
+
+    answers = together(star.spark, lambda: reduced(CUSTOMERS), lambda: reduced(PRODUCTS))
+    return StarKeys(calendar_of(star), *answers, with_key)
+
+
 def _per_order(parts: DataFrame) -> DataFrame:
     day = F.max("order_day").alias("order_day")
     return parts.groupBy("sales_order_id").agg(day, *map(total, LINE_SUMS))

@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from starkeep.operators.joins import lacking_match
+from starkeep.operators.presence import lacking_match
 from starkeep.schema import Table
 from starkeep.sources.store import Draft, Release
 

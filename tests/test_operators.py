@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkeep import ConstraintError, Table
-from starkeep.operators import joins, ordered, rows
+from starkeep.operators import joins, ordered, presence, rows
 from starkeep.operators.baskets import repeated_pairs
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.components import smallest_connected
@@ -93,12 +93,21 @@ def test_rows_are_divided_by_whether_their_key_occurs_elsewhere(spark, kind, key
     present = [(key,) for key in keys[start::2]] * 2
     table = frame(spark, f"key {kind}", everything)
     others = frame(spark, f"key {kind}", [*present, (None,)])
-    assert bag(joins.having_match(table, others, "key")) == bag(present)
-    assert bag(joins.lacking_match(table, others, "key")) == bag(everything) - bag(present)
+    assert bag(presence.having_match(table, others, "key")) == bag(present)
+    assert bag(presence.lacking_match(table, others, "key")) == bag(everything) - bag(present)
+    assert bag(presence.absent_keys(table, others, "key")) == bag(zip(keys[1 - start :: 2]))
     assert bag(joins.within_range_of(table, others, "key")) >= bag(present)
     assert joins.within_range_of(table, others.limit(0), "key").count() == 0
 
 
+@pytest.mark.parametrize("words, expected", [(3, [70, 71, 900]), (2, range(70, 901))])
+def test_narrowing_is_exact_for_a_small_set_and_else_by_range(spark, monkeypatch, words, expected):
+    monkeypatch.setattr(presence, "BROADCAST_WORDS", words)
+    others = frame(spark, "id bigint", [(70,), (71,), (900,), (None,)])
+    assert bag(presence.narrowed_to(spark.range(1000), others, "id")) == bag(zip(expected))
+    assert presence.narrowed_to(spark.range(1000), others.limit(0), "id").count() == 0
+
+
 def test_a_null_condition_neither_updates_nor_deletes(spark):
     pairs, positive = frame(spark, "a int, b int", [(1, 2), (None, 3), (-1, 4)]), F.col("a") > 0
     swapped = rows.update_where(pairs, positive, {"a": F.col("b"), "b": F.col("a")}, "hit")

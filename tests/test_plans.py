@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from starkeep.operators import joins, lookups, scd2
+from starkeep.operators import joins, lookups, presence, scd2
 from starkeep.operators.facts import reached_by
 from starkeep.plans import tables as t
 from starkeep.plans.reports.queries import top_products_by_month
@@ -82,7 +82,7 @@ def test_a_load_splits_a_hot_order_and_a_hot_product(spark, lines):
 
 def test_a_parent_with_very_many_children_is_split(spark, lines):
     orders = spark.range(ROWS).toDF("sales_order_id")
-    assert split_joins(spark, joins.with_children(orders, lines, "sales_order_id")) == 1
+    assert split_joins(spark, presence.with_children(orders, lines, "sales_order_id")) == 1
 
 
 def test_merging_into_a_fact_splits_a_much_repeated_key(spark, lines):
