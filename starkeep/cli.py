@@ -9,7 +9,6 @@ import logging
 import sys
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
-from importlib import import_module
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,7 @@ from starkeep.plans.maintenance import housekeeping, restatement
 from starkeep.plans.maintenance import jobs as maintenance
 from starkeep.plans.reports import jobs as reports
 from starkeep.plans.warehouse import STAR_TABLES
+from starkeep.queries import describe_queries, find_queries
 from starkeep.schema import Dimension, Table, Tables
 from starkeep.session import build_session
 from starkeep.sources.catalog import CatalogTables, register_views
@@ -71,34 +71,13 @@ JOBS = {
     "purge-products": products.run_ended_product_purge,
     "rollup": reports.run_sales_rollup,
     "export": reports.run_flat_export,
+    "publish-views": reports.run_view_publication,
     "stream-facts": sales_streams.run_fact_stream,
     "stream-daily-sales": sales_streams.run_daily_sales_stream,
     "stream-products": product_streams.run_product_upsert_stream,
     "stream-product-history": product_streams.run_product_history_stream,
     "stream-customers": customer_streams.run_customer_extract_stream,
 }
-QUERY_PACKAGES = (
-    "plans.loads",
-    "plans.dimensions",
-    "plans.maintenance",
-    "plans.intake",
-    "plans.quality",
-    "plans.reports",
-    "plans.models",
-    "plans.steps",
-    "streaming",
-)
-
-
-def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query of the library, by name."""
-    modules = [import_module(f"starkeep.{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
 
 
 def open_source(spark: SparkSession, location: str) -> Tables:
@@ -155,8 +134,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
-    query = commands.add_parser("query", help="Run a query on a data folder, which stays as it is.")
-    query.add_argument("name", choices=sorted(find_queries()), metavar="NAME", help="%(choices)s")
+    query = commands.add_parser(
+        "query",
+        help="Run a query on a data folder, which stays as it is.",
+        epilog=describe_queries(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=sorted(find_queries()), metavar="NAME")
     sql = commands.add_parser("sql", help="Run Spark SQL on the tables of a data folder, by name.")
     sql.add_argument("statement")
     for command in (query, sql):

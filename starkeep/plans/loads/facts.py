@@ -69,7 +69,8 @@ def merge_into_fact(draft: Draft, sums: DataFrame, keys: StarKeys | None = None)
             DW_FACT, BY_DAY.census(reached), lambda old: look_up(old, reached, GRAIN, "left_anti")
         )
     merged = plus_reached(sums, reached, GRAIN, MEASURES)
-    draft.append(DW_FACT, merged, days)
+    if days:
+        draft.append(DW_FACT, merged, days)
     return merged
 
 

@@ -1,11 +1,16 @@
 """Everything that the versioned warehouse needs each night, as one job to schedule."""
 
 from datetime import date
+from functools import partial
 
+from pyspark.sql import functions as F
+
+from starkeep.operators.constraints import require_none
 from starkeep.plans.loads.corrections import run_late_sales_upsert, run_reject_replay
 from starkeep.plans.loads.incremental import run_calendar_extension, run_incremental_load, yesterday
+from starkeep.plans.tables import LOAD_LOG
 from starkeep.schema import Tables
-from starkeep.sources.store import Store
+from starkeep.sources.store import Draft, Store
 
 
 def run_nightly(
@@ -13,15 +18,26 @@ def run_nightly(
     warehouse: Store,
     through: date | None = None,
     entered_since: date | None = None,
+    max_closed: int | None = None,
 ) -> None:
     """Lengthen the calendar, load the new days, merge late orders, and retry the quarantine.
 
     Afterwards every online sale up to `through`, by default yesterday, is in the fact or in the
-    quarantine exactly once. `entered_since` narrows the search for late orders. Each step
-    publishes by itself and does nothing twice, so after a failure the whole job is run again.
+    quarantine exactly once. Each step publishes by itself and does nothing twice, so after a
+    failure the whole job is run again.
+
+    `entered_since` narrows the search for late orders. `max_closed` refuses a night that would
+    close more versions than that in one dimension, as a half-delivered source table would.
     """
     through = through or yesterday()
+    approve = None if max_closed is None else partial(_limit_closures, through, max_closed)
     run_calendar_extension(warehouse, through)
-    run_incremental_load(source, warehouse, through)
+    run_incremental_load(source, warehouse, through, approve=approve)
     run_late_sales_upsert(source, warehouse, entered_since)
     run_reject_replay(warehouse)
+
+
+def _limit_closures(through: date, limit: int, draft: Draft) -> None:
+    entry = draft.read(LOAD_LOG).where(F.col("through_date") == F.lit(through))
+    excess = entry.where(F.greatest("products_closed", "customers_closed") > limit)
+    require_none("increment", {f"closes more than {limit} versions": excess})

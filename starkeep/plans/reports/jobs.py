@@ -10,8 +10,9 @@ from starkeep.functions.money import AMOUNT, MONEY, total
 from starkeep.functions.text import first_label
 from starkeep.operators.joins import look_up
 from starkeep.plans.tables import DIMENSIONS, MEASURES, PRODUCTS
-from starkeep.plans.warehouse import dated_facts, with_member
+from starkeep.plans.warehouse import STAR_TABLES, dated_facts, with_member
 from starkeep.schema import Dimension, Partitioning, Table
+from starkeep.sources.catalog import publish_views
 from starkeep.sources.store import Release, Store
 
 SALES_ROLLUP = Table(
@@ -88,3 +89,12 @@ def run_flat_export(
             return draft.replace(FLAT_SALES, flat)
         draft.rewrite(FLAT_SALES, months, lambda earlier: flat)
         return draft.read(FLAT_SALES)
+
+
+def run_view_publication(star: Release, namespace: str) -> None:
+    """Let SQL users read the star by name, through views in the catalog's database `namespace`.
+
+    No data is copied. The views show this release until the job runs again, and they are
+    replaced one by one, so run it while no report is starting.
+    """
+    publish_views(star, namespace, *filter(star.has, STAR_TABLES))

@@ -216,7 +216,9 @@ def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines, which have no key of their own, with a dense one in the order of values."""
     lines = open_tables(spark, data_dir).read(DETAIL)
-    return keys.assign_keys(lines, "line_key", lines.columns)
+    # Numbered copies make the order unique, so that very many equal lines can span several ranges.
+    copies = rows.repeat_rows(lines.groupBy(*lines.columns).count(), "count", number="copy")
+    return keys.assign_keys(copies, "line_key", copies.columns).drop("copy")
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

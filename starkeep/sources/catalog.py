@@ -1,10 +1,12 @@
 """Tables that are addressed by name in Spark's catalog."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.schema import Table, Tables
+from starkeep.sources.store import Release
 
 
 @dataclass(frozen=True)
@@ -24,3 +26,29 @@ def register_views(source: Tables, *tables: Table) -> None:
     """Let Spark SQL query `tables`, as they are now, under their names."""
     for table in tables:
         source.read(table).createOrReplaceTempView(table.name)
+
+
+def publish_views(release: Release, namespace: str, *tables: Table) -> None:
+    """Point lasting views in `namespace` at the files that `tables` have in `release`."""
+    for table in tables:
+        scans = [_select(release.spark, table, pattern) for pattern in _patterns(release, table)]
+        query = " UNION ALL ".join(scans) or f"SELECT {_columns(table, stored=())} WHERE false"
+        release.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{table.name}` AS {query}")
+
+
+def _patterns(release: Release, table: Table) -> list[str]:
+    """One glob for all of the store's own folders, so that their number does not grow the view."""
+    root, paths = f"{release.store.location}/", release.paths(table)
+    own = ",".join(path.removeprefix(root) for path in paths if path.startswith(root))
+    borrowed = [path for path in paths if not path.startswith(root)]
+    return [*borrowed, f"{root}{{{own}}}"] if own else borrowed
+
+
+def _select(spark: SparkSession, table: Table, pattern: str) -> str:
+    return f"SELECT {_columns(table, spark.read.parquet(pattern).columns)} FROM parquet.`{pattern}`"
+
+
+def _columns(table: Table, stored: Collection[str]) -> str:
+    """The declared columns; those that the files lack are null."""
+    values = {name: f"`{name}`" if name in stored else "NULL" for name in table.columns}
+    return ", ".join(f"CAST({values[c]} AS {kind}) AS `{c}`" for c, kind in table.columns.items())

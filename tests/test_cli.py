@@ -2,12 +2,14 @@
 
 import inspect
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from starkeep import cli
 from starkeep.plans.tables import DW_DATE, LOAD_LOG
 from starkeep.plans.warehouse import watermark
+from starkeep.queries import describe_queries
 
 
 def test_a_warehouse_is_loaded_updated_and_queried(spark, sample_dir, store, tmp_path):
@@ -31,6 +33,10 @@ def test_sql_reads_the_tables_of_a_folder_by_name(spark, sample_dir, capsys):
     assert "2013-06-30" in capsys.readouterr().out
 
 
+def test_the_documented_list_of_queries_is_current():
+    assert describe_queries() in (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+
+
 def test_a_refused_job_says_why_and_exits_with_one(sample_dir, store, capsys):
     assert cli.main(["fact-append", "--source", sample_dir, "--warehouse", store.location]) == 1
     assert "no watermark" in capsys.readouterr().err

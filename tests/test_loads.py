@@ -6,14 +6,16 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from starkeep import ConstraintError, Store, WatermarkError
+from starkeep import ConstraintError, Store, StoreError, WatermarkError
 from starkeep.plans import tables as t
 from starkeep.plans.dimensions.jobs import run_dimension_merge
 from starkeep.plans.loads import assurance, corrections, incremental, rebuild, staging
 from starkeep.plans.loads.nightly import run_nightly
 from starkeep.plans.maintenance.housekeeping import run_consolidation
 from starkeep.plans.maintenance.jobs import run_rollback
+from starkeep.plans.reports.jobs import run_view_publication
 from starkeep.plans.reports.queries import monthly_sales_report
 from starkeep.plans.warehouse import watermark
 from starkeep.schema import OPEN_END
@@ -212,6 +214,27 @@ def test_a_night_loads_what_the_calendar_held_back_and_a_rerun_changes_nothing(s
     assert contents(updated) == first
 
 
+def test_a_night_is_refused_if_the_source_has_lost_too_many_members(store_of, initial, store):
+    source, before = store_of(**{**AFTER, "src_person": []}), contents(initial)
+    with pytest.raises(ConstraintError, match='"customers_closed":2'):
+        run_nightly(source, initial, date(2014, 1, 1), max_closed=1)
+    assert contents(initial) == before
+    with pytest.raises(StoreError, match="no star"):
+        run_nightly(source, store)
+
+
+def test_published_views_show_the_tables_of_a_release(spark, updated, tmp_path):
+    with updated.update() as draft:
+        draft.append(t.DW_FACT, draft.read(t.DW_FACT).withColumn("date_key", F.lit(5)))
+        draft.append(t.DW_FACT, draft.read(t.DW_FACT), {1: 1, 1460: 1})
+        draft.replace(t.PLAIN_CUSTOMERS.table, draft.read(t.DW_CUSTOMER))
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}'")
+    run_view_publication(updated.latest(), "published")
+    for table in (t.DW_FACT, t.DW_CUSTOMER, t.DW_LINE_FACT):
+        view, stored = spark.table(f"published.{table.name}"), updated.read(table)
+        assert (view.dtypes, bag(view)) == (stored.dtypes, bag(stored))
+
+
 def test_a_history_reload_leaves_no_old_row_and_reports_follow_its_calendar(store_of, updated):
     rebuild.run_history_reload(store_of(**AFTER), updated)
     reloaded = contents(updated)

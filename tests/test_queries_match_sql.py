@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from starkeep.cli import find_queries
+from starkeep.queries import find_queries
 from tests.support import assert_matches_sql, plan_of
 
 
