@@ -7,52 +7,83 @@ meet in the smaller one, and one lookup per pair then tells if they also share a
 of them sat out. A lone huge basket thus yields no pairs at all.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.operators.joins import look_up
+from starkeep.session import together
 from starkeep.sources.scratch import stage
 
+# A basket of up to this many entries is too small to be worth sitting out.
 TILE_ITEMS = 64
 
 
-def repeated_pairs(entries: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """Every `item_a` < `item_b` that shares two or more `baskets`, with their number.
-
-    `entries` has distinct, non-null `basket` and `item` columns, and is read several times.
-    A basket of up to `tile_items` is too small to be worth sitting out.
-    """
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    sizes = stage(sizes.where(F.col("size") > tile_items))
-    if sizes.isEmpty():
-        return small_basket_pairs(entries)
-    large = stage(look_up(entries, sizes, "basket", "inner"))
-    largest = F.max_by("basket", F.struct("size", "basket")).alias("basket")
-    sat_out = large.groupBy("item").agg(largest)
-
-    small = look_up(entries, sizes, "basket", "left_anti")
-    playing = large.join(sat_out, ["basket", "item"], "left_anti")
-    tiles = _whole(small).unionByName(_tiled(playing, tile_items))
-    met = _count_pairs(tiles)
-
-    for own, other in (("item_a", "item_b"), ("item_b", "item_a")):
-        skipped = look_up(met, sat_out.toDF(own, "basket"), own)
-        present = large.select("basket", F.col("item").alias(other), F.lit(1).alias(f"in_{own}"))
-        met = look_up(skipped, present, ["basket", other]).drop("basket")
-    # If each is in the basket that the other sat out, that is one and the same basket.
-    baskets = F.col("baskets") + F.coalesce("in_item_a", "in_item_b", F.lit(0))
-    return met.select("item_a", "item_b", baskets.alias("baskets")).where(F.col("baskets") >= 2)
-
-
-def small_basket_pairs(entries: DataFrame) -> DataFrame:
-    """`repeated_pairs` for baskets that are all known to be small."""
-    return _count_pairs(_whole(entries)).where(F.col("baskets") >= 2)
-
-
-def _whole(entries: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Baskets:
+    """The `small` baskets as one array of `items` each, and the `large` ones item by item."""
+
+    small: DataFrame
+    large: DataFrame
+    tile_items: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, tile_items: int = TILE_ITEMS) -> Baskets:
+        """Stage the baskets of `entries`: non-null `basket` and `item`; rows may repeat."""
+        counts = entries.groupBy("basket").count()
+        crowded = stage(counts.where(F.col("count") > tile_items))
+        small, large = together(
+            entries.sparkSession,
+            lambda: stage(item_sets(look_up(entries, crowded, "basket", "left_anti"))),
+            lambda: stage(look_up(entries, crowded, "basket", "left_semi").distinct()),
+        )
+        return cls(small, large, tile_items)
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self.small.select().union(self.large.select("basket").distinct().select()).count()
+
+    def per_item(self) -> DataFrame:
+        """Each `item` with the `count` of baskets that hold it."""
+        items = self.small.select(F.explode("items").alias("item")).union(self.large.select("item"))
+        return items.groupBy("item").count()
+
+    def repeated_pairs(self) -> DataFrame:
+        """Every `item_a` < `item_b` that shares two or more `baskets`, with their number."""
+        if self.large.isEmpty():
+            return pairs_within(self.small)
+        sizes = self.large.groupBy("basket").agg(F.count("*").alias("size"))
+        large = stage(look_up(self.large, sizes, "basket", "inner"))
+        largest = F.max_by("basket", F.struct("size", "basket")).alias("basket")
+        sat_out = large.groupBy("item").agg(largest)
+        playing = large.join(sat_out, ["basket", "item"], "left_anti")
+        met = _count_pairs(_whole(self.small).unionByName(_tiled(playing, self.tile_items)))
+
+        for own, other in (("item_a", "item_b"), ("item_b", "item_a")):
+            skipped = look_up(met, sat_out.toDF(own, "basket"), own)
+            present = large.selectExpr("basket", f"item AS {other}", f"1 AS in_{own}")
+            met = look_up(skipped, present, ["basket", other]).drop("basket")
+        # If each is in the basket that the other sat out, that is one and the same basket.
+        baskets = F.col("baskets") + F.coalesce("in_item_a", "in_item_b", F.lit(0))
+        return met.select("item_a", "item_b", baskets.alias("baskets")).where("baskets >= 2")
+
+
+def item_sets(entries: DataFrame) -> DataFrame:
+    """The distinct `items` of each basket. Every basket must be known to be small."""
+    return entries.groupBy("basket").agg(F.collect_set("item").alias("items")).drop("basket")
+
+
+def pairs_within(sets: DataFrame) -> DataFrame:
+    """`Baskets.repeated_pairs` for baskets that are all small, given as `item_sets`."""
+    return _count_pairs(_whole(sets)).where("baskets >= 2")
+
+
+def _whole(sets: DataFrame) -> DataFrame:
     """Each small basket as one tile, to be paired with itself."""
-    items = entries.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return items.select("items", F.col("items").alias("partners"), F.lit(True).alias("same"))
+    return sets.select("items", F.col("items").alias("partners"), F.lit(True).alias("same"))
 
 
 def _tiled(entries: DataFrame, tile_items: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import total
-from starkeep.operators.baskets import small_basket_pairs
+from starkeep.operators.baskets import item_sets, pairs_within
 from starkeep.operators.joins import look_up
 from starkeep.operators.keys import assign_keys
 from starkeep.operators.rows import repeat_rows, union_all
@@ -79,7 +79,8 @@ def _histories(purchases: DataFrame, buyers: DataFrame, chart: DataFrame, top: i
 def _affinities(owned: DataFrame, sales: DataFrame, chart: DataFrame) -> DataFrame:
     """For each `item`, the `place` of the offered items that share most baskets with it."""
     part = F.pmod(F.xxhash64("buyer", "item"), F.ceil(F.col("owned") / BASKET_ITEMS))
-    pairs = small_basket_pairs(owned.select(F.xxhash64("buyer", part).alias("basket"), "item"))
+    entries = owned.select(F.xxhash64("buyer", part).alias("basket"), "item")
+    pairs = pairs_within(item_sets(entries))
     both_ways = pairs.selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (item, neighbour)", "baskets"
     )

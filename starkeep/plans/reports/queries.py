@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.dates import month_index, month_label, month_name, month_start, year_label
 from starkeep.functions.money import net_unit_price, total
-from starkeep.operators.baskets import repeated_pairs
+from starkeep.operators.baskets import Baskets
 from starkeep.operators.facts import sum_to_grain
 from starkeep.operators.history import in_time_order, latest_versions
 from starkeep.operators.joins import look_up
@@ -228,17 +228,15 @@ def watermark_skipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share two or more online orders, and their lift over chance."""
     lines = online_lines(open_tables(spark, data_dir)).where(F.isnotnull("product_id"))
-    entries = stage(lines.select("sales_order_id", "product_id").toDF("basket", "item").distinct())
-    pairs, orders = together(
-        spark,
-        lambda: repeated_pairs(entries).toDF("product_a", "product_b", "orders_both"),
-        lambda: stage(entries.groupBy("item").count()),
+    baskets = Baskets.of(stage(lines.select("sales_order_id", "product_id").toDF("basket", "item")))
+    pairs, orders, count = together(
+        spark, baskets.repeated_pairs, lambda: stage(baskets.per_item()), baskets.count
     )
+    pairs = pairs.toDF("product_a", "product_b", "orders_both")
     for side in ("a", "b"):
         pairs = look_up(pairs, orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    baskets = entries.agg(F.count_distinct("basket")).scalar()
     both, one = F.col("orders_both").cast("double"), F.col("orders_a").cast("double")
-    lift = (both * baskets / (one * F.col("orders_b"))).alias("lift")
+    lift = (both * count / (one * F.col("orders_b"))).alias("lift")
     return pairs.select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift)
 
 

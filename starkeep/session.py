@@ -17,6 +17,8 @@ JOB_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hashing instead of sorting wherever each partition of one side measures this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Without their stage's number in the name, equal steps of different jobs share compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # A task writes few partitions, so it keeps a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches take a few kilobytes, so a task can hold many before it has to sort its input.

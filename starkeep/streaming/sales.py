@@ -9,7 +9,7 @@ from starkeep.functions.money import AMOUNT, total
 from starkeep.operators.facts import sum_to_grain
 from starkeep.operators.joins import within_range_of
 from starkeep.operators.lookups import sole_keys, with_key
-from starkeep.operators.presence import having_match
+from starkeep.operators.presence import narrowed_to
 from starkeep.operators.rows import union_all
 from starkeep.plans.loads.facts import merge_into_fact
 from starkeep.plans.sales import StarKeys, daily_sums_and_rejects, online_orders
@@ -74,14 +74,9 @@ def run_daily_sales_stream(
     def count(batch: DataFrame, draft: Draft) -> None:
         history = draft.read(ORDER_ARRIVALS)
         arrived = draft.append(ORDER_ARRIVALS, _per_order(batch))
-        nearby = within_range_of(history, arrived, "sales_order_id")
-        earlier = having_match(nearby, arrived, "sales_order_id")
-        changes = [
-            draft.read(DAILY_SALES),
-            _contribution(earlier.unionByName(arrived), 1),
-            _contribution(earlier, -1),
-        ]
-        totals = sum_to_grain(union_all(changes), ["order_day"], ["order_count", *LINE_SUMS])
+        earlier = _per_order(narrowed_to(history, arrived, "sales_order_id"))
+        changes = draft.read(DAILY_SALES).unionByName(_newly_counted(arrived, earlier))
+        totals = sum_to_grain(changes, ["order_day"], ["order_count", *LINE_SUMS])
         draft.replace(DAILY_SALES, totals)
         draft.consolidate(ORDER_ARRIVALS, BATCH_FOLDERS)
 
@@ -113,8 +108,15 @@ def _per_order(parts: DataFrame) -> DataFrame:
     return parts.groupBy("sales_order_id").agg(day, *map(total, LINE_SUMS))
 
 
-def _contribution(arrivals: DataFrame, sign: int) -> DataFrame:
-    """What the orders that have both a header and lines add to their days, times `sign`."""
-    counted = _per_order(arrivals).where(F.isnotnull("order_day") & (F.col("line_count") > 0))
-    sums = ((F.col(name) if sign > 0 else -F.col(name)).alias(name) for name in LINE_SUMS)
-    return counted.select("order_day", F.lit(sign).alias("order_count"), *sums)
+def _newly_counted(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What each order that has its header adds to its day, beyond what it had added before."""
+    known = earlier.select("sales_order_id", F.struct("order_day", *LINE_SUMS).alias("before"))
+    had_header = F.isnotnull("before.order_day")
+    had_counted = had_header & (F.col("before.line_count") > 0)
+    waiting = {name: F.zeroifnull(F.when(~had_header, F.col("before")[name])) for name in LINE_SUMS}
+    added = arrived.join(known, "sales_order_id", "left").select(
+        F.coalesce("before.order_day", "order_day").alias("order_day"),
+        (~had_counted).cast("int").alias("order_count"),
+        *((F.col(name) + waiting[name]).alias(name) for name in LINE_SUMS),
+    )
+    return added.where(F.isnotnull("order_day") & (F.col("line_count") > 0))

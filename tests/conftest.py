@@ -14,6 +14,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        # One test loses shuffle output far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starkeep import ConstraintError, Table
 from starkeep.operators import joins, ordered, presence, rows
-from starkeep.operators.baskets import repeated_pairs
+from starkeep.operators.baskets import Baskets
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.components import smallest_connected
 from starkeep.operators.constraints import require_sound
@@ -155,14 +155,17 @@ def test_pairs_are_exact_for_baskets_of_every_size(spark, tile_items):
     baskets = [sorted(rng.sample(range(200), size)) for size in sizes]
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    found = repeated_pairs(frame(spark, "basket int, item int", entries), tile_items)
-    assert bag(found) == bag((*pair, n) for pair, n in counts.items() if n > 1)
+    repeats = entries[::7] + entries[-1:] * 500
+    found = Baskets.of(frame(spark, "basket int, item int", entries + repeats), tile_items)
+    assert bag(found.repeated_pairs()) == bag((*pair, n) for pair, n in counts.items() if n > 1)
+    assert dict(found.per_item().collect()) == Counter(item for _, item in entries)
+    assert found.count() == len(baskets)
 
 
 def test_a_huge_basket_is_counted_without_being_paired_up(spark):
     huge = spark.range(300_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     small = frame(spark, "basket int, item bigint", [(1, 5), (1, 9), (1, -1)])
-    assert bag(repeated_pairs(huge.union(small))) == bag([(5, 9, 2)])
+    assert bag(Baskets.of(huge.union(small)).repeated_pairs()) == bag([(5, 9, 2)])
 
 
 def test_components_follow_long_chains_hubs_and_cycles(spark):
