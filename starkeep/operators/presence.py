@@ -11,8 +11,8 @@ from pyspark.sql.types import IntegralType
 from starkeep.operators.joins import look_up
 from starkeep.operators.rows import union_all
 
-# A packed set of up to this many words, 16 bytes each, may be broadcast.
-BROADCAST_WORDS = 2_000_000
+# A packed set of up to this many words, some 50 MB as a hash table, may be broadcast.
+BROADCAST_WORDS = 1_000_000
 
 
 def having_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:

@@ -14,6 +14,9 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], distinct: bool = Fa
     """Per column, the exact `row_count` and `null_count`; with `distinct`, also an estimate of
     its non-null `distinct_values`.
     """
+    if distinct:
+        # A sketch would interpret its input expression row by row; a projection is compiled.
+        rows = rows.select(*(F.when(F.isnotnull(c), F.xxhash64(c)).alias(c) for c in columns))
     summaries = []
     for name in columns:
         figures = [
@@ -22,7 +25,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], distinct: bool = Fa
             F.count_if(F.isnull(name)).alias("null_count"),
         ]
         if distinct:
-            sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
+            sketch = F.hll_sketch_agg(name, SKETCH_BITS)
             figures.append(F.hll_sketch_estimate(sketch).alias("distinct_values"))
         summaries.append(F.struct(*figures))
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

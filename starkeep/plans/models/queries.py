@@ -33,7 +33,7 @@ def durable_customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lasting id for the accounts that chains of shared persons have ever connected."""
     source = open_tables(spark, data_dir)
     seen = (source.read(table) for table in (CUSTOMER, CUSTOMER_EXTRACTS))
-    links = union_all(seen).select("customer_id", "person_id").distinct()
+    links = stage(union_all(seen).select("customer_id", "person_id").distinct())
     # A person is represented by their smallest account, so only shared persons make edges.
     held = links.where(F.isnotnull("person_id"))
     persons = held.groupBy("person_id").agg(F.min("customer_id").alias("first_account"))

@@ -12,9 +12,11 @@ from pyspark.sql import SparkSession
 JOB_DEFAULTS = {
     # Adaptive execution sizes shuffles, broadcasts what it measures as small, splits hot keys.
     "spark.sql.adaptive.enabled": "true",
-    # The rows of one key compress well, so their bytes understate the work that they cause.
+    # Lines and facts shuffle at under 10 bytes a row, so this is a task of about two million rows.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    # The rows of one key compress best of all, so their bytes understate their share of the work.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hashing instead of sorting wherever each partition of one side measures this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Without their stage's number in the name, equal steps of different jobs share compiled code.
