@@ -48,12 +48,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> bool:
+    def create(self, path: str, content: bytes) -> bool:
         """Make a file appear whole, by renaming it into place; false if `path` is taken."""
         system, unfinished = self._locate(f"{path}.{uuid4().hex}.tmp")
         stream = system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self.exists(path) and system.rename(unfinished, self._path(path))

@@ -224,7 +224,7 @@ class Draft(Release):
         """Show every write of this draft to readers at once."""
         content = {"base": self.base, "tables": self.tables, "notes": self.notes}
         path = self.store.release_file(self.number)
-        if not self.store.files.create_text(path, json.dumps(content, indent=1)):
+        if not self.store.files.create(path, json.dumps(content, indent=1).encode()):
             raise StoreError(f"another job published {path} first; run this one again")
         log.info("published release %d of %s", self.number, self.store.location)
 
