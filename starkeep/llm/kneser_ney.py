@@ -1,35 +1,37 @@
 """Kneser-Ney models of how two classes of text spell their words, with shared backoff counts.
 
-An n-gram is its last `ORDER` bytes as one number, the newest byte lowest; zeros stand for what
-lies before a word, and a space ends it. Spelling, unlike whole words, carries over to the inflected
-and compound forms that a training sample has not shown.
-
-Both classes interpolate with the same lower orders, whose continuation counts are taken over all
-texts. At the highest order a class keeps its own estimate for the expressions that evidently
-belong to the toxic class. Every other n-gram is too rare or too evenly spread to tell the classes
-apart, and backs off to the shared counts, scaled so that each model still sums to one.
+Each byte of a word, and the space that ends it, is predicted from all the bytes before it. So the
+models know whole words, and also the stems of forms that a training sample has not shown.
+
+A class has estimates of its own for the expressions that evidently belong to the toxic class.
+Every other expression is too rare or too evenly spread to tell the classes apart. It backs off to
+counts that both classes share, scaled so that each model still sums to one. The shared lower
+orders are continuation counts: of how many longer n-grams each n-gram is the end.
+
+An n-gram is one number: its last `SUFFIX_BYTES` bytes, the newest lowest and zeros before the
+word's start, below a hash of any earlier bytes. Without its lowest byte it is its own context.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from starkeep.llm.arrays import HashIndex, owners_of
+from starkeep.llm.arrays import HashIndex, hash_pairs, owners_of
 from starkeep.llm.words import enclosed, utf8_bytes
 
-ORDER = 5
+SUFFIX_BYTES = 4
+SUFFIX_MASK = (1 << 8 * SUFFIX_BYTES) - 1
 DISCOUNT = 0.75
-# An expression belongs to the toxic class if its share of those documents is this many times its
-# share of the others, and the G statistic of that difference has a chance of under 1 in 10,000.
-MIN_LIFT = 4
-MIN_G = 15.1
 
 
 def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte of each word, as a ragged array with its offsets."""
     content, offsets = utf8_bytes(enclosed(words, "", " "))
-    depth = np.arange(len(content)) - offsets[owners_of(offsets)]
-    grams = np.zeros(len(content), np.uint64)
-    for back in range(ORDER):
+    start = offsets[owners_of(offsets)]
+    depth = np.arange(len(content)) - start
+    sums = np.append(np.uint64(0), np.cumsum(hash_pairs(depth.astype(np.uint64), content)))
+    earlier = sums[start + np.maximum(depth + 1 - SUFFIX_BYTES, 0)] - sums[start]
+    grams = earlier << 8 * SUFFIX_BYTES
+    for back in range(SUFFIX_BYTES):
         grams |= (np.roll(content, back) * (depth >= back)).astype(np.uint64) << 8 * back
     return grams, offsets
 
@@ -37,66 +39,61 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _Order:
     """Absolutely discounted counts of one length, and the mass that each context leaves over."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, length: int):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
         grams, counts = grams[counts > 0], counts[counts > 0]
         contexts, context = np.unique(grams >> 8, return_inverse=True)
         totals = np.bincount(context, counts)
-        self._mask = np.uint64((1 << 8 * length) - 1)
         self._grams, self._contexts = HashIndex(grams), HashIndex(contexts)
         self._own = np.append((counts - DISCOUNT) / totals[context], 0)
         self._left_over = np.append(DISCOUNT * np.bincount(context) / totals, 1)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last byte, given that of the next lower order."""
-        grams = grams & self._mask
         left_over = self._left_over[self._contexts.find(grams >> 8)]
         return self._own[self._grams.find(grams)] + left_over * lower
 
 
+class SharedBackoff:
+    """The lower orders, from the distinct `suffixes` and the `continuations` of each."""
+
+    def __init__(self, suffixes: np.ndarray, continuations: np.ndarray):
+        self._orders: list[tuple[int, _Order]] = []
+        for dropped in range(SUFFIX_BYTES):
+            mask = SUFFIX_MASK >> 8 * dropped
+            self._orders.insert(0, (mask, _Order(suffixes, continuations)))
+            suffixes, continuations = np.unique(suffixes & (mask >> 8), return_counts=True)
+
+    def probability(self, grams: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram's last byte, given the rest of its suffix."""
+        probability = np.full(len(grams), 1 / 256)
+        for mask, order in self._orders:
+            probability = order.interpolate(grams & mask, probability)
+        return probability
+
+
 class ClassModels:
     """The ordinary and the toxic model; every array with two rows has them in that order.
 
-    `counts` says how often each class has each of the distinct `grams`, `spread` in how many of
-    its documents, and `documents` how many documents it has.
+    `counts` says how often each class has each of the distinct `grams`, and `toxic` which of them
+    are toxic expressions. `grams` must hold all n-grams that share a context with one of those.
     """
 
     def __init__(
-        self, grams: np.ndarray, counts: np.ndarray, spread: np.ndarray, documents: np.ndarray
+        self, backoff: SharedBackoff, grams: np.ndarray, counts: np.ndarray, toxic: np.ndarray
     ):
-        pooled = counts.sum(axis=0)
-        self._highest = _Order(grams, pooled, ORDER)
-        self._lower: list[_Order] = []
-        seen = grams[pooled > 0]
-        for length in range(ORDER - 1, 0, -1):
-            seen, continuations = np.unique(seen & (1 << 8 * length) - 1, return_counts=True)
-            self._lower.insert(0, _Order(seen, continuations, length))
-
-        marked = grams[_evidently_toxic(spread, documents)]
-        lower = self._lower_probability(marked)
-        own = np.array([_Order(grams, row, ORDER).interpolate(marked, lower) for row in counts])
+        self._backoff, self._pooled = backoff, _Order(grams, counts.sum(axis=0))
+        marked = grams[toxic]
+        lower = backoff.probability(marked)
+        own = np.array([_Order(grams, row).interpolate(marked, lower) for row in counts])
         contexts, context = np.unique(marked >> 8, return_inverse=True)
-        shared_rest = 1 - np.bincount(context, self._highest.interpolate(marked, lower))
+        shared_rest = 1 - np.bincount(context, self._pooled.interpolate(marked, lower))
         scale = np.array([(1 - np.bincount(context, row)) / shared_rest for row in own])
         self._marked, self._contexts = HashIndex(marked), HashIndex(contexts)
         self._own, self._scale = (np.hstack([rows, np.ones((2, 1))]) for rows in (own, scale))
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """By class, the natural log of the probability of each n-gram's last byte."""
-        shared = self._highest.interpolate(grams, self._lower_probability(grams))
+        shared = self._pooled.interpolate(grams, self._backoff.probability(grams))
         backed_off = self._scale[:, self._contexts.find(grams >> 8)] * shared
         marked = self._marked.find(grams)
         return np.log(np.where(marked >= 0, self._own[:, marked], backed_off))
-
-    def _lower_probability(self, grams: np.ndarray) -> np.ndarray:
-        probability = np.full(len(grams), 1 / 256)
-        for order in self._lower:
-            probability = order.interpolate(grams, probability)
-        return probability
-
-
-def _evidently_toxic(spread: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Documents are counted, not occurrences, so that one repetitive text is no evidence."""
-    shares = np.maximum(documents, 1) / np.maximum(documents, 1).sum()
-    expected = shares[:, None] * np.maximum(spread.sum(axis=0), 1)
-    statistic = 2 * (spread * np.log(np.maximum(spread, 1) / expected)).sum(axis=0)
-    return (statistic >= MIN_G) & (spread[1] * shares[0] >= MIN_LIFT * spread[0] * shares[1])

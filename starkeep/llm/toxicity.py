@@ -10,12 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.arrays import logistic, owners_of, ranges, run_sums
 from starkeep.llm.columns import whole_text
-from starkeep.llm.kneser_ney import ClassModels, word_grams
+from starkeep.llm.kneser_ney import SUFFIX_MASK, ClassModels, SharedBackoff, word_grams
 from starkeep.llm.sampling import SampleBound, sample_by_labels
 from starkeep.llm.tasks import Arrays, map_texts, with_computed
 from starkeep.llm.words import letter_words
@@ -23,6 +23,12 @@ from starkeep.sources.scratch import stage
 
 SAMPLE = SampleBound(rows=100_000, text_bytes=48 << 20)
 FOLDS = 3
+# An expression belongs to the toxic class if its share of those documents is this many times its
+# share of the others, and the G statistic of that difference has a chance of under 1 in 1,000.
+MIN_LIFT = 4
+MIN_G = 10.8
+# Evidence beyond this many nats per word counts logarithmically, since very short texts have much.
+EVIDENCE_SCALE = 0.02
 # The penalty on the squared slope, which keeps the curve finite if the classes do not overlap.
 RIDGE = 2e-4
 NEWTON_STEPS = 50
@@ -48,26 +54,18 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample, within `bound`, of the documents that `labels` marks 0 or 1.
 
-    Every n-gram of the sample is kept, so `bound` is also what limits the size of the model.
+    Every n-gram of the sample counts, and `bound` is also what limits the size of the model.
     Unless both classes have examples, every text gets the score 0.5.
     """
     fold = F.pmod(F.hash("text"), F.lit(FOLDS)).alias("fold")
     sample = stage(sample_by_labels(docs, labels, label, bound).select("text", "label", fold))
     counted = map_texts(sample, _count, f"gram bigint, {' int, '.join(COUNT_COLUMNS)} int")
-    sums = (F.sum(name).cast("int").alias(name) for name in COUNT_COLUMNS)
-    table = counted.groupBy("gram").agg(*sums).toArrow().sort_by("gram")
-    grams = table["gram"].to_numpy().view(np.uint64)
-    columns = np.array([table[name].to_numpy() for name in COUNT_COLUMNS])
-    counts, spread = columns.reshape(2, FOLDS, 2, len(grams))
+    counts = stage(counted.groupBy("gram").agg(*(F.sum(c).alias(c) for c in COUNT_COLUMNS)))
     documents = np.zeros((FOLDS, 2), int)
     for row in sample.groupBy("fold", "label").count().collect():
         documents[row["fold"], row["label"]] = row["count"]
-
-    def models_of(folds: np.ndarray) -> ClassModels:
-        return ClassModels(grams, *(x[folds].sum(axis=0) for x in (counts, spread, documents)))
-
-    others = [models_of(np.arange(FOLDS) != fold) for fold in range(FOLDS)]
-    return ToxicityModel(models_of(np.arange(FOLDS)), *_calibrate(sample, others))
+    *without_each, whole = _class_models(counts, documents)
+    return ToxicityModel(whole, *_calibrate(sample, without_each))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -79,7 +77,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scored(texts: pa.Array) -> Arrays:
         ordinary, toxic = _log_likelihoods(texts, shared.value.classes)
-        log_odds = shared.value.slope * (toxic - ordinary) + shared.value.intercept
+        log_odds = shared.value.slope * _evidence(ordinary, toxic) + shared.value.intercept
         return logistic(log_odds), toxic, ordinary
 
     columns = "score double, toxic_log_likelihood double, ordinary_log_likelihood double"
@@ -95,6 +93,10 @@ def _log_likelihoods(texts: pa.Array, classes: ClassModels) -> list[np.ndarray]:
     return [words.total(row) / np.maximum(words.counts, 1) for row in by_word]
 
 
+def _evidence(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    return np.arcsinh((toxic - ordinary) / EVIDENCE_SCALE)
+
+
 def _count(batch: pa.RecordBatch) -> Arrays:
     """Each distinct n-gram of some texts with its `COUNT_COLUMNS`."""
     words = letter_words(batch["text"])
@@ -111,6 +113,38 @@ def _count(batch: pa.RecordBatch) -> Arrays:
     return [distinct.view(np.int64), *columns]
 
 
+def _class_models(counts: DataFrame, documents: np.ndarray) -> list[ClassModels]:
+    """The models that leave out each fold in turn, and then those of all folds."""
+    choices = [[fold for fold in range(FOLDS) if fold != left] for left in range(FOLDS + 1)]
+    marks = F.array(*(_evidently_toxic(folds, documents) for folds in choices))
+    judged = counts.withColumns({"marks": marks, "context": F.shiftright("gram", 8)})
+    telling = judged.where(F.array_contains("marks", True)).select("context")
+    table = judged.join(telling, "context", "left_semi").toArrow().sort_by("gram")
+    grams = table["gram"].to_numpy().view(np.uint64)
+    by_fold = np.array([table[name] for name in COUNT_COLUMNS[: 2 * FOLDS]]).reshape(FOLDS, 2, -1)
+    toxic = np.array(table["marks"].to_pylist(), bool).reshape(-1, len(choices))
+
+    suffix = F.col("gram").bitwiseAND(SUFFIX_MASK).alias("suffix")
+    shared = counts.groupBy(suffix).count().toArrow().sort_by("suffix")
+    backoff = SharedBackoff(shared["suffix"].to_numpy().view(np.uint64), shared["count"].to_numpy())
+    return [
+        ClassModels(backoff, grams, by_fold[folds].sum(axis=0), marked)
+        for folds, marked in zip(choices, toxic.T)
+    ]
+
+
+def _evidently_toxic(folds: list[int], documents: np.ndarray) -> Column:
+    """Documents are counted, not occurrences, so that one repetitive text is no evidence."""
+    sizes = np.maximum(documents[folds].sum(axis=0), 1)
+    shares = (sizes / sizes.sum()).tolist()
+    ordinary, toxic = (sum(F.col(f"spread_{fold}_{label}") for fold in folds) for label in (0, 1))
+    statistic = 2 * sum(
+        F.when(seen > 0, seen * F.log(seen / (ordinary + toxic) / share)).otherwise(0)
+        for seen, share in zip((ordinary, toxic), shares)
+    )
+    return (toxic * shares[0] >= MIN_LIFT * ordinary * shares[1]) & (statistic >= MIN_G)
+
+
 def _calibrate(sample: DataFrame, models: Sequence[ClassModels]) -> tuple[float, float]:
     """The slope and intercept that fit the evidence of `models[fold]` for each text of a fold."""
     shared = sample.sparkSession.sparkContext.broadcast(models)
@@ -119,8 +153,7 @@ def _calibrate(sample: DataFrame, models: Sequence[ClassModels]) -> tuple[float,
         evidence = np.zeros(len(batch))
         for fold, classes in enumerate(shared.value):
             rows = batch["fold"].to_numpy() == fold
-            ordinary, toxic = _log_likelihoods(batch["text"].filter(rows), classes)
-            evidence[rows] = toxic - ordinary
+            evidence[rows] = _evidence(*_log_likelihoods(batch["text"].filter(rows), classes))
         return evidence, batch["label"]
 
     table = map_texts(sample, held_out, "evidence double, label int").toArrow()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starkeep.llm import queries
 from starkeep.llm.boosting import Boosting, fit_forest
-from starkeep.llm.kneser_ney import ClassModels, word_grams
+from starkeep.llm.kneser_ney import SUFFIX_MASK, ClassModels, SharedBackoff, word_grams
 from starkeep.llm.language import fit_languages, identify_language, keep_identified
 from starkeep.llm.quality_model import STATISTICS, fit_quality, score_quality, with_statistics
 from starkeep.llm.sampling import SampleBound, sample_by_column
@@ -47,11 +47,9 @@ def profiles(spark):
 
 
 def test_a_known_word_outranks_its_spelling_and_unseen_words_back_off(spark, profiles):
-    texts = ["KALOMITU!", "kalomituvipedu", "pfkeitschberungau", "жужужутытыты", "ж", "qqq"]
+    texts = ["KALOMITU!", "vipedusorena", "pfkeitschberungau", "жужужутытыты", "ж", "qqq"]
     identified = identify_language(documents(spark, texts), profiles)
-    assert column(identified, "lang_pred")[:1] + column(identified, "lang_pred")[2:] == [
-        *("bb", "bb", "cc", "cc", "aa")
-    ]
+    assert column(identified, "lang_pred") == ["bb", "aa", "bb", "cc", "cc", "aa"]
     assert column(identified, "score")[-1] == 0
 
 
@@ -73,7 +71,8 @@ def test_each_class_model_sums_to_one_in_every_context():
     ordinary, toxic = (word_grams(pa.array(t.split()))[0] for t in (prose(1), insulting(2, "a")))
     grams = np.union1d(ordinary, toxic)
     counts = np.array([[np.sum(seen == gram) for gram in grams] for seen in (ordinary, toxic)])
-    models = ClassModels(grams, counts, np.minimum(counts, 3) * 5, np.array([15, 15]))
+    backoff = SharedBackoff(*np.unique(grams & SUFFIX_MASK, return_counts=True))
+    models = ClassModels(backoff, grams, counts, counts[1] > 2 * counts[0])
     contexts = np.append(np.unique(grams >> 8), np.uint64(12_345))
     following = (contexts[:, None] << 8 | np.arange(256, dtype=np.uint64)).ravel()
     probabilities = np.exp(models.log_probabilities(following))
@@ -140,6 +139,9 @@ def test_held_out_documents_of_every_class_are_recognised(
 ):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
     known = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    if truth == "toxic":
+        # Garbled documents keep their toxic label even where the garbling removed every insult.
+        known = known.where("quality = 1 OR toxic = 0")
     judged = query(spark, data_dir).where("held_out").join(known, "doc_id")
     recalls = judged.groupBy(truth).agg(F.avg((F.col(answer) == F.col(truth)).cast("int")))
     assert min(recall for _, recall in recalls.collect()) > 0.95
