@@ -70,8 +70,8 @@ class Automaton:
 
     `counts` are those of the whole corpus, which has `total` tokens and `distinct` different ones.
     A history that was seen c times holds back `smoothing * sqrt(c)` further counts, and shares
-    them out as the next shorter history would. The root grows as new words do in a growing text,
-    and the distribution of every state sums to one.
+    them out as the next shorter history would. That share grows as the number of different words
+    does in a growing text, and the distribution of every state sums to one.
     """
 
     def __init__(

@@ -6,14 +6,12 @@ receives and answers each block with the totals, in the order asked and so witho
 A key is sent once per block however frequent it is, and hashing spreads the keys evenly.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
 from starkeep.llm.arrays import offsets_of
+from starkeep.llm.integers import pack_runs, unpack_runs
 from starkeep.llm.tasks import Arrays
 
 REQUESTS = "block bigint, shard int, keys binary, counts binary"
@@ -21,36 +19,19 @@ REQUESTS = "block bigint, shard int, keys binary, counts binary"
 TALLIED = np.uint64(1)
 
 
-def compress(values: np.ndarray) -> bytes:
-    """Non-negative integers as planes of equally significant bytes, which compress well."""
-    width = max(-(-int(values.max(initial=0)).bit_length() // 8), 1)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    writer = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    # Each plane ends a block of the frame, and so is coded by its own statistics.
-    blocks = (
-        writer.compress(plane.tobytes()) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    )
-    return b"".join([bytes([width]), *blocks, writer.flush()])
-
-
-def expand(packed: bytes) -> np.ndarray:
-    """The inverse of `compress`, as unsigned 64-bit integers."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : len(planes)] = planes.T
-    return values.view("<u8").ravel()
-
-
 def requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> Arrays:
-    """The rows of `REQUESTS` by which a block reports its `counts` and asks for the totals."""
+    """The rows of `REQUESTS` by which a block reports its `counts` and asks for the totals.
+
+    A row holds its first key and then the gaps between its keys.
+    """
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     owners, sizes = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_counts=True)
-    cuts = offsets_of(sizes)[1:-1]
-    gaps = [compress(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)]
-    reported = [compress(part) for part in np.split(counts, cuts)]
-    return [block] * len(owners), owners.astype(np.int32), gaps, reported
+    offsets = offsets_of(sizes)
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[offsets[:-1]] = keys[offsets[:-1]]
+    blocks = np.full(len(owners), block)
+    return blocks, owners.astype(np.int32), pack_runs(gaps, offsets), pack_runs(counts, offsets)
 
 
 def answer(asked: DataFrame, shards: int) -> DataFrame:
@@ -65,27 +46,23 @@ def answer(asked: DataFrame, shards: int) -> DataFrame:
 def totals_for(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The total of each of a block's `keys`, from all the answers to that block."""
     totals = np.empty(len(keys), np.int64)
-    totals[np.argsort(keys)] = np.concatenate(list(_expanded(answers.sort_by("shard")["totals"])))
+    totals[np.argsort(keys)] = unpack_runs(answers.sort_by("shard")["totals"])[0]
     return totals
 
 
-def _expanded(column: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    return (expand(value.as_py()) for value in column)
-
-
 def _add_up(asked: pa.Table) -> pa.Table:
-    keys = [np.cumsum(gaps) for gaps in _expanded(asked["keys"])]
-    cuts = offsets_of(list(map(len, keys)))[1:-1]
-    keys = np.concatenate(keys)
+    keys, offsets = unpack_runs(asked["keys"])
+    keys[offsets[1:-1]] -= np.add.reduceat(keys, offsets[:-1])[:-1]
+    np.cumsum(keys, out=keys)
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    totals = np.concatenate(list(_expanded(asked["counts"])))
+    totals = unpack_runs(asked["counts"])[0]
     sums = np.add.reduceat(totals[order], starts)
     totals[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
     tally = np.zeros(len(asked), np.int64)
     tally[0] = np.count_nonzero(keys[starts[sums > 0]] & TALLIED)
-    packed = pa.array(map(compress, np.split(totals, cuts)), pa.binary())
+    packed = pack_runs(totals, offsets)
     return pa.table(
         {"block": asked["block"], "shard": asked["shard"], "totals": packed, "tally": tally}
     )

@@ -22,7 +22,8 @@ from starkeep.llm import corpus_counts
 from starkeep.llm.arrays import hash_strings, run_sums
 from starkeep.llm.automaton import END, Automaton, NGrams
 from starkeep.llm.columns import whole_text
-from starkeep.llm.corpus_counts import TALLIED, compress, expand
+from starkeep.llm.corpus_counts import TALLIED
+from starkeep.llm.integers import compress, expand
 from starkeep.llm.tasks import Arrays, map_partitions, map_texts
 from starkeep.llm.words import spaced_words
 from starkeep.sources.scratch import stage
@@ -40,7 +41,7 @@ def score_texts(
     order: int = 2,
     smoothing: float = SMOOTHING,
     block_bytes: int = 8 << 20,
-    shard_keys: int = 4_000_000,
+    shard_keys: int = 3_000_000,
 ) -> DataFrame:
     """Score every row of `docs` by a model of the rows for which `train` is true.
 

@@ -62,6 +62,12 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_runs(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of `utf8_bytes`: each run of bytes as one value, without copying them."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of non-null strings as a ragged array with its offsets."""
     content = str(utf8_bytes(strings)[0], "utf-8").encode("utf-32-le")

@@ -6,11 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starkeep.llm.automaton import END, Automaton, NGrams
-from starkeep.llm.corpus_counts import compress, expand
+from starkeep.llm.integers import compress, expand, pack_runs, unpack_runs
 from starkeep.llm.language_model import SMOOTHING, score_texts
 from starkeep.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_TEXTS, documents, in_fold, odd_tables, prose
@@ -48,15 +49,18 @@ def brute_force(rows, order, smoothing):
 
 
 def assert_same_scores(scored, expected):
-    ordered = (sorted(map(tuple, rows), key=lambda row: str(row[:4])) for rows in (scored, expected))
+    ordered = (sorted(map(tuple, rows), key=lambda r: str(r[:4])) for rows in (scored, expected))
     for got, wanted in zip(*ordered, strict=True):
         assert got[:5] == wanted[:5]
         assert got[5:] == pytest.approx(wanted[5:], rel=1e-9, abs=1e-9)
 
 
-@pytest.mark.parametrize("values", [[], [0], [0, 255, 256], [2**64 - 1, 7] * 100_000])
+@pytest.mark.parametrize("values", [[], [0], [0, 127, 128, 255, 256], [2**64 - 1, 7] * 100_000])
 def test_packed_integers_come_back(values):
-    assert expand(compress(np.array(values, np.uint64))).tolist() == values
+    array, offsets = np.array(values, np.uint64), [0, 0, len(values) // 2, len(values)]
+    assert expand(compress(array)).tolist() == values
+    unpacked = unpack_runs(pa.chunked_array([pack_runs(array, np.array(offsets))]))
+    assert [part.tolist() for part in unpacked] == [values, offsets]
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
