@@ -171,23 +171,32 @@ def format_turns(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> Data
     return with_fields(turns, let(visited, rendered)).drop("parts")
 
 
-def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
-    """One row per `conv_id`, with its `text`, `loss_spans`, `attachments` and `attachment_tokens`.
+def format_conversations(
+    turns: DataFrame, visitor: PartVisitor = PartVisitor(), segment_turns: int | None = 1_024
+) -> DataFrame:
+    """Training examples, each with its `text`, `loss_spans`, `attachments` and their tokens.
+
+    There is one row per `conv_id` and `segment`, a range of `segment_turns` turn numbers. So an
+    ordinary conversation is one example, and an endless one is many, spread over the cluster. With
+    None, every conversation is a single example and must fit in one value.
 
     The loss spans are the `start` and `length` of the trained role's text parts, without markers
     or placeholders. The attachments are in the order of their placeholders.
 
-    Turns are ordered by `turn` with nulls last, then by role and text. Repeated rows are separate
-    turns, rows with a null `conv_id` are one conversation, and other columns are ignored. A
-    conversation becomes one value and must fit in one; `format_turns` has no such limit.
+    Turns are ordered by `turn`, then by role and text; those without a number end segment 0.
+    Repeated rows are separate turns, rows with a null `conv_id` are one conversation, and other
+    columns are ignored.
     """
+    segment = F.expr(f"coalesce(turn, 0) DIV {segment_turns:d}" if segment_turns else "0L")
+    example = ["conv_id", "segment"]
     start = visitor.template.start
     order = (F.col("turn").asc_nulls_last(), "role", "text", "pieces")
-    earlier = Window.partitionBy("conv_id").orderBy(*order)
+    earlier = Window.partitionBy(*example).orderBy(*order)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.octet_length("text")
     offset = F.sum(size).over(earlier) - size + len(start.encode())
-    placed = format_turns(turns, visitor).withColumn("offset", offset)
+    placed = format_turns(turns, visitor).withColumn("segment", segment)
+    placed = placed.withColumn("offset", offset)
     pieces = F.transform(
         "pieces", lambda piece: piece.withField("start", piece["start"] + F.col("offset"))
     )
@@ -198,11 +207,11 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
     )
     attachments = F.filter(pieces, lambda piece: piece["type"].isNotNull())
     turn = F.struct("offset", "text", spans.alias("spans"), attachments.alias("attachments"))
-    gathered = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    gathered = placed.groupBy(*example).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     attached = F.flatten("turns.attachments")
     tokens = F.aggregate(attached["tokens"], F.lit(0).cast("bigint"), lambda total, n: total + n)
     return gathered.select(
-        "conv_id",
+        *example,
         F.concat_ws("", F.lit(start), "turns.text").alias("text"),
         F.flatten("turns.spans").alias("loss_spans"),
         attached.alias("attachments"),

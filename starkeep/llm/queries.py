@@ -51,8 +51,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format plain-text `turns`, and digest the turns and the loss text read back from that."""
-    formatted = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
+    """Format plain-text `turns`, and digest the turns and the loss text read back from that.
+
+    A digest cannot be made in parts, so here each conversation is formatted as one example.
+    """
+    typed = turns.withColumn("parts", chat.text_parts(F.col("text")))
+    formatted = chat.format_conversations(typed, segment_turns=None)
     read_back = formatted.select(
         "conv_id",
         chat.Template().turns(F.col("text")).alias("turns"),

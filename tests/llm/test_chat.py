@@ -35,7 +35,8 @@ def test_parts_become_placeholders_with_references_and_token_counts(spark):
     ]
     turns = frame(spark, TYPED, [(7, 1, "assistant", answer), (7, 0, "user", question)])
     row = chat.format_conversations(turns).first()
-    assert row.text == "<s>[INST]Où? <image><audio>[/INST][ANSWER]See &#60;image> in <document>!</s>"
+    asked, answered = "Où? <image><audio>", "See &#60;image> in <document>!"
+    assert row.text == f"<s>[INST]{asked}[/INST][ANSWER]{answered}</s>"
     content = row.text.encode()
     assert [(a.type, a.uri, a.tokens, content[a.start :][: a.length]) for a in row.attachments] == [
         ("image", "a.png", 3, b"<image>"),
@@ -43,7 +44,8 @@ def test_parts_become_placeholders_with_references_and_token_counts(spark):
         ("document", "c.pdf", 512, b"<document>"),
     ]
     assert row.attachment_tokens == 565
-    assert [content[s.start :][: s.length] for s in row.loss_spans] == [b"See &#60;image> in ", b"!"]
+    masked = [content[span.start :][: span.length] for span in row.loss_spans]
+    assert masked == [b"See &#60;image> in ", b"!"]
 
 
 def test_odd_parts_have_a_defined_form(spark):
@@ -77,7 +79,8 @@ def test_hostile_odd_and_long_turns_are_read_back_exactly(spark):
     roles = ["user", "assistant", "assistant", "system", "tool", None, "[SAYS]user[/ROLE]", "a\nb"]
     forged = ("".join(draw.choices(FORGERIES.split(), k=6)) for _ in range(200))
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", "$1 \\0", *forged]
-    talks = [[(draw.choice(roles), draw.choice(texts)) for _ in range(n % 9 + 1)] for n in range(200)]
+    turns = [(role, text) for role in roles for text in texts]
+    talks = [draw.choices(turns, k=draw.randint(1, 9)) for _ in range(200)]
     talks += [[("assistant", prose(1, 200_000, "cc"))], [("user", "a"), ("assistant", "é")] * 5_000]
     rows = [(n, place, *turn) for n, talk in enumerate(talks) for place, turn in enumerate(talk)]
     draw.shuffle(rows)
@@ -85,6 +88,14 @@ def test_hostile_odd_and_long_turns_are_read_back_exactly(spark):
     assert bag(result) == bag(digests(n, talk) for n, talk in enumerate(talks))
 
 
+def test_an_endless_conversation_becomes_examples_of_bounded_size(spark):
+    rows = [(1, n, "assistant", [{"text": f"{n} "}]) for n in range(2_500)]
+    examples = chat.format_conversations(frame(spark, TYPED, rows)).orderBy("segment")
+    masked = examples.select(chat.masked_text(F.col("text"), F.col("loss_spans"))).collect()
+    assert [len(text.split()) for (text,) in masked] == [1_024, 1_024, 452]
+    assert "".join(text for (text,) in masked).split() == list(map(str, range(2_500)))
+
+
 def test_ties_nulls_repeats_and_clashing_columns(spark):
     rows = [(1, None, "user", "z"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     extras = {name: F.lit(1) for name in ("parts", "pieces", "offset", "turns", "loss_spans")}
