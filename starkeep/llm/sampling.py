@@ -59,6 +59,8 @@ def _sample(docs: DataFrame, examples: DataFrame, bound: SampleBound) -> DataFra
         F.count("*").alias("rows"), F.sum("size").alias("size")
     )
     label_count = max(examples.select("label").distinct().count(), 1)
+    if label_count > bound.rows:
+        raise ValueError(f"a sample of {bound.rows} rows cannot cover {label_count} labels")
     whole = Window.partitionBy("label")
     so_far = whole.orderBy("step")
     fits = (F.sum("rows").over(so_far) <= bound.rows // label_count) & (

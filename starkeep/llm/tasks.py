@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from importlib import resources
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -40,7 +41,7 @@ def ship_package(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     files = Files(spark)
-    path = files.absolute(new_location(spark, "starkeep-tasks.zip"))
+    path = files.absolute(new_location(spark, f"starkeep-{uuid4().hex}.zip"))
     files.create(path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _shipped.add(spark.sparkContext)

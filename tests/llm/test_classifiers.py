@@ -103,7 +103,8 @@ def test_statistics_describe_the_form_of_a_text(spark):
     assert not any(empty) and not any(null)
     assert (text.characters, text.words, text.lines, text.words_per_line) == (25, 8, 2, 4)
     assert (text.upper_share, text.digit_share, text.exclamation_share) == (2 / 25, 4 / 25, 2 / 25)
-    assert (text.top_word_share, text.stutter_share, text.letterless_word_share) == (0.5, 0.25, 0.25)
+    assert (text.top_word_share, text.stutter_share) == (4 / 8, 2 / 8)
+    assert (text.letterless_word_share, text.word_length_mean) == (2 / 8, 18 / 8)
     assert (text.repeated_1_share, text.repeated_3_share) == (5 / 8, 2 / 6)
     assert (text.finished_line_share, text.repeated_line_share) == (1, 0.5)
 

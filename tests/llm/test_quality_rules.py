@@ -23,8 +23,10 @@ def test_the_measures_match_their_sql(spark, request, folder):
 
 
 def test_words_in_overlapping_windows_count_once(spark):
-    texts = ["a a a", "a a a a", "a b c x a b c", "a b c d a b c d e", "a b c A b c", "a b\nc a\tb c"]
-    assert column(with_measures(documents(spark, texts)), "n_repeat_words") == [0, 4, 6, 8, 0, 6]
+    counts = {"a a a": 0, "a a a a": 4, "a b c x a b c": 6, "a b c d a b c d e": 8}
+    counts |= {"a b c A b c": 0, "a b\nc a\tb c": 6}
+    measured = with_measures(documents(spark, counts))
+    assert column(measured, "n_repeat_words") == list(counts.values())
 
 
 def test_a_line_is_removed_only_where_its_host_repeats_it(spark):
@@ -32,7 +34,8 @@ def test_a_line_is_removed_only_where_its_host_repeats_it(spark):
     busy = [(n, f"{prose(n)}\n\n---\n{footer}", "aa", None) for n, footer in enumerate(footers)]
     quiet = [(n, f"{FOOTER}\n{prose(n)}\n{FOOTER}", "aa", "quiet") for n in range(10, 15)]
     cleaned = [(n, f"{prose(n)}\n\n---", "aa", None) for n in (*range(6), 0)]
-    assert bag(keep_clean(frame(spark, DOCUMENTS, [*busy, busy[0], *quiet]))) == bag(cleaned + quiet)
+    docs = frame(spark, DOCUMENTS, [*busy, busy[0], *quiet])
+    assert bag(keep_clean(docs)) == bag(cleaned + quiet)
 
 
 def test_a_line_must_also_exceed_its_share_of_the_host(spark):

@@ -48,7 +48,7 @@ def test_every_codeword_is_the_home_of_equally_many_words():
     assert set(np.bincount(np.concatenate(homes))) == {1 << golay.CHECK_BITS}
 
 
-@pytest.mark.parametrize("start", [0, 2**64 - 1, *(random.Random(n).getrandbits(64) for n in range(8))])
+@pytest.mark.parametrize("start", [0, 2**64 - 1, *map(random.Random(1).getrandbits, [64] * 8)])
 def test_all_fingerprints_within_three_bits_share_a_key(start):
     flips = (bits for count in range(4) for bits in combinations(range(64), count))
     near = np.array([signed(start ^ sum(1 << bit for bit in bits)) for bits in flips])
