@@ -1,99 +1,102 @@
-"""Item-to-item recommendations, blended with popularity.
+"""Recommendations by popularity within learned groups of buyers.
 
-An item's score for a buyer is its share of all purchases plus its mean affinity to the items the
-buyer has. Only a fixed number of candidates per purchase can score well, so the work grows with
-the purchases and never with buyers times items.
+The groups are a mixture of multinomials, fitted by expectation-maximisation in which a buyer is
+judged by the purchases of all the others. Every purchase counts, and each pass is linear in them:
+neither items nor buyers are ever paired up, so one buyer of a great many items costs no more than
+as many ordinary purchases.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import total
-from starkeep.operators.baskets import item_sets, pairs_within
 from starkeep.operators.joins import look_up
 from starkeep.operators.keys import assign_keys
 from starkeep.operators.rows import repeat_rows, union_all
 from starkeep.sources.scratch import stage
 
-NEIGHBOURS = 20
-# A long purchase history says little about any two of its items, and is often many people behind
-# one account. It counts as several baskets of about this size.
-BASKET_ITEMS = 20
-# An affinity is shared baskets per purchase of the item. `DOUBT` more purchases hold back those
-# that rest on few, and `AFFINITY_WEIGHT` puts them on the scale of a share of purchases.
-DOUBT = 2
-AFFINITY_WEIGHT = 0.5
+# The group of those who have bought nothing, whose chart is that of all buyers.
+NO_GROUP = -1
+# The chance of a purchase in group g, by the purchases of everyone but its own buyer.
+CHANCE = "(sold[{g}] - part[{g}] + prior * share) / (size[{g}] - part[{g}] * owned + prior)"
 
 
-def recommend(purchases: DataFrame, buyers: DataFrame, offered: DataFrame, top: int) -> DataFrame:
+def recommend(
+    purchases: DataFrame,
+    buyers: DataFrame,
+    offered: DataFrame,
+    top: int,
+    groups: int = 16,
+    passes: int = 6,
+) -> DataFrame:
     """For each of `buyers`, the `top` items of `offered` that they lack, with `rank` and `score`.
 
     `purchases` has distinct `buyer` and `item` columns; the other two have one of those each.
-    A buyer without purchases gets the most popular items.
+    A score is the item's share of the purchases in the buyer's group, once an average group's
+    worth of everyone's purchases has been added to those.
     """
     purchases = stage(purchases)
-    sales = stage(purchases.groupBy("item").agg(F.count("*").alias("sold")))
-    chart = _chart(offered, sales)
-    histories = stage(_histories(purchases, buyers, chart, top))
-    owned = look_up(purchases, histories, "buyer", "inner")
-
-    related = look_up(owned, stage(_affinities(owned, sales, chart)), "item", "inner").select(
-        "buyer", "place", (F.col("affinity") / F.col("owned")).alias("affinity"), "floor"
-    )
-    bought = look_up(purchases, chart, "item", "inner").selectExpr("buyer", "place", "1 AS bought")
-    candidates = (
-        union_all([related, _best_sellers(histories, top), bought])
-        .groupBy("buyer", "place")
-        .agg(total("affinity"), F.max("floor").alias("floor"), F.count("bought").alias("bought"))
-    )
-    scored = look_up(candidates.where("bought = 0"), chart, "place", "inner")
-    contenders = scored.where("share + affinity >= floor").selectExpr(
-        "buyer", "place", "item", "round(share + affinity, 9) AS score"
-    )
-    rank = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "place"))
-    ranked = contenders.select("buyer", rank.alias("rank"), "item", "score")
-    return ranked.where(F.col("rank") <= top)
-
-
-def _chart(offered: DataFrame, sales: DataFrame) -> DataFrame:
-    """The offered items with their `share` of all purchases, and their `place` by that share."""
-    (purchases,) = sales.agg(total("sold")).first()
-    share = (F.zeroifnull("sold") / max(purchases, 1)).alias("share")
-    shares = offered.join(sales, "item", "left").select("item", share)
-    return assign_keys(shares, "place", [F.desc("share"), "item"])
-
-
-def _histories(purchases: DataFrame, buyers: DataFrame, chart: DataFrame, top: int) -> DataFrame:
-    """How many items each buyer has `owned`, and a `floor` under the scores of their offers.
-
-    The first `owned + top` places of the chart hold `top` unbought items, so nothing that scores
-    less than the last of those places can be offered. Only `buyers` have a floor, and so offers.
+    count = max(purchases.count(), 1)
+    shares = stage(purchases.groupBy("item").agg((F.count("*") / count).alias("share")))
+    purchases = stage(look_up(purchases, shares, "item", "inner"))
+    members = _learn_groups(purchases, groups, passes, prior=count / groups)
+    audience = buyers.join(members, "buyer", "left").fillna({"group": NO_GROUP, "owned": 0})
+    # That many places of a chart hold `top` items that the buyer lacks.
+    audience = stage(audience.select("buyer", "group", (F.col("owned") + top).alias("depth")))
+
+    catalog = offered.join(shares, "item", "left").fillna({"share": 0})
+    sales = stage(look_up(purchases, members, "buyer", "inner").groupBy("group", "item").count())
+    charts = _charts(sales, catalog, audience, prior=count / groups)
+    places = repeat_rows(audience, "depth", number="place")
+    candidates = look_up(places, charts, ["group", "place"], "inner")
+    unbought = candidates.join(purchases, ["buyer", "item"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("buyer").orderBy("place")).alias("rank")
+    return unbought.select("buyer", rank, "item", "score").where(F.col("rank") <= top)
+
+
+def _learn_groups(purchases: DataFrame, groups: int, passes: int, prior: float) -> DataFrame:
+    """Each `buyer` with the likeliest `group` and the number of items `owned`."""
+
+    def each(template: str) -> Column:
+        return F.expr(f"array({', '.join(template.format(g=g) for g in range(groups))})")
+
+    first = each(f"double(pmod(xxhash64(buyer), {groups}) = {{g}})")
+    members = purchases.groupBy("buyer").agg(F.count("*").alias("owned"))
+    members = stage(members.withColumn("part", first))
+    for _ in range(passes):
+        (sizes,) = members.agg(each("coalesce(sum(part[{g}] * owned), 0)")).first()
+        shared = look_up(purchases, members, "buyer", "inner")
+        sold = shared.groupBy("item").agg(each("sum(part[{g}])").alias("sold"))
+        known = look_up(shared, sold, "item", "inner")
+        known = known.withColumns({"size": F.lit(sizes), "prior": F.lit(prior)})
+        fits = known.groupBy("buyer", "owned").agg(each(f"sum(ln({CHANCE}))").alias("fit"))
+        members = stage(_with_parts(fits).select("buyer", "owned", "part"))
+    group = F.array_position("part", F.array_max("part")).alias("group")
+    return members.select("buyer", "owned", group)
+
+
+def _with_parts(fits: DataFrame) -> DataFrame:
+    """Log-likelihoods as shares, in multiples of 2^-20 so that they sum exactly in any order."""
+    odds = F.expr("transform(fit, each -> exp(each - array_max(fit)))")
+    whole = F.expr("aggregate(odds, 0D, (so_far, each) -> so_far + each)")
+    parts = F.expr("transform(odds, each -> rint(each / whole * 1048576) / 1048576)")
+    return fits.withColumn("odds", odds).withColumn("whole", whole).withColumn("part", parts)
+
+
+def _charts(sales: DataFrame, catalog: DataFrame, audience: DataFrame, prior: float) -> DataFrame:
+    """Each `group`'s best items with their `score` and `place`, as deep as any member needs them.
+
+    An item that the group never bought ranks by its overall share alone, so of those only the
+    overall best sellers down to that depth can be reached.
     """
-    marked = [purchases.select("buyer", "item"), buyers.withColumn("wanted", F.lit(True))]
-    counts = [F.count("item").alias("owned"), F.bool_or("wanted").alias("wanted")]
-    counted = union_all(marked).groupBy("buyer").agg(*counts)
-    reached = look_up(counted.withColumn("place", F.col("owned") + top), chart, "place")
-    return reached.selectExpr("buyer", "owned", "IF(wanted, coalesce(share, 0), NULL) AS floor")
-
-
-def _affinities(owned: DataFrame, sales: DataFrame, chart: DataFrame) -> DataFrame:
-    """For each `item`, the `place` of the offered items that share most baskets with it."""
-    part = F.pmod(F.xxhash64("buyer", "item"), F.ceil(F.col("owned") / BASKET_ITEMS))
-    entries = owned.select(F.xxhash64("buyer", part).alias("basket"), "item")
-    pairs = pairs_within(item_sets(entries))
-    both_ways = pairs.selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, neighbour)", "baskets"
-    )
-    places = chart.selectExpr("item AS neighbour", "place")
-    wanted = look_up(both_ways, places, "neighbour", "inner")
-    closest = Window.partitionBy("item").orderBy(F.desc("baskets"), "neighbour")
-    nearest = wanted.withColumn("rank", F.row_number().over(closest))
-    nearest = nearest.where(F.col("rank") <= NEIGHBOURS).join(sales, "item")
-    affinity = AFFINITY_WEIGHT * (F.col("baskets") - 1) / (F.col("sold") + DOUBT)
-    return nearest.select("item", "place", affinity.alias("affinity"))
-
-
-def _best_sellers(histories: DataFrame, top: int) -> DataFrame:
-    """The first `owned + top` places of the chart for each buyer."""
-    depths = histories.select("buyer", "floor", (F.col("owned") + top).alias("depth"))
-    return repeat_rows(depths, "depth", number="place")
+    overall = assign_keys(catalog, "place", [F.desc("share"), "item"])
+    depths = audience.groupBy("group").agg(F.max("depth").alias("depth"))
+    best_sellers = repeat_rows(depths, "depth", number="place").join(overall, "place")
+    entries = union_all([sales, best_sellers.select("group", "item")])
+    entries = entries.groupBy("group", "item").agg(total("count")).join(overall, "item")
+    sizes = sales.groupBy("group").agg(F.sum("count").alias("size"))
+    score = (F.col("count") + prior * F.col("share")) / (F.zeroifnull("size") + prior)
+    scored = look_up(entries, sizes, "group").select("group", "item", score.alias("score"))
+    ranked = assign_keys(scored, "place", ["group", F.desc("score"), "item"])
+    starts = ranked.groupBy("group").agg(F.min("place").alias("start"))
+    return look_up(ranked, starts, "group").withColumn("place", F.expr("place - start + 1"))

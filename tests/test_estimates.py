@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starkeep.operators.learning import logistic_score
 from starkeep.operators.profiles import frequent_values, profile_columns
+from starkeep.operators.recommend import recommend
 from starkeep.plans.models import queries as models
 from starkeep.plans.quality.queries import approx_hot_keys, source_column_profile
 from starkeep.plans.reports.queries import approx_distinct_buyers, approx_order_value_quantiles
@@ -164,3 +165,15 @@ def test_offers_predict_later_purchases_better_than_best_sellers_do(spark, sampl
     plain = {(c, p) for c in buyers for p in [p for p in chart if (c, p) not in known][:10]}
     learned = set(bag(offers.select("customer_id", "product_id")))
     assert len(learned & later) > 1.1 * len(plain & later)
+
+
+def test_every_purchase_of_a_huge_buyer_counts_without_being_paired_up(spark):
+    huge = spark.range(200_000).select(F.lit(0).alias("buyer"), F.col("id").alias("item"))
+    purchases = huge.union(frame(spark, "buyer int, item bigint", [(1, 5), (1, 300_000)]))
+    offered = frame(spark, "item bigint", [(-1,), (5,), (199_999,), (300_000,)])
+    offers = recommend(purchases, spark.range(3).toDF("buyer"), offered, top=2, passes=1)
+    assert sorted(row[:3] for row in offers.collect()) == [
+        *((0, 1, 300_000), (0, 2, -1)),
+        *((1, 1, 199_999), (1, 2, -1)),
+        *((2, 1, 5), (2, 2, 199_999)),
+    ]
