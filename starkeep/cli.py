@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, get_args
 
@@ -19,10 +19,11 @@ from starkeep.plans import tables
 from starkeep.plans.dimensions import jobs as dimensions
 from starkeep.plans.intake import landing, products, staged
 from starkeep.plans.loads import assurance, corrections, incremental, nightly, rebuild, staging
-from starkeep.plans.maintenance import housekeeping, restatement
+from starkeep.plans.loads.comparison import run_star_comparison
 from starkeep.plans.maintenance import jobs as maintenance
+from starkeep.plans.maintenance import restatement
 from starkeep.plans.reports import jobs as reports
-from starkeep.plans.warehouse import STAR_TABLES
+from starkeep.plans.warehouse import STAR_TABLES, run_clearing, run_provisioning
 from starkeep.queries import describe_queries, find_queries
 from starkeep.schema import Dimension, Table, Tables
 from starkeep.session import build_session
@@ -35,6 +36,8 @@ from starkeep.streaming import sales as sales_streams
 from starkeep.streaming.feed import Feed
 
 JOBS = {
+    "provision": run_provisioning,
+    "clear": run_clearing,
     "initial-load": rebuild.run_initial_load,
     "gated-initial-load": assurance.run_gated_initial_load,
     "full-load": rebuild.run_full_load,
@@ -42,12 +45,15 @@ JOBS = {
     "history-reload": rebuild.run_history_reload,
     "nightly": nightly.run_nightly,
     "incremental-load": incremental.run_incremental_load,
+    "limited-increment": incremental.run_limited_increment,
+    "database-load": incremental.run_database_load,
     "fact-append": incremental.run_fact_append,
     "catch-up": incremental.run_catch_up,
     "extend-calendar": incremental.run_calendar_extension,
     "late-sales": corrections.run_late_sales_upsert,
     "replay-rejects": corrections.run_reject_replay,
     "reconcile": assurance.reconcile,
+    "compare": run_star_comparison,
     "extract-sales": staging.run_sales_extract,
     "preview-rejects": staging.run_reject_preview,
     "merge-dimensions": dimensions.run_dimension_merge,
@@ -60,9 +66,6 @@ JOBS = {
     "backfill-prices": maintenance.run_price_backfill,
     "enforce-constraints": maintenance.run_constraint_enforcement,
     "restate": restatement.run_restatement,
-    "consolidate": housekeeping.run_consolidation,
-    "restore": housekeeping.run_restore,
-    "list-obsolete": housekeeping.list_obsolete,
     "land-orders": landing.run_order_landing,
     "ingest-files": landing.run_file_ingest,
     "convert-staged": staged.run_staged_conversion,
@@ -95,6 +98,11 @@ def calendar(text: str) -> Calendar:
     return Calendar(first, last)
 
 
+def assignments(text: str) -> dict[str, str]:
+    """The mapping that `NAME=VALUE,NAME=VALUE` spells."""
+    return dict(pair.split("=", 1) for pair in text.split(","))
+
+
 def _named(candidates: Sequence[Table | Dimension]) -> dict[str, Any]:
     by_name = {candidate.name: candidate for candidate in candidates}
 
@@ -120,8 +128,10 @@ OPTIONS = {
     bool: {"action": "store_true"},
     int: {"type": int},
     Collection[int]: {"type": int, "nargs": "+"},
+    Mapping[str, str]: {"type": assignments, "metavar": "NAME=VALUE,..."},
     str: {},
 }
+OUTPUT = {"metavar": "FOLDER", "help": "a new folder for the whole result, not just its first rows"}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -134,6 +144,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.split("\n")[0], description=purpose)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
+        if inspect.signature(job).return_annotation is DataFrame:
+            command.add_argument("--output", **OUTPUT)
     query = commands.add_parser(
         "query",
         help="Run a query on a data folder, which stays as it is.",
@@ -145,7 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for command in (query, sql):
         command.add_argument("--data", required=True, metavar="LOCATION")
-        command.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
+        command.add_argument("--output", **OUTPUT)
     return parser
 
 
@@ -153,6 +165,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if its job refused to go on, and else 0."""
     options = vars(build_parser().parse_args(arguments))
     command, master = options.pop("command"), options.pop("master")
+    output = options.pop("output", None)
     spark = SparkSession.getActiveSession() or build_session(master)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starkeep").setLevel(logging.INFO)
@@ -163,7 +176,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result = _run_sql(open_tables(spark, options["data"]), options["statement"])
         else:
             result = _run_job(spark, JOBS[command], options)
-        _report(result, options.get("output"))
+        _report(result, output)
     except JobError as error:
         print(f"starkeep {command}: {error}", file=sys.stderr)
         return 1
@@ -197,6 +210,3 @@ def _report(result: Any, output: str | None) -> None:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):
         result.show()
-    elif isinstance(result, list):
-        for line in result:
-            print(line)

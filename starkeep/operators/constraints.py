@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starkeep.errors import ConstraintError
 from starkeep.functions.text import first_label
 from starkeep.operators.presence import absent_keys
-from starkeep.operators.rows import union_all
+from starkeep.operators.rows import tagged, union_all
 from starkeep.schema import Table
 
 EXAMPLES = 5
@@ -55,16 +55,17 @@ def repeated_values(rows: DataFrame, column: str, *extras: Column) -> DataFrame:
 
 
 def missing_references(
-    rows: DataFrame, column: str, known: DataFrame, *extras: Column
+    rows: DataFrame, column: str, known: DataFrame, *extras: Column, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The non-null values of `column` that are not among `known`, a single column of keys.
+    """The non-null values of `column` that are not among the last column of `known`.
 
     Each comes as `missing`, with its `row_count` and the aggregates `extras`. Both sides meet in
-    one aggregation instead of a join, so either may repeat a value at will.
+    one aggregation instead of a join, so either may repeat a value at will. With `within`, values
+    are compared among the rows that agree in those columns, with which `known` then begins.
     """
     used = rows.where(F.isnotnull(column)).withColumn("missing", F.col(column))
-    both = union_all([used, known.toDF("missing").withColumn("_known", F.lit(True))])
-    counted = both.groupBy("missing").agg(
+    both = union_all([used, known.toDF(*within, "missing").withColumn("_known", F.lit(True))])
+    counted = both.groupBy(*within, "missing").agg(
         F.count("*").alias("row_count"), *extras, F.bool_or("_known").alias("_known")
     )
     return counted.where(F.isnull("_known")).drop("_known")
@@ -106,10 +107,16 @@ def require_sound(rows: DataFrame, table: Table, references: Mapping[str, DataFr
     """Check the key and the required columns of `table`, and its `references`, in one action.
 
     `references` maps a column to the table that must hold its values under the same name.
+    All references are checked in one pass over `rows`.
     """
     violations = {"required value missing": rows.where(any_null(table.required))}
     if table.key:
         violations["primary key broken"] = key_violations(rows, table.key)
-    for column, parent in references.items():
-        violations[f"unknown {column}"] = absent_keys(rows, parent, column).toDF("missing")
+    if references:
+        used = rows.unpivot([], list(references), "reference", "missing")
+        known = union_all(
+            tagged(parent.select(F.col(column).alias("missing")), reference=column)
+            for column, parent in references.items()
+        )
+        violations["unknown key"] = absent_keys(used, known, "missing", "reference")
     require_none(table.name, violations)

@@ -1,40 +1,69 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows, and that read little.
 
 Nothing here forces a broadcast: Spark broadcasts a side whose size is under its threshold, and
 shuffles otherwise. In a shuffled join, adaptive execution splits a hot key's rows over many
-tasks, but only if both inputs come straight from a shuffle, the hot side is not the optional
-side of an outer join, and no later step relies on the join's partitioning. These functions
-give a join that shape.
+tasks, provided that the hot side is not the optional side of an outer join.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_RANGES = 16
+# Keys are summarised in cells, of 2^10 values at first, and coarser ones until this many suffice.
+MAX_CELLS = 4_096
+
+
+class KeyRange(NamedTuple):
+    """The smallest and the largest of some keys, and the number of rows that have them."""
+
+    low: int
+    high: int
+    rows: int
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `table` with few rows per key."""
-    keys = [on] if isinstance(on, str) else list(on)
-    return forget_partitioning(rows.join(forget_partitioning(table, keys), keys, how), keys)
+    """Join `rows`, in which a key may be hot, to a `table` with few rows per key.
+
+    Spark splits a key only if it shuffles both sides, which it would not do for a table that was
+    just grouped by that key. Coalescing the table gives up that partitioning without moving a row.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.join(table.coalesce(partitions), [on] if isinstance(on, str) else list(on), how)
 
 
 def within_range_of(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The `rows` whose key lies between the smallest and the largest key of `others`.
+    """The `rows` whose whole-number key lies in one of the `covering_ranges` of `others`.
 
     No row that could join `others` is lost. The bounds reach the scan, so where keys grow with
     time, a few days of one table are joined to a few days of the other instead of all of it.
     """
-    low, high = others.agg(F.min(on), F.max(on)).first()
-    return rows.where(F.col(on).between(low, high))
+    return rows.where(in_ranges(on, covering_ranges(others, on)))
 
 
-def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, but the planner no longer takes them to be partitioned by `keys`.
+def covering_ranges(rows: DataFrame, key: str) -> list[KeyRange]:
+    """Up to `MAX_RANGES` ranges that hold every value of `key`, parted at the widest gaps.
 
-    Each key passes through an expression that returns it unchanged. Unlike a repartition, this
-    costs nothing when the join turns out to be a broadcast.
+    A few old keys among many new ones thus get ranges of their own.
     """
-    return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+    for bits in range(10, 64, 7):
+        groups = rows.dropna(subset=key).groupBy(F.shiftright(F.col(key).cast("bigint"), bits))
+        summaries = groups.agg(F.min(key).alias("low"), F.max(key), F.count("*"))
+        cells = [KeyRange(*cell[1:]) for cell in summaries.orderBy("low").take(MAX_CELLS + 1)]
+        if len(cells) <= MAX_CELLS:
+            break
+    by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1].high - cells[n].low)
+    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(cells)]
+    runs = (cells[start:end] for start, end in pairwise(cuts) if start < end)
+    return [KeyRange(run[0].low, run[-1].high, sum(cell.rows for cell in run)) for run in runs]
+
+
+def in_ranges(key: str, ranges: Sequence[KeyRange]) -> Column:
+    """Whether `key` lies in one of `ranges`, in a form that a scan can test."""
+    tests = (f"`{key}` >= {low} AND `{key}` <= {high}" for low, high, _ in ranges)
+    return F.expr(" OR ".join(tests) or "false")

@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.operators.constraints import repeated_values, require_none
-from starkeep.operators.joins import forget_partitioning, look_up
+from starkeep.operators.joins import look_up
 from starkeep.operators.presence import having_match
+from starkeep.operators.rows import union_all
 from starkeep.schema import Dimension
 
 Lookup = Callable[[DataFrame, DataFrame, Dimension], DataFrame]
+# Added to a date's number, this makes it positive.
+DAY_OFFSET = 2**32
 
 
 def matches_column(dimension: Dimension) -> str:
@@ -69,19 +72,20 @@ def with_key_in_force(
     dimension: Dimension,
     day: str,
     attributes: Sequence[str] = (),
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """Take the key and `attributes` of the version that applied on each row's `day`.
 
-    Where versions overlap, the largest key wins.
+    Where versions overlap, the largest key wins. The answer is worked out once for each distinct
+    member and day, and joined back on those two. If `rows` are costly to compute, `pairs` is a
+    cheaper table that has all of their members and days.
     """
-    spans = forget_partitioning(_spans(versions, dimension, attributes), ["_member"])
-    applies = (
-        (F.col(dimension.member) == F.col("_member"))
-        & (F.col(day) > F.col("_after"))
-        & (F.col(day) <= F.col("_through"))
-    )
-    keyed = rows.join(spans, applies, "left").drop("_member", "_after", "_through")
-    return forget_partitioning(keyed, [dimension.member])
+    on = [dimension.member, day]
+    asked = (rows if pairs is None else pairs).select(*on).dropna()
+    answers = _keys_in_force(asked, versions, dimension, day)
+    if attributes:
+        answers = look_up(answers, versions.select(dimension.key, *attributes), dimension.key)
+    return look_up(rows, answers, on).select(*rows.columns, dimension.key, *attributes)
 
 
 def applies_after(dimension: Dimension) -> Column:
@@ -90,28 +94,36 @@ def applies_after(dimension: Dimension) -> Column:
     return F.when(start == F.lit(dimension.first_day), F.date_sub(start, 1)).otherwise(start)
 
 
-def _spans(versions: DataFrame, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
-    """Cut each member's history into spans that do not overlap, each with its winning version.
+def _keys_in_force(
+    asked: DataFrame, versions: DataFrame, dimension: Dimension, day: str
+) -> DataFrame:
+    """The winning key for each member and day of `asked`, by sorting instead of comparing all.
 
-    Versions with equal dates are merged first. From there on a member's rows are limited by
-    the number of load dates, however many versions it has.
+    As in an interval tree, a version is filed at the `level` of the highest bit in which the
+    numbers of its first and its last day differ. It then reaches from its first day to the end of
+    one aligned block of days, and from the start of the next to its last day. In each block, a
+    running maximum that moves towards their border meets exactly the versions that cover a day.
+    So a day is looked at once per level that its member uses, however many versions there are.
     """
-    periods = (
-        versions.withColumn("_start", applies_after(dimension))
-        .where(F.col("_start") < F.col("valid_to"))
-        .groupBy(F.col(dimension.member).alias("_member"), "_start", "valid_to")
-        .agg(*_of_largest_key(dimension, attributes))
-    )
-    cuts = periods.select("_member", F.explode(F.array("_start", "valid_to")).alias("_after"))
-    next_cut = F.lead("_after").over(Window.partitionBy("_member").orderBy("_after"))
-    spans = cuts.withColumn("_through", next_cut).where(F.col("_after") < F.col("_through"))
-    covered = (F.col("_start") <= F.col("_after")) & (F.col("_through") <= F.col("valid_to"))
-    candidates = spans.join(periods, "_member").where(covered)
-    return candidates.groupBy("_member", "_after", "_through").agg(
-        *_of_largest_key(dimension, attributes)
+    member, key = dimension.member, dimension.key
+    first, last = F.date_add(applies_after(dimension), 1), F.col("valid_to")
+    level = F.length(F.bin(_day_number(first).bitwiseXOR(_day_number(last)))) - 1
+    ends = versions.where(first <= last).select(
+        member, key, level.alias("level"), F.explode(F.array(first, last)).alias(day)
     )
-
-
-def _of_largest_key(dimension: Dimension, attributes: Sequence[str]) -> list[Column]:
-    picked = [F.max_by(name, dimension.key).alias(name) for name in attributes]
-    return [F.max(dimension.key).alias(dimension.key), *picked]
+    events = union_all([ends, asked]).groupBy(member, day, "level").agg(F.max(key).alias(key))
+    levels = F.collect_set("level").over(Window.partitionBy(member))
+    events = events.withColumns({"is_asked": F.isnull("level"), "levels": levels})
+    visited = F.when(F.col("is_asked"), F.col("levels")).otherwise(F.array("level"))
+    events = events.withColumn("level", F.explode(visited))
+    events = events.withColumn("number", _day_number(F.col(day)))
+    events = events.withColumn("block", F.expr("shiftright(number, level)"))
+    onwards = F.expr("IF(block % 2 = 0, number, -number)")
+    sweep = Window.partitionBy(member, "level", "block").orderBy(onwards, "is_asked")
+    covering = F.max(key).over(sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = events.withColumn(key, covering).where("is_asked")
+    return found.groupBy(member, day).agg(F.max(key).alias(key))
+
+
+def _day_number(day: Column) -> Column:
+    return F.unix_date(day).cast("bigint") + DAY_OFFSET

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starkeep.operators.joins import look_up
+from starkeep.operators.joins import covering_ranges, in_ranges, look_up
 from starkeep.operators.rows import union_all
 
 # A packed set of up to this many words, some 50 MB as a hash table, may be broadcast.
@@ -28,27 +28,31 @@ def lacking_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
 def narrowed_to(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """Leave out, without shuffling them, `rows` whose whole-number key cannot match `others`.
 
-    The range of the keys reaches the scan. Their count and range also bound the size of their
-    packed set, and if that is small enough, exactly the matching rows remain.
+    The ranges of the keys reach the scan. They also bound the size of the packed set, and if that
+    is small enough, exactly the matching rows remain.
     """
-    low, high, count = others.agg(F.min(on), F.max(on), F.count(on)).first()
-    nearby = rows.where(F.col(on).between(low, high))
-    if count and min(count, (high - low) // 64 + 2) <= BROADCAST_WORDS:
+    ranges = covering_ranges(others, on)
+    nearby = rows.where(in_ranges(on, ranges))
+    if sum(min(count, (high - low) // 64 + 2) for low, high, count in ranges) <= BROADCAST_WORDS:
         return _by_presence(nearby, others, on, wanted=True, broadcast=True)
     return nearby
 
 
-def absent_keys(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The distinct non-null keys of `rows` that `others` lack; only packed sets are shuffled."""
-    keys = rows.select(on).dropna()
+def absent_keys(rows: DataFrame, others: DataFrame, on: str, *within: str) -> DataFrame:
+    """The distinct non-null keys of `rows` that `others` lack; only packed sets are shuffled.
+
+    With `within`, keys are compared among the rows that agree in those non-null columns.
+    """
+    keys = rows.select(*within, on).dropna()
     if not _packable(rows, others, on):
-        return lacking_match(keys.distinct(), others, on)
+        return keys.subtract(others.select(*within, on))
     word, bit = _word_and_bit(on)
-    sides = [keys.select(word, bit.alias("used")), others.select(word, bit.alias("known"))]
+    used, known = bit.alias("used"), bit.alias("known")
+    sides = union_all([keys.select(*within, word, used), others.select(*within, word, known)])
     absent = F.expr("bit_or(used) & ~coalesce(bit_or(known), 0) AS absent")
-    words = union_all(sides).groupBy("_word").agg(absent).where("absent <> 0")
+    words = sides.groupBy(*within, "_word").agg(absent).where("absent <> 0")
     bits = words.withColumn("bit", F.expr("explode(sequence(0, 63))"))
-    return bits.where("bit_get(absent, bit) = 1").selectExpr(f"_word * 64L + bit AS `{on}`")
+    return bits.where("bit_get(absent, bit) = 1").selectExpr(*within, f"_word * 64L + bit `{on}`")
 
 
 def with_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:

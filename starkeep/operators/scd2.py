@@ -22,11 +22,16 @@ from starkeep.sources.scratch import stage
 
 
 class Merged(NamedTuple):
-    """The whole dimension after a merge, and how many versions that opened and closed."""
+    """The whole dimension after a merge, and how many versions that opened and closed.
+
+    `added` are the opened versions alone, and `delta` the `differences` that led to the merge.
+    """
 
     versions: DataFrame
     opened: int
     closed: int
+    added: DataFrame
+    delta: DataFrame
 
 
 def count_members(snapshot: DataFrame, dimension: Dimension) -> int:
@@ -45,8 +50,11 @@ def opened(members: DataFrame, dimension: Dimension, start: date) -> DataFrame:
 
 def first_versions(snapshot: DataFrame, dimension: Dimension, seed: int = 1) -> DataFrame:
     """An open version of every member from the dimension's first day, keyed from `seed`."""
-    count = count_members(snapshot, dimension)
-    keyed = assign_keys(snapshot, dimension.key, [dimension.member], seed - 1, count)
+    _, keyed = together(
+        snapshot.sparkSession,
+        lambda: count_members(snapshot, dimension),
+        lambda: assign_keys(snapshot, dimension.key, [dimension.member], seed - 1),
+    )
     return opened(keyed, dimension, dimension.first_day)
 
 
@@ -65,10 +73,13 @@ def merge_snapshot(
         lambda: largest_key(versions, dimension.key),
         lambda: stage(differences(versions, snapshot, dimension)),
     )
-    opening, closing = delta.agg(F.count_if(F.col("held") == 0), total("held")).first()
-    added = new_versions(delta, snapshot, dimension, stamp, last_key, opening)
+    (opening, closing), added = together(
+        versions.sparkSession,
+        lambda: delta.agg(F.count_if(F.col("held") == 0), total("held")).first(),
+        lambda: new_versions(delta, snapshot, dimension, stamp, last_key),
+    )
     kept = close_outdated(versions, delta, dimension, stamp)
-    return Merged(kept.unionByName(added), opening, closing)
+    return Merged(kept.unionByName(added), opening, closing, added, delta)
 
 
 def differences(versions: DataFrame, snapshot: DataFrame, dimension: Dimension) -> DataFrame:
@@ -99,14 +110,9 @@ def close_outdated(
 
 
 def new_versions(
-    delta: DataFrame,
-    snapshot: DataFrame,
-    dimension: Dimension,
-    stamp: date,
-    last_key: int,
-    count: int | None = None,
+    delta: DataFrame, snapshot: DataFrame, dimension: Dimension, stamp: date, last_key: int
 ) -> DataFrame:
-    """The `count` versions that `differences` calls for, new members keyed before changed ones."""
+    """The versions that `differences` calls for, new members keyed before changed ones."""
     member = dimension.member
     incoming = delta.where("held = 0").select(member, "state.*")
     if dimension.ignore_case:
@@ -114,7 +120,7 @@ def new_versions(
         incoming = snapshot.join(incoming, member, "left_semi")
     replaced = delta.where("held > 0").select(member, F.lit(True).alias("changed"))
     classified = incoming.join(replaced.distinct(), member, "left").fillna({"changed": False})
-    keyed = assign_keys(classified, dimension.key, ["changed", member], last_key, count)
+    keyed = assign_keys(classified, dimension.key, ["changed", member], last_key)
     return opened(keyed.select(dimension.key, member, *dimension.tracked), dimension, stamp)
 
 

@@ -12,7 +12,7 @@ from starkeep.functions.dates import month_columns
 from starkeep.functions.money import MONEY
 from starkeep.operators.changes import nightly_history
 from starkeep.operators.keys import assign_keys
-from starkeep.operators.scd2 import Merged, first_versions, merge_snapshot
+from starkeep.operators.scd2 import Merged, close_outdated, first_versions, merge_snapshot
 from starkeep.operators.series import history_from_series
 from starkeep.plans import snapshots
 from starkeep.plans.tables import (
@@ -24,7 +24,7 @@ from starkeep.plans.tables import (
     PRODUCTS,
 )
 from starkeep.plans.warehouse import watermark
-from starkeep.schema import Dimension, Table, Tables
+from starkeep.schema import OPEN_END, Dimension, Table, Tables
 from starkeep.session import together
 from starkeep.sources.store import Draft, Store
 
@@ -53,12 +53,16 @@ def write_first_versions(draft: Draft, dimension: Dimension, snapshot: DataFrame
 def write_merged(draft: Draft, dimension: Dimension, snapshot: DataFrame, stamp: date) -> Merged:
     """Merge `snapshot` into the stored dimension, dating its changes `stamp`.
 
-    A snapshot that changes nothing leaves the stored files in place.
+    Only the open versions are rewritten, and not even those if the snapshot changes nothing.
     """
     merged = merge_snapshot(draft.read(dimension.table), snapshot, dimension, stamp)
     log.info("%s: %d versions opened, %d closed", dimension.name, merged.opened, merged.closed)
+
+    def changed(stored: DataFrame) -> DataFrame:
+        return close_outdated(stored, merged.delta, dimension, stamp).unionByName(merged.added)
+
     if merged.opened or merged.closed:
-        draft.replace(dimension.table, merged.versions)
+        draft.rewrite(dimension.table, [int(dimension.open_end == OPEN_END)], changed)
     return merged._replace(versions=draft.read(dimension.table))
 
 

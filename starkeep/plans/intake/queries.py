@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starkeep.plans.intake import products, staged
 from starkeep.plans.tables import PRODUCT, STAGED_LINES
@@ -24,9 +23,9 @@ def insert_products_with_defaults(
 ) -> DataFrame:
     """The product table after the new products are `inserted`, with defaults filled in."""
     source = working_copy(spark, data_dir)
-    stored = source.read(PRODUCT).withColumn("inserted", F.lit(False))
-    added = products.run_product_inserts(source, load_time).withColumn("inserted", F.lit(True))
-    whole = stored.unionByName(added)
+    stored = source.latest()
+    products.run_product_inserts(source, load_time)
+    whole = source.latest().read_marked(PRODUCT, stored, "inserted")
     return whole.select(*LISTING, "color", "rowguid", "modified_date", "inserted")
 
 

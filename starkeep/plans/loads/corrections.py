@@ -6,14 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.functions.text import first_label
+from starkeep.operators.joins import look_up
 from starkeep.operators.lookups import with_current_key, with_key_in_force
-from starkeep.plans.loads.facts import merge_into_fact, sum_orders, take_orders
-from starkeep.plans.sales import StarKeys, daily_sums_and_rejects, online_orders
-from starkeep.plans.tables import DW_FACT, GRAIN, REJECTED_SALES
-from starkeep.plans.warehouse import not_taken, watermark
+from starkeep.operators.presence import having_match, lacking_match
+from starkeep.plans.loads.arrivals import take_arrivals
+from starkeep.plans.loads.facts import merge_into_fact, subtract_from_fact, sum_sales
+from starkeep.plans.sales import NO_LINES, StarKeys, daily_sums
+from starkeep.plans.tables import DIMENSIONS, DW_FACT, GRAIN, REJECTED_SALES, REPLAYED_SALES
 from starkeep.schema import Table, Tables
 from starkeep.session import together
-from starkeep.sources.store import Store
+from starkeep.sources.scratch import stage
+from starkeep.sources.store import Draft, Store
 
 # What the latest run of each job changed, for consumers that have already read those days.
 LATE_FACTS = Table("late_facts", {**DW_FACT.columns, "outcome": "string"}, key=GRAIN)
@@ -23,23 +27,21 @@ RECOVERED_FACTS = Table("recovered_facts", DW_FACT.columns, key=GRAIN)
 def run_late_sales_upsert(
     source: Tables, warehouse: Store, entered_since: date | None = None
 ) -> DataFrame:
-    """Merge the back-dated orders that the watermark skipped into the fact.
+    """Merge back-dated orders, and lines that came after their order was loaded, into the fact.
 
-    Their lines take the versions that applied on their order day. The orders are recorded as
-    taken in the same release, so a rerun adds none twice. A nightly run need only look at the
-    orders `entered_since` the run before. Returns the facts that were `updated` or `inserted`,
-    with their new sums.
+    The lines take the versions that applied on their order day. They are recorded as taken in
+    the same release, so a rerun adds none twice. The job remembers how far it has looked;
+    `entered_since` makes it look at all orders from that day of entry on. Returns the facts that
+    were `updated` or `inserted`, with their new sums.
     """
     with warehouse.update() as draft:
-        passed = online_orders(source, through=watermark(draft))
-        if entered_since is not None:
-            passed = passed.where(F.to_date("modified_date") >= F.lit(entered_since))
-        keys = StarKeys.of(draft, partial(with_key_in_force, day="order_day"))
-        summed = sum_orders(take_orders(draft, source, not_taken(draft, passed)), keys)
+        late = take_arrivals(draft, source, entered_since)
+        keys = StarKeys.of(draft, partial(with_key_in_force, day="order_day", pairs=late.lines))
+        summed = sum_sales(late.keyed(keys))
         merged, _ = together(
             draft.spark,
             lambda: merge_into_fact(draft, summed.facts, keys),
-            lambda: draft.append(REJECTED_SALES, summed.rejected),
+            lambda: _update_quarantine(draft, late.lines, summed.rejected),
         )
         outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
         return draft.replace(LATE_FACTS, merged.withColumn("outcome", outcome))
@@ -48,17 +50,53 @@ def run_late_sales_upsert(
 def run_reject_replay(warehouse: Store) -> DataFrame:
     """Load the quarantined sales that now find their keys, and keep the others quarantined.
 
-    Run it after the dimensions or the calendar have caught up. Returns the recovered sums.
+    Run it after the dimensions or the calendar have caught up. The sales take the current
+    versions, which may be younger than they are, so `replayed_sales` records them for a rollback.
+    If none is recovered, the quarantine's files stay as they are. Returns the recovered sums.
     """
     with warehouse.update() as draft:
-        quarantine, is_line = draft.read(REJECTED_SALES), F.col("reason") != "no_lines"
+        quarantine, is_line = draft.read(REJECTED_SALES), F.col("reason") != NO_LINES
         keys = StarKeys.of(draft, with_current_key)
-        summed = daily_sums_and_rejects(keys.key_again(quarantine.where(is_line)))
-        remaining = summed.rejected.unionByName(quarantine.where(~is_line))
-        recovered, *_ = together(
-            draft.spark,
-            lambda: draft.replace(RECOVERED_FACTS, summed.facts),
-            lambda: merge_into_fact(draft, summed.facts, keys),
-            lambda: draft.replace(REJECTED_SALES, remaining),
-        )
-    return recovered
+        retried = keys.key_recorded(quarantine.where(is_line))
+        recovered = stage(retried.where(F.isnull("reason")))
+        sums = draft.replace(RECOVERED_FACTS, daily_sums(recovered))
+        if not recovered.isEmpty():
+            remaining = REJECTED_SALES.conform(retried.where(F.isnotnull("reason")))
+            together(
+                draft.spark,
+                lambda: merge_into_fact(draft, sums, keys),
+                lambda: draft.append(REPLAYED_SALES, recovered),
+                lambda: draft.replace(REJECTED_SALES, remaining.union(quarantine.where(~is_line))),
+            )
+    return sums
+
+
+def withdraw_replays(draft: Draft, day: date) -> None:
+    """Quarantine again the sales up to `day` that were replayed under versions from `day` on.
+
+    A rollback to `day` removes those versions, and later loads give their keys to other members.
+    """
+    if not draft.paths(REPLAYED_SALES):
+        return
+    replayed = draft.read(REPLAYED_SALES).where(F.col("order_day") <= F.lit(day))
+    for dimension in DIMENSIONS:
+        young = draft.read(dimension.table).where(F.col("valid_from") >= F.lit(day))
+        flagged = young.select(dimension.key, F.lit(True).alias(f"young_{dimension.name}"))
+        replayed = look_up(replayed, flagged, dimension.key)
+    reasons = {"unknown_product": F.col("young_product"), "not_individual": F.col("young_customer")}
+    judged = stage(replayed.withColumn("reason", first_label(reasons)))
+    stranded = judged.where(F.isnotnull("reason"))
+    sums = daily_sums(stranded.withColumn("reason", F.lit(None)))
+    withdrawn = look_up(stranded, subtract_from_fact(draft, sums), GRAIN, "left_semi")
+    draft.append(REJECTED_SALES, withdrawn)
+    draft.replace(REPLAYED_SALES, judged.where(F.isnull("reason")))
+
+
+def _update_quarantine(draft: Draft, lines: DataFrame, rejected: DataFrame) -> None:
+    """Release the orders that were held for having no line and now have `lines`; add `rejected`."""
+    draft.create(REJECTED_SALES)
+    quarantine, is_line = draft.read(REJECTED_SALES), F.col("reason") != NO_LINES
+    if not having_match(quarantine.where(~is_line), lines, "sales_order_id").isEmpty():
+        still_empty = lacking_match(quarantine.where(~is_line), lines, "sales_order_id")
+        draft.replace(REJECTED_SALES, quarantine.where(is_line).unionByName(still_empty))
+    draft.append(REJECTED_SALES, rejected)

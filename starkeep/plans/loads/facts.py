@@ -1,45 +1,52 @@
 """The steps that all loads share: taking orders, summing them, and adding them to the fact."""
 
+from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starkeep.operators.constraints import require_none, require_sound
 from starkeep.operators.facts import Summed, plus_reached, reached_by
 from starkeep.operators.joins import look_up
 from starkeep.operators.presence import narrowed_to
-from starkeep.plans.sales import StarKeys, daily_sums_and_rejects
-from starkeep.plans.tables import BY_DAY, DETAIL, DW_FACT, GRAIN, MEASURES, REJECTED_SALES
+from starkeep.operators.rows import union_all
+from starkeep.plans.sales import Days, StarKeys, daily_sums_and_rejects, orders_without_lines
+from starkeep.plans.tables import BY_DAY, DW_FACT, GRAIN, MEASURES, REJECTED_SALES, TAKEN_LINES
 from starkeep.plans.warehouse import record_taken
-from starkeep.schema import Census, Tables
+from starkeep.schema import Tables
 from starkeep.session import together
 from starkeep.sources.scratch import stage
 from starkeep.sources.store import Draft
 
 
 class Taken(NamedTuple):
-    """The orders of one load, and the part of the source's lines that holds all of theirs."""
+    """The orders and the lines of one load, as it has recorded them."""
 
     orders: DataFrame
-    detail: DataFrame
+    lines: DataFrame
 
+    def keyed(self, keys: StarKeys) -> DataFrame:
+        """The lines with their keys or a reason why not, and the orders that have no line."""
+        return union_all([keys.key_recorded(self.lines), orders_without_lines(*self)])
 
-def take_orders(draft: Draft, source: Tables, orders: DataFrame) -> Taken:
-    """Record `orders` as taken, and go on from that record.
 
-    The source may still be receiving orders. This way a load covers exactly those that it has
-    recorded. The lines of other orders are left out before any shuffle.
-    """
-    taken = record_taken(draft, orders)
-    return Taken(taken, narrowed_to(source.read(DETAIL), taken, "sales_order_id"))
+def take_orders(draft: Draft, source: Tables, days: Days) -> Taken:
+    """Record the online orders of `days` and their lines as taken, and go on from that record.
 
+    The source may still be receiving both. This way it is read once, a load covers exactly what
+    it has recorded, and whatever arrives afterwards can be told apart.
+    """
+    orders = record_taken(draft, days.orders(source))
+    nearby = narrowed_to(days.detail(source), orders, "sales_order_id")
+    lines = nearby.join(orders, "sales_order_id").withColumn("copies", F.lit(1))
+    return Taken(orders, draft.append(TAKEN_LINES, lines))
 
-def sum_orders(taken: Taken, keys: StarKeys, strict: bool = False) -> Summed:
-    """Sum the lines that find their keys; reject the others, and orders without lines.
 
-    With `strict`, a sale that would be rejected fails the job instead.
-    """
-    summed = daily_sums_and_rejects(keys.key_sales(taken.orders, taken.detail))
+def sum_sales(keyed: DataFrame, strict: bool = False) -> Summed:
+    """Sum the lines that found their keys, and reject the other sales or, if `strict`, fail."""
+    summed = daily_sums_and_rejects(keyed)
     if strict:
         require_none(DW_FACT.name, {"sale without a key": summed.rejected})
     return summed
@@ -47,38 +54,50 @@ def sum_orders(taken: Taken, keys: StarKeys, strict: bool = False) -> Summed:
 
 def append_sales(draft: Draft, summed: Summed, keys: StarKeys) -> Summed:
     """Check and write the sums of days that the fact does not have yet, and their rejects."""
-    facts, rejected = together(
-        draft.spark,
-        lambda: draft.append(DW_FACT, summed.facts, _check_and_count(summed.facts, keys)),
-        lambda: draft.append(REJECTED_SALES, summed.rejected),
-    )
-    return Summed(facts, rejected)
+
+    def write_facts() -> DataFrame:
+        _check(summed.facts, keys)
+        return draft.append(DW_FACT, summed.facts)
+
+    write_rejects = partial(draft.append, REJECTED_SALES, summed.rejected)
+    return Summed(*together(draft.spark, write_facts, write_rejects))
 
 
 def merge_into_fact(draft: Draft, sums: DataFrame, keys: StarKeys | None = None) -> DataFrame:
     """Add `sums` to days that may be loaded already; with `keys`, check them first.
 
-    Stored rows with the same three keys move into the new row, and only the folders that held
+    Stored rows with the same three keys move into the new row, and only the partitions that held
     such rows are rewritten. Returns the new rows, with `was_stored` marking those merged.
     """
-    days = _check_and_count(sums, keys) if keys else BY_DAY.census(sums)
-    reached = DW_FACT.empty(draft.spark)
-    if draft.paths(DW_FACT, days):
-        reached = stage(reached_by(draft.read(DW_FACT, days), sums, GRAIN, MEASURES))
-        draft.rewrite(
-            DW_FACT, BY_DAY.census(reached), lambda old: look_up(old, reached, GRAIN, "left_anti")
-        )
-    merged = plus_reached(sums, reached, GRAIN, MEASURES)
-    if days:
-        draft.append(DW_FACT, merged, days)
+    if keys:
+        _check(sums, keys)
+    merged = plus_reached(sums, _take_out(draft, sums), GRAIN, MEASURES)
+    draft.append(DW_FACT, merged)
     return merged
 
 
-def _check_and_count(sums: DataFrame, keys: StarKeys) -> Census:
-    """Check the keys, references and required columns of `sums`, and count them by day."""
-    _, days = together(
-        sums.sparkSession,
-        lambda: require_sound(sums, DW_FACT, keys.references()),
-        lambda: BY_DAY.census(sums),
-    )
-    return days
+def subtract_from_fact(draft: Draft, sums: DataFrame) -> DataFrame:
+    """Take `sums` out of the stored rows with their keys, and drop a row that has nothing left.
+
+    Returns the keys of the sums that found a stored row; the others change nothing.
+    """
+    negated = sums.withColumns({name: -F.col(name) for name in MEASURES})
+    left = plus_reached(negated, _take_out(draft, sums), GRAIN, MEASURES).where("was_stored")
+    draft.append(DW_FACT, left.where("product_quantity <> 0 OR line_total <> 0"))
+    return left.select(*GRAIN)
+
+
+def _take_out(draft: Draft, sums: DataFrame) -> DataFrame:
+    """Remove the stored rows that have the keys of one of `sums`, and return them, summed."""
+    if not draft.paths(DW_FACT):
+        return DW_FACT.empty(draft.spark)
+    nearby = draft.read(DW_FACT, BY_DAY.values_in(sums))
+    reached = stage(reached_by(nearby, sums, GRAIN, MEASURES))
+    periods = BY_DAY.values_in(reached)
+    draft.rewrite(DW_FACT, periods, lambda stored: look_up(stored, reached, GRAIN, "left_anti"))
+    return reached
+
+
+def _check(sums: DataFrame, keys: StarKeys) -> None:
+    """Check that keys and measures are present and that keys resolve; grouping made them unique."""
+    require_sound(sums, replace(DW_FACT, key=()), keys.references())

@@ -3,12 +3,14 @@
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.operators.constraints import require_none
+from starkeep.operators.rows import union_all
 from starkeep.plans.loads.corrections import run_late_sales_upsert, run_reject_replay
 from starkeep.plans.loads.incremental import run_calendar_extension, run_incremental_load, yesterday
-from starkeep.plans.tables import LOAD_LOG
+from starkeep.plans.tables import BY_DAY, DW_FACT, GRAIN, LOAD_LOG
 from starkeep.schema import Tables
 from starkeep.sources.store import Draft, Store
 
@@ -19,22 +21,24 @@ def run_nightly(
     through: date | None = None,
     entered_since: date | None = None,
     max_closed: int | None = None,
-) -> None:
+) -> DataFrame:
     """Lengthen the calendar, load the new days, merge late orders, and retry the quarantine.
 
     Afterwards every online sale up to `through`, by default yesterday, is in the fact or in the
     quarantine exactly once. Each step publishes by itself and does nothing twice, so after a
-    failure the whole job is run again.
+    failure the whole job is run again. Returns the fact rows that the night added or added to.
 
-    `entered_since` narrows the search for late orders. `max_closed` refuses a night that would
+    `entered_since` widens the search for late orders. `max_closed` refuses a night that would
     close more versions than that in one dimension, as a half-delivered source table would.
     """
     through = through or yesterday()
     approve = None if max_closed is None else partial(_limit_closures, through, max_closed)
     run_calendar_extension(warehouse, through)
-    run_incremental_load(source, warehouse, through, approve=approve)
-    run_late_sales_upsert(source, warehouse, entered_since)
-    run_reject_replay(warehouse)
+    new = run_incremental_load(source, warehouse, through, approve=approve).facts
+    late = run_late_sales_upsert(source, warehouse, entered_since)
+    changed = union_all([new, late, run_reject_replay(warehouse)]).select(*GRAIN)
+    nearby = warehouse.latest().read(DW_FACT, BY_DAY.values_in(changed))
+    return nearby.join(changed, list(GRAIN), "left_semi")
 
 
 def _limit_closures(through: date, limit: int, draft: Draft) -> None:

@@ -20,6 +20,7 @@ from starkeep.plans import snapshots
 from starkeep.plans.dimensions.jobs import run_dimension_merge
 from starkeep.plans.intake.products import run_product_changes
 from starkeep.plans.loads import assurance, corrections, incremental, rebuild
+from starkeep.plans.loads.comparison import run_star_comparison
 from starkeep.plans.loads.nightly import run_nightly
 from starkeep.plans.loads.staging import run_reject_preview, run_sales_extract
 from starkeep.plans.sales import StarKeys, daily_sums, online_orders
@@ -36,7 +37,8 @@ from starkeep.plans.tables import (
     PRODUCTS,
     THIRTY_YEARS,
 )
-from starkeep.plans.warehouse import watermark
+from starkeep.plans.warehouse import CORE_TABLES, run_provisioning, watermark
+from starkeep.sources.catalog import describe_files
 from starkeep.sources.store import Draft, Release, Store, open_tables, working_copy
 
 # The last day that the increments below load.
@@ -90,7 +92,7 @@ def initial_then_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
     """The whole fact after an initial load, a year of source changes, and an increment."""
     source, warehouse = working_copy(spark, data_dir), Store.scratch(spark)
     rebuild.run_initial_load(source.latest(), warehouse)
-    first = warehouse.read(DW_FACT)
+    first = warehouse.latest()
 
     run_product_changes(source)
     later = source.latest()
@@ -100,13 +102,11 @@ def initial_then_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
         (PRODUCTS, snapshots.products(later)),
         (CUSTOMERS, snapshots.individuals_on(extracts, newest)),
     ]
-    second = incremental.load_increment(later, warehouse, members, THROUGH).facts
+    incremental.load_increment(later, warehouse, members, THROUGH)
 
     star = warehouse.latest()
-    facts = union_all(
-        rows.withColumn("load_id", F.lit(load_id).cast("bigint"))
-        for load_id, rows in enumerate([first, second], start=1)
-    )
+    load_id = F.col("load_id").cast("bigint") + 1
+    facts = star.read_marked(DW_FACT, first, "load_id").withColumn("load_id", load_id)
     named = look_up(facts, star.read(DW_PRODUCT), "product_key")
     named = look_up(named, star.read(DW_CUSTOMER), "customer_key")
     return named.select(*facts.columns, "product_name", "last_name")
@@ -142,9 +142,9 @@ def catch_up_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_key_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fact after new sales are `appended` under the stored current versions."""
     warehouse = working_copy(spark, data_dir)
-    stored = warehouse.read(DW_FACT).withColumn("appended", F.lit(False))
-    added = incremental.run_fact_append(open_tables(spark, data_dir), warehouse, THROUGH)
-    return stored.unionByName(added.facts.withColumn("appended", F.lit(True)))
+    stored = warehouse.latest()
+    incremental.run_fact_append(open_tables(spark, data_dir), warehouse, THROUGH)
+    return warehouse.latest().read_marked(DW_FACT, stored, "appended")
 
 
 def late_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,11 +162,35 @@ def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows that are new or changed after a whole night: new days, late orders, retries."""
-    warehouse = working_copy(spark, data_dir)
-    before = warehouse.read(DW_FACT)
-    run_nightly(open_tables(spark, data_dir), warehouse, THROUGH)
-    return warehouse.read(DW_FACT).exceptAll(before)
+    """The fact rows that a whole night adds or adds to: new days, late sales and retries."""
+    return run_nightly(open_tables(spark, data_dir), working_copy(spark, data_dir), THROUGH)
+
+
+def enforce_increment_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names and quantities that keep an increment from being published, and the watermark."""
+    source, warehouse = open_tables(spark, data_dir), working_copy(spark, data_dir)
+    exceeded = incremental.run_limited_increment(source, warehouse, Store.scratch(spark), THROUGH)
+    return _with_watermark(exceeded, warehouse.latest())
+
+
+def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that a full rebuild would lose, gain or alter against the kept warehouse."""
+    source = open_tables(spark, data_dir)
+    kept, rebuilt = working_copy(spark, data_dir), Store.scratch(spark)
+    incremental.run_incremental_load(source, kept, THROUGH)
+    rebuild.run_full_load(source, rebuilt)
+    return run_star_comparison(kept.latest(), rebuilt.latest(), Store.scratch(spark))
+
+
+def provision_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and row counts of a new and of the stored star, once missing tables exist."""
+    stores = {"new": Store.scratch(spark), "stored": working_copy(spark, data_dir)}
+    for store in stores.values():
+        run_provisioning(store)
+    return union_all(
+        tagged(describe_files(store.latest(), *CORE_TABLES), warehouse=name)
+        for name, store in stores.items()
+    )
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +226,11 @@ def point_in_time_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each online line with the customer and product versions, and the price, of its order day."""
     tables = open_tables(spark, data_dir)
     customers, products = tables.read(DW_CUSTOMER), tables.read(DW_PRODUCT)
-    orders = with_key_in_force(online_orders(tables), customers, CUSTOMERS, "order_day")
-    lines = tables.read(DETAIL).join(orders, "sales_order_id")
-    return with_key_in_force(lines, products, PRODUCTS, "order_day", ["current_price"]).select(
+    orders, detail = online_orders(tables), tables.read(DETAIL)
+    keyed_orders = with_key_in_force(orders, customers, CUSTOMERS, "order_day")
+    lines, pairs = (detail.join(each, "sales_order_id") for each in (keyed_orders, orders))
+    keyed = with_key_in_force(lines, products, PRODUCTS, "order_day", ["current_price"], pairs)
+    return keyed.select(
         "sales_order_id",
         "order_day",
         "product_id",

@@ -1,34 +1,34 @@
 """Loads that build a whole star from the source, replacing whatever the warehouse held.
 
 Keys restart at 1 and follow the business keys, so a repeated load gives the same tables. A sale
-that finds no key goes to `rejected_sales` with its reason or, with `strict`, fails the load.
+that finds no key goes to `rejected_sales` with its reason or, with `strict`, fails the load,
+as a name or quantity over its declared limit then does too.
 """
 
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import net_unit_price
 from starkeep.operators.calendar import Calendar
-from starkeep.operators.constraints import key_violations, overlong_values, require_sound
+from starkeep.operators.constraints import key_violations, require_sound
 from starkeep.operators.lookups import with_key
 from starkeep.operators.rows import union_all
 from starkeep.plans import snapshots
 from starkeep.plans.dimensions.jobs import order_dates, write_first_versions
-from starkeep.plans.loads.facts import append_sales, sum_orders, take_orders
-from starkeep.plans.sales import StarKeys, online_orders, orders_without_lines, with_reason
+from starkeep.plans.loads.facts import append_sales, sum_sales, take_orders
+from starkeep.plans.loads.limits import report_overlong_names, require_within_limits
+from starkeep.plans.sales import Days, StarKeys, online_orders, orders_without_lines, with_reason
 from starkeep.plans.tables import (
     CALENDAR,
     CUSTOMERS,
     DETAIL,
-    DW_CUSTOMER,
     DW_LINE_FACT,
     DW_ORDER_DATE,
-    DW_PRODUCT,
     GRAIN,
     INITIAL_CUTOFF,
-    OVERLONG_NAMES,
     PLAIN_CUSTOMERS,
     PLAIN_PRODUCTS,
     PRODUCTS,
@@ -37,7 +37,7 @@ from starkeep.plans.tables import (
     SHARED_LINE_KEYS,
     THIRTY_YEARS,
 )
-from starkeep.plans.warehouse import create_star, set_watermark, write_calendar
+from starkeep.plans.warehouse import set_watermark, start_over, write_calendar
 from starkeep.schema import Dimension, Tables
 from starkeep.session import together
 from starkeep.sources.scratch import stage
@@ -53,7 +53,13 @@ def run_initial_load(
 ) -> None:
     """Start the versioned warehouse with the online sales through `cutoff`, its first watermark."""
     with warehouse.update() as draft:
-        _build_star(source, draft, CUSTOMERS, PRODUCTS, calendar, cutoff, strict)
+        start_over(draft)
+        taken, keys = together(
+            draft.spark,
+            lambda: take_orders(draft, source, Days(through=cutoff)),
+            lambda: _write_dimensions(source, draft, CUSTOMERS, PRODUCTS, calendar),
+        )
+        _write_sales(draft, taken.keyed(keys), keys, strict)
         set_watermark(draft, cutoff)
 
 
@@ -61,8 +67,7 @@ def run_full_load(
     source: Tables, warehouse: Store, calendar: Calendar = THIRTY_YEARS, strict: bool = False
 ) -> None:
     """Build a star without history from all online sales."""
-    with warehouse.update() as draft:
-        _build_star(source, draft, PLAIN_CUSTOMERS, PLAIN_PRODUCTS, calendar, None, strict)
+    _rebuild(source, warehouse, PLAIN_PRODUCTS, calendar, Days(), strict)
 
 
 def run_history_reload(
@@ -74,8 +79,7 @@ def run_history_reload(
 ) -> None:
     """Clear the warehouse and rebuild it through `cutoff`, with validity dates on products."""
     products = replace(PRODUCTS, open_end=RELOAD_OPEN_END)
-    with warehouse.update() as draft:
-        _build_star(source, draft, PLAIN_CUSTOMERS, products, calendar, cutoff, strict)
+    _rebuild(source, warehouse, products, calendar, Days(through=cutoff), strict)
 
 
 def run_line_fact_load(source: Tables, warehouse: Store) -> None:
@@ -86,7 +90,7 @@ def run_line_fact_load(source: Tables, warehouse: Store) -> None:
     """
     detail, orders = source.read(DETAIL), online_orders(source)
     with warehouse.update() as draft:
-        create_star(draft)
+        start_over(draft)
         customers, products, dated = together(
             draft.spark,
             lambda: write_first_versions(draft, PLAIN_CUSTOMERS, snapshots.account_holders(source)),
@@ -116,32 +120,38 @@ def run_line_fact_load(source: Tables, warehouse: Store) -> None:
         draft.replace(DW_LINE_FACT, facts)
 
 
-def _build_star(
+def _rebuild(
     source: Tables,
-    draft: Draft,
-    customers: Dimension,
+    warehouse: Store,
     products: Dimension,
     calendar: Calendar,
-    cutoff: date | None,
+    days: Days,
     strict: bool,
 ) -> None:
-    create_star(draft)
-    taken, *_ = together(
+    """Build a star that no increment will continue, and so needs no record of what it took."""
+    with warehouse.update() as draft:
+        start_over(draft)
+        keys = _write_dimensions(source, draft, PLAIN_CUSTOMERS, products, calendar)
+        _write_sales(draft, keys.key_sales(days.orders(source), days.detail(source)), keys, strict)
+
+
+def _write_dimensions(
+    source: Tables, draft: Draft, customers: Dimension, products: Dimension, calendar: Calendar
+) -> StarKeys:
+    written = together(
         draft.spark,
-        lambda: take_orders(draft, source, online_orders(source, through=cutoff)),
         lambda: write_first_versions(draft, customers, snapshots.individuals(source)),
         lambda: write_first_versions(draft, products, snapshots.products(source)),
         lambda: write_calendar(draft, calendar),
     )
-    keys = StarKeys.of(draft, with_key)
+    return StarKeys(calendar, *written[:2], with_key)
+
+
+def _write_sales(draft: Draft, keyed: DataFrame, keys: StarKeys, strict: bool) -> None:
     together(
         draft.spark,
-        lambda: append_sales(draft, sum_orders(taken, keys, strict), keys),
-        lambda: _report_overlong_names(draft),
+        lambda: append_sales(draft, sum_sales(keyed, strict), keys),
+        lambda: report_overlong_names(draft),
     )
-
-
-def _report_overlong_names(draft: Draft) -> None:
-    """Names are stored whole; those over their declared length are listed for their owners."""
-    found = (overlong_values(draft.read(table), table) for table in (DW_CUSTOMER, DW_PRODUCT))
-    draft.replace(OVERLONG_NAMES, union_all(found))
+    if strict:
+        require_within_limits(draft)

@@ -8,6 +8,8 @@ from starkeep.plans.sql import (
     ONLINE_ORDERS,
     ONLINE_SALES,
     OPEN,
+    STAR_COLUMNS,
+    STORED_ROW_COUNTS,
     SUMS,
     WATERMARK,
     current_keys,
@@ -160,7 +162,59 @@ FROM (
     SELECT *, false AS added FROM dw_fact
     UNION ALL SELECT *, true FROM keyed WHERE customer_key NOT NULL AND product_key NOT NULL
 ) GROUP BY ALL HAVING bool_or(added)
-EXCEPT ALL FROM dw_fact
+"""
+
+PROVISION_WAREHOUSE = f"""
+SELECT 'new' AS warehouse, *, 0::BIGINT AS row_count FROM {STAR_COLUMNS}
+UNION ALL
+SELECT 'stored', c.*, stored_rows FROM {STAR_COLUMNS} c JOIN {STORED_ROW_COUNTS} USING (table_name)
+"""
+
+ENFORCE_INCREMENT_LIMITS = f"""
+SELECT *, {WATERMARK} AS last_updated FROM (
+    SELECT 'dw_fact' AS table_name, 'product_quantity' AS column_name,
+           date_key, customer_key, product_key, product_quantity AS actual_size
+    FROM {daily_fact(*_MERGED_KEYS, _NEW_DAYS)}
+    WHERE product_quantity NOT BETWEEN -2147483648 AND 2147483647
+    UNION ALL
+    SELECT 'dw_product', 'product_name', NULL, NULL, product_key, length(product_name)
+    FROM {_MERGED_PRODUCTS} ANTI JOIN dw_product USING (product_key)
+    WHERE length(product_name) > 50
+    UNION ALL
+    SELECT 'dw_customer', name, NULL, customer_key, NULL, length(text)
+    FROM (
+        SELECT customer_key, unnest(['first_name', 'last_name']) AS name,
+               unnest([first_name, last_name]) AS text
+        FROM {_MERGED_CUSTOMERS} ANTI JOIN dw_customer USING (customer_key)
+    ) WHERE length(text) > 50
+)
+"""
+
+COMPARE_WAREHOUSES = f"""
+WITH kept AS (
+    SELECT CASE WHEN date_key BETWEEN 1 AND 1460 THEN DATE '2010-12-31' + date_key::INT END
+               AS sales_day, customer_id, product_id, {SUMS}
+    FROM (FROM dw_fact UNION ALL FROM {daily_fact(*_MERGED_KEYS, _NEW_DAYS)})
+    LEFT JOIN {_MERGED_CUSTOMERS} USING (customer_key)
+    LEFT JOIN {_MERGED_PRODUCTS} USING (product_key) GROUP BY ALL
+), rebuilt AS (
+    SELECT order_day AS sales_day, customer_id, product_id,
+           sum(order_qty)::BIGINT AS product_quantity, sum(line_total) AS line_total
+    FROM {ONLINE_LINES}
+    WHERE {_IS_INDIVIDUAL} AND {_IS_PRODUCT} AND order_day BETWEEN '2010-01-01' AND '2039-12-30'
+    GROUP BY ALL
+)
+SELECT coalesce(k.sales_day, r.sales_day) AS sales_day,
+       coalesce(k.customer_id, r.customer_id) AS customer_id,
+       coalesce(k.product_id, r.product_id) AS product_id,
+       CASE WHEN r.line_total IS NULL THEN 'only_kept' WHEN k.line_total IS NULL THEN 'only_rebuilt'
+            ELSE 'changed' END AS difference,
+       k.product_quantity AS kept_quantity, k.line_total AS kept_total,
+       r.product_quantity AS rebuilt_quantity, r.line_total AS rebuilt_total
+FROM kept k FULL JOIN rebuilt r ON k.sales_day IS NOT DISTINCT FROM r.sales_day
+    AND k.customer_id IS NOT DISTINCT FROM r.customer_id
+    AND k.product_id IS NOT DISTINCT FROM r.product_id
+WHERE k.product_quantity IS DISTINCT FROM r.product_quantity OR k.line_total <> r.line_total
 """
 
 LOAD_RECONCILIATION = f"""

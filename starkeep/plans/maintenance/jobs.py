@@ -1,17 +1,21 @@
 """Jobs that rewrite stored tables. Each publishes all of its tables in one release."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.errors import WatermarkError
 from starkeep.functions.text import first_label
 from starkeep.operators import history
 from starkeep.operators.constraints import any_null, exceeds_type, key_violations
 from starkeep.operators.joins import look_up
 from starkeep.operators.keys import assign_keys, translate_keys
 from starkeep.operators.rows import delete_where, repeat_rows, update_where
+from starkeep.plans.loads.corrections import withdraw_replays
+from starkeep.plans.loads.limits import report_overlong_names
 from starkeep.plans.tables import (
     BY_DAY,
     DIMENSIONS,
@@ -20,12 +24,15 @@ from starkeep.plans.tables import (
     DW_WATERMARK,
     GRAIN,
     LOAD_LOG,
+    OVERLONG_NAMES,
     PRODUCT,
     PRODUCTS,
     REJECTED_SALES,
+    REPLAYED_SALES,
+    TAKEN_LINES,
     TAKEN_ORDERS,
 )
-from starkeep.plans.warehouse import calendar_of, set_watermark, watermark
+from starkeep.plans.warehouse import ADOPTED_THROUGH, calendar_of, set_watermark, watermark
 from starkeep.schema import Dimension, Table, Tables
 from starkeep.session import together
 from starkeep.sources.scratch import stage
@@ -37,6 +44,7 @@ REJECTED_FACTS = Table("rejected_facts", {**DW_FACT.columns, "reason": "string"}
 DATED_RECORDS = (
     (REJECTED_SALES, "order_day"),
     (TAKEN_ORDERS, "order_day"),
+    (TAKEN_LINES, "order_day"),
     (LOAD_LOG, "through_date"),
 )
 
@@ -57,18 +65,14 @@ def run_history_compaction(warehouse: Store, dimension: Dimension) -> DataFrame:
     Returns the dimension, with the number of `versions` that each row stands for.
     """
     with warehouse.update() as draft:
-        runs, days = together(
-            draft.spark,
-            lambda: stage(history.with_run_keys(draft.read(dimension.table), dimension)),
-            lambda: BY_DAY.census(draft.read(DW_FACT)),
-        )
+        runs = stage(history.with_run_keys(draft.read(dimension.table), dimension))
         folded = runs.where(F.col("new_key") != F.col(dimension.key))
-        facts = translate_keys(draft.read(DW_FACT), dimension.key, folded, keep_unmapped=True)
+        translate = partial(translate_keys, key=dimension.key, mapping=folded, keep_unmapped=True)
         table = dimension.table.plus(versions="bigint")
         compacted, _ = together(
             draft.spark,
             lambda: draft.replace(table, history.fold_runs(runs, dimension)),
-            lambda: draft.replace(DW_FACT, facts, days),
+            lambda: _change_keys(draft, translate),
         )
     return compacted
 
@@ -77,17 +81,36 @@ def run_rekey(warehouse: Store, seed: int = 1) -> None:
     """Renumber both dimensions from `seed`, by member and old key, and carry that into the fact."""
     with warehouse.update() as draft:
         renumber = (partial(_renumber, draft, dimension, seed) for dimension in DIMENSIONS)
-        facts = draft.read(DW_FACT)
-        days, *mappings = together(draft.spark, partial(BY_DAY.census, facts), *renumber)
-        for dimension, mapping in zip(DIMENSIONS, mappings):
-            facts = translate_keys(facts, dimension.key, mapping)
-        draft.replace(DW_FACT, facts, days)
+        mappings = together(draft.spark, *renumber)
+
+        def translate(rows: DataFrame) -> DataFrame:
+            for dimension, mapping in zip(DIMENSIONS, mappings):
+                rows = translate_keys(rows, dimension.key, mapping)
+            return rows
+
+        _change_keys(draft, translate)
 
 
 def run_rollback(warehouse: Store, day: date) -> None:
-    """Undo every load after `day` and move the watermark back, so that they can be run again."""
+    """Undo every load after `day` and move the watermark back, so that they can be run again.
+
+    A `day` after the watermark is refused: the sales in between would never be loaded.
+    """
+    loaded = watermark(warehouse.latest())
+    if day > loaded:
+        raise WatermarkError(f"cannot roll back to {day}: the warehouse only reaches {loaded}")
+    rewind_warehouse(warehouse, day)
+
+
+def rewind_warehouse(warehouse: Store, day: date) -> None:
+    """Remove what loads after `day` added, and leave the watermark at `day` wherever it was.
+
+    Earlier sales that were replayed under a version that goes return to the quarantine.
+    """
     with warehouse.update() as draft:
-        loaded = watermark(draft)
+        if draft.notes.get(ADOPTED_THROUGH):
+            draft.notes[ADOPTED_THROUGH] = min(draft.notes[ADOPTED_THROUGH], day.isoformat())
+        withdraw_replays(draft, day)
         records = [(table, column) for table, column in DATED_RECORDS if draft.has(table)]
         together(
             draft.spark,
@@ -95,8 +118,10 @@ def run_rollback(warehouse: Store, day: date) -> None:
             *(partial(_rewind_dimension, draft, dimension, day) for dimension in DIMENSIONS),
             *(partial(_drop_after, draft, table, column, day) for table, column in records),
         )
+        if draft.has(OVERLONG_NAMES):
+            report_overlong_names(draft)
         remaining = _drop_after(draft, DW_WATERMARK, "last_updated", day)
-        if day < loaded and remaining.where(F.col("last_updated") == F.lit(day)).isEmpty():
+        if remaining.where(F.col("last_updated") == F.lit(day)).isEmpty():
             set_watermark(draft, day)
 
 
@@ -120,9 +145,7 @@ def run_constraint_enforcement(warehouse: Store) -> DataFrame:
     Returns each distinct row with its number of `copies` and its `verdict`.
     """
     with warehouse.update() as draft:
-        verdicts, days = together(
-            draft.spark, lambda: _judge_facts(draft), lambda: BY_DAY.census(draft.read(DW_FACT))
-        )
+        verdicts = _judge_facts(draft)
         kept = F.col("verdict") == "kept"
         surplus = {"copies": F.col("copies") - 1, "verdict": F.lit("surplus_copy")}
         faulty = verdicts.where(~kept | (F.col("copies") > 1))
@@ -130,7 +153,7 @@ def run_constraint_enforcement(warehouse: Store) -> DataFrame:
         written, *_ = together(
             draft.spark,
             lambda: draft.replace(FACT_VERDICTS, verdicts),
-            lambda: draft.replace(DW_FACT, verdicts.where(kept), days),
+            lambda: draft.replace(DW_FACT, verdicts.where(kept)),
             lambda: draft.append(REJECTED_FACTS, repeat_rows(others, "copies")),
         )
     return written
@@ -162,14 +185,20 @@ def _renumber(draft: Draft, dimension: Dimension, seed: int) -> DataFrame:
     return mapping
 
 
+def _change_keys(draft: Draft, translate: Callable[[DataFrame], DataFrame]) -> None:
+    """Apply `translate` to every table that points to versions by their keys."""
+    for table in filter(draft.paths, (DW_FACT, REPLAYED_SALES)):
+        draft.replace(table, translate(draft.read(table)))
+
+
 def _rewind_dimension(draft: Draft, dimension: Dimension, day: date) -> None:
     draft.replace(dimension.table, history.rewind(draft.read(dimension.table), dimension, day))
 
 
 def _rewind_fact(draft: Draft, day: date) -> None:
     later = F.col("date_key") > calendar_of(draft).position(day)
-    days = BY_DAY.census(draft.read(DW_FACT).where(later))
-    draft.rewrite(DW_FACT, days, lambda stored: delete_where(stored, later))
+    periods = BY_DAY.values_in(draft.read(DW_FACT).where(later))
+    draft.rewrite(DW_FACT, periods, lambda stored: delete_where(stored, later))
 
 
 def _drop_after(draft: Draft, table: Table, column: str, day: date) -> DataFrame:

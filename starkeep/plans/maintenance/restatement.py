@@ -16,7 +16,7 @@ from starkeep.operators.joins import look_up
 from starkeep.operators.lookups import with_key_in_force
 from starkeep.operators.rows import update_where
 from starkeep.plans.loads.facts import merge_into_fact
-from starkeep.plans.tables import BY_DAY, DIMENSIONS, DW_FACT, GRAIN, MEASURES
+from starkeep.plans.tables import BY_DAY, DIMENSIONS, DW_FACT, GRAIN, MEASURES, REPLAYED_SALES
 from starkeep.plans.warehouse import dated_facts, with_member
 from starkeep.schema import Dimension
 from starkeep.session import together
@@ -56,10 +56,12 @@ def run_restatement(warehouse: Store) -> None:
             return facts
 
         moved = stage(sum_to_grain(restated(draft.read(DW_FACT)).where("moved"), GRAIN, MEASURES))
-        days = BY_DAY.census(moved)
-        if days:
-            draft.rewrite(DW_FACT, days, lambda stored: restated(stored).where("NOT moved"))
+        periods = BY_DAY.values_in(moved)
+        if periods:
+            draft.rewrite(DW_FACT, periods, lambda stored: restated(stored).where("NOT moved"))
             merge_into_fact(draft, moved)
+            if draft.paths(REPLAYED_SALES):
+                draft.replace(REPLAYED_SALES, restated(draft.read(REPLAYED_SALES)))
 
 
 def _corrections(star: Release, dimension: Dimension) -> DataFrame:

@@ -22,9 +22,9 @@ from starkeep.plans.tables import (
     CUSTOMER_EXTRACTS,
     CUSTOMERS,
     DETAIL,
+    DIMENSIONS,
     DW_CUSTOMER,
     DW_FACT,
-    DW_PRODUCT,
     GRAIN,
     HEADER,
     PERSON,
@@ -71,16 +71,13 @@ def check_fact_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fact_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's keys that exist in no dimension, and the sales that hang on them."""
     star = open_tables(spark, data_dir)
-    facts, sales = star.read(DW_FACT), total("line_total")
-    parents = {
-        "date_key": calendar_of(star).rows(spark),
-        "customer_key": star.read(DW_CUSTOMER),
-        "product_key": star.read(DW_PRODUCT),
-    }
-    missing = union_all(
-        tagged(missing_references(facts, key, parent.select(key), sales), key_column=key)
-        for key, parent in parents.items()
+    used = star.read(DW_FACT).unpivot("line_total", list(GRAIN), "key_column", "key")
+    suspects = used.where((F.col("key_column") != "date_key") | ~calendar_of(star).holds("key"))
+    known = union_all(
+        tagged(star.read(each.table).select(F.col(each.key).alias("key")), key_column=each.key)
+        for each in DIMENSIONS
     )
+    missing = missing_references(suspects, "key", known, total("line_total"), within=["key_column"])
     return missing.withColumnRenamed("missing", "missing_key")
 
 

@@ -1,17 +1,22 @@
 """Tables derived from the star for other tools to read."""
 
+from calendar import monthrange
 from collections.abc import Collection
+from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.errors import StoreError
 from starkeep.functions.dates import month_label, month_start, year_label
 from starkeep.functions.money import AMOUNT, MONEY, total
 from starkeep.functions.text import first_label
 from starkeep.operators.joins import look_up
 from starkeep.plans.tables import DIMENSIONS, MEASURES, PRODUCTS
-from starkeep.plans.warehouse import STAR_TABLES, dated_facts, with_member
-from starkeep.schema import Dimension, Partitioning, Table
+from starkeep.plans.warehouse import STAR_TABLES, calendar_of, dated_facts, with_member
+from starkeep.schema import Dimension, Table
 from starkeep.sources.catalog import publish_views
 from starkeep.sources.store import Release, Store
 
@@ -42,7 +47,6 @@ FLAT_SALES = Table(
         "product_quantity": "bigint",
         "line_total": AMOUNT,
     },
-    partitioning=Partitioning("year_month", "year * 100 + month_number"),
 )
 SUMS = ("fact_rows", *MEASURES)
 
@@ -69,26 +73,35 @@ def run_sales_rollup(star: Release, target: Store) -> DataFrame:
         return draft.replace(SALES_ROLLUP, rollup)
 
 
-def run_flat_export(
-    star: Release, target: Store, months: Collection[int] | None = None
-) -> DataFrame:
-    """Export the star as one wide table, in a folder per year and month.
+def flat_sales(star: Release, months: Collection[int] | None = None) -> DataFrame:
+    """The facts, or those of `months` given as `yyyymm`, with the values of their versions.
 
-    With `months`, given as `yyyymm`, only those are exported and replace their earlier folders.
-    `Release.paths` lists the current folders. A fact whose version is missing keeps its row.
+    A fact whose version is missing keeps its row.
     """
     parts = {"year": F.year("date_sql"), "month_number": F.month("date_sql")}
     flat = dated_facts(star).withColumns(parts)
     if months is not None:
-        flat = flat.where(FLAT_SALES.partitioning.value().isin(*months))
+        flat = flat.where(reduce(or_, (_in_month(star, month) for month in months), F.lit(False)))
     for dimension in DIMENSIONS:
         versions = star.read(dimension.table).drop("valid_from", "valid_to")
         flat = look_up(flat, versions, dimension.key)
-    with target.update() as draft:
-        if months is None:
-            return draft.replace(FLAT_SALES, flat)
-        draft.rewrite(FLAT_SALES, months, lambda earlier: flat)
-        return draft.read(FLAT_SALES)
+    return FLAT_SALES.conform(flat)
+
+
+def run_flat_export(star: Release, path: str, months: Collection[int] | None = None) -> DataFrame:
+    """Export the star as one wide table of plain Parquet, in a folder per year and month.
+
+    A whole export needs a `path` that does not exist yet. With `months`, given as `yyyymm`, only
+    those are exported, and Spark replaces the folder of each that has sales; no other is touched.
+    """
+    if months is None and star.store.files.exists(path):
+        raise StoreError(f"{path} exists; name the months to replace, or choose a new folder")
+    folders = ("year", "month_number")
+    writer = flat_sales(star, months).hint("rebalance", *folders).write.partitionBy(*folders)
+    if months is not None:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+    return star.spark.read.schema(FLAT_SALES.ddl).parquet(path).select(*FLAT_SALES.columns)
 
 
 def run_view_publication(star: Release, namespace: str) -> None:
@@ -98,3 +111,10 @@ def run_view_publication(star: Release, namespace: str) -> None:
     replaced one by one, so run it while no report is starting.
     """
     publish_views(star, namespace, *filter(star.has, STAR_TABLES))
+
+
+def _in_month(star: Release, month: int) -> Column:
+    """The month as a range of date keys, which reaches the scan."""
+    year, number = divmod(month, 100)
+    first = calendar_of(star).position(date(year, number, 1))
+    return F.col("date_key").between(first, first + monthrange(year, number)[1] - 1)

@@ -23,7 +23,7 @@ from starkeep.plans.tables import (
 )
 from starkeep.plans.warehouse import calendar_of, customer_days, dated_facts, watermark, with_member
 from starkeep.session import together
-from starkeep.sources.scratch import stage
+from starkeep.sources.scratch import new_location, stage
 from starkeep.sources.store import Store, open_tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -35,11 +35,18 @@ def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online sales, buyers and products per month, from the facts whose keys all resolve."""
     star = open_tables(spark, data_dir)
     facts = with_member(with_member(dated_facts(star), star, CUSTOMERS), star, PRODUCTS)
-    months = facts.groupBy(month_start("date_sql").alias("month")).agg(
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("product_id").alias("products"),
-        *map(total, MEASURES),
+    buying = F.grouping("customer_id") == 0
+    sets = [("month", "customer_id"), ("month", "product_id")]
+    groups = facts.withColumn("month", month_start("date_sql"))
+    members = groups.groupingSets(sets, "month", "customer_id", "product_id").agg(
+        buying.alias("is_customer"), F.count("*").alias("fact_rows"), *map(total, MEASURES)
+    )
+    sums = {name: F.sum(F.when(F.col("is_customer"), F.col(name))) for name in jobs.SUMS}
+    months = members.groupBy("month").agg(
+        sums.pop("fact_rows").alias("fact_rows"),
+        F.count_if("is_customer").alias("customers"),
+        F.count_if(~F.col("is_customer")).alias("products"),
+        *(value.alias(name) for name, value in sums.items()),
     )
     return months.select(
         F.year("month").alias("year"),
@@ -56,7 +63,7 @@ def calendar_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star as one wide table, read back from its export into monthly folders."""
-    return jobs.run_flat_export(open_tables(spark, data_dir), Store.scratch(spark))
+    return jobs.run_flat_export(open_tables(spark, data_dir), new_location(spark, "flat_sales"))
 
 
 def daily_sales_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +272,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     """
     source = open_tables(spark, data_dir)
     orders = online_orders(source).join(order_totals(source), "sales_order_id")
-    values = orders.select(month_start("order_day").alias("order_month"), "line_total")
+    values = stage(orders.select(month_start("order_day").alias("order_month"), "line_total"))
     rough = F.col("line_total").cast("double")
     sketch = F.percentile_approx(rough, list(QUANTILES.values()), QUANTILE_ACCURACY)
     # One row per month.

@@ -1,7 +1,7 @@
 """From source orders to lines that either have their three keys or a reason why not."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from starkeep.functions.text import first_label
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.facts import Summed, sum_or_reject, sum_to_grain
-from starkeep.operators.joins import forget_partitioning
 from starkeep.operators.lookups import Lookup, matches_column
 from starkeep.operators.presence import lacking_match
 from starkeep.operators.rows import union_all
@@ -26,26 +25,64 @@ from starkeep.plans.tables import (
 )
 from starkeep.plans.warehouse import calendar_of
 from starkeep.schema import Tables
+from starkeep.sources.jdbc import DatabaseTables
 from starkeep.sources.store import Release
 
+NO_LINES = "no_lines"
+
+
+@dataclass(frozen=True)
+class Days:
+    """The whole order days after `after` up to `through`; each bound is optional.
+
+    `entered_since` leaves out the orders that were entered before that day. All bounds reach a
+    file scan by themselves, and are spelled out for a database, which then sends nothing else.
+    """
+
+    after: date | None = None
+    through: date | None = None
+    entered_since: date | None = None
+
+    def orders(self, source: Tables) -> DataFrame:
+        """The online orders of these days, with their `order_day`."""
+        remote = isinstance(source, DatabaseTables)
+        orders = source.read(HEADER, self._condition(source)) if remote else source.read(HEADER)
+        orders = orders.where("online_order_flag").withColumn("order_day", F.to_date("order_date"))
+        if self.after is not None:
+            orders = orders.where(F.col("order_day") > F.lit(self.after))
+        if self.through is not None:
+            orders = orders.where(F.col("order_day") <= F.lit(self.through))
+        if self.entered_since is not None:
+            orders = orders.where(F.to_date("modified_date") >= F.lit(self.entered_since))
+        return orders
+
+    def detail(self, source: Tables) -> DataFrame:
+        """Lines among which are all those of `orders`; from a database, exactly those."""
+        if not isinstance(source, DatabaseTables):
+            return source.read(DETAIL)
+        ids = f"SELECT sales_order_id FROM {source.name_of(HEADER)} WHERE {self._condition(source)}"
+        return source.read(DETAIL, f"sales_order_id IN ({ids})")
+
+    def _condition(self, database: DatabaseTables) -> str:
+        bounds = {
+            "order_date >=": self.after and self.after + timedelta(days=1),
+            "order_date <": self.through and self.through + timedelta(days=1),
+            "modified_date >=": self.entered_since,
+        }
+        tests = [f"{test} '{day} 00:00:00'" for test, day in bounds.items() if day]
+        return " AND ".join([f"online_order_flag = {database.true}", *tests])
+
 
 def online_orders(
     source: Tables, after: date | None = None, through: date | None = None
 ) -> DataFrame:
     """The online orders of the whole days after `after` up to `through`, with their `order_day`."""
-    orders = source.read(HEADER).where("online_order_flag")
-    orders = orders.withColumn("order_day", F.to_date("order_date"))
-    if after is not None:
-        orders = orders.where(F.col("order_day") > F.lit(after))
-    if through is not None:
-        orders = orders.where(F.col("order_day") <= F.lit(through))
-    return orders
+    return Days(after, through).orders(source)
 
 
 def online_lines(source: Tables) -> DataFrame:
     """Every line of an online order, with the columns of both."""
-    lines = source.read(DETAIL).join(online_orders(source), "sales_order_id")
-    return forget_partitioning(lines, ["sales_order_id"])
+    return source.read(DETAIL).join(online_orders(source), "sales_order_id")
 
 
 def order_totals(source: Tables) -> DataFrame:
@@ -78,9 +115,9 @@ class StarKeys:
         """
         return self._key_product(detail.join(self._key_order(orders), "sales_order_id"))
 
-    def key_again(self, rejected: DataFrame) -> DataFrame:
-        """Rejected lines with their keys and reasons looked up anew."""
-        return self._key_product(self._key_order(rejected))
+    def key_recorded(self, lines: DataFrame) -> DataFrame:
+        """Taken or rejected lines, which name their day and customer, with keys and reasons."""
+        return self._key_product(self._key_order(lines))
 
     def references(self) -> dict[str, DataFrame]:
         """The dimension behind each of the fact's keys."""
@@ -108,7 +145,7 @@ def with_reason(lines: DataFrame) -> DataFrame:
 
 def orders_without_lines(orders: DataFrame, detail: DataFrame) -> DataFrame:
     """The `orders` that have no line, with that as their `reason`."""
-    return lacking_match(orders, detail, "sales_order_id").withColumn("reason", F.lit("no_lines"))
+    return lacking_match(orders, detail, "sales_order_id").withColumn("reason", F.lit(NO_LINES))
 
 
 def daily_sums(lines: DataFrame) -> DataFrame:

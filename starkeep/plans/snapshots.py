@@ -49,7 +49,7 @@ def extract_dates(extracts: DataFrame) -> list[date]:
 
 def products(source: Tables) -> DataFrame:
     """Every product with the name and price that the dimension tracks."""
-    return as_tracked(source.read(PRODUCT).select("product_id", *LOGGED_VALUES))
+    return as_tracked(source.read(PRODUCT.only("product_id", *LOGGED_VALUES)))
 
 
 def products_after_changes(source: Tables, through: date | None = None) -> DataFrame:

@@ -36,6 +36,23 @@ CHANGED_PRODUCTS = """(
     SELECT product_id, product_name, list_price, NULL
     FROM src_product ANTI JOIN product_changes USING (product_id)
 )"""
+STORED_ROW_COUNTS = """(
+    SELECT 'dw_date' AS table_name, 0 AS stored_rows
+    UNION ALL SELECT 'dw_product', count(*) FROM dw_product
+    UNION ALL SELECT 'dw_customer', count(*) FROM dw_customer
+    UNION ALL SELECT 'dw_fact', count(*) FROM dw_fact
+    UNION ALL SELECT 'dw_watermark', count(*) FROM dw_watermark
+)"""
+STAR_COLUMNS = """(
+    SELECT table_name, column_name, ordinal_position::INT AS column_position,
+           replace(lower(data_type), 'varchar', 'string') AS data_type
+    FROM information_schema.columns
+    WHERE table_name IN ('dw_product', 'dw_customer', 'dw_fact', 'dw_watermark')
+    UNION ALL
+    SELECT 'dw_date', * FROM (VALUES
+        ('date_key', 1, 'bigint'), ('date_sql', 2, 'date'), ('month_number', 3, 'int'),
+        ('month_name', 4, 'string'), ('year', 5, 'int'), ('day_of_month', 6, 'int'))
+)"""
 
 
 def products(table: str = "src_product") -> str:

@@ -28,12 +28,10 @@ from starkeep.plans.tables import (
     PRODUCTS,
     UNKNOWN,
 )
-from starkeep.sources.catalog import CatalogTables, register_views
+from starkeep.sources.catalog import CatalogTables, describe_files, register_views
 from starkeep.sources.scratch import stage
 from starkeep.sources.store import Release, Store, open_tables, working_copy
 
-STORED = (DW_PRODUCT, DW_CUSTOMER, DW_FACT, DW_WATERMARK)
-
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact, read by its name in the catalog as a SQL user would."""
@@ -42,22 +40,18 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of a newly created star after the stored tables are copied into it."""
-    stored, copy = open_tables(spark, data_dir), Store.scratch(spark)
-    with copy.update() as draft:
-        draft.create(*STORED)
-        for table in STORED:
-            draft.append(table, stored.read(table))
-    return _row_counts(copy.latest(), "row_count")
+    """The columns of a new star's five empty tables, and how many stored rows each would take."""
+    new, stored = Store.scratch(spark), _provisioned(working_copy(spark, data_dir))
+    created = describe_files(_provisioned(new), *warehouse.CORE_TABLES)
+    return created.join(_row_counts(stored, "stored_rows"), "table_name")
 
 
 def clear_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of the stored tables before and after a reload has cleared them."""
+    """The columns that the star's five tables keep when they are emptied, and the rows they had."""
     copy = working_copy(spark, data_dir)
-    before = _row_counts(copy.latest(), "rows_before")
-    with copy.update() as draft:
-        warehouse.create_star(draft)
-    return before.join(_row_counts(copy.latest(), "rows_after"), "table_name")
+    before = _row_counts(_provisioned(copy), "stored_rows")
+    warehouse.run_clearing(copy)
+    return describe_files(copy.latest(), *warehouse.CORE_TABLES).join(before, "table_name")
 
 
 def append_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,10 +254,15 @@ def scd2_detect_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select("customer_key", "customer_id", "new.*")
 
 
+def _provisioned(store: Store) -> Release:
+    warehouse.run_provisioning(store)
+    return store.latest()
+
+
 def _row_counts(star: Release, name: str) -> DataFrame:
     return rows.union_all(
         rows.tagged(star.read(table).agg(F.count("*").alias(name)), table_name=table.name)
-        for table in STORED
+        for table in warehouse.CORE_TABLES
     )
 
 

@@ -6,6 +6,8 @@ from starkeep.plans.sql import (
     ONLINE_LINES,
     ONLINE_ORDERS,
     OPEN,
+    STAR_COLUMNS,
+    STORED_ROW_COUNTS,
     VALIDITY_TEXT,
     WATERMARK,
     current_keys,
@@ -14,16 +16,11 @@ from starkeep.plans.sql import (
     same_values,
 )
 
-_STORED = ("dw_product", "dw_customer", "dw_fact", "dw_watermark")
-
 SCAN_TABLE = "SELECT * FROM dw_fact"
 
-CREATE_STAR = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in _STORED
-)
-
-CLEAR_TABLES = f"""
-SELECT table_name, row_count AS rows_before, 0::BIGINT AS rows_after FROM ({CREATE_STAR})
+CREATE_STAR = CLEAR_TABLES = f"""
+SELECT c.*, 0::BIGINT AS row_count, stored_rows
+FROM {STAR_COLUMNS} c JOIN {STORED_ROW_COUNTS} USING (table_name)
 """
 
 APPEND_SELECT = f"""

@@ -5,7 +5,7 @@ from datetime import date
 
 from starkeep.functions.money import AMOUNT, MONEY
 from starkeep.operators.calendar import Calendar
-from starkeep.schema import Dimension, Partitioning, Table
+from starkeep.schema import BY_OPENNESS, Dimension, Partitioning, Table
 
 # The warehouse's fixed dates: the first day of trading, the last day of the first load, and the
 # end date that a history reload gives to products.
@@ -17,10 +17,11 @@ RELOAD_OPEN_END = date(2099, 12, 31)
 CALENDAR = Calendar(date(2011, 1, 1), date(2014, 12, 30))
 THIRTY_YEARS = Calendar(date(2010, 1, 1), date(2039, 12, 30))
 
-# The stand-in for a null name, and the declared lengths of names and catalog codes.
+# The stand-in for a null name, and the declared limits of names, catalog codes and quantities.
 UNKNOWN = "Unknown"
 NAME_LENGTH = 50
 CODE_LENGTH = 25
+QUANTITY_RANGE = "int"
 
 TIME = "timestamp_ntz"
 GRAIN = ("date_key", "customer_key", "product_key")
@@ -169,6 +170,7 @@ DW_CUSTOMER = Table(
     },
     key=("customer_key",),
     max_lengths={"first_name": NAME_LENGTH, "last_name": NAME_LENGTH},
+    partitioning=BY_OPENNESS,
 )
 DW_PRODUCT = Table(
     "dw_product",
@@ -182,6 +184,7 @@ DW_PRODUCT = Table(
     },
     key=("product_key",),
     max_lengths={"product_name": NAME_LENGTH},
+    partitioning=BY_OPENNESS,
 )
 CUSTOMERS = Dimension(
     "customer", DW_CUSTOMER, "customer_id", ("first_name", "last_name"), FIRST_DAY
@@ -191,9 +194,9 @@ PRODUCTS = Dimension(
 )
 DIMENSIONS = (PRODUCTS, CUSTOMERS)
 
-# Large writes to the fact are split into periods of about a quarter, so that a correction
-# rewrites only those that it reaches. Null and absurd date keys count as day 0.
-BY_DAY = Partitioning("period", "IF(date_key BETWEEN 1 AND 36600, date_key, 0)", width=92)
+# The fact lies in periods of four weeks, so that a correction rewrites only those that it
+# reaches. Null and absurd date keys count as day 0.
+BY_DAY = Partitioning("four_weeks", "IF(date_key > 0 AND date_key <= 36600, date_key, 0) DIV 28")
 DW_FACT = Table(
     "dw_fact",
     {
@@ -213,8 +216,10 @@ DW_WATERMARK = Table(
 
 # The stars without history.
 
-PLAIN_CUSTOMERS = replace(CUSTOMERS, table=DW_CUSTOMER.without("valid_from", "valid_to"))
-PLAIN_PRODUCTS = replace(PRODUCTS, table=DW_PRODUCT.without("valid_from", "valid_to"))
+PLAIN_PRODUCTS, PLAIN_CUSTOMERS = (
+    replace(each, table=replace(each.table.without("valid_from", "valid_to"), partitioning=None))
+    for each in DIMENSIONS
+)
 DW_ORDER_DATE = Table(
     "dw_order_date",
     {
@@ -259,6 +264,12 @@ REJECTED_SALES = Table(
 TAKEN_ORDERS = Table(
     "taken_orders", {"sales_order_id": "bigint", "order_day": "date", "customer_id": "bigint"}
 )
+# A line that was taken and has since left the source is cancelled by negative `copies`.
+TAKEN_LINES = Table("taken_lines", REJECTED_SALES.without("reason").plus(copies="bigint").columns)
+LINE_COUNTS = Table("line_counts", {"order_block": "bigint", "line_count": "bigint"})
+REPLAYED_SALES = Table(
+    "replayed_sales", {**REJECTED_SALES.without("reason").columns, **dict.fromkeys(GRAIN, "bigint")}
+)
 LOAD_LOG = Table(
     "load_log",
     {

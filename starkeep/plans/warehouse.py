@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.errors import WatermarkError
+from starkeep.errors import StoreError, WatermarkError
 from starkeep.operators.calendar import Calendar
 from starkeep.operators.facts import sum_to_grain
-from starkeep.operators.joins import look_up, within_range_of
-from starkeep.operators.presence import lacking_match
+from starkeep.operators.joins import look_up
+from starkeep.operators.keys import largest_key
 from starkeep.operators.rows import largest
 from starkeep.plans.tables import (
     CALENDAR,
@@ -21,27 +21,51 @@ from starkeep.plans.tables import (
     DW_ORDER_DATE,
     DW_PRODUCT,
     DW_WATERMARK,
+    LINE_COUNTS,
     LOAD_LOG,
     MEASURES,
     OVERLONG_NAMES,
     REJECTED_SALES,
+    REPLAYED_SALES,
     SHARED_LINE_KEYS,
+    TAKEN_LINES,
     TAKEN_ORDERS,
 )
 from starkeep.schema import Dimension
-from starkeep.sources.store import Draft, Release
+from starkeep.sources.store import Draft, Release, Store
+
+# The note that holds the first day of entry on which an order may not have been taken yet.
+ENTRY_MARK = "entered_since"
+ADOPTED_THROUGH = "adopted_through"
 
 FACTS = (DW_FACT, DW_LINE_FACT)
 DIMENSION_TABLES = (DW_PRODUCT, DW_CUSTOMER, DW_DATE, DW_ORDER_DATE)
-RECORDS = (DW_WATERMARK, REJECTED_SALES, TAKEN_ORDERS, LOAD_LOG, OVERLONG_NAMES, SHARED_LINE_KEYS)
-STAR_TABLES = (*FACTS, *DIMENSION_TABLES, *RECORDS)
+RECORDS = (DW_WATERMARK, REJECTED_SALES, REPLAYED_SALES, TAKEN_ORDERS, TAKEN_LINES, LINE_COUNTS)
+REPORTS = (LOAD_LOG, OVERLONG_NAMES, SHARED_LINE_KEYS)
+STAR_TABLES = (*FACTS, *DIMENSION_TABLES, *RECORDS, *REPORTS)
+# The versioned star itself, without the bookkeeping of its loads.
+CORE_TABLES = (DW_FACT, DW_PRODUCT, DW_CUSTOMER, DW_DATE, DW_WATERMARK)
+
+
+def run_provisioning(warehouse: Store) -> None:
+    """Create those of the star's five tables that are missing, typed and empty; load nothing."""
+    with warehouse.update() as draft:
+        draft.write_empty(*(table for table in CORE_TABLES if not draft.paths(table)))
 
 
-def create_star(draft: Draft) -> None:
-    """Start over with every table in place and empty; facts go before their dimensions."""
+def run_clearing(warehouse: Store) -> None:
+    """Empty the star's five tables, which keep their types, and forget what loads have recorded."""
+    with warehouse.update() as draft:
+        start_over(draft)
+        draft.write_empty(*CORE_TABLES)
+
+
+def start_over(draft: Draft) -> None:
+    """Leave every table in place and empty, as the first step of a rebuild."""
     draft.clear(*STAR_TABLES)
-    draft.notes.pop("calendar", None)
-    draft.notes["adopted_through"] = None
+    for note in ("calendar", ENTRY_MARK):
+        draft.notes.pop(note, None)
+    draft.notes[ADOPTED_THROUGH] = None
 
 
 def calendar_of(star: Release) -> Calendar:
@@ -51,8 +75,10 @@ def calendar_of(star: Release) -> Calendar:
 
 
 def write_calendar(draft: Draft, calendar: Calendar) -> None:
-    """Make `calendar` the star's date dimension."""
-    draft.replace(DW_DATE, calendar.rows(draft.spark))
+    """Add the days of `calendar` that the star's date dimension does not have yet."""
+    stored = largest_key(draft.read(DW_DATE), "date_key") if draft.paths(DW_DATE) else 0
+    if stored < calendar.length:
+        draft.append(DW_DATE, calendar.rows(draft.spark).where(F.col("date_key") > stored))
     draft.notes["calendar"] = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
 
 
@@ -73,24 +99,24 @@ def set_watermark(draft: Draft, day: date) -> None:
 
 def record_taken(draft: Draft, orders: DataFrame) -> DataFrame:
     """Remember `orders`, so that none is ever mistaken for late, and return them as written."""
-    adopted = _adopted_through(draft)
-    draft.notes["adopted_through"] = adopted and adopted.isoformat()
+    if draft.has(TAKEN_ORDERS) and not draft.has(TAKEN_LINES):
+        raise StoreError(f"{draft.store.location} has no record of its lines; rebuild it")
+    adopted = adopted_through(draft)
+    draft.notes[ADOPTED_THROUGH] = adopted and adopted.isoformat()
+    draft.create(TAKEN_LINES)
     return draft.append(TAKEN_ORDERS, orders)
 
 
-def not_taken(star: Release, orders: DataFrame) -> DataFrame:
-    """Those of `orders` that no load has seen.
+def adopted_through(star: Release) -> date | None:
+    """The watermark at which a star that other tools loaded was taken over; else None.
 
-    A warehouse that other tools loaded has no list of its orders. It is taken to hold all that
-    were both dated and entered by the watermark it had when it was adopted.
+    Such a star has no list of its orders. It is taken to hold all that were both dated and
+    entered by that day, with all their lines.
     """
-    adopted = _adopted_through(star)
-    if adopted is not None:
-        orders = orders.where(F.greatest("order_day", F.to_date("modified_date")) > F.lit(adopted))
-    if star.has(TAKEN_ORDERS):
-        taken = within_range_of(star.read(TAKEN_ORDERS), orders, "sales_order_id")
-        orders = lacking_match(orders, taken, "sales_order_id")
-    return orders
+    if ADOPTED_THROUGH not in star.notes:
+        return watermark(star)
+    text = star.notes[ADOPTED_THROUGH]
+    return text and date.fromisoformat(text)
 
 
 def dated_facts(star: Release) -> DataFrame:
@@ -110,10 +136,3 @@ def customer_days(star: Release) -> DataFrame:
     """The measures per `customer_id` and `date_sql`: at most one row per customer and day."""
     facts = with_member(dated_facts(star), star, CUSTOMERS)
     return sum_to_grain(facts, ["customer_id", "date_sql"], MEASURES)
-
-
-def _adopted_through(star: Release) -> date | None:
-    if "adopted_through" not in star.notes:
-        return watermark(star)
-    text = star.notes["adopted_through"]
-    return text and date.fromisoformat(text)

@@ -14,37 +14,31 @@ from starkeep.functions.text import fold_case
 
 OPEN_END = date(9999, 12, 31)
 
-# The number of rows at each position of a partitioning that has any.
-Census = Mapping[int, int]
-
 
 @dataclass(frozen=True)
 class Partitioning:
     """How a table is split into `name=value` folders.
 
-    `position` is SQL that gives each row one of a limited set of whole numbers from 0 up, such as
-    its day. A partition holds `width` consecutive positions.
+    `expression` is SQL that gives each row one of a limited set of whole numbers. If there are
+    more than a few, rows are `rebalanced` first, which gives few files to a small partition and
+    many tasks to a large one.
     """
 
     name: str
-    position: str
-    width: int = 1
+    expression: str
+    rebalanced: bool = True
 
     def value(self) -> Column:
         """The partition that a row belongs in."""
-        return F.expr(f"({self.position}) DIV {self.width}")
+        return F.expr(self.expression)
 
-    def positions(self, value: int) -> range:
-        """The positions that the partition `value` holds."""
-        return range(value * self.width, (value + 1) * self.width)
+    def values_in(self, rows: DataFrame) -> list[int]:
+        """The partitions that `rows` belong in."""
+        return sorted(value for (value,) in rows.select(self.value()).distinct().collect())
 
-    def keeps_together(self, positions: range) -> bool:
-        """Whether all of `positions` lie in the same partition."""
-        return positions[0] // self.width == positions[-1] // self.width
 
-    def census(self, rows: DataFrame) -> Census:
-        """Count `rows` by position."""
-        return dict(rows.groupBy(F.expr(self.position)).count().collect())
+# Open versions lie apart from closed ones, so that a merge only ever adds to the latter.
+BY_OPENNESS = Partitioning("open", f"int(valid_to <=> DATE '{OPEN_END}')", rebalanced=False)
 
 
 @dataclass(frozen=True)
@@ -81,6 +75,10 @@ class Table:
         """The same table with further columns."""
         return replace(self, columns={**self.columns, **columns})
 
+    def only(self, *names: str) -> Table:
+        """The same table with just these columns."""
+        return replace(self, columns={name: self.columns[name] for name in names})
+
     def without(self, *names: str) -> Table:
         """The same table with fewer columns."""
         kept = {name: kind for name, kind in self.columns.items() if name not in names}

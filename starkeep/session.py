@@ -1,7 +1,8 @@
 """The Spark settings that the jobs are written for, and running steps side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -12,8 +13,9 @@ from pyspark.sql import SparkSession
 JOB_DEFAULTS = {
     # Adaptive execution sizes shuffles, broadcasts what it measures as small, splits hot keys.
     "spark.sql.adaptive.enabled": "true",
-    # Lines and facts shuffle at under 10 bytes a row, so this is a task of about two million rows.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Split a hot key even where a later step would have liked to keep the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lines and facts shuffle at under 10 bytes a row, so this is about two million rows.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     # The rows of one key compress best of all, so their bytes understate their share of the work.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -23,6 +25,8 @@ JOB_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # A task writes few partitions, so it keeps a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Listing the partitions of a few years is quicker in place than as a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Sketches take a few kilobytes, so a task can hold many before it has to sort its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
@@ -43,15 +47,20 @@ def build_session(
     """Start a session for the jobs; sizing is left to `settings` or to spark-submit."""
     builder = SparkSession.builder.appName("starkeep")
     builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return with_job_defaults((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _fill_in_defaults(spark)
+    return spark
 
 
-def with_job_defaults(spark: SparkSession) -> SparkSession:
-    """Give `spark` those of `JOB_DEFAULTS` for which nobody has chosen a value."""
-    for key, value in JOB_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+@contextmanager
+def job_settings(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, `spark` has those of `JOB_DEFAULTS` for which nobody chose a value."""
+    filled_in = _fill_in_defaults(spark)
+    try:
+        yield
+    finally:
+        for key in filled_in:
+            spark.conf.unset(key)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -65,3 +74,10 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
             for step in steps
         ]
     return [step.result() for step in running]
+
+
+def _fill_in_defaults(spark: SparkSession) -> list[str]:
+    unset = [key for key in JOB_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, JOB_DEFAULTS[key])
+    return unset

@@ -2,8 +2,10 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starkeep.schema import Table, Tables
 from starkeep.sources.store import Release
@@ -36,6 +38,21 @@ def publish_views(release: Release, namespace: str, *tables: Table) -> None:
         release.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{table.name}` AS {query}")
 
 
+def describe_files(release: Release, *tables: Table) -> DataFrame:
+    """The columns of `tables` with their types, and each table's `row_count`, as stored."""
+
+    def described(table: Table) -> DataFrame:
+        stored = release.spark.read.parquet(*release.paths(table))
+        types = dict(stored.dtypes)
+        names = [name for name in stored.columns if name in table.columns]
+        columns = (F.struct(*map(F.lit, (c, n, types[c]))) for n, c in enumerate(names, 1))
+        listed = F.inline(F.array(*columns)).alias("column_name", "column_position", "data_type")
+        counted = stored.agg(F.count("*").alias("row_count"))
+        return counted.select(F.lit(table.name).alias("table_name"), listed, "row_count")
+
+    return reduce(DataFrame.union, map(described, tables))
+
+
 def _patterns(release: Release, table: Table) -> list[str]:
     """One glob for all of the store's own folders, so that their number does not grow the view."""
     root, paths = f"{release.store.location}/", release.paths(table)

@@ -23,11 +23,6 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def size(self, path: str) -> int:
-        """The bytes in the file at `path`, or in all files below it."""
-        system, located = self._locate(path)
-        return system.getContentSummary(located).getLength()
-
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside `folder`."""
         system, located = self._locate(folder)

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.schema import Table
 
+WHOLE_NUMBERS = ("smallint", "int", "bigint")
+
 
 @dataclass(frozen=True)
 class DatabaseTables:
     """The tables behind the JDBC `url`.
 
     `names` maps a declared table to its qualified name in the database, where the two differ.
-    `properties` go to the JDBC connection. A table with a whole-number key is read in up to
-    `connections` key ranges at once; Spark sends filters and column lists to the database.
+    `properties` go to the JDBC connection, and `true` is how the database spells that value.
+    A table with a whole-number column is read in up to `connections` ranges of it at once, and
+    Spark sends filters and column lists to the database.
 
     Times without a zone travel as text, since JDBC would shift them by the zone of the machine
     that reads them. Spark cannot send filters on those columns, so state them in `condition`.
@@ -26,10 +29,15 @@ class DatabaseTables:
     names: Mapping[str, str] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    true: str = "TRUE"
+
+    def name_of(self, table: Table) -> str:
+        """What the database calls `table`."""
+        return self.names.get(table.name, table.name)
 
     def read(self, table: Table, condition: str | None = None) -> DataFrame:
         """The rows of `table` that meet `condition`, in the database's SQL, with declared types."""
-        rows = self.names.get(table.name, table.name) + (f" WHERE {condition}" if condition else "")
+        rows = self.name_of(table) + (f" WHERE {condition}" if condition else "")
         times = {name: "string" for name, kind in table.columns.items() if kind == "timestamp_ntz"}
         columns = (f"CAST({c} AS CHAR(29)) AS {c}" if c in times else c for c in table.columns)
         sent = self.spark.read.jdbc(
@@ -41,8 +49,9 @@ class DatabaseTables:
         return table.conform(sent)
 
     def _key_ranges(self, table: Table, rows: str) -> list[str] | None:
-        column = next(iter(table.key or table.columns))
-        if table.columns[column] not in ("smallint", "int", "bigint"):
+        whole = (c for c in (*table.key, *table.columns) if table.columns[c] in WHOLE_NUMBERS)
+        column = next(whole, None)
+        if column is None:
             return None
         query = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {rows}) bounds"
         low, high = self.spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()

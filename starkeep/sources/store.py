@@ -4,32 +4,36 @@ Spark's ordinary writer puts every result into a new folder, so nothing that a r
 using is overwritten. A job ends by publishing a release: one small JSON file that lists the
 folders of each table. Readers follow the newest release and so never see half of a job.
 
-A table that no release mentions is read from `<name>.parquet`. A plain folder of Parquet tables
-is therefore a store too, and can be used without being converted or copied.
+Folders are Spark's own partitions, `<table>/write_id=.../<partitioning>=...`, and Spark prunes
+them. A table that no release mentions is read from `<name>.parquet`. A plain folder of Parquet
+tables is therefore a store too, and can be used without being converted or copied.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import re
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial
+from itertools import groupby
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starkeep.errors import StoreError
-from starkeep.schema import Census, Table
-from starkeep.session import with_job_defaults
-from starkeep.sources import layout
+from starkeep.schema import Table
+from starkeep.session import job_settings, together
 from starkeep.sources.files import Files
 from starkeep.sources.scratch import new_location, staging_scope
 
 RELEASES = "_releases"
-# Every write goes to <table>/<number of its release>-<random part>.
-WRITTEN_FOLDER = re.compile(r".+/(\d{8})-[0-9a-f]{12}")
+WRITE_ID = "write_id"
+# The release, not a marker file, says that a folder is complete.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +42,7 @@ class Store:
     """The tables at `location`. One job at a time may write; any number may read."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = with_job_defaults(spark)
+        self.spark = spark
         self.files = Files(spark)
         self.location = self.files.absolute(location)
 
@@ -50,14 +54,9 @@ class Store:
     def latest(self) -> Release:
         """The tables as they are now. Read from one release whatever must fit together."""
         newest = self.files.last_match(f"{self.location}/{RELEASES}/*.json")
-        return self.release(int(newest.removesuffix(".json")) if newest else 0)
-
-    def release(self, number: int) -> Release:
-        """The tables as release `number` had them; 0 is the state before the first job."""
-        if number == 0:
+        if newest is None:
             return Release(self, 0, base=None, tables={}, notes={})
-        if not self.files.exists(self.release_file(number)):
-            raise StoreError(f"there is no release {number} in {self.location}")
+        number = int(newest.removesuffix(".json"))
         return Release(self, number, **json.loads(self.files.read_text(self.release_file(number))))
 
     def read(self, table: Table) -> DataFrame:
@@ -69,7 +68,7 @@ class Store:
         """Collect writes in a draft, and publish them only if the block ends without error."""
         latest = self.latest()
         draft = Draft(self, latest.number + 1, latest.base, latest.tables, latest.notes)
-        with staging_scope():
+        with job_settings(self.spark), staging_scope():
             yield draft
             if (draft.tables, draft.notes) != (latest.tables, latest.notes):
                 draft.publish()
@@ -85,21 +84,6 @@ class Store:
         Draft(copy, 1, latest.base or self.location, tables, latest.notes).publish()
         return copy
 
-    def obsolete_folders(self, keep: int) -> list[str]:
-        """What superseded releases and failed jobs wrote and the last `keep` releases lack."""
-        latest = self.latest()
-        earlier = map(self.release, range(max(latest.number - keep, 0) + 1, latest.number))
-        used = {folder for release in (*earlier, latest) for folder in release.all_folders()}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        written = []
-        for folder in (folder for name in latest.tables for folder in self._inside(name)):
-            number = WRITTEN_FOLDER.fullmatch(folder)
-            # A later number belongs to a job that may still be running.
-            if number and int(number[1]) <= latest.number:
-                parts = [part for part in self._inside(folder) if "=" in part]
-                written += parts if folder in partly_used else [folder]
-        return self.resolve(sorted(set(written) - used))
-
     def release_file(self, number: int) -> str:
         """The path of the file that describes release `number`."""
         return f"{self.location}/{RELEASES}/{number:08d}.json"
@@ -108,11 +92,6 @@ class Store:
         """Full paths for a release's folders; a store's own are relative, so that it can move."""
         return [path if urlparse(path).scheme else f"{self.location}/{path}" for path in folders]
 
-    def _inside(self, folder: str) -> list[str]:
-        path = f"{self.location}/{folder}"
-        names = self.files.names_in(path) if self.files.exists(path) else []
-        return [f"{folder}/{name}" for name in names]
-
 
 class Release:
     """One consistent state of a store. `notes` are small values published with the tables."""
@@ -131,32 +110,40 @@ class Release:
         """Whether `table` exists, with or without rows."""
         return table.name in self.tables or bool(self._folders(table))
 
-    def all_folders(self) -> list[str]:
-        """The folders of all the tables that this release lists."""
-        return [folder for folders in self.tables.values() for folder in folders]
+    def paths(self, table: Table) -> list[str]:
+        """The folders of `table`, for tools that read Parquet directly."""
+        return self.store.resolve(self._folders(table))
 
-    def paths(self, table: Table, positions: Collection[int] | None = None) -> list[str]:
-        """The folders that `read` would scan, for tools that read Parquet directly."""
-        return self.store.resolve(self._folders(table, positions))
-
-    def size(self, table: Table) -> int:
-        """The bytes that `table` takes in its files."""
-        return sum(map(self.store.files.size, self.paths(table)))
-
-    def read(self, table: Table, positions: Collection[int] | None = None) -> DataFrame:
-        """The rows of `table`; with `positions`, only the folders that may hold one of those."""
-        folders = self._folders(table, positions)
-        if not folders and not self.has(table):
+    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of `table`, or of some of its `partitions`."""
+        paths = self.paths(table)
+        if not paths and not self.has(table):
             raise StoreError(f"there is no table {table.name} in {self.store.location}")
-        return self._scan(table, folders)
-
-    def _folders(self, table: Table, positions: Collection[int] | None = None) -> list[str]:
-        if table.name not in self.tables:
-            plain = f"{self.base}/{table.name}.parquet" if self.base else f"{table.name}.parquet"
-            return [plain] if self.store.files.exists(*self.store.resolve([plain])) else []
-        if positions is None:
+        if partitions is None:
+            return self._scan(table, paths)
+        plain = [path for path in paths if _partition_of(table, path) is None]
+        rows = self._scan(table, plain).where(table.partitioning.value().isin(*partitions))
+        for root, folders in groupby(sorted(set(paths) - set(plain)), _table_folder):
+            reader = self.spark.read.schema(table.plus(**{WRITE_ID: "string"}).ddl)
+            stored = reader.option("basePath", root).parquet(*folders)
+            wanted = stored.where(F.col(table.partitioning.name).isin(*partitions))
+            rows = rows.union(wanted.select(*table.columns))
+        return rows
+
+    def read_marked(self, table: Table, since: Release, flag: str) -> DataFrame:
+        """The rows of `table`, with `flag` telling those written after the release `since`."""
+        paths, earlier = self.paths(table), set(since.paths(table))
+        old, new = (
+            self._scan(table, [path for path in paths if (path not in earlier) == is_new])
+            for is_new in (False, True)
+        )
+        return old.withColumn(flag, F.lit(False)).union(new.withColumn(flag, F.lit(True)))
+
+    def _folders(self, table: Table) -> list[str]:
+        if table.name in self.tables:
             return self.tables[table.name]
-        return layout.holding(table, self.tables[table.name], positions)
+        plain = f"{self.base}/{table.name}.parquet" if self.base else f"{table.name}.parquet"
+        return [plain] if self.store.files.exists(*self.store.resolve([plain])) else []
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -168,57 +155,45 @@ class Draft(Release):
     """The next release while a job writes it. The job reads its own writes; nobody else does."""
 
     def create(self, *tables: Table) -> None:
-        """Add, without rows, those of `tables` that do not exist yet."""
+        """Add, without rows or files, those of `tables` that do not exist yet."""
         self.clear(*(table for table in tables if not self.has(table)))
 
     def clear(self, *tables: Table) -> None:
-        """Leave each of `tables` in place but without rows."""
+        """Leave each of `tables` in place but without rows or files."""
         self.tables.update({table.name: [] for table in tables})
 
-    def replace(self, table: Table, rows: DataFrame, census: Census | None = None) -> DataFrame:
-        """Make `rows` the whole table, and return them as written; `census` is as for `append`."""
-        self.tables[table.name] = self._write(table, rows, layout.span_of(table, census))
-        return self.read(table)
+    def write_empty(self, *tables: Table) -> None:
+        """Make each of `tables` a file without rows, from which any tool can read its types."""
+        plain = (replace(table, partitioning=None) for table in tables)
+        together(self.spark, *(partial(self.replace, t, t.empty(self.spark)) for t in plain))
 
-    def append(self, table: Table, rows: DataFrame, census: Census | None = None) -> DataFrame:
-        """Add `rows` without touching stored files, and return them as written.
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return them as written."""
+        self.tables[table.name] = self._write(table, rows)
+        return self.read(table)
 
-        Given a `census` that covers them, rows that need no splitting are spared a shuffle.
-        """
-        added = self._write(table, rows, layout.span_of(table, census))
-        self.tables[table.name] = self._folders(table) + added
-        return self._scan(table, added)
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add `rows` without touching stored files, and return them as written."""
+        stored, added = self._folders(table), self._write(table, rows)
+        written = self._scan(table, added)
+        needless = stored and table.partitioning is None and written.isEmpty()
+        self.tables[table.name] = stored if needless else stored + added
+        return written
 
     def rewrite(
-        self, table: Table, positions: Collection[int], change: Callable[[DataFrame], DataFrame]
+        self, table: Table, partitions: Collection[int], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the folders that may hold one of `positions` by `change` of their rows.
+        """Replace `partitions` by `change` of their rows, which may also add rows to others.
 
-        Those folders may hold other positions too, whose rows `change` has to keep. A plain
-        table is partitioned on the way, so later rewrites pass most of it by.
+        Files that are not partitioned are rewritten with them, once, so `change` has to keep the
+        rows that it has no business with.
         """
         self.create(table)
-        if positions:
-            old = self._folders(table, positions)
-            rows = change(self._scan(table, old))
-            self._swap(table, old, self._write(table, rows, layout.hull(table, old, positions)))
-
-    def consolidate(self, table: Table, tolerated: int = 1) -> None:
-        """Rewrite the small folders of `table` as large ones, if there are over `tolerated`."""
-        folders = self._folders(table)
-        if len(folders) <= tolerated:
-            return
-        sizes = map(self.store.files.size, self.paths(table))
-        small = [folder for folder, size in zip(folders, sizes) if size < layout.SMALL_FOLDER_BYTES]
-        if len(small) > tolerated:
-            self._swap(table, small, self._write(table, self._scan(table, small).hint("rebalance")))
-
-    def revert_to(self, earlier: Release) -> None:
-        """Take the tables and notes of an `earlier` release of the same store."""
-        for path in self.store.resolve(earlier.all_folders()):
-            if not self.store.files.exists(path):
-                raise StoreError(f"release {earlier.number} needs {path}, which is gone")
-        self.tables, self.notes = dict(earlier.tables), dict(earlier.notes)
+        if partitions:
+            folders, reached = self._folders(table), {None, *partitions}
+            old = [folder for folder in folders if _partition_of(table, folder) in reached]
+            new = self._write(table, change(self._scan(table, old)))
+            self.tables[table.name] = sorted(set(folders) - set(old)) + new
 
     def publish(self) -> None:
         """Show every write of this draft to readers at once."""
@@ -228,16 +203,17 @@ class Draft(Release):
             raise StoreError(f"another job published {path} first; run this one again")
         log.info("published release %d of %s", self.number, self.store.location)
 
-    def _swap(self, table: Table, old: Collection[str], new: list[str]) -> None:
-        self.tables[table.name] = sorted(set(self._folders(table)) - set(old)) + new
-
-    def _write(self, table: Table, rows: DataFrame, span: range | None = None) -> list[str]:
-        folder = f"{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        folder = f"{table.name}/{WRITE_ID}={self.number:08d}-{uuid4().hex[:12]}"
         path = f"{self.store.location}/{folder}"
-        layout.write(table, rows, path, span)
-        log.info("wrote %s", path)
-        if table.partitioning is None:
+        rows, parts = table.conform(rows), table.partitioning
+        log.info("writing %s", path)
+        if parts is None:
+            rows.write.options(**WRITE_OPTIONS).parquet(path)
             return [folder]
+        rows = rows.withColumn(parts.name, parts.value())
+        rows = rows.hint("rebalance", parts.name) if parts.rebalanced else rows
+        rows.write.options(**WRITE_OPTIONS).partitionBy(parts.name).parquet(path)
         return [f"{folder}/{name}" for name in self.store.files.names_in(path) if "=" in name]
 
 
@@ -249,3 +225,12 @@ def open_tables(spark: SparkSession, location: str) -> Release:
 def working_copy(spark: SparkSession, location: str) -> Store:
     """A store for trying jobs on the tables at `location`, which stay as they are."""
     return Store(spark, location).working_copy()
+
+
+def _partition_of(table: Table, folder: str) -> int | None:
+    name, _, value = folder.rpartition("/")[2].partition("=")
+    return int(value) if table.partitioning and name == table.partitioning.name else None
+
+
+def _table_folder(partition: str) -> str:
+    return partition.rsplit("/", 2)[0]

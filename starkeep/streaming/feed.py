@@ -11,9 +11,6 @@ from starkeep.errors import StoreError
 from starkeep.schema import Table
 from starkeep.sources.store import Draft, Store
 
-# A table that gains a folder with each batch is consolidated when it has this many small ones.
-BATCH_FOLDERS = 50
-
 
 @dataclass(frozen=True)
 class Feed:

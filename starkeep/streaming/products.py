@@ -1,4 +1,8 @@
-"""Streams of product changes, which may come late, out of order and more than once."""
+"""Streams of product changes, which may come late, out of order and more than once.
+
+Their tables are partitioned by a hash of the product id. A batch reads and rewrites only the
+buckets of the products that it touches, so choose more buckets than a usual batch has products.
+"""
 
 from dataclasses import replace
 
@@ -7,72 +11,88 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.money import MONEY
 from starkeep.operators.changes import exact_history, is_delete, last_changes
-from starkeep.operators.presence import having_match
+from starkeep.operators.presence import having_match, lacking_match
 from starkeep.operators.rows import with_defaults
 from starkeep.plans.snapshots import LOGGED_VALUES
 from starkeep.plans.tables import PRODUCT, PRODUCT_CHANGES, TIME, UNKNOWN
-from starkeep.schema import Table, Tables
-from starkeep.sources.scratch import stage
+from starkeep.schema import Partitioning, Table, Tables
 from starkeep.sources.store import Draft, Store
-from starkeep.streaming.feed import BATCH_FOLDERS, Feed, consume
-from starkeep.streaming.upserts import UpsertedTable
+from starkeep.streaming.feed import Feed, consume
 
+BUCKETS = 16
 CHANGES = PRODUCT_CHANGES.without("rowguid")
-RECEIVED_CHANGES = replace(CHANGES, name="received_changes")
-VERSION_COLUMNS = {
-    "change_id": "bigint",
-    "product_id": "bigint",
-    "product_name": "string",
-    "list_price": MONEY,
-    "started_at": TIME,
-    "ended_at": TIME,
-}
-
 # Each product's deciding change. Deletes stay, so that a late older change revives nothing.
-PRODUCT_STATE = UpsertedTable(replace(CHANGES, name="product_state"), "product_id")
-PRODUCT_VERSIONS = UpsertedTable(Table("product_versions", VERSION_COLUMNS), "product_id")
+PRODUCT_STATE = replace(CHANGES, name="product_state")
+# Every change once. None can be forgotten, since none is ever too late to have a neighbour.
+RECEIVED_CHANGES = replace(CHANGES, name="received_changes")
+PRODUCT_VERSIONS = Table(
+    "product_versions",
+    {
+        "change_id": "bigint",
+        "product_id": "bigint",
+        "product_name": "string",
+        "list_price": MONEY,
+        "started_at": TIME,
+        "ended_at": TIME,
+    },
+)
 
 
 def run_product_upsert_stream(
-    changes: Feed, source: Tables, target: Store, every: str | None = None
+    changes: Feed, source: Tables, target: Store, every: str | None = None, buckets: int = BUCKETS
 ) -> None:
-    """Keep a copy of the products of `source` current; `current_products` reads it."""
+    """Keep a copy of the products of `source` current; `current_products` reads it.
+
+    The first run on a `target` fixes its number of `buckets`.
+    """
 
     def upsert(batch: DataFrame, draft: Draft) -> None:
-        contested = having_match(PRODUCT_STATE.read(draft), batch, "product_id").unionByName(batch)
-        PRODUCT_STATE.upsert(draft, stage(last_changes(contested, "product_id")))
+        touched = state.partitioning.values_in(batch)
+        draft.rewrite(state, touched, lambda old: last_changes(old.union(batch), "product_id"))
 
     with target.update() as draft:
-        PRODUCT_STATE.create(draft, with_defaults(source.read(PRODUCT), CHANGES.columns, {}))
+        state = _in_buckets(PRODUCT_STATE, draft, buckets)
+        if not draft.has(state):
+            draft.replace(state, with_defaults(source.read(PRODUCT), CHANGES.columns, {}))
     consume(changes.read(target.spark, CHANGES), target, "product_upserts", upsert, every)
 
 
 def current_products(target: Store) -> DataFrame:
     """The products that exist now, each with the `last_change_id` that decided it."""
-    existing = PRODUCT_STATE.read(target.latest()).where(~is_delete())
+    existing = target.read(PRODUCT_STATE).where(~is_delete())
     return existing.select("product_id", *LOGGED_VALUES, F.col("change_id").alias("last_change_id"))
 
 
-def run_product_history_stream(changes: Feed, target: Store, every: str | None = None) -> None:
+def run_product_history_stream(
+    changes: Feed, target: Store, every: str | None = None, buckets: int = BUCKETS
+) -> None:
     """Record every product change as a version with exact times; `product_versions` reads them.
 
-    A late change can split a version or give meaning to one that had none. So all changes are
-    kept, and a batch derives the history of the products that it touches afresh.
+    A late change can split a version or give meaning to one that had none, so a batch derives
+    the history of its products afresh. The first run on a `target` fixes its number of `buckets`.
     """
 
     def record(batch: DataFrame, draft: Draft) -> None:
-        earlier = draft.read(RECEIVED_CHANGES)
-        arrived = draft.append(RECEIVED_CHANGES, batch.fillna({"product_name": UNKNOWN}))
-        affected = having_match(earlier, arrived, "product_id").unionByName(arrived)
-        PRODUCT_VERSIONS.upsert(draft, stage(exact_history(affected, "product_id", LOGGED_VALUES)))
-        draft.consolidate(RECEIVED_CHANGES, BATCH_FOLDERS)
+        touched, batch = log.partitioning.values_in(batch), batch.fillna({"product_name": UNKNOWN})
+        draft.rewrite(log, touched, lambda old: old.union(batch).distinct())
+        affected = having_match(draft.read(log, touched), batch, "product_id")
+        anew = exact_history(affected, "product_id", LOGGED_VALUES)
+        draft.rewrite(
+            versions, touched, lambda old: lacking_match(old, batch, "product_id").unionByName(anew)
+        )
 
     with target.update() as draft:
-        draft.create(RECEIVED_CHANGES)
-        PRODUCT_VERSIONS.create(draft)
+        log = _in_buckets(RECEIVED_CHANGES, draft, buckets)
+        versions = _in_buckets(PRODUCT_VERSIONS, draft, buckets)
+        draft.create(log, versions)
     consume(changes.read(target.spark, CHANGES), target, "product_history", record, every)
 
 
 def product_versions(target: Store) -> DataFrame:
     """The recorded versions, each from `started_at` to `ended_at`, which is null while it runs."""
-    return PRODUCT_VERSIONS.read(target.latest())
+    return target.read(PRODUCT_VERSIONS)
+
+
+def _in_buckets(table: Table, draft: Draft, buckets: int) -> Table:
+    count = draft.notes.setdefault("product buckets", buckets)
+    return replace(table, partitioning=Partitioning("bucket", f"pmod(hash(product_id), {count})"))

@@ -1,25 +1,24 @@
 """Streams of orders and order lines."""
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.money import AMOUNT, total
 from starkeep.operators.facts import sum_to_grain
-from starkeep.operators.joins import within_range_of
 from starkeep.operators.lookups import sole_keys, with_key
-from starkeep.operators.presence import narrowed_to
+from starkeep.operators.presence import lacking_match, narrowed_to
 from starkeep.operators.rows import union_all
 from starkeep.plans.loads.facts import merge_into_fact
-from starkeep.plans.sales import StarKeys, daily_sums_and_rejects, online_orders
+from starkeep.plans.sales import StarKeys, daily_sums_and_rejects
 from starkeep.plans.tables import CUSTOMERS, DETAIL, DW_FACT, HEADER, PRODUCTS, REJECTED_SALES
 from starkeep.plans.warehouse import calendar_of, watermark
 from starkeep.schema import Dimension, Table, Tables
 from starkeep.session import together
 from starkeep.sources.scratch import stage, staging_scope
 from starkeep.sources.store import Draft, Release, Store
-from starkeep.streaming.feed import BATCH_FOLDERS, Feed, consume
+from starkeep.streaming.feed import Feed, consume
 
 LINE_SUMS = {"line_count": "bigint", "product_quantity": "bigint", "line_total": AMOUNT}
 DAILY_SALES = Table(
@@ -31,6 +30,9 @@ DAILY_SALES = Table(
 ORDER_ARRIVALS = Table(
     "order_arrivals", {"sales_order_id": "bigint", "order_day": "date", **LINE_SUMS}
 )
+# Spark prunes no columns through a batch function, so the unused ones are left out at the source.
+ARRIVING_LINES = DETAIL.without("unit_price", "unit_price_discount")
+WAITING_LINES = replace(ARRIVING_LINES, name="waiting_lines")
 
 
 def run_fact_stream(
@@ -39,27 +41,37 @@ def run_fact_stream(
     """Sum arriving lines into the fact of `target`: the sales that `star` has not loaded yet.
 
     Lines belong to the online orders of `source` after the watermark of `star`, and take the
-    keys of its current versions. Those that find no key go to `rejected_sales`.
+    keys of its current versions. Those that find no key go to `rejected_sales`. The orders are
+    read anew for every batch. A line whose order is not there yet stays in `waiting_lines`, and
+    is tried again with each batch and at each start.
     """
-    spark, orders = target.spark, online_orders(source, after=watermark(star))
-
-    def load(keys: StarKeys, batch: DataFrame, draft: Draft) -> None:
-        nearby = within_range_of(orders, batch, "sales_order_id")
-        summed = daily_sums_and_rejects(keys.key_lines(nearby, batch))
+    spark, loaded = target.spark, watermark(star)
+    current = source.store if isinstance(source, Release) else source
+
+    def load(batch: DataFrame, draft: Draft) -> None:
+        pending = draft.read(WAITING_LINES).unionByName(batch)
+        headers = current.read(HEADER.without("modified_date"))
+        orders = stage(narrowed_to(headers, pending, "sales_order_id"))
+        online = orders.where("online_order_flag").withColumn("order_day", F.to_date("order_date"))
+        new = online.where(F.col("order_day") > F.lit(loaded))
+        summed, _ = together(
+            spark,
+            lambda: daily_sums_and_rejects(keys.key_lines(new, pending)),
+            lambda: draft.replace(WAITING_LINES, lacking_match(pending, orders, "sales_order_id")),
+        )
         together(
             spark,
             lambda: merge_into_fact(draft, summed.facts),
             lambda: draft.append(REJECTED_SALES, summed.rejected),
         )
-        for table in (DW_FACT, REJECTED_SALES):
-            draft.consolidate(table, BATCH_FOLDERS)
 
-    with target.update() as draft:
-        draft.create(DW_FACT, REJECTED_SALES)
-    # Spark prunes no columns through a batch function, so the unused ones are left out here.
-    arrivals = lines.read(spark, DETAIL.without("unit_price", "unit_price_discount"))
     with staging_scope():
-        consume(arrivals, target, "order_lines", partial(load, _current_keys(star)), every)
+        keys = _current_keys(star)
+        with target.update() as draft:
+            draft.create(DW_FACT, REJECTED_SALES, WAITING_LINES)
+            if draft.paths(WAITING_LINES) and _awaited_order_arrived(draft, current):
+                load(ARRIVING_LINES.empty(spark), draft)
+        consume(lines.read(spark, ARRIVING_LINES), target, "order_lines", load, every)
 
 
 def run_daily_sales_stream(
@@ -78,7 +90,6 @@ def run_daily_sales_stream(
         changes = draft.read(DAILY_SALES).unionByName(_newly_counted(arrived, earlier))
         totals = sum_to_grain(changes, ["order_day"], ["order_count", *LINE_SUMS])
         draft.replace(DAILY_SALES, totals)
-        draft.consolidate(ORDER_ARRIVALS, BATCH_FOLDERS)
 
     headers = orders.read(target.spark, HEADER).where("online_order_flag")
     headers = headers.select("sales_order_id", F.to_date("order_date").alias("order_day"))
@@ -93,6 +104,12 @@ def run_daily_sales_stream(
     consume(union_all([headers, details]), target, "daily_sales", count, every)
 
 
+def _awaited_order_arrived(draft: Draft, source: Tables) -> bool:
+    lines = draft.read(WAITING_LINES)
+    orders = narrowed_to(source.read(HEADER), lines, "sales_order_id")
+    return not orders.join(lines, "sales_order_id", "left_semi").isEmpty()
+
+
 def _current_keys(star: Release) -> StarKeys:
     """The dimensions reduced to one answer per member once, instead of in every batch."""
 

@@ -16,6 +16,10 @@ def test_a_warehouse_is_loaded_updated_and_queried(spark, sample_dir, store, tmp
     places = ["--source", sample_dir, "--warehouse", store.location]
     first = ["--cutoff", "2013-09-30", "--calendar", "2013-09-01:2013-12-31"]
     assert cli.main(["initial-load", *places, *first]) == 0
+    accounts = str(tmp_path / "accounts")
+    reconcile = ["reconcile", "--source", sample_dir, "--star", store.location]
+    assert cli.main([*reconcile, "--output", accounts]) == 0
+    assert spark.read.parquet(accounts).count() > 20
     assert cli.main(["incremental-load", *places, "--through", "2013-10-31"]) == 0
     assert (watermark(store.latest()), store.read(DW_DATE).count()) == (date(2013, 10, 31), 122)
     assert store.read(LOAD_LOG).first().from_date == date(2013, 9, 30)
@@ -47,5 +51,5 @@ def test_every_parameter_that_text_can_express_has_an_option(command, capsys):
     with pytest.raises(SystemExit):
         cli.main([command, "--help"])
     usage = capsys.readouterr().out
-    for name in inspect.signature(cli.JOBS[command]).parameters.keys() - {"approve", "properties"}:
+    for name in inspect.signature(cli.JOBS[command]).parameters.keys() - {"approve"}:
         assert f"--{name.replace('_', '-')}" in usage

@@ -8,13 +8,15 @@ from uuid import UUID, uuid4
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from starkeep import Store, Table
 from starkeep.plans import tables as t
 from starkeep.plans.intake import landing, products, queries, staged
+from starkeep.plans.sales import Days
 from starkeep.sources.catalog import CatalogTables
 from starkeep.sources.delimited import write_delimited
-from starkeep.sources.jdbc import key_ranges
+from starkeep.sources.jdbc import DatabaseTables, key_ranges
 from starkeep.sources.store import working_copy
 from tests.shop import order, read_rows
 from tests.support import bag, fetch, frame
@@ -52,6 +54,13 @@ def test_records_that_do_not_parse_are_set_aside(store, tmp_path):
     assert sorted(record.rstrip("\n") for (record,) in set_aside) == broken
 
 
+def test_a_dump_with_windows_line_ends_is_ingested(store, tmp_path):
+    dump = tmp_path / "notes.csv"
+    dump.write_bytes(b"title,id,price,at,body\r\na,1,,,x\r\nb,2,,,\r\n")
+    stored = landing.run_file_ingest(str(dump), NOTES, store, line_end="\r\n")
+    assert bag(stored) == bag([("a", 1, None, None, "x"), ("b", 2, None, None, None)])
+
+
 def test_a_dump_with_another_header_is_refused(store, tmp_path):
     dump = tmp_path / "notes.csv"
     dump.write_text("body,id,price,at,title\na,1,2,,b\n")
@@ -88,6 +97,19 @@ def test_orders_arrive_once_however_the_read_is_divided(spark, odd_dir, store, c
     assert bag(landed) == bag(fetch(odd_dir, expected))
 
 
+def test_a_database_sends_only_the_online_sales_of_the_days_asked_for(spark, odd_dir):
+    tables = Store(spark, odd_dir)
+    url, detail = database_with(tables.read(t.HEADER), "VARCHAR(26)"), tables.read(t.DETAIL)
+    detail = detail.withColumn("line_total", F.lit(1))
+    detail.toDF(*map(str.upper, detail.columns)).write.jdbc(url, "SALES.LINES")
+    names = {t.HEADER.name: "SALES.ORDERS", t.DETAIL.name: "SALES.LINES"}
+    database = DatabaseTables(spark, url, names)
+    days = Days(date(2013, 6, 30), date(2014, 12, 30), entered_since=date(2013, 7, 1))
+    wanted = detail.join(days.orders(tables), "sales_order_id", "left_semi")
+    assert bag(days.detail(database)) == bag(wanted) != bag([])
+    assert bag(days.orders(database)) == bag(days.orders(tables))
+
+
 def test_timestamp_columns_do_not_move_with_the_zone_of_the_machine(spark, store):
     last_moment, first_moment = datetime(2013, 6, 30, 23, 59, 59, 999999), datetime(2013, 7, 1)
     orders = [order(1, last_moment, 5), order(2**62 + 1, first_moment, None, entered=last_moment)]

@@ -13,7 +13,7 @@ from starkeep.plans import tables as t
 from starkeep.plans.dimensions.jobs import run_dimension_merge
 from starkeep.plans.loads import assurance, corrections, incremental, rebuild, staging
 from starkeep.plans.loads.nightly import run_nightly
-from starkeep.plans.maintenance.housekeeping import run_consolidation
+from starkeep.plans.loads.queries import catch_up_loads
 from starkeep.plans.maintenance.jobs import run_rollback
 from starkeep.plans.reports.jobs import run_view_publication
 from starkeep.plans.reports.queries import monthly_sales_report
@@ -208,8 +208,6 @@ def test_a_night_loads_what_the_calendar_held_back_and_a_rerun_changes_nothing(s
     facts = [(1096, 1, 3, 4, 140), (1097, 2, 5, 1, 10), (1461, 1, 3, 1, 35), (1462, 2, 4, 1, 7)]
     assert first["dw_fact"] == bag(facts)
     assert reasons(updated) == {(5, "unknown_product"): 2, (6, "no_lines"): 1}
-    run_consolidation(updated)
-    assert len(updated.latest().paths(t.TAKEN_ORDERS)) == 1
     run_nightly(source, updated, **night)
     assert contents(updated) == first
 
@@ -226,7 +224,7 @@ def test_a_night_is_refused_if_the_source_has_lost_too_many_members(store_of, in
 def test_published_views_show_the_tables_of_a_release(spark, updated, tmp_path):
     with updated.update() as draft:
         draft.append(t.DW_FACT, draft.read(t.DW_FACT).withColumn("date_key", F.lit(5)))
-        draft.append(t.DW_FACT, draft.read(t.DW_FACT), {1: 1, 1460: 1})
+        draft.append(t.DW_FACT, draft.read(t.DW_FACT))
         draft.replace(t.PLAIN_CUSTOMERS.table, draft.read(t.DW_CUSTOMER))
     spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}'")
     run_view_publication(updated.latest(), "published")
@@ -331,3 +329,7 @@ def test_catching_up_resumes_after_a_stop_and_equals_one_load_per_extract(
     incremental.run_catch_up(source, warehouse)
     written = [bag(warehouse.read(table)) for table in (t.LOAD_LOG, t.DW_PRODUCT, t.DW_CUSTOMER)]
     assert written == list(map(bag, catch_up_by_hand(odd_dir)))
+
+
+def test_the_catch_up_query_returns_the_log_of_its_loads(spark, odd_dir):
+    assert bag(catch_up_loads(spark, odd_dir)) == bag(catch_up_by_hand(odd_dir)[0])

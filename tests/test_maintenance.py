@@ -6,13 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from starkeep import StoreError, WatermarkError
 from starkeep.operators import history, ordered
 from starkeep.plans import tables as t
 from starkeep.plans.maintenance import jobs, queries, sql
 from starkeep.plans.maintenance.restatement import run_restatement
 from starkeep.plans.reports import queries as reports
 from starkeep.plans.reports import sql as report_sql
-from starkeep.plans.reports.jobs import FLAT_SALES, run_flat_export
+from starkeep.plans.reports.jobs import run_flat_export
 from starkeep.plans.warehouse import watermark
 from starkeep.sources.store import working_copy
 from starkeep.streaming import queries as streams
@@ -106,19 +107,29 @@ def test_a_second_backfill_updates_nothing(warehouse):
 def test_a_rollback_keeps_undated_facts_and_never_moves_the_watermark_forward(warehouse):
     stored = bag(warehouse.read(t.DW_FACT))
     jobs.run_rollback(warehouse, date(2012, 12, 31))
-    jobs.run_rollback(warehouse, date(2014, 1, 1))
+    with pytest.raises(WatermarkError, match="only reaches 2012-12-31"):
+        jobs.run_rollback(warehouse, date(2014, 1, 1))
     assert watermark(warehouse.latest()) == date(2012, 12, 31)
     kept = {row: copies for row, copies in stored.items() if row[0] is None or row[0] <= 731}
     assert bag(warehouse.read(t.DW_FACT)) == kept
 
 
-def test_exporting_a_month_again_replaces_only_that_month(warehouse, store):
-    first = bag(run_flat_export(warehouse.latest(), store))
-    folders = set(store.latest().paths(FLAT_SALES))
-    assert len(folders) == len({row[:2] for row in first})
+def test_a_rewind_leaves_the_watermark_at_its_day_wherever_it_was(warehouse):
+    jobs.rewind_warehouse(warehouse, date(2014, 1, 1))
+    assert watermark(warehouse.latest()) == date(2014, 1, 1)
+
+
+def test_exporting_a_month_again_replaces_only_that_month(spark, warehouse, tmp_path):
+    export = tmp_path / "export"
+    whole = run_flat_export(warehouse.latest(), str(export))
+    first, files = bag(whole), set(export.rglob("*.parquet"))
+    assert len({file.parent for file in files}) == len({row[:2] for row in first})
     with warehouse.update() as draft:
         draft.replace(t.DW_FACT, draft.read(t.DW_FACT).withColumn("line_total", F.lit(1)))
-    second = bag(run_flat_export(warehouse.latest(), store, months=[201212]))
-    (replaced,) = folders - set(store.latest().paths(FLAT_SALES))
-    assert replaced.endswith("=201212")
+    with pytest.raises(StoreError, match="name the months"):
+        run_flat_export(warehouse.latest(), str(export))
+    run_flat_export(warehouse.latest(), str(export), months=[201212])
+    changed = files ^ set(export.rglob("*.parquet"))
+    assert {file.parent for file in changed} == {export / "year=2012" / "month_number=12"}
+    second = bag(spark.read.parquet(str(export)).select(*whole.columns))
     assert second == bag((*r[:-1], 1) if r[:2] == (2012, 12) else r for r in first.elements())

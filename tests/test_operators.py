@@ -32,11 +32,8 @@ def test_keys_are_dense_and_do_not_depend_on_the_layout(spark, partitions):
     assert bag(keyed) == bag((*pair, key) for key, pair in enumerate(sorted(pairs), 2**40 + 1))
 
 
-@pytest.mark.parametrize("range_rows", [10, 1000], ids=["in_ranges", "one_range"])
-def test_a_known_count_changes_the_plan_but_not_the_keys(spark, monkeypatch, range_rows):
-    monkeypatch.setattr("starkeep.operators.keys.RANGE_ROWS", range_rows)
-    keyed = assign_keys(spark.range(100), "key", [F.desc("id")], after=2**40, count=100)
-    assert bool(keyed.inputFiles()) == (range_rows < 100)
+def test_keys_can_follow_a_descending_order(spark):
+    keyed = assign_keys(spark.range(100), "key", [F.desc("id")], after=2**40)
     assert bag(keyed) == bag((n, 2**40 + 100 - n) for n in range(100))
 
 
@@ -96,8 +93,16 @@ def test_rows_are_divided_by_whether_their_key_occurs_elsewhere(spark, kind, key
     assert bag(presence.having_match(table, others, "key")) == bag(present)
     assert bag(presence.lacking_match(table, others, "key")) == bag(everything) - bag(present)
     assert bag(presence.absent_keys(table, others, "key")) == bag(zip(keys[1 - start :: 2]))
-    assert bag(joins.within_range_of(table, others, "key")) >= bag(present)
-    assert joins.within_range_of(table, others.limit(0), "key").count() == 0
+    if kind != "string":
+        assert bag(joins.within_range_of(table, others, "key")) >= bag(present)
+        assert joins.within_range_of(table, others.limit(0), "key").count() == 0
+
+
+def test_a_few_old_keys_do_not_widen_the_range_of_many_new_ones(spark):
+    keys = spark.range(10**9, 2 * 10**9, 10**5).union(frame(spark, "id bigint", [(7,), (None,)]))
+    ranges = joins.covering_ranges(keys, "id")
+    assert ranges[0] == (7, 7, 1) and ranges[1].low == 10**9 and len(ranges) <= joins.MAX_RANGES
+    assert keys.where(joins.in_ranges("id", ranges)).count() == 10_001
 
 
 @pytest.mark.parametrize("words, expected", [(3, [70, 71, 900]), (2, range(70, 901))])
@@ -135,7 +140,7 @@ def test_counted_rows_are_repeated_exactly(spark):
     [
         ((1, 10, 5), "primary key broken"),
         ((None, 10, 5), "null_key"),
-        ((3, 11, 5), 'unknown parent {"missing":11'),
+        ((3, 11, 5), 'unknown key {"reference":"parent","missing":11'),
         ((3, 10, None), "required value missing"),
     ],
 )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from starkeep.operators import joins, lookups, presence, scd2
 from starkeep.operators.facts import reached_by
 from starkeep.plans import tables as t
+from starkeep.plans.loads.queries import strict_key_lookup
+from starkeep.plans.reports.jobs import flat_sales
 from starkeep.plans.reports.queries import top_products_by_month
-from starkeep.plans.sales import StarKeys, daily_sums, online_orders
+from starkeep.plans.sales import Days, StarKeys, daily_sums, online_orders
 from starkeep.sources.store import open_tables
 from tests.support import plan_of, settings
 
@@ -102,6 +104,37 @@ def test_the_days_of_a_load_and_its_columns_reach_the_scan(spark, sample_dir):
     assert "modified_date" not in re.search("ReadSchema: (.*)", plan)[1]
 
 
+def pushed_filters(rows):
+    return re.findall("PushedFilters: (.*)", plan_of(rows, "formatted"))
+
+
+def test_the_day_of_entry_reaches_the_scan(spark, sample_dir):
+    orders = Days(entered_since=date(2014, 3, 1)).orders(open_tables(spark, sample_dir))
+    assert "GreaterThanOrEqual(modified_date,2014-03-01T00:00)" in pushed_filters(orders)[0]
+
+
+def test_a_filter_on_the_member_reaches_both_scans_of_a_lookup(spark, sample_dir):
+    scans = pushed_filters(strict_key_lookup(spark, sample_dir).where("product_id = 7"))
+    assert ["EqualTo(product_id,7)" in pushed for pushed in scans] == [True, True]
+
+
+def test_an_exported_month_reaches_the_scan_as_a_range_of_keys(spark, sample_dir):
+    pushed = pushed_filters(flat_sales(open_tables(spark, sample_dir), [201212]))[0]
+    assert "GreaterThanOrEqual(date_key,701)" in pushed
+    assert "LessThanOrEqual(date_key,731)" in pushed
+
+
+def test_rows_meet_their_version_in_force_by_equality_however_many_there_are(spark):
+    day = F.date_add(F.lit(date(2012, 1, 1)), (F.col("id") % 1_400).cast("int"))
+    dates = {"valid_from": day - 1, "valid_to": day, "product_id": F.lit(1).cast("bigint")}
+    daily = spark.range(1_400).withColumns(dates).withColumnRenamed("id", "product_key")
+    one_product = F.expr("1 + id DIV 5000000")
+    sold = spark.range(5_000_000).withColumns({"product_id": one_product, "day": day})
+    keyed = lookups.with_key_in_force(sold, daily, t.PRODUCTS, "day")
+    assert re.findall("Join condition: (.*)", plan_of(keyed, "formatted")) == ["None"]
+    assert keyed.agg(F.count_if(F.expr("product_key = id % 1400"))).first()[0] == 5_000_000
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, sample_dir):
     plan = plan_of(top_products_by_month(spark, sample_dir))
     assert re.search("WindowGroupLimit .*, 10, Partial", plan)

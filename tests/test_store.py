@@ -1,5 +1,6 @@
 """Publishing tables all at once, and the scratch space behind it."""
 
+import re
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,16 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkeep import Partitioning, Store, StoreError, Table
-from starkeep.plans.maintenance.housekeeping import run_restore
 from starkeep.plans.tables import CUSTOMER
 from starkeep.session import JOB_DEFAULTS, together
-from starkeep.sources import layout
 from starkeep.sources.scratch import shared_folder, stage, staging_scope
-from tests.support import bag
+from tests.support import bag, plan_of
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 OTHERS = Table("others", {"id": "bigint"})
-TENS = Table("numbers", {"id": "bigint"}, partitioning=Partitioning("ten", "id", width=10))
+TENS = Table("numbers", {"id": "bigint"}, partitioning=Partitioning("ten", "id DIV 10"))
 
 
 def ids(rows):
@@ -93,81 +92,48 @@ def test_a_working_copy_leaves_its_original_alone(store_of):
 def test_a_rewrite_partitions_an_old_table_and_then_touches_only_what_it_names(spark, store):
     with store.update() as draft:
         draft.replace(NUMBERS, spark.range(30))
-        draft.rewrite(TENS, [5], lambda rows: rows.where("id <> 5"))
+        draft.rewrite(TENS, [0], lambda rows: rows.where("id <> 5"))
     before = set(store.latest().paths(TENS))
     with store.update() as draft:
-        draft.rewrite(TENS, [15], lambda rows: rows.where("id <> 15"))
+        draft.rewrite(TENS, [1], lambda rows: rows.where("id <> 15"))
     after = store.latest()
     assert [local(path).name for path in before - set(after.paths(TENS))] == ["ten=1"]
     assert ids(after.read(TENS)) == [n for n in range(30) if n not in (5, 15)]
-    assert ids(after.read(TENS, [29])) == list(range(20, 30))
+    assert ids(after.read(TENS, [2])) == list(range(20, 30))
 
 
-def append_counted(store, start, end):
-    rows = store.spark.range(start, end)
-    with store.update() as draft:
-        draft.append(TENS, rows, TENS.partitioning.census(rows))
-
-
-def test_counted_rows_are_split_only_if_they_are_many_and_span_partitions(store, monkeypatch):
-    monkeypatch.setattr(layout, "SPLIT_FROM_ROWS", 5)
-    for start, end in ((8, 12), (21, 29), (35, 45)):
-        append_counted(store, start, end)
-    assert folder_names(store) == ["span=8..11", "span=21..28", "ten=3", "ten=4"]
-    assert ids(store.latest().read(TENS, [11, 20, 49])) == [*range(8, 12), *range(40, 45)]
-
-
-def test_a_correction_of_one_position_leaves_its_neighbours_folders_alone(store):
-    for position in (1, 2, 3):
-        append_counted(store, position, position + 1)
-    before = set(store.latest().paths(TENS))
-    with store.update() as draft:
-        draft.rewrite(TENS, [2], lambda rows: rows.union(rows))
-    assert [local(path).name for path in before ^ set(store.latest().paths(TENS))] == [
-        "span=2..2",
-        "span=2..2",
-    ]
-    assert ids(store.read(TENS)) == [1, 2, 2, 3]
-
-
-def test_consolidation_waits_for_enough_small_folders_and_keeps_every_row(store):
-    for start in (0, 4, 8):
-        append_counted(store, start, start + 4)
-    for tolerated, expected in ((3, 3), (2, 2)):
+def test_few_rows_are_partitioned_like_many_and_spark_prunes_them(spark, store):
+    for start, end in ((8, 12), (19, 21)):
         with store.update() as draft:
-            draft.consolidate(TENS, tolerated)
-        assert len(folder_names(store)) == expected
-    assert (folder_names(store), ids(store.read(TENS))) == (["ten=0", "ten=1"], list(range(12)))
+            draft.append(TENS, spark.range(start, end))
+    assert folder_names(store) == ["ten=0", "ten=1", "ten=1", "ten=2"]
+    copy = store.working_copy()
+    with copy.update() as draft:
+        draft.append(TENS, spark.range(15, 16))
+    some = copy.latest().read(TENS, [1, 7])
+    assert ids(some) == [10, 11, 15, 19]
+    assert re.search(r"PartitionFilters: \[ten#\d+ IN \(1,7\)", plan_of(some, "formatted"))
+    assert ids(copy.latest().read(TENS, [])) == []
 
 
-def test_deleting_the_obsolete_folders_harms_no_kept_release(spark, store):
+def test_rows_are_marked_by_whether_they_were_written_after_a_release(spark, store):
     with store.update() as draft:
-        draft.replace(TENS, spark.range(20))
-        draft.replace(OTHERS, spark.range(1))
-    with pytest.raises(ZeroDivisionError), store.update() as draft:
-        draft.append(OTHERS, spark.range(9))
-        raise ZeroDivisionError
+        draft.append(NUMBERS, spark.range(1))
+    earlier = store.latest()
     with store.update() as draft:
-        draft.rewrite(TENS, [15], lambda rows: rows.where("id <> 15"))
-    with store.update() as running:
-        running.append(OTHERS, spark.range(1, 2))
-        assert len(store.obsolete_folders(keep=2)) == 1
-        obsolete = store.obsolete_folders(keep=1)
-    assert len(obsolete) == 2
-    for folder in obsolete:
-        shutil.rmtree(local(folder))
-    assert (store.read(TENS).count(), ids(store.read(OTHERS))) == (19, [0, 1])
-    with pytest.raises(StoreError, match="is gone"):
-        run_restore(store, 1)
-    run_restore(store, 2)
-    assert (store.latest().number, ids(store.read(OTHERS))) == (4, [0])
-
-
-def test_a_store_fills_in_unset_session_settings_and_respects_chosen_ones(spark, tmp_path):
+        draft.append(NUMBERS, spark.range(1, 2))
+    assert bag(store.latest().read_marked(NUMBERS, earlier, "new")) == bag([(0, False), (1, True)])
+
+
+def test_settings_are_filled_in_for_the_length_of_a_job_only(spark, tmp_path):
     session, (unset, chosen) = spark.newSession(), list(JOB_DEFAULTS)[-2:]
     session.conf.set(chosen, "7")
-    Store(session, str(tmp_path))
-    assert (session.conf.get(unset), session.conf.get(chosen)) == (JOB_DEFAULTS[unset], "7")
+    store = Store(session, str(tmp_path))
+    store.latest()
+    assert session.conf.get(unset, None) is None
+    with store.update():
+        assert (session.conf.get(unset), session.conf.get(chosen)) == (JOB_DEFAULTS[unset], "7")
+    assert (session.conf.get(unset, None), session.conf.get(chosen)) == (None, "7")
 
 
 def test_a_store_can_be_copied_to_another_place(spark, store, tmp_path):

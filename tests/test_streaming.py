@@ -4,18 +4,18 @@ import os
 import random
 import time
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from starkeep import StoreError, Table
+from starkeep import StoreError
 from starkeep.plans import tables as t
 from starkeep.plans.warehouse import watermark
 from starkeep.sources.store import Draft, open_tables, working_copy
 from starkeep.streaming import customers, products, queries, sales, sql
 from starkeep.streaming.feed import Feed
-from starkeep.streaming.upserts import UpsertedTable
 from tests import brute_force
 from tests.shop import EXTRACT_DAYS, read_rows, write_file
 from tests.support import assert_matches_sql, bag, fetch
@@ -107,18 +107,36 @@ def test_late_changes_correct_the_history(odd_dir, store, tmp_path, crash):
     assert_matches_sql(products.product_versions(store), odd_dir, sql.STREAM_PRODUCT_HISTORY)
 
 
-def test_a_small_batch_leaves_the_large_table_alone_until_enough_has_changed(spark, store):
-    upserted = UpsertedTable(Table("prices", {"id": "bigint", "price": "bigint"}), "id")
-    expected, paths = {}, []
-    for batch, ids in enumerate([range(50_000), range(3), range(2, 5), range(40_000, 60_000)]):
-        rows = spark.range(ids.start, ids.stop, numPartitions=1).withColumn("price", F.lit(batch))
-        with store.update() as draft:
-            upserted.create(draft)
-            upserted.upsert(draft, rows)
-        expected.update(dict.fromkeys(ids, batch))
-        paths.append(store.latest().paths(upserted.table))
-        assert bag(upserted.read(store.latest())) == bag(expected.items())
-    assert paths[0] == paths[1] == paths[2] != paths[3]
+def test_a_batch_of_one_product_needs_only_its_own_bucket(spark, odd_dir, store, tmp_path):
+    tables, sender = open_tables(spark, odd_dir), Sender(tmp_path, t.PRODUCT_CHANGES)
+    state = (products.PRODUCT_STATE, products.RECEIVED_CHANGES, products.PRODUCT_VERSIONS)
+
+    def folders_after(changes):
+        sender.send(changes)
+        products.run_product_upsert_stream(sender.feed, tables, store, buckets=4)
+        products.run_product_history_stream(sender.feed, store, buckets=4)
+        return {path for table in state for path in store.latest().paths(table)}
+
+    *earlier, last = read_rows(odd_dir, "product_changes")
+    (bucket,) = spark.sql(f"SELECT pmod(hash({last[3]}L), 4)").first()
+    others = {path for path in folders_after(earlier) if not path.endswith(f"bucket={bucket}")}
+    for file in (f for path in others for f in Path(urlparse(path).path).glob("*.parquet")):
+        file.write_text("Deliberately corrupted for the test, so that reading it would fail.")
+    assert others and others < folders_after([last])
+
+
+def test_lines_of_orders_that_come_later_are_loaded_then(spark, odd_dir, store, tmp_path):
+    source, sender = working_copy(spark, odd_dir), Sender(tmp_path, t.DETAIL)
+    orders, star = source.read(t.HEADER), source.latest()
+    first, second, third = thirds(odd_dir, t.DETAIL)
+    for known, deliveries in enumerate([[first], [second + third], []]):
+        with source.update() as draft:
+            draft.replace(t.HEADER, orders.where(f"pmod(hash(sales_order_id), 3) <= {known}"))
+        sender.send(*deliveries)
+        sales.run_fact_stream(sender.feed, star, star, store)
+    assert_matches_sql(store.read(t.DW_FACT), odd_dir, sql.STREAM_FACT_LOAD)
+    orphans = "SELECT count(*) FROM src_detail ANTI JOIN src_header USING (sales_order_id)"
+    assert [(store.read(sales.WAITING_LINES).count(),)] == fetch(odd_dir, orphans)
 
 
 def test_lines_wait_for_their_orders_and_orders_for_their_lines(odd_dir, store, tmp_path, crash):

@@ -137,6 +137,19 @@ def test_a_shared_day_belongs_to_the_older_version_and_an_overlap_to_the_larger_
     assert bag(keyed.select("day", "key", "town")) == bag(expected)
 
 
+def test_the_largest_key_in_force_wins_among_many_overlapping_versions(spark):
+    draw, days = random.Random(6), [date(1969, 6, 1) + timedelta(days=n) for n in range(400)]
+    starts = [(key, draw.choice("abc"), draw.randrange(400)) for key in range(300)]
+    ends = (min(start + draw.choice([0, 1, 2, 5, 30, 70]), 399) for *_, start in starts)
+    stored = [(key, code, days[start], days[end]) for (key, code, start), end in zip(starts, ends)]
+    versions = frame(spark, "key bigint, code string, valid_from date, valid_to date", stored)
+    visits = [(code, day) for code in "abcd" for day in days]
+    keys = ([v[0] for v in stored if v[1] == code and v[2] < day <= v[3]] for code, day in visits)
+    expected = [(*visit, max(in_force, default=None)) for visit, in_force in zip(visits, keys)]
+    asked = frame(spark, "code string, day date", visits)
+    assert bag(lookups.with_key_in_force(asked, versions, SHOPS, "day")) == bag(expected)
+
+
 def test_a_strict_lookup_fails_only_on_an_ambiguous_member_that_is_used(spark):
     versions = frame(spark, TABLE.ddl, [(1, "a"), (2, "twice"), (3, "twice")])
     harmless = frame(spark, "code string", [("a",), ("z",), (None,)])
