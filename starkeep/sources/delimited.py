@@ -1,8 +1,8 @@
 """Comma-separated UTF-8 text that carries every value of a table unchanged.
 
 A null is an empty field and the empty text is `""`. A quote inside a text is doubled, and a
-backslash means nothing special. Values may hold line breaks, so a file cannot be split: a large
-dump should come as many files.
+backslash means nothing special. Values may hold line breaks, and then a file cannot be split: such
+a dump should come as many files.
 """
 
 from uuid import uuid4
@@ -29,17 +29,20 @@ def write_delimited(rows: DataFrame, path: str, rows_per_file: int = 500_000) ->
     writer.option("timestampNTZFormat", TIME_FORMAT).csv(path, lineSep="\n")
 
 
-def read_delimited(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, table: Table, line_end: str = "\n", one_line_each: bool = False
+) -> DataFrame:
     """Read a dump of `table`. A file whose header names other columns fails the read.
 
     The further column `RAW_RECORD` holds the text of a record that does not parse, and is null
     for the others. Spark parses only the columns in use, so stage the result before splitting it.
+    If the records are `one_line_each`, many tasks share the reading of a large file.
     """
     reader = spark.read.schema(table.plus(**{RAW_RECORD: "string"}).ddl).options(**FORMAT)
     return reader.csv(
         path,
         lineSep=line_end,
-        multiLine=True,
+        multiLine=not one_line_each,
         enforceSchema=False,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=RAW_RECORD,

@@ -54,10 +54,11 @@ def test_records_that_do_not_parse_are_set_aside(store, tmp_path):
     assert sorted(record.rstrip("\n") for (record,) in set_aside) == broken
 
 
-def test_a_dump_with_windows_line_ends_is_ingested(store, tmp_path):
+@pytest.mark.parametrize("one_line_each", [False, True])
+def test_a_dump_with_windows_line_ends_is_ingested(store, tmp_path, one_line_each):
     dump = tmp_path / "notes.csv"
     dump.write_bytes(b"title,id,price,at,body\r\na,1,,,x\r\nb,2,,,\r\n")
-    stored = landing.run_file_ingest(str(dump), NOTES, store, line_end="\r\n")
+    stored = landing.run_file_ingest(str(dump), NOTES, store, "\r\n", one_line_each)
     assert bag(stored) == bag([("a", 1, None, None, "x"), ("b", 2, None, None, None)])
 
 
