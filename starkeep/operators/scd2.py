@@ -114,12 +114,12 @@ def new_versions(
 ) -> DataFrame:
     """The versions that `differences` calls for, new members keyed before changed ones."""
     member = dimension.member
-    incoming = delta.where("held = 0").select(member, "state.*")
+    offered = F.max(F.when(F.col("held") == 0, F.col("state"))).alias("state")
+    members = delta.groupBy(member).agg(offered, F.bool_or(F.col("held") > 0).alias("changed"))
+    classified = members.where(F.isnotnull("state")).select(member, "changed", "state.*")
     if dimension.ignore_case:
         # The compared state is folded; the version takes the snapshot's own spelling.
-        incoming = snapshot.join(incoming, member, "left_semi")
-    replaced = delta.where("held > 0").select(member, F.lit(True).alias("changed"))
-    classified = incoming.join(replaced.distinct(), member, "left").fillna({"changed": False})
+        classified = snapshot.join(classified.select(member, "changed"), member)
     keyed = assign_keys(classified, dimension.key, ["changed", member], last_key)
     return opened(keyed.select(dimension.key, member, *dimension.tracked), dimension, stamp)
 

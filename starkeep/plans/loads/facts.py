@@ -1,7 +1,6 @@
 """The steps that all loads share: taking orders, summing them, and adding them to the fact."""
 
 from dataclasses import replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -53,14 +52,17 @@ def sum_sales(keyed: DataFrame, strict: bool = False) -> Summed:
 
 
 def append_sales(draft: Draft, summed: Summed, keys: StarKeys) -> Summed:
-    """Check and write the sums of days that the fact does not have yet, and their rejects."""
+    """Check and add the sums of days that the fact does not have yet, and their rejects.
 
-    def write_facts() -> DataFrame:
-        _check(summed.facts, keys)
-        return draft.append(DW_FACT, summed.facts)
-
-    write_rejects = partial(draft.append, REJECTED_SALES, summed.rejected)
-    return Summed(*together(draft.spark, write_facts, write_rejects))
+    The files are prepared while the check runs; if it fails, none becomes part of a table.
+    """
+    facts, rejected, _ = together(
+        draft.spark,
+        lambda: draft.append(DW_FACT, summed.facts),
+        lambda: draft.append(REJECTED_SALES, summed.rejected),
+        lambda: _check(summed.facts, keys),
+    )
+    return Summed(facts, rejected)
 
 
 def merge_into_fact(draft: Draft, sums: DataFrame, keys: StarKeys | None = None) -> DataFrame:

@@ -16,8 +16,9 @@ from starkeep.operators.calendar import Calendar
 from starkeep.operators.constraints import key_violations, require_sound
 from starkeep.operators.lookups import with_key
 from starkeep.operators.rows import union_all
+from starkeep.operators.scd2 import first_versions
 from starkeep.plans import snapshots
-from starkeep.plans.dimensions.jobs import order_dates, write_first_versions
+from starkeep.plans.dimensions.jobs import order_dates
 from starkeep.plans.loads.facts import append_sales, sum_sales, take_orders
 from starkeep.plans.loads.limits import report_overlong_names, require_within_limits
 from starkeep.plans.sales import Days, StarKeys, online_orders, orders_without_lines, with_reason
@@ -57,9 +58,9 @@ def run_initial_load(
         taken, keys = together(
             draft.spark,
             lambda: take_orders(draft, source, Days(through=cutoff)),
-            lambda: _write_dimensions(source, draft, CUSTOMERS, PRODUCTS, calendar),
+            lambda: _first_keys(source, CUSTOMERS, PRODUCTS, calendar),
         )
-        _write_sales(draft, taken.keyed(keys), keys, strict)
+        _write_star(draft, CUSTOMERS, PRODUCTS, keys, taken.keyed(keys), strict)
         set_watermark(draft, cutoff)
 
 
@@ -93,8 +94,8 @@ def run_line_fact_load(source: Tables, warehouse: Store) -> None:
         start_over(draft)
         customers, products, dated = together(
             draft.spark,
-            lambda: write_first_versions(draft, PLAIN_CUSTOMERS, snapshots.account_holders(source)),
-            lambda: write_first_versions(draft, PLAIN_PRODUCTS, snapshots.products(source)),
+            lambda: first_versions(snapshots.account_holders(source), PLAIN_CUSTOMERS),
+            lambda: first_versions(snapshots.products(source), PLAIN_PRODUCTS),
             lambda: order_dates(orders),
         )
         lines = detail.join(with_key(dated, customers, CUSTOMERS), "sales_order_id")
@@ -112,12 +113,14 @@ def run_line_fact_load(source: Tables, warehouse: Store) -> None:
         references = {"date_key": dated, "customer_key": customers, "product_key": products}
         together(
             draft.spark,
+            lambda: draft.replace(DW_LINE_FACT, facts),
             lambda: require_sound(facts, DW_LINE_FACT, references),
+            lambda: draft.replace(PLAIN_CUSTOMERS.table, customers),
+            lambda: draft.replace(PLAIN_PRODUCTS.table, products),
             lambda: draft.replace(DW_ORDER_DATE, dated),
             lambda: draft.replace(SHARED_LINE_KEYS, key_violations(facts, GRAIN)),
             lambda: draft.replace(REJECTED_SALES, sales.where(F.isnotnull("reason"))),
         )
-        draft.replace(DW_LINE_FACT, facts)
 
 
 def _rebuild(
@@ -131,27 +134,39 @@ def _rebuild(
     """Build a star that no increment will continue, and so needs no record of what it took."""
     with warehouse.update() as draft:
         start_over(draft)
-        keys = _write_dimensions(source, draft, PLAIN_CUSTOMERS, products, calendar)
-        _write_sales(draft, keys.key_sales(days.orders(source), days.detail(source)), keys, strict)
+        keys = _first_keys(source, PLAIN_CUSTOMERS, products, calendar)
+        sales = keys.key_sales(days.orders(source), days.detail(source))
+        _write_star(draft, PLAIN_CUSTOMERS, products, keys, sales, strict)
 
 
-def _write_dimensions(
-    source: Tables, draft: Draft, customers: Dimension, products: Dimension, calendar: Calendar
+def _first_keys(
+    source: Tables, customers: Dimension, products: Dimension, calendar: Calendar
 ) -> StarKeys:
-    written = together(
-        draft.spark,
-        lambda: write_first_versions(draft, customers, snapshots.individuals(source)),
-        lambda: write_first_versions(draft, products, snapshots.products(source)),
-        lambda: write_calendar(draft, calendar),
+    individuals = snapshots.individuals(source)
+    versions = together(
+        individuals.sparkSession,
+        lambda: first_versions(individuals, customers),
+        lambda: first_versions(snapshots.products(source), products),
     )
-    return StarKeys(calendar, *written[:2], with_key)
+    return StarKeys(calendar, *versions, with_key)
 
 
-def _write_sales(draft: Draft, keyed: DataFrame, keys: StarKeys, strict: bool) -> None:
+def _write_star(
+    draft: Draft,
+    customers: Dimension,
+    products: Dimension,
+    keys: StarKeys,
+    sales: DataFrame,
+    strict: bool,
+) -> None:
+    def write_dimensions() -> None:
+        draft.replace(customers.table, keys.customers)
+        draft.replace(products.table, keys.products)
+        write_calendar(draft, keys.calendar)
+        report_overlong_names(draft)
+
     together(
-        draft.spark,
-        lambda: append_sales(draft, sum_sales(keyed, strict), keys),
-        lambda: report_overlong_names(draft),
+        draft.spark, lambda: append_sales(draft, sum_sales(sales, strict), keys), write_dimensions
     )
     if strict:
         require_within_limits(draft)

@@ -17,6 +17,7 @@ from starkeep.operators.joins import look_up
 from starkeep.plans.tables import DIMENSIONS, MEASURES, PRODUCTS
 from starkeep.plans.warehouse import STAR_TABLES, calendar_of, dated_facts, with_member
 from starkeep.schema import Dimension, Table
+from starkeep.session import job_settings
 from starkeep.sources.catalog import publish_views
 from starkeep.sources.store import Release, Store
 
@@ -100,7 +101,8 @@ def run_flat_export(star: Release, path: str, months: Collection[int] | None = N
     writer = flat_sales(star, months).hint("rebalance", *folders).write.partitionBy(*folders)
     if months is not None:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    with job_settings(star.spark):
+        writer.parquet(path)
     return star.spark.read.schema(FLAT_SALES.ddl).parquet(path).select(*FLAT_SALES.columns)
 
 
