@@ -35,6 +35,8 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer than
     `shingle_words` words is one shingle, and a null or wordless text has the fingerprint 0.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
 
     def fingerprints(texts: pa.Array) -> Arrays:
         encoded = texts.cast(pa.large_binary()).to_pylist()
@@ -66,13 +68,12 @@ def drop_near_duplicates(
     The row with the smallest `doc_id` stays, null ids counting last. Among rows that share it, a
     hash of the text decides; among those that share the text too, the values of the other columns.
     """
-    identity = F.xxhash64("doc_id", whole_text())
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", identity.alias("row"))
-    prints = with_fingerprint(docs, shingle_words).select("fingerprint", order.alias("order"))
+    unnamed, digest = F.isnull("doc_id").alias("unnamed"), F.xxhash64(whole_text()).alias("digest")
+    identity = F.struct(unnamed, "doc_id", digest)
+    prints = with_fingerprint(docs, shingle_words).select("fingerprint", identity.alias("row"))
     prints = stage(prints)
-    groups = group_minimum(prints, "order", max_distance, bucket_rows)
-    copies = prints.groupBy(F.col("order.row").alias("row")).count()
-    staying = stage(copies.join(groups.select("minimum.row").distinct(), "row", "left_semi"))
+    firsts = group_minimum(prints, "row", max_distance, bucket_rows).select("minimum").distinct()
+    staying = stage(prints.groupBy("row").count().join(firsts.toDF("row"), "row", "left_semi"))
     row = unused_name(docs, "row")
 
     def rows_among(chosen: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import corpus_pipeline
 from starkeep.llm import queries
 from starkeep.sources.scratch import stage
 from tests.llm.corpus import in_fold, odd_tables, prose, write_tables
-from tests.support import bag
+from tests.support import bag, settings
+from tests.test_executor_loss import losing_shuffle_output, many_tasks
 
 VERDICT = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 PACKED = (
@@ -58,6 +59,14 @@ def test_classifiers_score_every_odd_row(spark, odd_corpus, query, fold, of):
     assert all(0 <= row.score <= 1 for row in scored)
 
 
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.language_model_scores])
+def test_results_survive_lost_shuffle_output(spark, sample_dir, query):
+    with settings(spark, many_tasks(spark)), losing_shuffle_output(spark) as retried_stages:
+        result = stage(query(spark, sample_dir))
+        assert retried_stages() > 0
+    assert bag(result) == bag(query(spark, sample_dir))
+
+
 def test_stages_pass_on_the_columns_and_values_of_odd_rows(spark, odd_corpus):
     given = docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
     for _, step in corpus_pipeline.STAGES[:-1]:
