@@ -9,25 +9,20 @@ of each row are looked up in a hash table.
 import base64
 import os
 from collections.abc import Mapping
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.arrays import HashIndex, offsets_of, ranges
 from starkeep.llm.columns import whole_text
+from starkeep.llm.pieces import split_pieces
 from starkeep.llm.tasks import Arrays, with_computed
-from starkeep.llm.words import SPACE, utf8_bytes
+from starkeep.llm.words import utf8_bytes
 
-# The pattern whose matches the rank files were made for.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# The first bytes of all white-space characters in UTF-8.
-WHITE_SPACE_LEADS = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3)
 # The longest piece of each matrix, in bytes.
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 # As an id it pads a row, and as a rank it marks a pair that is no token.
@@ -101,12 +96,10 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    fragments, text_offsets = _fragments(texts)
-    split = list(map(regex.compile(SPLIT_PATTERN).findall, fragments.dictionary.to_pylist()))
-    pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
-    by_piece = _encode_pieces(pieces.dictionary, vocabulary)
-    by_fragment = _concatenate(by_piece.take(pieces.indices), offsets_of(list(map(len, split))))
-    return _concatenate(by_fragment.take(fragments.indices), text_offsets)
+    pieces, offsets = split_pieces(texts)
+    numbered = pieces.dictionary_encode()
+    ids = _encode_pieces(numbered.dictionary.cast(pa.binary()), vocabulary).take(numbered.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
 
 
 def _decode(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
@@ -117,28 +110,6 @@ def _decode(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     return pc.binary_join(spelled, b"")
 
 
-def _fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut the texts before each space that precedes a visible character.
-
-    A match of the pattern always starts there, so it need only be run on the distinct fragments.
-    Also returns the offsets of each text's fragments.
-    """
-    content, offsets = utf8_bytes(texts)
-    starts = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == SPACE)
-    starts[spaces] = ~np.isin(content[spaces + 1], WHITE_SPACE_LEADS)
-    starts[offsets] = True
-    cuts = np.flatnonzero(starts)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-    fragments = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-    return fragments.dictionary_encode(), np.searchsorted(cuts, offsets)
-
-
-def _concatenate(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
-    """Join the lists between consecutive `offsets` into one each."""
-    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
-
-
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each piece; a piece that is a token as a whole is not merged at all."""
     content, offsets = utf8_bytes(pieces)
@@ -167,7 +138,8 @@ def _merge_rows(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     The last column is always padding, so it also serves as the left neighbour of the first.
     """
     result = np.full_like(ids, NONE)
-    ranks = vocabulary.rank(ids, np.roll(ids, -1, axis=1))
+    ranks, paired = np.full_like(ids, NONE), ids[:, 1:] != NONE
+    ranks[:, :-1][paired] = vocabulary.rank(ids[:, :-1][paired], ids[:, 1:][paired])
     origins = np.arange(len(ids))
     while len(origins):
         width = ids.shape[1]

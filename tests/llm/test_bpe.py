@@ -2,11 +2,15 @@
 
 import random
 from hashlib import sha256
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from starkeep.llm import bpe
+from starkeep.llm.pieces import SPLIT_PATTERN, split_pieces
 from starkeep.llm.queries import token_round_trip
 from tests.llm.corpus import ODD_TEXTS, column, documents, odd_tables, prose
 from tests.support import bag, frame
@@ -14,7 +18,7 @@ from tests.support import bag, frame
 
 def library_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -24,6 +28,25 @@ def assert_same_ids(spark, vocabulary, texts):
     assert encoded == [expected(text or "") for text in texts]
 
 
+def test_the_pieces_are_the_matches_of_the_pattern():
+    draw, alphabet = random.Random(3), "  \n\u2003\x1c'''stlvermdS1².é🙂"
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 12))) for _ in range(50_000)]
+    pieces, offsets = split_pieces(pa.array(texts))
+    found = pieces.cast(pa.string()).to_pylist()
+    expected = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert [found[start:end] for start, end in pairwise(offsets)] == expected
+
+
+@pytest.mark.parametrize("member, kind", [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(member, kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    _, offsets = split_pieces(pa.array([member + character for character in everything]))
+    joining = (c for c, (start, end) in zip(everything, pairwise(offsets)) if end - start == 1)
+    assert "".join(joining) == bytes(matcher.encode_ordinary(everything)).decode()
+
+
 def test_ordinary_and_odd_texts(spark, vocabulary):
     texts = [*ODD_TEXTS, *(prose(1, 300, lang) for lang in ("aa", "bb", "cc"))]
     assert_same_ids(spark, vocabulary, texts)
