@@ -21,7 +21,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of `struct` as columns, replacing those of the same names.
 
     The struct passes through a generator, so a later filter on one of its fields reads the
-    computed value instead of computing it again.
+    computed value instead of computing it again. In return, it is computed even if unused.
     """
     added = rows.select(F.inline(F.array(struct))).columns
     replaced = {name.lower() for name in added}

@@ -39,7 +39,7 @@ class Rules:
 
 def apply_rules(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
     """Add the columns of `with_measures` and `remove_boilerplate`, and the verdict `kept`."""
-    cleaned = remove_boilerplate(with_measures(docs, rules), rules, host)
+    cleaned = _cleaned(with_measures(docs, rules), _removals(docs, rules, host), host)
     left = F.col("n_words") - F.col("n_removed_words")
     needed = F.greatest(F.lit(rules.min_words_left), F.col("n_words") * rules.min_share_left)
     depleted = (F.col("n_removed_lines") > 0) & (left < needed)
@@ -87,10 +87,18 @@ def remove_boilerplate(docs: DataFrame, rules: Rules = Rules(), host: str = "sou
     copies are left to deduplication. Rows with a null host share one. Lines without a letter
     always stay, and a null text stays null.
     """
-    identity = F.xxhash64("doc_id", host, whole_text())
+    return _cleaned(docs, _removals(docs, rules, host), host)
+
+
+def _identity(host: str) -> Column:
+    return F.struct("doc_id", F.xxhash64(host, whole_text()).alias("content"))
+
+
+def _removals(docs: DataFrame, rules: Rules, host: str) -> DataFrame:
+    """The identity of each row that has boilerplate, with those `lines` and their `words`."""
     summaries = stage(
         docs.select(
-            identity.alias("row"),
+            _identity(host).alias("row"),
             F.xxhash64(host).alias("host"),
             F.xxhash64(whole_text()).alias("digest"),
             F.transform(F.split(whole_text(), "\n"), _line_summary).alias("lines"),
@@ -98,11 +106,14 @@ def remove_boilerplate(docs: DataFrame, rules: Rules = Rules(), host: str = "sou
     )
     lines = summaries.select("row", "host", "digest", F.inline("lines")).dropna(subset="line")
     hits = lines.join(_boilerplate(summaries, lines, rules), ["host", "line"], "left_semi")
-    row, removal = unused_name(docs, "row"), unused_name(docs, "removal")
-    by_row = hits.select("row", "number", "words").distinct().groupBy(F.col("row").alias(row))
     gathered = F.struct(F.collect_list("number").alias("lines"), F.sum("words").alias("words"))
-    removals = stage(by_row.agg(gathered.alias(removal)))
-    joined = docs.withColumn(row, identity).join(removals, row, "left")
+    by_row = hits.select("row", "number", "words").distinct().groupBy("row")
+    return stage(by_row.agg(gathered.alias("removal")))
+
+
+def _cleaned(docs: DataFrame, removals: DataFrame, host: str) -> DataFrame:
+    row, removal = unused_name(docs, "row"), unused_name(docs, "removal")
+    joined = docs.withColumn(row, _identity(host)).join(removals.toDF(row, removal), row, "left")
     removed = F.col(removal)["lines"]
     added = {
         "clean_text": F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(removed)),
