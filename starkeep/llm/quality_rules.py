@@ -1,7 +1,8 @@
 """Rule-based quality filtering, with boilerplate found by its frequency across a host's documents.
 
 Everything here is Spark's own functions. Lines travel as 64-bit hashes, counts are combined before
-they are shuffled, and texts are shuffled only if the caller keeps a column that holds them.
+they are shuffled, and texts are shuffled only if the caller keeps them and the list of lines to
+remove is too large to broadcast.
 """
 
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.llm.columns import let, quoted, unused_name, whole_text, with_fields
+from starkeep.llm.decisions import broadcast_if_small
 from starkeep.sources.scratch import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -108,7 +110,8 @@ def _removals(docs: DataFrame, rules: Rules, host: str) -> DataFrame:
     hits = lines.join(_boilerplate(summaries, lines, rules), ["host", "line"], "left_semi")
     gathered = F.struct(F.collect_list("number").alias("lines"), F.sum("words").alias("words"))
     by_row = hits.select("row", "number", "words").distinct().groupBy("row")
-    return stage(by_row.agg(gathered.alias("removal")))
+    removals = stage(by_row.agg(gathered.alias("removal")))
+    return broadcast_if_small(removals, 4 * F.size("removal.lines").cast("bigint"))
 
 
 def _cleaned(docs: DataFrame, removals: DataFrame, host: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starkeep.llm import golay
 from starkeep.llm.arrays import hash_pairs
 from starkeep.llm.columns import quoted, unused_name, whole_text
+from starkeep.llm.decisions import broadcast_if_small
 from starkeep.llm.tasks import Arrays, map_partitions, with_computed
 from starkeep.operators.components import smallest_connected
 from starkeep.sources.scratch import stage
@@ -73,20 +74,22 @@ def drop_near_duplicates(
     prints = with_fingerprint(docs, shingle_words).select("fingerprint", identity.alias("row"))
     prints = stage(prints)
     firsts = group_minimum(prints, "row", max_distance, bucket_rows).select("minimum").distinct()
-    staying = stage(prints.groupBy("row").count().join(firsts.toDF("row"), "row", "left_semi"))
+    stays = firsts.select(F.col("minimum").alias("row"), F.lit(True).alias("stays"))
+    judged = prints.groupBy("row").count().join(stays, "row", "left")
+    surplus = stage(judged.where("stays IS NULL OR count > 1"))
     row = unused_name(docs, "row")
 
-    def rows_among(chosen: DataFrame) -> DataFrame:
-        wanted = chosen.select(F.col("row").alias(row))
-        return docs.withColumn(row, identity).join(wanted, row, "left_semi")
+    def matched(listed: DataFrame, how: str) -> DataFrame:
+        wanted = broadcast_if_small(listed.select(F.col("row").alias(row)))
+        return docs.withColumn(row, identity).join(wanted, row, how)
 
-    once = rows_among(staying.where("count = 1")).drop(row)
-    repeated = staying.where("count > 1")
+    once, repeated = matched(surplus, "left_anti").drop(row), surplus.where("stays")
     if repeated.isEmpty():
         return once
     columns = [quoted(name) for name in docs.columns]
     first = F.min_by(F.struct(*columns), F.struct(*columns).cast("string")).alias("first")
-    return once.unionByName(rows_among(repeated).groupBy(row).agg(first).select("first.*"))
+    chosen = matched(repeated, "left_semi").groupBy(row).agg(first)
+    return once.unionByName(chosen.select("first.*"))
 
 
 def group_minimum(prints: DataFrame, value: str, max_distance: int, bucket_rows: int) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from starkeep.llm import queries
+from starkeep.llm import decisions, queries
 from starkeep.sources.scratch import stage
 from tests.llm.corpus import in_fold, odd_tables, prose, write_tables
 from tests.support import bag, settings
@@ -78,10 +78,13 @@ def test_stages_pass_on_the_columns_and_values_of_odd_rows(spark, odd_corpus):
     assert bag(packed.where("token_start = 0").select("doc_id")) == bag(docs.select("doc_id"))
 
 
-def test_each_stage_removes_what_it_is_for_and_clean_documents_stay(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, decisions.BROADCAST_BYTES], ids=["shuffled", "broadcast"])
+def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(decisions, "BROADCAST_BYTES", limit)
     footer = prose(999, 12)
     texts = [f"{prose(n)}\n{footer}" for n in range(40)]
     unwanted = ["1234 " * 80, prose(100, 20), "kalo mitu rena " * 40, texts[3].upper(), prose(7)]
     rows = [(n, text, "aa", "site") for n, text in enumerate(texts + unwanted)]
-    packed = corpus_pipeline.run(spark, write_tables(tmp_path, documents=rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        packed = corpus_pipeline.run(spark, write_tables(tmp_path, documents=rows))
     assert sorted(row.doc_id for row in packed.collect()) == list(range(40))
