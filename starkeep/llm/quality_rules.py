@@ -5,6 +5,7 @@ they are shuffled, and texts are shuffled only if the caller keeps them and the
 remove is too large to broadcast.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,13 @@ from starkeep.llm.decisions import broadcast_if_small
 from starkeep.sources.scratch import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
+OTHER_SPACE = r"[\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 # Lines are compared by their letters alone, so dates, counters and punctuation do not part them.
-NOT_LETTERS = r"[^\p{L}\p{M}]+"
+NOT_LETTERS = r"[^\p{L}\p{M}\n]+"
 WINDOW_WORDS = 3
+# A window's key is its 32-bit hash, followed by this many bits for the place of its first word.
+START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -77,7 +81,7 @@ def with_measures(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    measured = with_fields(docs, let(F.regexp_extract_all(text, F.lit(WORD), 0), measures))
+    measured = with_fields(docs, let(_words(text), measures))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
 
@@ -97,31 +101,35 @@ def _identity(host: str) -> Column:
 
 
 def _removals(docs: DataFrame, rules: Rules, host: str) -> DataFrame:
-    """The identity of each row that has boilerplate, with those `lines` and their `words`."""
+    """The identity of each row that has boilerplate, with the numbers of those `lines`."""
     summaries = stage(
         docs.select(
             _identity(host).alias("row"),
             F.xxhash64(host).alias("host"),
             F.xxhash64(whole_text()).alias("digest"),
-            F.transform(F.split(whole_text(), "\n"), _line_summary).alias("lines"),
+            _line_hashes(whole_text()).alias("lines"),
         )
     )
-    lines = summaries.select("row", "host", "digest", F.inline("lines")).dropna(subset="line")
+    numbered = F.posexplode("lines").alias("number", "line")
+    lines = summaries.select("row", "host", "digest", numbered).dropna(subset="line")
     hits = lines.join(_boilerplate(summaries, lines, rules), ["host", "line"], "left_semi")
-    gathered = F.struct(F.collect_list("number").alias("lines"), F.sum("words").alias("words"))
-    by_row = hits.select("row", "number", "words").distinct().groupBy("row")
-    removals = stage(by_row.agg(gathered.alias("removal")))
-    return broadcast_if_small(removals, 4 * F.size("removal.lines").cast("bigint"))
+    removals = stage(hits.groupBy("row").agg(F.collect_set("number").alias("lines")))
+    return broadcast_if_small(removals, 4 * F.size("lines").cast("bigint"))
 
 
 def _cleaned(docs: DataFrame, removals: DataFrame, host: str) -> DataFrame:
     row, removal = unused_name(docs, "row"), unused_name(docs, "removal")
     joined = docs.withColumn(row, _identity(host)).join(removals.toDF(row, removal), row, "left")
-    removed = F.col(removal)["lines"]
+    removed, lines = F.col(removal), F.split(whole_text(), "\n")
+
+    def staying(each: Column) -> Column:
+        return _joined(each, F.array_except(F.sequence(F.lit(0), F.size(each) - 1), removed))
+
+    words = F.size(_words(let(lines, lambda each: _joined(each, removed))))
     added = {
-        "clean_text": F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(removed)),
+        "clean_text": F.when(removed.isNull(), F.col("text")).otherwise(let(lines, staying)),
         "n_removed_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("bigint"),
-        "n_removed_words": F.coalesce(F.col(removal)["words"], F.lit(0)),
+        "n_removed_words": F.when(removed.isNull(), 0).otherwise(words).cast("bigint"),
     }
     return joined.withColumns(added).drop(row, removal)
 
@@ -135,36 +143,38 @@ def _boilerplate(summaries: DataFrame, lines: DataFrame, rules: Rules) -> DataFr
     return stage(widespread.select("host", "line"))
 
 
-def _line_summary(line: Column, number: Column) -> Column:
-    letters = F.lower(F.regexp_replace(line, NOT_LETTERS, ""))
-    return F.struct(
-        let(letters, lambda normal: F.when(normal != "", F.xxhash64(normal))).alias("line"),
-        number.alias("number"),
-        F.regexp_count(line, F.lit(WORD)).alias("words"),
-    )
+def _words(text: Column) -> Column:
+    """Splitting at one plain character spares a match of a pattern for every word."""
+    return F.array_remove(F.split(F.regexp_replace(text, OTHER_SPACE, " "), " "), "")
+
 
+def _line_hashes(text: Column) -> Column:
+    """The hash of each line's letters in lower case; null for a line without any."""
+    unspaced = F.replace(text, F.lit(" "))
+    lines = F.split(F.lower(F.regexp_replace(unspaced, NOT_LETTERS, "")), "\n")
+    return F.transform(lines, lambda letters: F.when(letters != "", F.xxhash64(letters)))
 
-def _without_lines(numbers: Column) -> Column:
-    def others(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    return let(F.split(whole_text(), "\n"), others)
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting a text's windows brings equal ones together without a shuffle."""
+    """Sorting a text's windows brings equal ones together without a shuffle.
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    All windows are sorted by a hash. Only those that share it are spelled out and sorted again,
+    so a collision costs a comparison and never changes the count.
+    """
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["words"] for step in (-1, 1))
-            return (own["words"] == before) | (own["words"] == after)
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(WINDOW_WORDS)]
+
+    def key(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("bigint"), START_BITS) + start
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, place: Column) -> Column:
@@ -172,6 +182,20 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    count = let(let(F.sort_array(windows), repeated_starts), covered)
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), key)
+    suspects = _sharing(keys, lambda key: F.shiftright(key, START_BITS))
+    repeated = _sharing(F.transform(suspects, spelled), lambda window: window["words"])
+    count = let(F.sort_array(repeated["start"]), covered)
     return F.when(F.size(words) > WINDOW_WORDS, count).otherwise(0)
+
+
+def _sharing(values: Column, leading: Callable[[Column], Column]) -> Column:
+    """Those of `values` that share their `leading` part, by which they sort, with another."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(own: Column, place: Column) -> Column:
+            return leading(own).isin(*(leading(F.get(ordered, place + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), twins)

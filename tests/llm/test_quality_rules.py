@@ -2,6 +2,7 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from starkeep.llm.quality_rules import Rules, apply_rules, keep_clean, with_measures
 from starkeep.llm.queries import quality_verdicts
@@ -29,6 +30,23 @@ def test_words_in_overlapping_windows_count_once(spark):
     assert column(measured, "n_repeat_words") == list(counts.values())
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    count = 300_000
+    window = [F.concat(F.lit("w"), (F.col("id") + step).cast("string")) for step in range(3)]
+    assert spark.range(count - 2).select(F.hash(*window)).distinct().count() < count - 2
+    text = " ".join(f"w{n}" for n in range(count))
+    measured = with_measures(documents(spark, [text, f"{text} w7 w8 w9"]))
+    assert column(measured, "n_repeat_words") == [0, 6]
+
+
+def test_lines_without_letters_do_not_shift_the_line_that_goes(spark):
+    around = "\n 12 \r\n\u2028\n\nİΣ {}\n"
+    texts = [around.format(prose(n)) + f"{FOOTER}\n\x0b\n" for n in range(6)]
+    judged = apply_rules(documents(spark, texts))
+    assert column(judged, "clean_text") == [text.replace(f"{FOOTER}\n", "") for text in texts]
+    assert column(judged, "n_removed_words") == [len(FOOTER.split())] * 6
+
+
 def test_a_line_is_removed_only_where_its_host_repeats_it(spark):
     footers = [FOOTER, FOOTER.upper(), "page 4 of 10, all rights reserved.\r"] * 2
     busy = [(n, f"{prose(n)}\n\n---\n{footer}", "aa", None) for n, footer in enumerate(footers)]
