@@ -24,7 +24,8 @@ from starkeep.sources.scratch import stage
 SEGMENT_LENGTHS = (32, 8, 2)
 # A task tightens its thresholds after this many candidates.
 STEP_ROWS = 256
-COMPONENTS_AT_ONCE = 1 << 20
+# Survivors are scored in runs that fit a processor's cache.
+COMPONENTS_AT_ONCE = 1 << 16
 # Bounds are doubles; this share of the squared norms covers their rounding many times over.
 ROUNDING = 1e-9
 LONG = np.iinfo(np.int64)
@@ -98,6 +99,9 @@ class _Block:
         vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
         levels = [segment_statistics(vectors, length) for length in SEGMENT_LENGTHS]
         norms = np.square(vectors, dtype=float).sum(axis=1)
+        # No partial sum of an inner product exceeds the larger of the two squared norms.
+        if norms.max(initial=0) < 2**31:
+            vectors = vectors.astype(np.int32)
         return cls(rows["vec_id"].to_numpy(), vectors, norms, levels)
 
 
@@ -138,17 +142,19 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.T
 def _survivors(
     queries: _Block, candidates: _Block, to_beat: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose distance, by every bound, may be small enough to reach `to_beat`."""
-    norms = queries.norms[:, None] + candidates.norms
-    needed = np.where(to_beat == LONG.min, -np.inf, to_beat)
-    allowed = norms * (1 + ROUNDING) - 2 * needed[:, None]
-    alive = queries.ids[:, None] != candidates.ids
+    """The pairs whose distance, by every bound, may be small enough to reach `to_beat`.
+
+    The statistics have the same norms as the vectors that they describe. So the norms cancel from
+    the bound and the distance allowed, and the statistics' inner product is left to compare.
+    """
+    slack = ROUNDING * (queries.norms + candidates.norms.max(initial=0))
+    needed = np.where(to_beat == LONG.min, -np.inf, to_beat - slack)
+    alive = candidates.ids[:, None] != queries.ids
     for asking, offered in zip(queries.levels, candidates.levels):
-        columns = np.flatnonzero(alive.any(axis=0))
-        # The statistics have the same norms as the vectors that they describe.
-        lower_bound = norms[:, columns] - 2 * (asking @ offered[columns].T)
-        alive[:, columns] &= lower_bound <= allowed[:, columns]
-    return np.nonzero(alive)
+        rows = np.flatnonzero(alive.any(axis=1))
+        alive[rows] &= offered[rows] @ asking.T >= needed
+    offered, asking = np.nonzero(alive)
+    return asking, offered
 
 
 def _scores(
@@ -159,7 +165,7 @@ def _scores(
     step = max(COMPONENTS_AT_ONCE // queries.vectors.shape[1], 1)
     for start in range(0, len(asking), step):
         part = slice(start, start + step)
-        pairs = queries.vectors[asking[part]], candidates.vectors[offered[part]]
+        pairs = queries.vectors.take(asking[part], 0), candidates.vectors.take(offered[part], 0)
         scores[part] = np.einsum("ij,ij->i", *pairs)
     for pair in np.flatnonzero(queries.norms[asking] * candidates.norms[offered] >= 2.0**124):
         unbounded = queries.vectors[asking[pair]].astype(object) @ candidates.vectors[offered[pair]]

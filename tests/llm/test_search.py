@@ -40,6 +40,13 @@ def test_search_equals_brute_force(spark, spread, width, blocks):
     assert bag(found) == bag(brute_force(rows[::90], rows, 10))
 
 
+@pytest.mark.parametrize("largest", [46_340, 46_341], ids=["32 bits", "64 bits"])
+def test_scores_are_exact_on_both_sides_of_the_32_bit_range(spark, largest):
+    rows = [(1, [largest]), (2, [largest]), (3, [-largest]), (4, [largest - 1]), (5, [1])]
+    vectors = frame(spark, VECTORS, rows)
+    assert bag(top_k(vectors, vectors, query_block_rows=2)) == bag(brute_force(rows, rows, 10))
+
+
 def test_odd_vectors_have_a_defined_part(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [2**62, -7, 5]), (5, [-(2**62), 1]), (6, [0, 0])]
     others = [(None, [9, 9]), (7, None), (8, [1, None]), (1, [1, 2]), (2, [4, 4])]
