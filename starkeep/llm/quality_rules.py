@@ -1,8 +1,8 @@
 """Rule-based quality filtering, with boilerplate found by its frequency across a host's documents.
 
 Everything here is Spark's own functions. Lines travel as 64-bit hashes, counts are combined before
-they are shuffled, and texts are shuffled only if the caller keeps them and the list of lines to
-remove is too large to broadcast.
+they are shuffled, and texts are shuffled only if the list of affected documents is too large to
+broadcast.
 """
 
 from collections.abc import Callable
@@ -31,14 +31,15 @@ class Rules:
 
     A text fails by itself if it has fewer than `min_words` words or more than `max_repeat_percent`
     of them in repeated windows. A line is boilerplate on a host if more than `max_line_docs` of
-    the host's documents, and more than `max_line_share` of them, hold it. A document is depleted
-    if removing boilerplate leaves it fewer than `min_words_left` or `min_share_left` of its words.
+    the host's documents hold it, whatever the host's size; only a caller who sets `max_line_share`
+    requires more than that share of them too. A document is depleted if removing boilerplate
+    leaves it fewer than `min_words_left` or `min_share_left` of its words.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_docs: int = 5
-    max_line_share: float = 0.01
+    max_line_share: float | None = None
     min_words_left: int = 25
     min_share_left: float = 0.3
 
@@ -47,8 +48,7 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -
     """Add the columns of `with_measures` and `remove_boilerplate`, and the verdict `kept`."""
     cleaned = _cleaned(with_measures(docs, rules), _removals(docs, rules, host), host)
     left = F.col("n_words") - F.col("n_removed_words")
-    needed = F.greatest(F.lit(rules.min_words_left), F.col("n_words") * rules.min_share_left)
-    depleted = (F.col("n_removed_lines") > 0) & (left < needed)
+    depleted = (F.col("n_removed_lines") > 0) & _too_few(left, rules)
     return cleaned.withColumns({"depleted": depleted, "kept": ~F.col("base_failed") & ~depleted})
 
 
@@ -92,6 +92,10 @@ def remove_boilerplate(docs: DataFrame, rules: Rules = Rules(), host: str = "sou
     Documents with equal texts count as one, so being copied does not turn a text into boilerplate;
     copies are left to deduplication. Rows with a null host share one. Lines without a letter
     always stay, and a null text stays null.
+
+    Near copies repeat each other's lines, so all of them could end up depleted. Their common lines
+    therefore stay in one text: that with the smallest `doc_id` among the depleted ones that do not
+    fail by themselves. It still loses the lines that the host's other documents repeat.
     """
     return _cleaned(docs, _removals(docs, rules, host), host)
 
@@ -100,6 +104,10 @@ def _identity(host: str) -> Column:
     return F.struct("doc_id", F.xxhash64(host, whole_text()).alias("content"))
 
 
+def _too_few(left: Column, rules: Rules) -> Column:
+    return left < F.greatest(F.lit(rules.min_words_left), F.col("n_words") * rules.min_share_left)
+
+
 def _removals(docs: DataFrame, rules: Rules, host: str) -> DataFrame:
     """The identity of each row that has boilerplate, with the numbers of those `lines`."""
     summaries = stage(
@@ -107,16 +115,58 @@ def _removals(docs: DataFrame, rules: Rules, host: str) -> DataFrame:
             _identity(host).alias("row"),
             F.xxhash64(host).alias("host"),
             F.xxhash64(whole_text()).alias("digest"),
-            _line_hashes(whole_text()).alias("lines"),
+            _line_hashes(whole_text()).alias("line"),
+            _line_words(whole_text()).alias("words"),
         )
     )
-    numbered = F.posexplode("lines").alias("number", "line")
-    lines = summaries.select("row", "host", "digest", numbered).dropna(subset="line")
+    document = ["row", "host", "digest", "n_words"]
+    numbered = F.posexplode(F.arrays_zip("line", "words")).alias("number", "each")
+    lines = summaries.withColumn("n_words", _total(F.col("words"))).select(*document, numbered)
+    lines = lines.select(*document, "number", "each.*").dropna(subset="line")
     hits = lines.join(_boilerplate(summaries, lines, rules), ["host", "line"], "left_semi")
-    removals = stage(hits.groupBy("row").agg(F.collect_set("number").alias("lines")))
+    listed = F.collect_set(F.struct("number", "line", "words")).alias("hits")
+    left = F.col("n_words") - _total(F.col("hits.words"))
+    affected = stage(hits.groupBy(*document).agg(listed).withColumn("words_left", left))
+
+    spared = _spared(docs, affected.select(*document, "words_left", F.inline("hits")), rules, host)
+    going = F.array_except("hits.number", F.coalesce("spared", F.array())).alias("lines")
+    removals = affected.join(spared, "row", "left").select("row", going)
+    removals = stage(removals.where(F.size("lines") > 0))
     return broadcast_if_small(removals, 4 * F.size("lines").cast("bigint"))
 
 
+def _spared(docs: DataFrame, hits: DataFrame, rules: Rules, host: str) -> DataFrame:
+    """Each `row` that stands for a group of near copies, with the numbers of its `spared` lines."""
+    copied = _copied(hits, rules)
+    candidates = broadcast_if_small(stage(copied.select("row").distinct()))
+    texts = docs.select(_identity(host).alias("row"), "text").join(candidates, "row", "left_semi")
+    sound = with_measures(texts, rules).where(~F.col("base_failed")).select("row")
+    first = F.min(F.struct(F.isnull("row.doc_id"), "row.doc_id", "digest"))["digest"]
+    holders = copied.join(sound, "row", "left_semi").groupBy("host", "line")
+    firsts = stage(holders.agg(first.alias("digest")))
+    own = copied.join(firsts, ["host", "line", "digest"], "left_semi")
+    restored = own.groupBy("row", "n_words", "words_left").agg(
+        F.collect_set("number").alias("spared"), F.sum("words").alias("regained")
+    )
+    saved = restored.where(~_too_few(F.col("words_left") + F.col("regained"), rules))
+    return saved.select("row", "spared")
+
+
+def _copied(hits: DataFrame, rules: Rules) -> DataFrame:
+    """The `hits` in depleted documents whose line is the content of near copies.
+
+    Most holders of such a line are depleted, and the others are too few to make it boilerplate.
+    """
+    depleted = _too_few(F.col("words_left"), rules)
+    holders = hits.select("host", "line", "digest", depleted.alias("depleted")).distinct()
+    counts = holders.groupBy("host", "line").agg(
+        F.count_if("depleted").alias("lost"), F.count_if(~F.col("depleted")).alias("others")
+    )
+    few = (F.col("others") < F.col("lost")) & (F.col("others") <= rules.max_line_docs)
+    content = stage(counts.where(few).select("host", "line"))
+    return stage(hits.where(depleted).join(content, ["host", "line"], "left_semi"))
+
+
 def _cleaned(docs: DataFrame, removals: DataFrame, host: str) -> DataFrame:
     row, removal = unused_name(docs, "row"), unused_name(docs, "removal")
     joined = docs.withColumn(row, _identity(host)).join(removals.toDF(row, removal), row, "left")
@@ -135,12 +185,14 @@ def _cleaned(docs: DataFrame, removals: DataFrame, host: str) -> DataFrame:
 
 
 def _boilerplate(summaries: DataFrame, lines: DataFrame, rules: Rules) -> DataFrame:
-    """The `host` and `line` hashes that exceed both limits."""
-    hosts = stage(summaries.groupBy("host").agg(F.count_distinct("digest").alias("host_docs")))
+    """The `host` and `line` hashes that exceed the limits."""
     counts = lines.groupBy("host", "line").agg(F.count_distinct("digest").alias("docs"))
-    frequent = counts.where(F.col("docs") > rules.max_line_docs).join(hosts, "host")
-    widespread = frequent.where(F.col("docs") > F.col("host_docs") * rules.max_line_share)
-    return stage(widespread.select("host", "line"))
+    frequent = counts.where(F.col("docs") > rules.max_line_docs)
+    if rules.max_line_share is not None:
+        hosts = stage(summaries.groupBy("host").agg(F.count_distinct("digest").alias("host_docs")))
+        widespread = F.col("docs") > F.col("host_docs") * rules.max_line_share
+        frequent = frequent.join(hosts, "host").where(widespread)
+    return stage(frequent.select("host", "line"))
 
 
 def _words(text: Column) -> Column:
@@ -155,6 +207,14 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(lines, lambda letters: F.when(letters != "", F.xxhash64(letters)))
 
 
+def _line_words(text: Column) -> Column:
+    return F.transform(F.split(text, "\n"), lambda line: F.size(_words(line)))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+
+
 def _joined(lines: Column, numbers: Column) -> Column:
     return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 

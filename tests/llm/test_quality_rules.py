@@ -63,6 +63,41 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
         assert sum(column(judged, "n_removed_lines")) == removed
 
 
+def test_a_footer_goes_whatever_the_size_of_its_host(spark):
+    sizes = {"small": 10, "hot": 1_000}
+    clean = [(n, prose(n), "aa", host) for host, size in sizes.items() for n in range(size)]
+    rows = [(n, text + f"\n{FOOTER}" * (n < 6), lang, host) for n, text, lang, host in clean]
+    assert bag(keep_clean(frame(spark, DOCUMENTS, rows))) == bag(clean)
+
+
+def near_copies(seed, count):
+    """Made up for the test: one text, with a word of each copy's own added to one line."""
+    lines = prose(seed, 240).split("\n")
+    return [
+        "\n".join(line + f" x{'q' * n}" * (at == n % len(lines)) for at, line in enumerate(lines))
+        for n in range(count)
+    ]
+
+
+def test_each_group_of_near_copies_keeps_one_whole_member_without_the_footer(spark):
+    large, small, others = near_copies(-1, 300), near_copies(-2, 8), list(map(prose, range(900)))
+    kept = keep_clean(documents(spark, [f"{text}\n{FOOTER}" for text in large + small + others]))
+    assert column(kept, "text") == [large[0], small[0], *others]
+
+
+def test_the_near_copy_that_stays_passes_the_other_rules(spark):
+    body = prose(0, 48)
+    texts = [body, *(f"{body}\nSeen by x{'q' * n}" for n in range(8))]
+    judged = apply_rules(documents(spark, [*texts, texts[1]]))
+    assert column(judged, "kept") == [False, True] + [False] * 7 + [True]
+
+
+def test_a_page_that_quotes_near_copies_does_not_cost_them_their_member(spark):
+    copies = near_copies(-1, 30)
+    kept = keep_clean(documents(spark, [f"{prose(-1, 240)}\n{prose(1, 240)}", *copies]))
+    assert column(kept, "text") == [prose(1, 240), copies[0]]
+
+
 def test_copies_are_not_boilerplate(spark):
     docs = documents(spark, [prose(1)] * 300 + [prose(n) for n in range(2, 30)])
     assert bag(keep_clean(docs)) == bag(docs)
