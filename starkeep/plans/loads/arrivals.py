@@ -1,14 +1,14 @@
 """Finding the orders and lines that reached the source after the load of their day.
 
 Orders say when they were entered, so only those since a stored mark are read. Lines have neither
-a time nor a key. Their number is therefore kept for each block of order ids, and counting again,
-which reads one narrow column and shuffles next to nothing, shows the blocks that have changed.
-Only in those are the source's lines compared with the lines that were taken.
+a time nor a key. Their number and a checksum are therefore kept for each block of order ids.
+Working those out again, which scans the lines but shuffles next to nothing, shows the blocks that
+have changed. Only in those are the source's lines compared with the lines that were taken.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.operators.joins import covering_ranges, in_ranges, within_range_of
@@ -25,6 +25,7 @@ from starkeep.sources.store import Draft
 ORDER = "sales_order_id"
 # A block is the order ids that agree in all but this many of their lowest bits.
 BLOCK_BITS = 10
+LINE_VALUES = [name for name in TAKEN_LINES.columns if name in DETAIL.columns]
 
 
 def take_arrivals(draft: Draft, source: Tables, entered_since: date | None = None) -> Taken:
@@ -60,9 +61,10 @@ def _entry_mark(draft: Draft, adopted: date | None) -> date | None:
 
 
 def _in_changed_blocks(draft: Draft, source: Tables, orders: DataFrame) -> DataFrame:
-    """The `orders` in whose block the number of lines differs from the last count."""
+    """The `orders` in whose block the number or checksum of the lines is not the stored one."""
     block = F.shiftright(ORDER, BLOCK_BITS).alias("order_block")
-    counts = stage(source.read(DETAIL).groupBy(block).agg(F.count("*").alias("line_count")))
+    totals = F.count("*").alias("line_count"), _line_checksum().alias("line_checksum")
+    counts = stage(LINE_COUNTS.conform(source.read(DETAIL).groupBy(block).agg(*totals)))
     draft.create(LINE_COUNTS)
     changed = stage(counts.subtract(draft.read(LINE_COUNTS)))
     ranges = [
@@ -75,6 +77,14 @@ def _in_changed_blocks(draft: Draft, source: Tables, orders: DataFrame) -> DataF
     return having_match(nearby, changed, "order_block").select(*orders.columns)
 
 
+def _line_checksum() -> Column:
+    """The sum of the lines' hashes, in any order; equal lines add up, and decimals do not overflow.
+
+    The hash skips nulls, so it is also told which values are null.
+    """
+    return F.sum(F.xxhash64(*LINE_VALUES, *map(F.isnull, LINE_VALUES)).cast("decimal(38,0)"))
+
+
 def _not_taken(draft: Draft, orders: DataFrame) -> DataFrame:
     if not draft.has(TAKEN_ORDERS):
         return orders

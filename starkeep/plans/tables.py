@@ -266,7 +266,10 @@ TAKEN_ORDERS = Table(
 )
 # A line that was taken and has since left the source is cancelled by negative `copies`.
 TAKEN_LINES = Table("taken_lines", REJECTED_SALES.without("reason").plus(copies="bigint").columns)
-LINE_COUNTS = Table("line_counts", {"order_block": "bigint", "line_count": "bigint"})
+LINE_COUNTS = Table(
+    "line_counts",
+    {"order_block": "bigint", "line_count": "bigint", "line_checksum": "decimal(38,0)"},
+)
 REPLAYED_SALES = Table(
     "replayed_sales", {**REJECTED_SALES.without("reason").columns, **dict.fromkeys(GRAIN, "bigint")}
 )

@@ -67,6 +67,25 @@ def test_lines_that_follow_their_order_by_any_time_are_loaded_once(store_of, war
     assert sales(warehouse) == ({30: 130}, bag([("unknown_product", 70)]))
 
 
+@pytest.mark.parametrize("gaining", [1, 2])
+def test_a_late_line_is_loaded_although_its_block_lost_another(store_of, warehouse, gaining):
+    with warehouse.update() as draft:
+        draft.notes[ENTRY_MARK] = "2020-01-01"
+    source = store_of(**{**SHOP, "src_detail": [line(gaining, 30, 1, 100), line(3, 99, 1, 70)]})
+    assert bag(run_nightly(source, warehouse, NIGHTS[1])) == bag([(1097, 1, 1, 1, 100)])
+    assert run_late_sales_upsert(source, warehouse, entered_since=CUTOFF).isEmpty()
+
+
+def test_blocks_stored_without_a_checksum_are_compared_again(store_of, warehouse):
+    with warehouse.update() as draft:
+        draft.notes[ENTRY_MARK] = "2020-01-01"
+        draft.replace(t.LINE_COUNTS.only("order_block", "line_count"), draft.read(t.LINE_COUNTS))
+    source = store_of(**{**SHOP, "src_detail": [line(1, 30, 1, 100), line(3, 99, 1, 70)]})
+    run_late_sales_upsert(source, warehouse)
+    assert bag(warehouse.read(t.DW_FACT)) == bag([(1097, 1, 1, 1, 100)])
+    assert warehouse.read(t.LINE_COUNTS).where("line_checksum IS NULL").isEmpty()
+
+
 def test_a_line_that_was_edited_in_the_source_is_not_counted_twice(store_of, warehouse):
     edited = store_of(**{**SHOP, "src_detail": [line(2, 30, 2, 10), line(3, 99, 1, 70)]})
     run_late_sales_upsert(edited, warehouse)
