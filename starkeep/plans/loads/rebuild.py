@@ -19,7 +19,7 @@ from starkeep.operators.rows import union_all
 from starkeep.operators.scd2 import first_versions
 from starkeep.plans import snapshots
 from starkeep.plans.dimensions.jobs import order_dates
-from starkeep.plans.loads.facts import append_sales, sum_sales, take_orders
+from starkeep.plans.loads.facts import Pending, append_sales, sum_sales, take_orders
 from starkeep.plans.loads.limits import report_overlong_names, require_within_limits
 from starkeep.plans.sales import Days, StarKeys, online_orders, orders_without_lines, with_reason
 from starkeep.plans.tables import (
@@ -36,6 +36,7 @@ from starkeep.plans.tables import (
     REJECTED_SALES,
     RELOAD_OPEN_END,
     SHARED_LINE_KEYS,
+    TAKEN_ORDERS,
     THIRTY_YEARS,
 )
 from starkeep.plans.warehouse import set_watermark, start_over, write_calendar
@@ -60,7 +61,8 @@ def run_initial_load(
             lambda: take_orders(draft, source, Days(through=cutoff)),
             lambda: _first_keys(source, CUSTOMERS, PRODUCTS, calendar),
         )
-        _write_star(draft, CUSTOMERS, PRODUCTS, keys, taken.keyed(keys), strict)
+        with taken.sized():
+            _write_star(draft, CUSTOMERS, PRODUCTS, keys, taken.keyed(keys, draft), strict)
         set_watermark(draft, cutoff)
 
 
@@ -134,9 +136,14 @@ def _rebuild(
     """Build a star that no increment will continue, and so needs no record of what it took."""
     with warehouse.update() as draft:
         start_over(draft)
-        keys = _first_keys(source, PLAIN_CUSTOMERS, products, calendar)
-        sales = keys.key_sales(days.orders(source), days.detail(source))
-        _write_star(draft, PLAIN_CUSTOMERS, products, keys, sales, strict)
+        orders = TAKEN_ORDERS.conform(days.orders(source))
+        sales, keys = together(
+            draft.spark,
+            lambda: Pending.of(stage(orders, compact=True), days.detail(source)),
+            lambda: _first_keys(source, PLAIN_CUSTOMERS, products, calendar),
+        )
+        with sales.sized():
+            _write_star(draft, PLAIN_CUSTOMERS, products, keys, sales.keyed(keys), strict)
 
 
 def _first_keys(

@@ -12,7 +12,7 @@ from starkeep.operators.presence import lacking_match, narrowed_to
 from starkeep.operators.rows import union_all
 from starkeep.plans.loads.facts import merge_into_fact
 from starkeep.plans.sales import StarKeys, daily_sums_and_rejects
-from starkeep.plans.tables import CUSTOMERS, DETAIL, DW_FACT, HEADER, PRODUCTS, REJECTED_SALES
+from starkeep.plans.tables import CUSTOMERS, DETAIL, DW_FACT, GRAIN, HEADER, PRODUCTS, REJECTED_SALES
 from starkeep.plans.warehouse import calendar_of, watermark
 from starkeep.schema import Dimension, Table, Tables
 from starkeep.session import together
@@ -54,14 +54,15 @@ def run_fact_stream(
         orders = stage(narrowed_to(headers, pending, "sales_order_id"))
         online = orders.where("online_order_flag").withColumn("order_day", F.to_date("order_date"))
         new = online.where(F.col("order_day") > F.lit(loaded))
+        keyed = keys.key_lines(new, pending).select(*GRAIN, *REJECTED_SALES.columns)
         summed, _ = together(
             spark,
-            lambda: daily_sums_and_rejects(keys.key_lines(new, pending)),
+            lambda: daily_sums_and_rejects(stage(keyed, compact=True)),
             lambda: draft.replace(WAITING_LINES, lacking_match(pending, orders, "sales_order_id")),
         )
         together(
             spark,
-            lambda: merge_into_fact(draft, summed.facts),
+            lambda: merge_into_fact(draft, stage(summed.facts)),
             lambda: draft.append(REJECTED_SALES, summed.rejected),
         )
 
