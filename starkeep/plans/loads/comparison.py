@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.money import AMOUNT
 from starkeep.functions.text import first_label
-from starkeep.operators.joins import look_up
+from starkeep.operators.presence import look_up_numbers
 from starkeep.operators.rows import union_all
-from starkeep.plans.tables import DIMENSIONS, DW_FACT
+from starkeep.plans.tables import CUSTOMERS, DW_FACT, PRODUCTS
 from starkeep.plans.warehouse import calendar_of
 from starkeep.schema import Table
+from starkeep.session import sized_for
 from starkeep.sources.store import Release, Store
 
 STAR_DIFFERENCES = Table(
@@ -36,6 +37,8 @@ def run_star_comparison(kept: Release, rebuilt: Release, target: Store) -> DataF
     """
     sales = union_all([_by_business_keys(kept, "kept"), _by_business_keys(rebuilt, "rebuilt")])
     measures = sales.drop(*STAR_DIFFERENCES.key).columns
+    # Within a star hardly any rows merge, so summing before the shuffle would only widen them.
+    sales = sales.repartition(*STAR_DIFFERENCES.key)
     sums = sales.groupBy(*STAR_DIFFERENCES.key).agg(*(F.sum(name).alias(name) for name in measures))
     kinds = {
         "only_kept": F.isnull("rebuilt_total"),
@@ -43,15 +46,17 @@ def run_star_comparison(kept: Release, rebuilt: Release, target: Store) -> DataF
         "changed": F.expr("kept_quantity <> rebuilt_quantity OR kept_total <> rebuilt_total"),
     }
     differences = sums.withColumn("difference", first_label(kinds)).dropna(subset="difference")
-    with target.update() as draft:
+    facts = sum(star.read(DW_FACT).count() for star in (kept, rebuilt))
+    with target.update() as draft, sized_for(target.spark, facts):
         return draft.replace(STAR_DIFFERENCES, differences)
 
 
 def _by_business_keys(star: Release, side: str) -> DataFrame:
     facts = star.read(DW_FACT).withColumn("sales_day", calendar_of(star).day_of("date_key"))
-    for dimension in DIMENSIONS:
+    # Customers go first: loads write a customer's rows together, which keeps that shuffle small.
+    for dimension in (CUSTOMERS, PRODUCTS):
         members = star.read(dimension.table).select(dimension.key, dimension.member)
-        facts = look_up(facts, members, dimension.key)
+        facts = look_up_numbers(facts, members, dimension.key)
     return facts.select(
         *STAR_DIFFERENCES.key,
         F.zeroifnull("product_quantity").alias(f"{side}_quantity"),

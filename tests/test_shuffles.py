@@ -76,3 +76,8 @@ def test_each_attempt_at_a_load_shuffles_its_lines_twice(spark, shop, shuffles):
     seen = loads.incremental_load_restart(spark, shop).where("table_name = 'dw_fact'")
     assert bag(seen.select("row_count", "line_total")) == bag([(0, None), (2, 17), (2, 17)])
     assert len(shuffles("line_total")) == 2 * 2
+
+
+def test_a_comparison_adds_one_shuffle_to_those_of_its_two_loads(spark, shop, shuffles):
+    assert loads.compare_warehouses(spark, shop).isEmpty()
+    assert (len(shuffles("line_total")), len(shuffles("kept_total"))) == (2 * 2, 1)
