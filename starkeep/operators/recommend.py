@@ -6,6 +6,8 @@ neither items nor buyers are ever paired up, so one buyer of a great many items
 as many ordinary purchases.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,18 @@ from starkeep.functions.money import total
 from starkeep.operators.joins import look_up
 from starkeep.operators.keys import assign_keys
 from starkeep.operators.rows import repeat_rows, union_all
+from starkeep.session import job_settings, sized_for
 from starkeep.sources.scratch import stage
 
 # The group of those who have bought nothing, whose chart is that of all buyers.
 NO_GROUP = -1
 # The chance of a purchase in group g, by the purchases of everyone but its own buyer.
 CHANCE = "(sold[{g}] - part[{g}] + prior * share) / (size[{g}] - part[{g}] * owned + prior)"
+# The purchases of one block of buyers, and those of one buyer that a block takes.
+BLOCK_PURCHASES = 3_000_000
+BUYER_PURCHASES = 50_000
+# Tables that are partitioned by block are joined where they are, on the block and a further key.
+BLOCKWISE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def recommend(
@@ -35,11 +43,13 @@ def recommend(
     A score is the item's share of the purchases in the buyer's group, once an average group's
     worth of everyone's purchases has been added to those.
     """
-    purchases = stage(purchases)
+    spark, purchases = purchases.sparkSession, stage(purchases, compact=True)
     count = max(purchases.count(), 1)
     shares = stage(purchases.groupBy("item").agg((F.count("*") / count).alias("share")))
-    purchases = stage(look_up(purchases, shares, "item", "inner"))
-    members = _learn_groups(purchases, groups, passes, prior=count / groups)
+    purchases = purchases.dropna(subset="item")
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(count / BLOCK_PURCHASES))
+    with sized_for(spark, count), job_settings(spark, BLOCKWISE):
+        members = _learn_groups(purchases, shares, blocks, groups, passes, prior=count / groups)
     audience = buyers.join(members, "buyer", "left").fillna({"group": NO_GROUP, "owned": 0})
     # That many places of a chart hold `top` items that the buyer lacks.
     audience = stage(audience.select("buyer", "group", (F.col("owned") + top).alias("depth")))
@@ -54,32 +64,69 @@ def recommend(
     return unbought.select("buyer", rank, "item", "score").where(F.col("rank") <= top)
 
 
-def _learn_groups(purchases: DataFrame, groups: int, passes: int, prior: float) -> DataFrame:
-    """Each `buyer` with the likeliest `group` and the number of items `owned`."""
+def _learn_groups(
+    purchases: DataFrame, shares: DataFrame, blocks: int, groups: int, passes: int, prior: float
+) -> DataFrame:
+    """Each `buyer` with the likeliest `group` and the number of items `owned`.
+
+    Buyers are dealt into `blocks`, inside which they meet their purchases. The figures per group
+    thus never travel with a purchase: an item's go once from and to each block that bought it.
+    """
 
     def each(template: str) -> Column:
         return F.expr(f"array({', '.join(template.format(g=g) for g in range(groups))})")
 
-    first = each(f"double(pmod(xxhash64(buyer), {groups}) = {{g}})")
-    members = purchases.groupBy("buyer").agg(F.count("*").alias("owned"))
-    members = stage(members.withColumn("part", first))
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(blocks, "block")
+
+    def block(piece: Column) -> Column:
+        return F.pmod(F.hash("buyer").cast("bigint") + piece, blocks).cast("int").alias("block")
+
+    pieces = F.least(F.ceil(F.col("owned") / BUYER_PURCHASES), F.lit(blocks))
+    members = stage(purchases.groupBy("buyer").agg(F.count("*").alias("owned")))
+    large = stage(members.where(pieces > 1))
+    piece = F.when(F.isnull("owned"), 0).otherwise(F.pmod(F.xxhash64("item"), pieces))
+    dealt = look_up(purchases, large, "buyer").select(block(piece), "item", "buyer")
+    dealt = dealt.groupBy("block", "item").agg(F.collect_list("buyer").alias("buyers"))
+    dealt = stage(dealt, compact=True)
+    wanted = dealt.groupBy("item").agg(F.collect_list("block").alias("blocks"))
+    wanted = stage(wanted.join(shares, "item"), compact=True)
+    bought = by_block(dealt).select("block", "item", F.explode("buyers").alias("buyer"))
+
+    members = members.withColumn("part", each(f"float(pmod(xxhash64(buyer), {groups}) = {{g}})"))
     for _ in range(passes):
-        (sizes,) = members.agg(each("coalesce(sum(part[{g}] * owned), 0)")).first()
-        shared = look_up(purchases, members, "buyer", "inner")
+        (sizes,) = members.agg(each("coalesce(sum(double(part[{g}]) * owned), 0)")).first()
+        placed = members.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        placed = by_block(placed.select(block(F.col("piece")), *members.columns))
+        shared = bought.join(placed.hint("shuffle_hash"), ["block", "buyer"])
         sold = shared.groupBy("item").agg(each("sum(part[{g}])").alias("sold"))
-        known = look_up(shared, sold, "item", "inner")
-        known = known.withColumns({"size": F.lit(sizes), "prior": F.lit(prior)})
-        fits = known.groupBy("buyer", "owned").agg(each(f"sum(ln({CHANCE}))").alias("fit"))
-        members = stage(_with_parts(fits).select("buyer", "owned", "part"))
+        # Exactly the sum, in about half the bytes: what a float leaves over is nearly always zero.
+        halves = {"most": each("float(sold[{g}])"), "rest": each("sold[{g}] - float(sold[{g}])")}
+        sent = sold.withColumns(halves).join(wanted.hint("shuffle_hash"), "item")
+        sent = by_block(sent.select(F.explode("blocks").alias("block"), "item", "share", *halves))
+        known = shared.join(sent.hint("shuffle_hash"), ["block", "item"]).withColumns(
+            {
+                "sold": each("most[{g}] + rest[{g}]"),
+                "part": each("double(part[{g}])"),
+                "size": F.lit(sizes),
+                "prior": F.lit(prior),
+            }
+        )
+        fits = known.groupBy("block", "buyer", "owned").agg(each(f"sum(ln({CHANCE}))").alias("fit"))
+        unfinished = F.when(pieces > 1, F.col("fit")).alias("fit")
+        fits = stage(_with_parts(fits).select(*members.columns, unfinished), compact=True)
+        united = fits.where(F.isnotnull("fit")).groupBy("buyer", "owned")
+        united = _with_parts(united.agg(each("sum(fit[{g}])").alias("fit")))
+        members = union_all([fits.where(F.isnull("fit")), united]).select(*members.columns)
     group = F.array_position("part", F.array_max("part")).alias("group")
-    return members.select("buyer", "owned", group)
+    return stage(members.select("buyer", "owned", group))
 
 
 def _with_parts(fits: DataFrame) -> DataFrame:
     """Log-likelihoods as shares, in multiples of 2^-20 so that they sum exactly in any order."""
     odds = F.expr("transform(fit, each -> exp(each - array_max(fit)))")
     whole = F.expr("aggregate(odds, 0D, (so_far, each) -> so_far + each)")
-    parts = F.expr("transform(odds, each -> rint(each / whole * 1048576) / 1048576)")
+    parts = F.expr("transform(odds, each -> float(rint(each / whole * 1048576) / 1048576))")
     return fits.withColumn("odds", odds).withColumn("whole", whole).withColumn("part", parts)
 
 

@@ -81,3 +81,13 @@ def test_each_attempt_at_a_load_shuffles_its_lines_twice(spark, shop, shuffles):
 def test_a_comparison_adds_one_shuffle_to_those_of_its_two_loads(spark, shop, shuffles):
     assert loads.compare_warehouses(spark, shop).isEmpty()
     assert (len(shuffles("line_total")), len(shuffles("kept_total"))) == (2 * 2, 1)
+
+
+def test_group_shares_never_travel_with_a_purchase(spark, monkeypatch, shuffles):
+    pairs = [(buyer, item) for buyer in range(1, 9) for item in range(24) if item % buyer == 0]
+    purchases = frame(spark, "buyer bigint, item bigint", pairs)
+    tables = purchases, spark.range(9).toDF("buyer"), spark.range(26).toDF("item")
+    whole = bag(recommend.recommend(*tables, top=2, groups=3, passes=2))
+    assert shuffles("buyer", "part") and not shuffles("item", "part")
+    monkeypatch.setattr(recommend, "BUYER_PURCHASES", 4)
+    assert bag(recommend.recommend(*tables, top=2, groups=3, passes=2)) == whole
