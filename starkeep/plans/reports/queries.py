@@ -14,6 +14,7 @@ from starkeep.plans.reports import jobs
 from starkeep.plans.sales import online_lines, online_orders, order_totals
 from starkeep.plans.tables import (
     CUSTOMERS,
+    DETAIL,
     DW_CUSTOMER,
     DW_FACT,
     DW_PRODUCT,
@@ -22,7 +23,7 @@ from starkeep.plans.tables import (
     PRODUCTS,
 )
 from starkeep.plans.warehouse import calendar_of, customer_days, dated_facts, watermark, with_member
-from starkeep.session import together
+from starkeep.session import sized_for, together
 from starkeep.sources.scratch import new_location, stage
 from starkeep.sources.store import Store, open_tables
 
@@ -184,15 +185,17 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_day_repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a customer bought a product online more than once in a day, and the merged sums."""
     purchase = ["order_day", "customer_id", "product_id"]
-    lines = online_lines(open_tables(spark, data_dir))
-    known = lines.where(F.isnotnull("customer_id") & F.isnotnull("product_id"))
+    source = open_tables(spark, data_dir)
+    known = online_lines(source).where(F.isnotnull("customer_id") & F.isnotnull("product_id"))
     merged = known.groupBy(*purchase).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("sales_order_id").alias("order_count"),
         F.sum("order_qty").alias("product_quantity"),
         F.sum("line_total").alias("line_total"),
     )
-    return merged.where(F.col("line_count") > 1)
+    # Nearly every line is a group of its own, so a task's memory follows its share of the lines.
+    with sized_for(spark, source.read(DETAIL).count()):
+        return stage(merged.where(F.col("line_count") > 1))
 
 
 def monthly_discount_report(spark: SparkSession, data_dir: str) -> DataFrame:

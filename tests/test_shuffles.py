@@ -91,3 +91,13 @@ def test_group_shares_never_travel_with_a_purchase(spark, monkeypatch, shuffles)
     assert shuffles("buyer", "part") and not shuffles("item", "part")
     monkeypatch.setattr(recommend, "BUYER_PURCHASES", 4)
     assert bag(recommend.recommend(*tables, top=2, groups=3, passes=2)) == whole
+
+
+def test_repeat_purchases_are_grouped_in_more_tasks_as_lines_grow(
+    spark, store_of, monkeypatch, shuffles
+):
+    monkeypatch.setattr(session, "PARTITION_ROWS", 2)
+    source = store_of(**{**SHOP, "src_detail": SHOP["src_detail"] * 20})
+    repeats = same_day_repeat_purchases(spark, source.location).drop("order_day")
+    assert bag(repeats) == bag([(10, 30, 40, 2, 60, 300), (10, 31, 20, 1, 20, 40)])
+    assert {re.search(r", (\d+)\),", how)[1] for how in shuffles()} == {"30"}
