@@ -3,7 +3,8 @@
 Orders say when they were entered, so only those since a stored mark are read. Lines have neither
 a time nor a key. Their number and a checksum are therefore kept for each block of order ids.
 Working those out again, which scans the lines but shuffles next to nothing, shows the blocks that
-have changed. Only in those are the source's lines compared with the lines that were taken.
+have changed. The same two figures then show which of their orders have, and only for those are
+the source's lines compared with the lines that were taken.
 """
 
 from datetime import date, timedelta
@@ -11,14 +12,16 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkeep.operators.facts import sum_to_grain
 from starkeep.operators.joins import covering_ranges, in_ranges, within_range_of
 from starkeep.operators.presence import having_match, lacking_match, narrowed_to
 from starkeep.operators.rows import largest, repeat_rows
-from starkeep.plans.loads.facts import Taken
+from starkeep.plans.loads.facts import LINES_PER_ORDER, Taken
 from starkeep.plans.sales import Days
 from starkeep.plans.tables import DETAIL, LINE_COUNTS, TAKEN_LINES, TAKEN_ORDERS
 from starkeep.plans.warehouse import ENTRY_MARK, adopted_through, record_taken, watermark
 from starkeep.schema import Tables
+from starkeep.session import sized_for
 from starkeep.sources.scratch import stage
 from starkeep.sources.store import Draft
 
@@ -41,15 +44,17 @@ def take_arrivals(draft: Draft, source: Tables, entered_since: date | None = Non
     orders = entered.union(_in_changed_blocks(draft, source, Days(through=loaded).orders(source)))
     if adopted is not None:
         orders = orders.where(F.greatest("order_day", F.to_date("modified_date")) > F.lit(adopted))
-    orders = stage(orders.distinct())
+    orders = stage(orders.distinct(), compact=True)
 
     # A mistyped entry date must not carry the mark past the days that have really ended.
     newest = largest(orders.select(F.to_date("modified_date").alias("day")), "day")
     if newest is not None:
         draft.notes[ENTRY_MARK] = min(max(newest, mark or newest), loaded).isoformat()
 
-    new = record_taken(draft, _not_taken(draft, orders))
-    differences = draft.append(TAKEN_LINES, _line_differences(draft, source, orders))
+    with sized_for(draft.spark, orders.count() * LINES_PER_ORDER):
+        new = record_taken(draft, _not_taken(draft, orders))
+        changed = stage(_with_other_lines(draft, source, orders))
+        differences = draft.append(TAKEN_LINES, _line_differences(draft, source, changed))
     return Taken(new, _as_lines(differences))
 
 
@@ -78,11 +83,13 @@ def _in_changed_blocks(draft: Draft, source: Tables, orders: DataFrame) -> DataF
 
 
 def _line_checksum() -> Column:
-    """The sum of the lines' hashes, in any order; equal lines add up, and decimals do not overflow.
+    """The sum of the lines' hashes, in any order; equal lines add up."""
+    return F.sum(_line_hash())
 
-    The hash skips nulls, so it is also told which values are null.
-    """
-    return F.sum(F.xxhash64(*LINE_VALUES, *map(F.isnull, LINE_VALUES)).cast("decimal(38,0)"))
+
+def _line_hash() -> Column:
+    """A decimal, whose sums do not overflow. The hash skips nulls, so it is told their places."""
+    return F.xxhash64(*LINE_VALUES, *map(F.isnull, LINE_VALUES)).cast("decimal(38,0)")
 
 
 def _not_taken(draft: Draft, orders: DataFrame) -> DataFrame:
@@ -91,6 +98,18 @@ def _not_taken(draft: Draft, orders: DataFrame) -> DataFrame:
     return lacking_match(orders, within_range_of(draft.read(TAKEN_ORDERS), orders, ORDER), ORDER)
 
 
+def _with_other_lines(draft: Draft, source: Tables, orders: DataFrame) -> DataFrame:
+    """The `orders` whose lines differ from those taken in number, checksum, day or customer."""
+    header, figures = list(TAKEN_ORDERS.columns), ["line_count", "line_checksum"]
+    lines = narrowed_to(source.read(DETAIL), orders, ORDER).groupBy(ORDER)
+    present = lines.agg(F.count("*"), _line_checksum()).toDF(ORDER, *figures).join(orders, ORDER)
+    taken = narrowed_to(draft.read(TAKEN_LINES), orders, ORDER)
+    negated = taken.select(*header, -F.col("copies"), -F.col("copies") * _line_hash())
+    balances = sum_to_grain(present.select(*header, *figures).union(negated), header, figures)
+    uneven = stage(balances.where("line_count <> 0 OR line_checksum <> 0").select(ORDER))
+    return having_match(orders, uneven, ORDER)
+
+
 def _line_differences(draft: Draft, source: Tables, orders: DataFrame) -> DataFrame:
     """Each distinct line of `orders` with the number of `copies` that the source has more."""
     present = narrowed_to(source.read(DETAIL), orders, ORDER).join(orders, ORDER)

@@ -101,3 +101,21 @@ def test_repeat_purchases_are_grouped_in_more_tasks_as_lines_grow(
     repeats = same_day_repeat_purchases(spark, source.location).drop("order_day")
     assert bag(repeats) == bag([(10, 30, 40, 2, 60, 300), (10, 31, 20, 1, 20, 40)])
     assert {re.search(r", (\d+)\),", how)[1] for how in shuffles()} == {"30"}
+
+
+def test_a_night_compares_the_lines_of_changed_orders_only(spark, store_of, monkeypatch):
+    compared, differences = [], arrivals._line_differences
+
+    def recorded(draft, source, orders):
+        compared.extend(row.sales_order_id for row in orders.collect())
+        return differences(draft, source, orders)
+
+    monkeypatch.setattr(arrivals, "_line_differences", recorded)
+    back_dated = (3, datetime(2013, 12, 31), 10, True, datetime(2014, 1, 2))
+    late = {
+        "src_header": [*SHOP["src_header"], back_dated],
+        "src_detail": [*SHOP["src_detail"], line(3, 30, 1, 7)],
+    }
+    changed = loads.nightly_load(spark, store_of(**{**SHOP, **late}).location)
+    assert bag(changed) == bag([(1096, 1, 1, 1, 7), (1097, 1, 1, 3, 15), (1097, 1, 2, 1, 2)])
+    assert compared == [3]
