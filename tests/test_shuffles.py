@@ -119,3 +119,11 @@ def test_a_night_compares_the_lines_of_changed_orders_only(spark, store_of, monk
     changed = loads.nightly_load(spark, store_of(**{**SHOP, **late}).location)
     assert bag(changed) == bag([(1096, 1, 1, 1, 7), (1097, 1, 1, 3, 15), (1097, 1, 2, 1, 2)])
     assert compared == [3]
+
+
+def test_a_first_load_and_its_increment_each_shuffle_their_lines_twice(spark, store_of, shuffles):
+    orders = [order(1, datetime(2013, 12, 31), 10), order(2, datetime(2014, 1, 1), 10)]
+    source = store_of(**{**SHOP, "src_header": orders})
+    facts = loads.initial_then_incremental_load(spark, source.location)
+    assert bag(facts.select("load_id", "line_total")) == bag([(1, 5), (2, 10), (2, 2)])
+    assert len(shuffles("line_total")) == 2 * 2
