@@ -15,7 +15,7 @@ from starkeep.plans.loads.facts import merge_into_fact, subtract_from_fact, sum_
 from starkeep.plans.sales import NO_LINES, StarKeys, daily_sums
 from starkeep.plans.tables import DIMENSIONS, DW_FACT, GRAIN, REJECTED_SALES, REPLAYED_SALES
 from starkeep.schema import Table, Tables
-from starkeep.session import together
+from starkeep.session import sized_for, together
 from starkeep.sources.scratch import stage
 from starkeep.sources.store import Draft, Store
 
@@ -37,10 +37,10 @@ def run_late_sales_upsert(
     with warehouse.update() as draft:
         late = take_arrivals(draft, source, entered_since)
         keys = StarKeys.of(draft, partial(with_key_in_force, day="order_day", pairs=late.lines))
-        summed = sum_sales(late.keyed(keys))
+        summed = sum_sales(stage(late.keyed(keys), compact=True))
         merged, _ = together(
             draft.spark,
-            lambda: merge_into_fact(draft, summed.facts, keys),
+            lambda: merge_into_fact(draft, stage(summed.facts), keys),
             lambda: _update_quarantine(draft, late.lines, summed.rejected),
         )
         outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
@@ -54,11 +54,12 @@ def run_reject_replay(warehouse: Store) -> DataFrame:
     versions, which may be younger than they are, so `replayed_sales` records them for a rollback.
     If none is recovered, the quarantine's files stay as they are. Returns the recovered sums.
     """
-    with warehouse.update() as draft:
+    rows = sum(warehouse.read(table).count() for table in (REJECTED_SALES, DW_FACT))
+    with warehouse.update() as draft, sized_for(warehouse.spark, rows):
         quarantine, is_line = draft.read(REJECTED_SALES), F.col("reason") != NO_LINES
         keys = StarKeys.of(draft, with_current_key)
         retried = keys.key_recorded(quarantine.where(is_line))
-        recovered = stage(retried.where(F.isnull("reason")))
+        recovered = stage(retried.where(F.isnull("reason")), compact=True)
         sums = draft.replace(RECOVERED_FACTS, daily_sums(recovered))
         if not recovered.isEmpty():
             remaining = REJECTED_SALES.conform(retried.where(F.isnotnull("reason")))

@@ -127,3 +127,8 @@ def test_a_first_load_and_its_increment_each_shuffle_their_lines_twice(spark, st
     facts = loads.initial_then_incremental_load(spark, source.location)
     assert bag(facts.select("load_id", "line_total")) == bag([(1, 5), (2, 10), (2, 2)])
     assert len(shuffles("line_total")) == 2 * 2
+
+
+def test_rejected_lines_find_their_keys_without_a_shuffle(spark, shop, shuffles):
+    assert bag(loads.reject_replay(spark, shop)) == bag([(1097, 1, 2, 1, 2)])
+    assert len(shuffles("sales_order_id", "line_total")) == 1
