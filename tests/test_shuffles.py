@@ -132,3 +132,9 @@ def test_a_first_load_and_its_increment_each_shuffle_their_lines_twice(spark, st
 def test_rejected_lines_find_their_keys_without_a_shuffle(spark, shop, shuffles):
     assert bag(loads.reject_replay(spark, shop)) == bag([(1097, 1, 2, 1, 2)])
     assert len(shuffles("sales_order_id", "line_total")) == 1
+
+
+def test_catching_up_shuffles_the_lines_of_a_load_twice(spark, shop, shuffles):
+    log = loads.catch_up_loads(spark, shop)
+    assert bag(log.select("fact_rows", "line_total")) == bag([(2, 17)])
+    assert len(shuffles("line_total")) == 2
