@@ -4,29 +4,42 @@ The other table is first reduced to its set of keys. Whole numbers are packed 64
 bits of one word, which shrinks a dense set up to 64 times and often makes it fit a broadcast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField
 
-from starkeep.operators.joins import covering_ranges, in_ranges, look_up
+from starkeep.operators.joins import KeyRange, covering_ranges, in_ranges, look_up
 from starkeep.operators.rows import union_all
 
 # A packed set of up to this many words, some 50 MB as a hash table, may be broadcast.
 BROADCAST_WORDS = 1_000_000
-# A table of numbers is worth packing from this many rows on, and may then be broadcast up to this
-# size, which is about ten million keys that lie close together.
+# A table is worth packing from this many rows on, and may then be broadcast up to this size, which
+# is about ten million numbers or two million names, under keys that lie close together.
 PACK_FROM_ROWS = 2**16
 BROADCAST_BYTES = 100_000_000
+# A larger one is joined by hashing while a shuffle partition's share of it has at most this size.
+HASHED_BYTES = 50_000_000
+
+
+def having_match(rows: DataFrame, others: DataFrame, on: str, small: bool = False) -> DataFrame:
+    """The `rows` whose key occurs in `others`, whose set is broadcast if known to be `small`."""
+    return _by_presence(rows, others, on, wanted=True, broadcast=small)
 
 
-def having_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The `rows` whose key occurs in `others`."""
-    return _by_presence(rows, others, on, wanted=True)
+def lacking_match(rows: DataFrame, others: DataFrame, on: str, small: bool = False) -> DataFrame:
+    """The `rows` whose key is null or absent from `others`; `small` as in `having_match`."""
+    return _by_presence(rows, others, on, wanted=False, broadcast=small)
 
 
-def lacking_match(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The `rows` whose key is null or absent from `others`."""
-    return _by_presence(rows, others, on, wanted=False)
+def has_small_key_set(rows: DataFrame, on: str) -> bool:
+    """Measure whether the keys of `rows` are whole numbers whose packed set may be broadcast.
+
+    Spark takes the set to be about as large as `rows`, and has shuffled the other side of a join
+    by the time it knows better.
+    """
+    return _packable(rows, rows, on) and _has_few_words(covering_ranges(rows, on))
 
 
 def narrowed_to(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
@@ -37,21 +50,26 @@ def narrowed_to(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """
     ranges = covering_ranges(others, on)
     nearby = rows.where(in_ranges(on, ranges))
-    if sum(min(count, (high - low) // 64 + 2) for low, high, count in ranges) <= BROADCAST_WORDS:
+    if _has_few_words(ranges):
         return _by_presence(nearby, others, on, wanted=True, broadcast=True)
     return nearby
 
 
 def look_up_numbers(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """`look_up` in a `table` of whole numbers, if possible without shuffling `rows`.
+    """`look_up` whole numbers in a `table` of numbers and texts, if possible without a shuffle.
 
     Each word of keys is given its values as arrays, in a fraction of the memory that a row per key
     takes. A key's place in them is the number of set bits below its own. A table that repeats a
-    key, or is too large to broadcast even so, is joined as it is.
+    key, or is too large to broadcast even so, is joined as it is; the latter by hashing where its
+    size allows, since sorting `rows` would spill them.
     """
     known = table.dropna(subset=on)
-    if not (_packable(rows, table, on) and _pays_to_pack(known, on)):
+    size = _packed_size(known, on) if _packable(rows, table, on) else None
+    if size is None:
         return look_up(rows, table, on)
+    if size > BROADCAST_BYTES:
+        share = size / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return look_up(rows, table.hint("shuffle_hash") if share <= HASHED_BYTES else table, on)
     (word, bit), values = _word_and_bit(on), table.drop(on).columns
     entries = F.sort_array(F.collect_list(F.struct(on, *values))).alias("entries")
     words = known.groupBy(word).agg(F.bit_or(bit).alias("_bits"), entries)
@@ -103,18 +121,34 @@ def _by_presence(
     return marked.where(found == wanted).drop("_word", "_bits")
 
 
-def _pays_to_pack(table: DataFrame, on: str) -> bool:
-    """Whether `table` has many keys, each once, and would be small enough to broadcast packed."""
+def _has_few_words(ranges: Sequence[KeyRange]) -> bool:
+    return sum(min(count, (high - low) // 64 + 2) for low, high, count in ranges) <= BROADCAST_WORDS
+
+
+def _packed_size(table: DataFrame, on: str) -> int | None:
+    """The bytes that `table` would take packed; None unless it has many keys, each once."""
     forbidden = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if forbidden or not all(isinstance(field.dataType, IntegralType) for field in table.schema):
-        return False
+    kinds = (field.dataType for field in table.schema)
+    if forbidden or not all(isinstance(kind, IntegralType | StringType) for kind in kinds):
+        return None
     word, bit = _word_and_bit(on)
-    words = table.groupBy(word).agg(F.bit_or(bit).alias("bits"), F.count("*").alias("rows"))
-    count, keys, rows = words.agg(F.count("*"), F.sum(F.bit_count("bits")), F.sum("rows")).first()
+    values = [field for field in table.schema if field.name != on]
+    words = table.groupBy(word).agg(
+        F.bit_count(F.bit_or(bit)).alias("keys"),
+        F.count("*").alias("rows"),
+        F.sum(sum(map(_width, values), F.lit(0))).alias("size"),
+    )
+    count, keys, rows, size = words.agg(F.count("*"), *map(F.sum, words.columns[1:])).first()
     if not count or keys != rows or rows < PACK_FROM_ROWS:
-        return False
-    widths = [8 if kind == "bigint" else 4 for name, kind in table.dtypes if name != on]
-    return count * (48 + 24 * len(widths)) + rows * sum(widths) <= BROADCAST_BYTES
+        return None
+    return count * (48 + 24 * len(values)) + size
+
+
+def _width(field: StructField) -> Column:
+    """The bytes of a value in an array; a text also has an offset, and is padded to whole words."""
+    if isinstance(field.dataType, StringType):
+        return F.ceil(F.zeroifnull(F.octet_length(field.name)) / 8) * 8 + 8
+    return F.lit(8 if isinstance(field.dataType, LongType) else 4)
 
 
 def _packable(rows: DataFrame, others: DataFrame, on: str) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starkeep.operators.constraints import require_none, require_sound
 from starkeep.operators.facts import Summed, plus_reached, reached_by
 from starkeep.operators.joins import look_up
-from starkeep.operators.presence import narrowed_to
+from starkeep.operators.presence import has_small_key_set, narrowed_to
 from starkeep.operators.rows import union_all
 from starkeep.plans.sales import Days, StarKeys, daily_sums_and_rejects, orders_without_lines
 from starkeep.plans.tables import BY_DAY, DW_FACT, GRAIN, KEYED_LINES, MEASURES, REJECTED_SALES
@@ -62,7 +62,9 @@ class Pending(NamedTuple):
             lines = stage(KEYED_LINES.conform(lines), compact=True)
         else:
             lines = record.append(KEYED_LINES, lines)
-        return union_all([lines, orders_without_lines(self.orders, lines)])
+        # The lines have no order ids but those of the orders, which are quicker to measure.
+        small = has_small_key_set(self.orders, "sales_order_id")
+        return union_all([lines, orders_without_lines(self.orders, lines, small)])
 
 
 def take_orders(draft: Draft, source: Tables, days: Days) -> Pending:

@@ -15,6 +15,7 @@ from starkeep.operators.lookups import (
     with_key_in_force,
     with_sole_key,
 )
+from starkeep.operators.presence import look_up_numbers
 from starkeep.operators.rows import tagged, union_all
 from starkeep.plans import snapshots
 from starkeep.plans.dimensions.jobs import run_dimension_merge
@@ -107,8 +108,11 @@ def initial_then_incremental_load(spark: SparkSession, data_dir: str) -> DataFra
     star = warehouse.latest()
     load_id = F.col("load_id").cast("bigint") + 1
     facts = star.read_marked(DW_FACT, first, "load_id").withColumn("load_id", load_id)
-    named = look_up(facts, star.read(DW_PRODUCT), "product_key")
-    named = look_up(named, star.read(DW_CUSTOMER), "customer_key")
+    customers = star.read(DW_CUSTOMER).select("customer_key", "last_name")
+    products = star.read(DW_PRODUCT).select("product_key", "product_name")
+    # Product names tend to be the longer ones; added last, they are never shuffled with a fact.
+    named = look_up_numbers(facts, customers, "customer_key")
+    named = look_up_numbers(named, products, "product_key")
     return named.select(*facts.columns, "product_name", "last_name")
 
 

@@ -111,25 +111,25 @@ class StarKeys:
     def key_lines(self, orders: DataFrame, detail: DataFrame) -> DataFrame:
         """The lines of `orders` with their keys, and a `reason` where one is missing.
 
-        Date and customer are looked up once per order, before its lines are joined.
+        The customer is looked up once per order, before its lines are joined.
         """
-        return self._key_product(detail.join(self._key_order(orders), "sales_order_id"))
+        return self._key_line(detail.join(self._key_customer(orders), "sales_order_id"))
 
     def key_recorded(self, lines: DataFrame) -> DataFrame:
         """Taken or rejected lines, which name their day and customer, with keys and reasons."""
-        return self._key_product(self._key_order(lines))
+        return self._key_line(self._key_customer(lines))
 
     def references(self) -> dict[str, DataFrame]:
         """The dimension behind each of the fact's keys."""
         days = self.calendar.rows(self.products.sparkSession)
         return {"date_key": days, "customer_key": self.customers, "product_key": self.products}
 
-    def _key_order(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("date_key", self.calendar.key_of("order_day"))
-        return self.lookup(dated, self.customers, CUSTOMERS)
+    def _key_customer(self, rows: DataFrame) -> DataFrame:
+        return self.lookup(rows, self.customers, CUSTOMERS)
 
-    def _key_product(self, lines: DataFrame) -> DataFrame:
-        return with_reason(self.lookup(lines, self.products, PRODUCTS))
+    def _key_line(self, lines: DataFrame) -> DataFrame:
+        keyed = self.lookup(lines, self.products, PRODUCTS)
+        return with_reason(keyed.withColumn("date_key", self.calendar.key_of("order_day")))
 
 
 def with_reason(lines: DataFrame) -> DataFrame:
@@ -143,9 +143,10 @@ def with_reason(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", first_label(reasons))
 
 
-def orders_without_lines(orders: DataFrame, detail: DataFrame) -> DataFrame:
-    """The `orders` that have no line, with that as their `reason`."""
-    return lacking_match(orders, detail, "sales_order_id").withColumn("reason", F.lit(NO_LINES))
+def orders_without_lines(orders: DataFrame, detail: DataFrame, small: bool = False) -> DataFrame:
+    """The `orders` that have no line, with that as their `reason`; `small` as in `having_match`."""
+    empty = lacking_match(orders, detail, "sales_order_id", small)
+    return empty.withColumn("reason", F.lit(NO_LINES))
 
 
 def daily_sums(lines: DataFrame) -> DataFrame:

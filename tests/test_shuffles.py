@@ -138,3 +138,33 @@ def test_catching_up_shuffles_the_lines_of_a_load_twice(spark, shop, shuffles):
     log = loads.catch_up_loads(spark, shop)
     assert bag(log.select("fact_rows", "line_total")) == bag([(2, 17)])
     assert len(shuffles("line_total")) == 2
+
+
+@pytest.mark.parametrize(
+    "broadcast, hashed, join",
+    [(10_000, 0, "BroadcastHashJoin"), (1_000, 500, "ShuffledHashJoin"), (1_000, 50, "SortMerge")],
+)
+def test_the_bytes_of_texts_decide_how_they_are_looked_up(
+    spark, monkeypatch, shuffles, broadcast, hashed, join
+):
+    monkeypatch.setattr(presence, "BROADCAST_BYTES", broadcast)
+    monkeypatch.setattr(presence, "HASHED_BYTES", hashed)
+    names = [(64, "é" * 500), (63, ""), (5, None), (0, "Rope"), (-1, "Hook "), (None, "Axe")]
+    table = frame(spark, "id bigint, name string", names)
+    rows = frame(spark, "n int, id bigint", list(enumerate([64, 63, 5, 0, 0, -1, 4, 200, None])))
+    found, expected = presence.look_up_numbers(rows, table, "id"), look_up(rows, table, "id")
+    assert join in plan_of(found)
+    assert (found.dtypes, bag(found)) == (expected.dtypes, bag(expected))
+
+
+def test_facts_get_their_names_and_empty_orders_are_found_in_place(spark, store_of, shuffles):
+    orders = [order(1, datetime(2013, 12, 31), 10), order(2, datetime(2014, 1, 1), 10)]
+    renamed = [(10, date(2014, 3, 31), 1, None, "Ada", "Roy")]
+    source = store_of(**{**SHOP, "src_header": orders, "customer_extracts": renamed})
+    facts = loads.initial_then_incremental_load(spark, source.location)
+    moved = [what for what, _ in re.findall(SHUFFLE, plan_of(facts, "formatted"))]
+    assert moved and not any("line_total#" in what for what in moved)
+    assert len(shuffles("sales_order_id", "order_day")) == 2
+    assert not shuffles("sales_order_id", "date_key")
+    named = [(1, "Lee", "Rope", 5), (2, "Roy", "Rope", 10), (2, "Roy", "Hook", 2)]
+    assert bag(facts.select("load_id", "last_name", "product_name", "line_total")) == bag(named)
