@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starkeep import session
-from starkeep.operators import presence, recommend
+from starkeep.errors import ConstraintError
+from starkeep.operators import presence, recommend, scd2
 from starkeep.operators.joins import look_up
 from starkeep.plans.loads import arrivals
 from starkeep.plans.loads import queries as loads
 from starkeep.plans.reports.queries import same_day_repeat_purchases
-from starkeep.plans.tables import FIRST_DAY
+from starkeep.plans.tables import CUSTOMERS, FIRST_DAY
 from starkeep.schema import OPEN_END
 from tests.shop import line, order
 from tests.support import bag, frame, plan_of, settings
@@ -31,6 +32,7 @@ SHOP = {
     "dw_product": [(1, 30, "Rope", Decimal(10), FIRST_DAY, OPEN_END)],
     "dw_watermark": [(1, date(2013, 12, 31))],
 }
+SNAPSHOT = "customer_id bigint, first_name string, last_name string"
 SHUFFLE = r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (?!SinglePartition)(.*)"
 
 
@@ -168,3 +170,44 @@ def test_facts_get_their_names_and_empty_orders_are_found_in_place(spark, store_
     assert not shuffles("sales_order_id", "date_key")
     named = [(1, "Lee", "Rope", 5), (2, "Roy", "Rope", 10), (2, "Roy", "Hook", 2)]
     assert bag(facts.select("load_id", "last_name", "product_name", "line_total")) == bag(named)
+
+
+def test_an_extract_is_shuffled_once_to_drop_copies_check_keys_and_compare(
+    spark, store_of, monkeypatch, shuffles
+):
+    monkeypatch.setattr(scd2, "count_members", lambda *_: pytest.fail("the snapshot is read again"))
+    source = store_of(**{**SHOP, "customer_extracts": SHOP["customer_extracts"] * 2})
+    log = loads.catch_up_loads(spark, source.location)
+    assert bag(log.select("customers_opened", "customers_closed", "fact_rows")) == bag([(0, 0, 2)])
+    hashed = [how for how in shuffles("last_name") if how.startswith("hashpartitioning")]
+    # One shuffle of the extract, and one of the open versions.
+    assert len(hashed) == 2 and not any("last_name" in how for how in hashed)
+
+
+@pytest.mark.parametrize(
+    "members", [[(10, "Lee")] * 2, [(10, "Lee"), (10, "Roy")], [(11, "Lee")] * 2, [(None, "Lee")]]
+)
+def test_the_comparison_finds_broken_keys_among_unchanged_members_too(spark, members):
+    stored = [(n, member, "Ada", "Lee", FIRST_DAY, OPEN_END) for n, member in enumerate([10, None])]
+    snapshot = frame(spark, SNAPSHOT, [(member, "Ada", name) for member, name in members])
+    versions = frame(spark, CUSTOMERS.table.ddl, stored)
+    with pytest.raises(ConstraintError, match="business key broken.*row_count"):
+        scd2.merge_snapshot(versions, snapshot, CUSTOMERS, date(2014, 1, 1))
+
+
+def test_only_the_versions_of_changed_members_are_joined_to_be_closed(spark, monkeypatch):
+    joined, stamp = [], date(2014, 1, 1)
+
+    def recorded(rows, table, on):
+        joined.extend(row.customer_key for row in rows.collect())
+        return look_up(rows, table, on)
+
+    monkeypatch.setattr(scd2, "look_up", recorded)
+    monkeypatch.setattr(scd2, "MANY_VERSIONS", 1, raising=False)
+    names = {1: (10, "Lee"), 2: (11, "Lee"), 3: (11, "Roy"), 4: (200, "Lee"), 5: (None, "Lee")}
+    stored = [(key, member, "Ada", name, FIRST_DAY) for key, (member, name) in names.items()]
+    versions = frame(spark, CUSTOMERS.table.ddl, [(*row, OPEN_END) for row in stored])
+    snapshot = frame(spark, SNAPSHOT, [(10, "Ada", "Lee"), (11, "Ada", "Roy")])
+    merged = scd2.merge_snapshot(versions, snapshot, CUSTOMERS, stamp).versions
+    assert bag(merged) == bag([(*row, stamp if row[0] in (2, 4) else OPEN_END) for row in stored])
+    assert sorted(joined) == [2, 3, 4]
